@@ -1,0 +1,69 @@
+"""The expected columns of the twelve source tables. Any column may hold nulls, and any row may repeat."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+ID = "bigint"
+FLAG = "int"
+TEXT = "string"
+TIME = "timestamp_ntz"
+
+REACTION_FLAGS = ["agree_resp", "think_resp", "delay_resp", "sounded_resp", "decline_resp"]
+
+# The request columns that each feed names in its own way; the product settings say which are needed.
+FEED_COLUMNS = {
+    "request_id": ID,
+    "pills_request_id": ID,
+    "depo_request_id": ID,
+    "mrtg_request_id": ID,
+    "customer_id": ID,
+    "gold_customer_id": ID,
+    "product_nm": TEXT,
+    "product_name": TEXT,
+    "product_type": TEXT,
+    "depo_product": TEXT,
+}
+
+SOURCE_TABLES: dict[str, dict[str, str]] = {
+    "contact_history": {
+        "contact_id": ID,
+        "channel_cd": TEXT,
+        "contact_history_status_cd": TEXT,
+        "contact_dttm": TIME,
+        "ctrl_grp_flg": FLAG,
+        "customer_id": ID,
+        "delivery_status": TEXT,
+        "participant_id": ID,
+    },
+    "contact_offers": {"contact_id": ID, "offer_id": ID, "campaign_cd": TEXT},
+    "personal_offers": {"offer_id": ID, "participant_id": ID, "product_cd": TEXT},
+    "customer_reactions": {"offer_id": ID, "gold_customer_id": ID, **dict.fromkeys(REACTION_FLAGS, FLAG)},
+    "mobile_offers": {
+        "gold_customer_id": ID,
+        "creation_dt": TEXT,
+        "offer_id": TEXT,
+        "product_cd": TEXT,
+        "campaign_cd": TEXT,
+    },
+    "product_requests": {
+        "feed": TEXT,
+        **FEED_COLUMNS,
+        "request_dt": TIME,
+        "issue_id": ID,
+        "issue_dt": TIME,
+        "start_dt": TIME,
+        "issue_sum": "double",
+    },
+    "batch_contacts": {"customer_id": ID, "contact_dt": TIME, "crm_prod_nm": TEXT},
+    "client_register": {"gold_customer_id": ID, "branch_entity_id": ID},
+    "branch_dict": {"branch_id": ID, "branch_nm": TEXT},
+    "product_dict": {"product_cd": TEXT, "product_name": TEXT},
+    "campaigns": {"campaign_cd": TEXT, "campaign_nm": TEXT},
+    "campaign_dict": {"campaign_nm": TEXT, "product_cd": TEXT, "crm_prod_nm": TEXT},
+}
+
+
+def as_ddl(columns: Mapping[str, str]) -> str:
+    """Column names and types in the form that Spark's readers take."""
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
