@@ -130,6 +130,11 @@ class Settings:
     def product_names(self) -> list[str]:
         return [product.name for product in self.products]
 
+    @property
+    def channel_windows(self) -> dict[str, int]:
+        """The window lengths of the reported outbound channels that have one."""
+        return {channel: self.window_days[channel] for channel in self.channels if channel in self.window_days}
+
     @property
     def longest_window(self) -> int:
         return max(self.window_days.values())

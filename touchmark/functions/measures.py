@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -37,6 +37,19 @@ def any_of(tests: Iterable[Column]) -> Column:
     return reduce(or_, tests, F.lit(False))
 
 
+def greatest_of(values: Iterable[Column]) -> Column:
+    """The greatest of one or more values, skipping nulls."""
+    return reduce(F.greatest, values)
+
+
+def bit_of(column: str, values: Sequence[str]) -> Column:
+    """One bit for each of up to 63 known values, so that ``bit_or`` gathers a set in a single number."""
+    if len(values) > 63:
+        raise ValueError(f"A bit set holds 63 values at most, got {len(values)}")
+    held = F.col(column)
+    return F.coalesce(*(F.when(held == value, 1 << index) for index, value in enumerate(values))).cast("bigint")
+
+
 def is_control() -> Column:
     """Whether a contact row was logged for the control group and held back."""
     return equals("ctrl_grp_flg", 1)

@@ -53,6 +53,11 @@ def find_touches(contacts: DataFrame, register: DataFrame, product_offers: DataF
     return with_response_window(touches, settings.window_days).select(TOUCH_COLUMNS)
 
 
+def delivered(touches: DataFrame) -> DataFrame:
+    """The touches that reached the customer: neither held back as control nor failed."""
+    return touches.where("NOT is_control AND NOT is_failed")
+
+
 def product_contacts(communications: DataFrame, settings: Settings) -> DataFrame:
     """The communications that are labelled with one of the products, repeats kept."""
     return communications.where(F.col("crm_prod_nm").isin(settings.product_names)).select(TOUCH_KEY)

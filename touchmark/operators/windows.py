@@ -43,17 +43,24 @@ def with_responded(touches: DataFrame, requests: DataFrame, longest_window: int)
     """
     day = day_of("request_dt")
     blocks = F.sequence(period_of(F.date_sub(day, longest_window - 1), _BLOCK_DAYS), period_of(day, _BLOCK_DAYS))
-    request_days = (
+    days = (
         requests.select(*JOURNEY, day.alias("day"), F.explode(blocks).alias("_block"))
         .groupBy(*JOURNEY, "_block")
         .agg(F.collect_set("day").alias("_days"))
     )
     start, end = day_of("window_start"), day_of("window_end")
     responded = F.exists("_days", lambda request_day: (start <= request_day) & (request_day < end))
-    rows = lookup(touches.withColumn("_block", period_of(start, _BLOCK_DAYS)), request_days, [*JOURNEY, "_block"])
+    rows = lookup(touches.withColumn("_block", period_of(start, _BLOCK_DAYS)), days, [*JOURNEY, "_block"])
     return rows.select(*touches.columns, F.coalesce(responded, F.lit(False)).alias("responded"))
 
 
+def request_days(requests: DataFrame) -> DataFrame:
+    """The ``request_cnt`` and ``issue_sum`` of each product, customer and ``day``, nulls included."""
+    return requests.groupBy(*JOURNEY, day_of("request_dt").alias("day")).agg(
+        F.count("*").alias("request_cnt"), F.sum("issue_sum").alias("issue_sum")
+    )
+
+
 def with_touch_history(
     days: DataFrame, touches: DataFrame, keys: Sequence[str], marks: Mapping[str, Column]
 ) -> DataFrame:
@@ -61,12 +68,18 @@ def with_touch_history(
 
     ``days`` must be reduced to a bounded number of rows per key and day. The touches are reduced
     here, so the calendar bounds each window partition. A null key or day finds no touches.
+    ``ever_touched`` says whether the key has a dated touch at all, even a later one.
     """
     touch_days = (
         touches.dropna(subset=[*keys, "window_start"])
         .groupBy(*keys, day_of("window_start").alias("day"))
         .agg(*(F.max(value).alias(name) for name, value in marks.items()))
     )
-    so_far = Window.partitionBy(*keys).orderBy("day")
-    timeline = pile(days.withColumn("_asked", F.lit(True)), touch_days)
-    return timeline.withColumns({name: F.max(name).over(so_far) for name in marks}).where("_asked").drop("_asked")
+    history = Window.partitionBy(*keys)
+    return (
+        pile(days.withColumn("_touch", F.lit(False)), touch_days.withColumn("_touch", F.lit(True)))
+        .withColumns({name: F.max(name).over(history.orderBy("day")) for name in marks})
+        .withColumn("ever_touched", F.max("_touch").over(history))
+        .where("NOT _touch")
+        .drop("_touch")
+    )

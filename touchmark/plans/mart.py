@@ -15,6 +15,7 @@ from touchmark.operators.attribution import WINNER_COLUMNS, last_touch
 from touchmark.operators.joins import lookup
 from touchmark.operators.requests import current_requests, normalize
 from touchmark.operators.touches import find_touches, named_offers
+from touchmark.operators.windows import with_responded
 from touchmark.sources.scratch import pin
 from touchmark.sources.warehouse import Warehouse
 
@@ -73,12 +74,16 @@ class Mart:
         rows = self.table("batch_contacts").select("customer_id", "contact_dt", "crm_prod_nm")
         return rows.where(F.col("crm_prod_nm").isin(self.settings.product_names))
 
+    @cached_property
+    def named_offers(self) -> DataFrame:
+        """The offers in contacts of any channel, with their campaign name and product code."""
+        return named_offers(*self.tables("contact_offers", "personal_offers", "campaigns"))
+
     @cached_property
     def product_offers(self) -> DataFrame:
         """Each contact's offers that the dictionary labels with a product, once per campaign name."""
-        *offers, dictionary = self.tables("contact_offers", "personal_offers", "campaigns", "campaign_dict")
-        sold = dictionary.where(F.col("crm_prod_nm").isin(self.settings.product_names))
-        labelled = enrich.attach_label(named_offers(*offers), sold, "inner")
+        sold = self.table("campaign_dict").where(F.col("crm_prod_nm").isin(self.settings.product_names))
+        labelled = enrich.attach_label(self.named_offers, sold, "inner")
         return labelled.select("contact_id", "offer_id", "campaign_nm", "crm_prod_nm").distinct()
 
     @cached_property
@@ -91,6 +96,11 @@ class Mart:
         """The touches of some contact rows."""
         return find_touches(contacts, self.table("client_register"), self.product_offers, self.settings)
 
+    @cached_property
+    def dated_touches(self) -> DataFrame:
+        """The touches that have a time, with ``responded``: whether any request fell into their window."""
+        return with_responded(self.touches.dropna(subset="contact_dttm"), self.requests, self.settings.longest_window)
+
     @cached_property
     def winners(self) -> DataFrame:
         """One row per credited request, with the touch that won it."""

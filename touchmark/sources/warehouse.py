@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
@@ -16,6 +17,8 @@ from touchmark.sources.schemas import FEED_COLUMNS, SOURCE_TABLES
 
 CATALOG_PREFIX = "catalog:"
 
+Result = TypeVar("Result")
+
 
 class SourceError(ValueError):
     """A source table is missing or does not have the expected shape."""
@@ -45,9 +48,14 @@ class Warehouse:
         return conform(self.as_stored(name), name)
 
     def tables(self, *names: str) -> list[DataFrame]:
-        """Several tables. They are opened side by side, as each needs a file listing and a footer read."""
-        with ThreadPoolExecutor(len(names)) as pool:
-            return list(pool.map(inheritable_thread_target(self.spark)(self.table), names))
+        """Several tables with their expected column names and types."""
+        return self._for_each(self.table, names)
+
+    def require_exact_schemas(self) -> None:
+        """Raise one ``SourceError`` that names every missing table, missing column and unexpected type."""
+        faults = [fault for found in self._for_each(self._faults, SOURCE_TABLES) for fault in found]
+        if faults:
+            raise SourceError("; ".join(faults))
 
     def as_stored(self, name: str) -> DataFrame:
         """One table as it is, unchecked."""
@@ -55,6 +63,24 @@ class Warehouse:
             self._stored[name] = self._open(name)
         return self._stored[name]
 
+    def _for_each(self, action: Callable[[str], Result], names: Collection[str]) -> list[Result]:
+        """Opening a table takes a file listing and a footer read, so several are opened side by side."""
+        if sum(name not in self._stored for name in names) < 2:
+            return list(map(action, names))
+        with ThreadPoolExecutor(len(names)) as pool:
+            return list(pool.map(inheritable_thread_target(self.spark)(action), names))
+
+    def _faults(self, name: str) -> list[str]:
+        try:
+            stored = {column.lower(): kind for column, kind in self.as_stored(name).dtypes}
+        except SourceError as error:
+            return [str(error)]
+        return [
+            f"Column {name}.{column} should be {kind} but is {stored.get(column, 'missing')}"
+            for column, kind in SOURCE_TABLES[name].items()
+            if stored.get(column) != kind
+        ]
+
     def _open(self, name: str) -> DataFrame:
         if self.place is None:
             raise SourceError(f"Source table {name} is missing: it was not among the tables given")
