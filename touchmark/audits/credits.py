@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from touchmark.config import Settings
 from touchmark.functions.days import day_of
-from touchmark.functions.measures import TOTAL, any_of, money_total, total
+from touchmark.functions.measures import any_of, money_total, total
 from touchmark.operators.attribution import attach_winners, last_touch
 from touchmark.operators.joins import lookup, pile
 from touchmark.operators.report import REPORT_KEY
 from touchmark.operators.touches import JOURNEY, TOUCH_KEY, product_contacts, with_response_window
 from touchmark.plans.mart import Mart, Source
+from touchmark.sources.schemas import TOTAL
 from touchmark.sources.scratch import pin
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-AMOUNT = "decimal(25,2)"
+from touchmark.sources.schemas import AMOUNT, ID, TIME
 
 _TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?\z"
 _NUMBER_TEXT = r"\A[+-]?\d+(\.\d+)?\z"
@@ -13,12 +13,12 @@ _NUMBER_TEXT = r"\A[+-]?\d+(\.\d+)?\z"
 
 def to_id(value: Column) -> Column:
     """A whole number of at most 18 digits; halves round away from zero, so '11.5' gives 12."""
-    return value.try_cast("decimal(18,0)").cast("bigint")
+    return value.try_cast("decimal(18,0)").cast(ID)
 
 
 def lenient_cast(column: str, kind: str) -> Column:
     """Convert a column to the Spark type ``kind``."""
-    return to_id(F.col(column)) if kind == "bigint" else F.col(column).try_cast(kind)
+    return to_id(F.col(column)) if kind == ID else F.col(column).try_cast(kind)
 
 
 def parse_id(column: str) -> Column:
@@ -30,7 +30,7 @@ def parse_id(column: str) -> Column:
 def parse_time(column: str) -> Column:
     """A real date, or a date and time to the second or finer, in ISO order and without a zone."""
     text = F.trim(column)
-    return F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(_TIME_TEXT), text.try_cast(TIME))
 
 
 def to_amount(column: str) -> Column:

@@ -21,6 +21,11 @@ def midnight(day: Column) -> Column:
     return day.cast("timestamp_ntz")
 
 
+def hour_of(time: str) -> Column:
+    """The time cut down to the full hour."""
+    return midnight(day_of(time)) + F.make_dt_interval(hours=F.hour(time))
+
+
 def monday_of(time: Column | str) -> Column:
     return F.trunc(day_of(time), "week")
 

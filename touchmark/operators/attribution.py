@@ -6,14 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchmark.config import MOBILE_CHANNEL
-from touchmark.functions.casts import AMOUNT
 from touchmark.operators.joins import lookup
 from touchmark.operators.ordering import best_per_key, greatest, latest, smallest
 from touchmark.operators.requests import APPLICANT, REQUEST_KEY, as_published
 from touchmark.operators.timeline import count_between
 from touchmark.operators.touches import JOURNEY, TOUCH_FLAGS
 from touchmark.operators.windows import covering_pairs
-from touchmark.sources.schemas import ID, TEXT, TIME
 from touchmark.sources.scratch import pin
 
 _ISSUE_COLUMNS = ["issue_id", "issue_dt", "start_dt", "issue_sum"]
@@ -33,24 +31,17 @@ WINNER_COLUMNS = [
     "request_dt",
     *_ISSUE_COLUMNS,
 ]
-RESPONSE_COLUMNS = {
-    "channel_cd": TEXT,
-    "campaign_nm": TEXT,
-    "customer_id": ID,
-    "contact_id": ID,
-    "offer_id": ID,
-    "contact_dttm": TIME,
-    APPLICANT: ID,
-    "product_nm": TEXT,
-    "request_id": ID,
-    "request_dt": TIME,
-    "issue_id": ID,
-    "issue_dt": TIME,
-    "start_dt": TIME,
-    "issue_sum": AMOUNT,
-    "cnt_batch_contacts_after": "bigint",
-    "crm_prod_nm": TEXT,
-}
+RESPONSE_COLUMNS = [
+    "channel_cd",
+    "campaign_nm",
+    "customer_id",
+    "contact_id",
+    "offer_id",
+    "contact_dttm",
+    *_WON_COLUMNS,
+    "cnt_batch_contacts_after",
+    "crm_prod_nm",
+]
 
 
 def latest_touch() -> list[Column]:
@@ -127,4 +118,4 @@ def credit_touches(touches: DataFrame, requests: DataFrame, with_mobile: bool =
 def responses(credited: DataFrame, batches: DataFrame) -> DataFrame:
     """The responses table. Follow-ups count once for each communication row behind the touch."""
     counted = count_follow_ups(credited, batches)
-    return counted.withColumn("cnt_batch_contacts_after", F.expr("follow_ups * copies")).select(*RESPONSE_COLUMNS)
+    return counted.withColumn("cnt_batch_contacts_after", F.expr("follow_ups * copies")).select(RESPONSE_COLUMNS)

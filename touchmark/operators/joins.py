@@ -26,6 +26,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop("_digest")
 
 
+def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The rows that ``seen`` lacks, null equalling null.
+
+    An anti join cannot be built on its left side, so ``seen`` is first cut down to the rows that
+    match. A small load against a long history then shuffles none of the history.
+    """
+
+    def matching(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        equal = " AND ".join(f"one.{column} <=> other.{column}" for column in rows.columns)
+        return left.alias("one").join(right.alias("other"), F.expr(equal), how)
+
+    return matching(rows, matching(seen, rows, "left_semi"), "left_anti")
+
+
 def pile(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, by column name, with null in the columns that a table lacks.
 

@@ -27,6 +27,7 @@ REQUEST_COLUMNS = [
 
 # What published tables call a request's customer, to tell it from the customer who was contacted.
 APPLICANT = "client_id_in_response_table"
+PUBLISHED_COLUMNS = [APPLICANT if column == "customer_id" else column for column in REQUEST_COLUMNS]
 
 # Among the rows of one request, the current one is the greatest in these columns. Null loses.
 _RECENCY = ["issue_dt", "issue_id", "request_dt", "customer_id", "product_nm", "start_dt", "issue_sum"]

@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from touchmark.config import MOBILE_CHANNEL, Settings
 from touchmark.operators import communications as enrich
-from touchmark.operators.attribution import RESPONSE_COLUMNS, credit_touches, responses
+from touchmark.operators.attribution import credit_touches, responses
 from touchmark.operators.dictionary import classify
 from touchmark.operators.report import attach_measures
 from touchmark.operators.requests import require_mapped_columns
 from touchmark.operators.touches import counted_touches
 from touchmark.plans.mart import Mart, Source
-from touchmark.plans.stages import EARLY_STAGES, STAGE_SOURCES, Stage
-from touchmark.sources.schemas import as_ddl
+from touchmark.plans.stages import EARLY_STAGES, STAGE_SOURCES, Stage, read_stage
 from touchmark.sources.scratch import pin
 from touchmark.sources.store import TableStore
 
@@ -37,6 +36,7 @@ def campaign_response_report(
     include_mobile: bool = True,
     rebuild_dictionary: bool = False,
     start_with: int | None = None,
+    stop_after: int = Stage.REPORT,
     settings: Settings | None = None,
 ) -> DataFrame:
     """Every communication with the requests, issues, money and follow-ups credited to it.
@@ -52,6 +52,7 @@ def campaign_response_report(
         start_with: Store all six stages and begin with this one. Give 0 for a run that can be
             resumed, and the stage at which it stopped to resume it with the same switches.
             By default the first four stages run as one plan and only the fourth is stored.
+        stop_after: End with this stage and return its table.
         settings: Products, channels, windows and naming rules, if not the defaults.
 
     Raises:
@@ -59,32 +60,39 @@ def campaign_response_report(
         ResumeError: A stage before ``start_with`` is missing, unfinished or out of date.
     """
     mart, store = Mart.of(spark, source, settings), TableStore(spark, output)
-    staged, first = start_with is not None, Stage(start_with or 0)
+    first, last = Stage(start_with or 0), Stage(stop_after)
+    if last < first:
+        raise ValueError(f"Cannot stop after stage {last} when starting with stage {first}")
     _require_stages_before(first, store)
     _require_sources(first, mart, include_mobile, rebuild_dictionary)
+    staged = start_with is not None or last < Stage.COMMUNICATIONS
+    built: dict[Stage, DataFrame] = {}
 
-    for stage, job in EARLY_STAGES.items():
-        if staged and stage >= first:
-            job(spark, mart, store.root)
+    def table(stage: Stage) -> DataFrame:
+        return built[stage] if stage in built else read_stage(store, stage)
 
-    if first <= Stage.COMMUNICATIONS:
+    def communications() -> DataFrame:
         dictionary = (
             build_campaign_dictionary(spark, mart, store.root) if rebuild_dictionary else mart.table("campaign_dict")
         )
-        if staged:
-            outbound = _label_stored_offers(mart, store, dictionary)
-        else:
-            outbound = mart.communications_of(mart.table("contact_history"), dictionary)
-        communications = _store_communications(outbound, mart, store, include_mobile)
-    else:
-        communications = store.read(Stage.COMMUNICATIONS.table)
-
-    if first <= Stage.RESPONSES:
-        stored_responses = store_responses(responses_to(communications, mart), store)
-    else:
-        stored_responses = store.read(Stage.RESPONSES.table, as_ddl(RESPONSE_COLUMNS))
-
-    return store.replace(Stage.REPORT.table, attach_measures(communications, stored_responses))
+        if not staged:
+            return mart.communications_of(mart.table("contact_history"), dictionary)
+        named = enrich.attach_campaign_name(table(Stage.OFFER_PRODUCTS), mart.table("campaigns"))
+        return enrich.attach_label(named, dictionary).select(enrich.COMMUNICATION_COLUMNS)
+
+    def build(stage: Stage) -> DataFrame:
+        match stage:
+            case Stage.COMMUNICATIONS:
+                return _store_communications(communications(), mart, store, include_mobile)
+            case Stage.RESPONSES:
+                return store_responses(responses_to(table(Stage.COMMUNICATIONS), mart), store)
+            case Stage.REPORT:
+                return store.replace(stage.table, attach_measures(table(Stage.COMMUNICATIONS), table(Stage.RESPONSES)))
+        return EARLY_STAGES[stage](spark, mart, store.root)
+
+    for stage in map(Stage, range(first if staged else Stage.COMMUNICATIONS, last + 1)):
+        built[stage] = build(stage)
+    return built[last]
 
 
 def report_with_rebuilt_dictionary(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -104,7 +112,7 @@ def append_mobile_contacts(spark: SparkSession, source: Source, output: str | No
     """Append the app's offers to the stored communications, and return the table's app rows.
 
     Contacts that are already stored are skipped, so the job can run again after a stop. The ids
-    follow from the whole export; ``assign_stable_mobile_ids`` suits an export that keeps growing.
+    follow from the whole export; ``StableMobileIds`` suits an export that keeps growing.
     """
     rows = Mart.of(spark, source).mobile_communications
     stored = TableStore(spark, output).append(Stage.COMMUNICATIONS.table, rows, key=["contact_id", "channel_cd"])
@@ -154,11 +162,6 @@ def _store_communications(outbound: DataFrame, mart: Mart, store: TableStore, in
     return store.replace(Stage.COMMUNICATIONS.table, rows)
 
 
-def _label_stored_offers(mart: Mart, store: TableStore, dictionary: DataFrame) -> DataFrame:
-    named = enrich.attach_campaign_name(store.read(Stage.OFFER_PRODUCTS.table), mart.table("campaigns"))
-    return enrich.attach_label(named, dictionary).select(enrich.COMMUNICATION_COLUMNS)
-
-
 def _require_sources(first: Stage, mart: Mart, include_mobile: bool, rebuild_dictionary: bool) -> None:
     """Open all that the run will read, so that it fails before it has replaced any table."""
     unused = {"mobile_offers": not include_mobile, "campaign_dict": rebuild_dictionary}

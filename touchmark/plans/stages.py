@@ -11,7 +11,9 @@ from enum import IntEnum
 from pyspark.sql import DataFrame, SparkSession
 
 from touchmark.operators import communications as enrich
+from touchmark.operators.attribution import RESPONSE_COLUMNS
 from touchmark.plans.mart import Mart, Source
+from touchmark.sources.schemas import result_schema
 from touchmark.sources.store import TableStore
 from touchmark.sources.warehouse import conform
 
@@ -43,6 +45,11 @@ STAGE_SOURCES = {
 }
 
 
+def read_stage(store: TableStore, stage: Stage) -> DataFrame:
+    """A stage's stored table. The responses need their schema given, as an empty partitioned table has no files."""
+    return store.read(stage.table, result_schema(*RESPONSE_COLUMNS) if stage is Stage.RESPONSES else None)
+
+
 def stage_contacts_with_branch(
     spark: SparkSession, source: Source, output: str | None = None, contacts: DataFrame | None = None
 ) -> DataFrame:
@@ -98,4 +105,4 @@ EARLY_STAGES = {
 def _read_or_build(stage: Stage, mart: Mart, store: TableStore) -> DataFrame:
     if store.finished_at(stage.table) is None:
         return EARLY_STAGES[stage](store.spark, mart, store.root)
-    return store.read(stage.table)
+    return read_stage(store, stage)

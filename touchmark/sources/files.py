@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -29,7 +31,23 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def mark(spark: SparkSession, path: str) -> None:
-    """Create an empty file. Having no content, it cannot be left half written."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    system, location = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a one-line file. An empty one serves as a marker, since it cannot be left half written."""
     system, location = _resolve(spark, path)
-    system.createNewFile(location)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a one-line file; empty if it does not exist."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return ""
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()

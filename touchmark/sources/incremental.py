@@ -1,0 +1,116 @@
+"""Parquet tables that numbered loads change a few partitions at a time.
+
+Both kinds are ordinary partitioned folders that any reader can open. They expect one writer, and
+loads that follow each other; ``Ledger`` sees to the latter.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from touchmark.operators.joins import unseen
+from touchmark.sources import files
+from touchmark.sources.store import TableStore
+
+
+class _PartitionedTable:
+    """A table that is divided by ``partition``, a whole number computed from each row; null counts as 0."""
+
+    def __init__(self, store: TableStore, name: str, schema: str, partition: Column) -> None:
+        self.store, self.spark, self.name = store, store.spark, name
+        self.schema = StructType.fromDDL(schema)
+        self.partition = F.zeroifnull(partition).cast("int").alias("part")
+
+    def partitions(self) -> set[int]:
+        """The partitions that are stored."""
+        return self._listed(f"{self.name}/part=*")
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that some rows belong in."""
+        return {part for (part,) in rows.select(self.partition).distinct().collect()}
+
+    def _listed(self, pattern: str) -> set[int]:
+        paths = files.matching(self.spark, self.store.path(pattern))
+        return {int(re.findall(r"/part=(-?\d+)", path)[-1]) for path in paths}
+
+    def _scan(self, partitions: Iterable[int] | None, schema: StructType, below: str = "") -> DataFrame:
+        """Read only the folders of the given partitions, so that the others are not even listed."""
+        wanted = self.partitions() if partitions is None else self.partitions().intersection(partitions)
+        if not wanted:
+            return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+        root = self.store.path(self.name)
+        folders = [f"{root}/part={part}{below}" for part in sorted(wanted)]
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*folders).select(schema.names)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gathers a small partition into one file and spreads a large one over many tasks."""
+        return rows.select(*self.schema.names, self.partition).hint("rebalance", "part")
+
+    def _overwrite_partitions(self, rows: DataFrame, *columns: str) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.store.path(self.name), mode="overwrite", partitionBy=list(columns))
+
+
+class LoadLog(_PartitionedTable):
+    """Rows that only accumulate. Each load has folders of its own, so writing it again doubles nothing."""
+
+    def write(self, load: int, rows: DataFrame) -> set[int]:
+        """Store the rows of a load, and return the partitions that they went to."""
+        self._overwrite_partitions(self._laid_out(rows).withColumn("load_no", F.lit(load)), "part", "load_no")
+        return self._written_by(load)
+
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The rows of some partitions, or of all, with the ``load_no`` that brought them."""
+        return self._scan(partitions, StructType(self.schema.fields[:]).add("load_no", "integer"))
+
+    def read_load(self, load: int) -> DataFrame:
+        """The rows of one load."""
+        return self._scan(self._written_by(load), self.schema, f"/load_no={load}")
+
+    def read_other_loads(self, load: int, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The rows as they stood before ``load``, even if an attempt at it has already written some."""
+        return self.read(partitions).where(F.col("load_no") != load)
+
+    def first_seen(self, load: int) -> DataFrame:
+        """The rows of the latest load that no earlier one brought."""
+        return unseen(self.read_load(load), self.read_other_loads(load, self._written_by(load)))
+
+    def _written_by(self, load: int) -> set[int]:
+        return self._listed(f"{self.name}/part=*/load_no={load}")
+
+
+class RevisedTable(_PartitionedTable):
+    """Rows that loads insert, change and withdraw.
+
+    Parquet cannot swap several partitions at once. So a load first writes their new content to a
+    pending table and marks it complete, and only then overwrites the partitions from there. A stop
+    before the mark has changed nothing, and after a stop beyond it the same content is written again.
+    """
+
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The rows of some partitions, or of all."""
+        return self._scan(partitions, self.schema)
+
+    def revise(self, load: int, partitions: Iterable[int], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of ``partitions`` by what ``change`` makes of them, which must belong there too."""
+        pending = f"_pending/{self.name}"
+        complete, scope = self.store.path(f"{pending}/_LOAD_{load}"), self.store.path(f"{pending}/_PARTITIONS")
+        if not files.exists(self.spark, complete):
+            partitions = sorted(partitions)
+            if not partitions:
+                return
+            self.store.replace(pending, self._laid_out(change(self.read(partitions))), partition_by="part")
+            files.write_note(self.spark, scope, json.dumps(partitions))
+            files.write_note(self.spark, complete)
+
+        revised = self.store.read(pending, StructType(self.schema.fields[:]).add("part", "integer"))
+        emptied = set(json.loads(files.read_note(self.spark, scope))) - self._listed(f"{pending}/part=*")
+        self._overwrite_partitions(revised, "part")
+        for part in emptied & self.partitions():
+            self.store.replace_partition(self.name, revised, "part", part)

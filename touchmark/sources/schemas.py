@@ -1,4 +1,4 @@
-"""The expected columns of the twelve source tables. Any column may hold nulls, and any row may repeat."""
+"""The columns of the twelve source tables and of stored results. Any column may hold nulls."""
 
 from __future__ import annotations
 
@@ -8,6 +8,9 @@ ID = "bigint"
 FLAG = "int"
 TEXT = "string"
 TIME = "timestamp_ntz"
+COUNT = "bigint"
+AMOUNT = "decimal(25,2)"
+TOTAL = "decimal(35,2)"
 
 REACTION_FLAGS = ["agree_resp", "think_resp", "delay_resp", "sounded_resp", "decline_resp"]
 
@@ -63,7 +66,24 @@ SOURCE_TABLES: dict[str, dict[str, str]] = {
     "campaign_dict": {"campaign_nm": TEXT, "product_cd": TEXT, "crm_prod_nm": TEXT},
 }
 
+# The types of the columns in stored results.
+RESULT_TYPES = {
+    **dict.fromkeys(["crm_prod_nm", "channel_cd", "campaign_cd", "campaign_nm", "product_cd", "product_nm"], TEXT),
+    **dict.fromkeys(["customer_id", "gold_customer_id", "client_id_in_response_table"], ID),
+    **dict.fromkeys(["contact_id", "offer_id", "request_id", "issue_id"], ID),
+    **dict.fromkeys(["contact_dttm", "creation_dt", "request_dt", "issue_dt", "start_dt"], TIME),
+    **dict.fromkeys(["window_start", "window_end"], TIME),
+    **dict.fromkeys(["is_control", "is_failed"], "boolean"),
+    "issue_sum": AMOUNT,
+    "cnt_batch_contacts_after": COUNT,
+}
+
 
 def as_ddl(columns: Mapping[str, str]) -> str:
     """Column names and types in the form that Spark's readers take."""
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+
+
+def result_schema(*columns: str, **further: str) -> str:
+    """The schema of a stored result: some of the usual columns, then others with their types."""
+    return as_ddl({**{column: RESULT_TYPES[column] for column in columns}, **further})
