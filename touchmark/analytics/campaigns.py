@@ -8,31 +8,16 @@ from pyspark.sql import functions as F
 from touchmark.functions.days import month_of
 from touchmark.functions.measures import money_total, ratio
 from touchmark.operators.communications import attach_branch
-from touchmark.operators.joins import pile
 from touchmark.operators.touches import JOURNEY
 from touchmark.plans.mart import Mart, Source
 
 
-def credited_results(mart: Mart, *keys: str) -> DataFrame:
-    """The touches, and the requests, issues and money that they won, by some of a touch's columns."""
-    mart.pin("touches")
-    return (
-        pile(mart.touches.select(*keys, "contact_id"), mart.winners.select(*keys, "request_dt", "issue_id", "issue_sum"))
-        .groupBy(*keys)
-        .agg(
-            F.count("contact_id").alias("touch_cnt"),
-            F.count("request_dt").alias("request_cnt"),
-            F.count("issue_id").alias("issue_cnt"),
-            F.sum("issue_sum").alias("issue_sum"),
-        )
-    )
-
-
 def campaign_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Score each campaign by product and channel: reach, credited requests, issues, money and response rate."""
     campaign = ["crm_prod_nm", "campaign_nm", "channel_cd"]
     return (
-        credited_results(Mart.of(spark, source), "customer_id", *campaign)
+        Mart.of(spark, source)
+        .results_by("customer_id", *campaign)
         .groupBy(campaign)
         .agg(
             F.sum("touch_cnt").alias("touch_cnt"),
@@ -58,7 +43,7 @@ def branch_response_subtotals(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.min("branch_id").alias("branch_id"))
     )
     return (
-        credited_results(mart, *JOURNEY)
+        mart.results_by(*JOURNEY)
         .join(homes, "customer_id", "left")
         .cube("branch_id", "crm_prod_nm")
         .agg(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchmark.analytics.campaigns import credited_results
 from touchmark.functions.measures import equals, money_total
 from touchmark.operators.attribution import latest_touch
 from touchmark.operators.ordering import best_per_key
@@ -30,7 +29,7 @@ def reaction_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """How often each kind of reaction to an offer goes on to a credited request and an issue."""
     mart = Mart.of(spark, source)
     return (
-        credited_results(mart, *_ANSWERED_OFFER, "crm_prod_nm")
+        mart.results_by(*_ANSWERED_OFFER, "crm_prod_nm")
         .join(settled_reactions(mart.table("customer_reactions")), _ANSWERED_OFFER, "left")
         .groupBy("crm_prod_nm", F.coalesce("reaction", F.lit("none")).alias("reaction"))
         .agg(

@@ -22,6 +22,11 @@ def money_total(amount: Column | str = "issue_sum") -> Column:
     return total(amount).cast(TOTAL)
 
 
+def repeatable_sum(value: Column) -> Column:
+    """A sum of doubles that does not depend on the order of the rows, as it adds them in fixed point."""
+    return F.sum(value.cast("decimal(28,14)")).cast("double")
+
+
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """``part / whole``, null if ``whole`` is 0."""
     return F.try_divide(part, whole).cast("double")

@@ -12,7 +12,7 @@ from touchmark.config import Settings
 from touchmark.operators import communications as enrich
 from touchmark.operators import mobile
 from touchmark.operators.attribution import WINNER_COLUMNS, last_touch
-from touchmark.operators.joins import lookup
+from touchmark.operators.joins import lookup, pile
 from touchmark.operators.requests import current_requests, normalize
 from touchmark.operators.touches import find_touches, named_offers
 from touchmark.operators.windows import with_responded
@@ -106,6 +106,21 @@ class Mart:
         """One row per credited request, with the touch that won it."""
         return last_touch(self.touches, self.requests).select(WINNER_COLUMNS)
 
+    def results_by(self, *keys: str) -> DataFrame:
+        """The touches, and the requests, issues and money that they won, by some of a touch's columns."""
+        self.pin("touches")
+        won = self.winners.select(*keys, "request_dt", "issue_id", "issue_sum")
+        return (
+            pile(self.touches.select(*keys, "contact_id"), won)
+            .groupBy(*keys)
+            .agg(
+                F.count("contact_id").alias("touch_cnt"),
+                F.count("request_dt").alias("request_cnt"),
+                F.count("issue_id").alias("issue_cnt"),
+                F.sum("issue_sum").alias("issue_sum"),
+            )
+        )
+
     @cached_property
     def mobile_offers(self) -> DataFrame:
         """Each offer shown in the app, once."""
