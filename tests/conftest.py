@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from tests.tables import Tables, messy_tables
 from touchmark import build_session
 
 pytest.register_assert_rewrite("tests.support")
@@ -21,7 +22,7 @@ def spark(tmp_path_factory):
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            # A zone with daylight saving, so that any result that depends on the zone shows up as wrong.
+            # Daylight saving time starts at midnight here, so any dependence on the zone gives wrong days.
             "spark.sql.session.timeZone": "America/Havana",
         },
     )
@@ -30,6 +31,40 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_tables() -> str:
+def sample() -> str:
     """The folder with the small sample of the source tables."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample() -> str:
+    """The folder with enough rows to judge a model."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def messy(tmp_path_factory) -> str:
+    return messy_tables(seed=1).write(tmp_path_factory.mktemp("messy"))
+
+
+@pytest.fixture(scope="session")
+def messy_reordered(tmp_path_factory) -> str:
+    """The rows of ``messy`` in the opposite order."""
+    tables = messy_tables(seed=1)
+    for rows in tables.rows.values():
+        rows.reverse()
+    return tables.write(tmp_path_factory.mktemp("reordered"))
+
+
+@pytest.fixture(scope="session")
+def messy_doubled(tmp_path_factory) -> str:
+    """Every row of ``messy`` twice."""
+    tables = messy_tables(seed=1)
+    for rows in tables.rows.values():
+        rows[:0] = rows[::-1]
+    return tables.write(tmp_path_factory.mktemp("doubled"))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return Tables().write(tmp_path_factory.mktemp("empty"))

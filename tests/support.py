@@ -1,12 +1,18 @@
-"""Compare a job's result with its SQL definition."""
+"""Helpers for comparing results and looking at stored tables."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
+
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from touchmark.definitions import definition
 from touchmark.sources.schemas import SOURCE_TABLES
 
 
@@ -18,6 +24,42 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def defined(name: str, folder: str) -> pa.Table:
+    """The rows that the SQL definition of a result gives for the tables in ``folder``."""
+    return run_sql(definition(name), folder)
+
+
+def frame(rows: DataFrame | pa.Table) -> pd.DataFrame:
+    return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pandas()
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns as sorted tuples, nulls first."""
+    collected = map(tuple, rows.select(*columns or "*").collect())
+    return sorted(collected, key=lambda row: [(value is not None, value) for value in row])
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """The Parquet files below a folder and when each was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change some session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def assert_same_rows(result: DataFrame, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any order. Doubles may differ by rounding."""
     actual = result.toArrow()
