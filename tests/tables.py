@@ -9,9 +9,10 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from touchmark.config import PRODUCTS
-from touchmark.sources.schemas import REACTION_FLAGS, SOURCE_TABLES
+from touchmark.sources.schemas import REACTION_FLAGS, SOURCE_TABLES, as_ddl
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -28,14 +29,8 @@ def at(text: str | datetime | None) -> datetime | None:
     return datetime.fromisoformat(f"2024-{text}") if isinstance(text, str) else text
 
 
-def as_table(name: str, rows: list[dict]) -> pa.Table:
-    """Rows of a source table; the columns that they leave out are null."""
-    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in SOURCE_TABLES[name].items()})
-    return pa.Table.from_pylist(rows, schema)
-
-
 class Tables:
-    """The twelve source tables, empty at first."""
+    """The twelve source tables, empty at first. The columns that a row leaves out are null."""
 
     def __init__(self) -> None:
         self.rows: dict[str, list[dict]] = defaultdict(list)
@@ -82,9 +77,16 @@ class Tables:
     def write(self, folder: Path) -> str:
         folder.mkdir(exist_ok=True)
         for name in SOURCE_TABLES:
-            pq.write_table(as_table(name, self.rows[name]), folder / f"{name}.parquet")
+            pq.write_table(self._arrow(name), folder / f"{name}.parquet")
         return str(folder)
 
+    def frame(self, spark: SparkSession, name: str) -> DataFrame:
+        return spark.createDataFrame(self._arrow(name), as_ddl(SOURCE_TABLES[name]))
+
+    def _arrow(self, name: str) -> pa.Table:
+        schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in SOURCE_TABLES[name].items()})
+        return pa.Table.from_pylist(self.rows[name], schema)
+
 
 def messy_tables(seed: int) -> Tables:
     """Random rows from so few ids and times that ties, repeats, nulls and exact boundaries are common."""
@@ -152,6 +154,12 @@ def messy_tables(seed: int) -> Tables:
         tables.request(one(range(120)), one(customers), one(times), product, one(tariffs), issue, start_dt=one(times))
     tables.add("product_requests", feed="walrus", request_id=1, customer_id=1, request_dt=times[0], issue_sum=5.0)
 
+    for customer in range(1000, 1040):
+        for contact_id in draw.sample(range(customer * 100, customer * 100 + 9), 2):
+            tables.touch(contact_id, customer, one(times[:9]), ctrl_grp_flg=one([0, 0, 1]), participant_id=one(range(90)))
+            add("customer_reactions", 2, offer_id=[contact_id + 10], gold_customer_id=[customer], **flags)
+        tables.request(customer, customer, one(times[:9]), draw.choice(products))
+
     for rows in tables.rows.values():
         rows.extend(draw.sample(rows, len(rows) // 15))
         draw.shuffle(rows)

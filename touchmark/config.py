@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field, fields, replace
 from itertools import combinations
 from typing import Any
 
@@ -29,10 +29,14 @@ class Product:
     except_tariffs: Sequence[str] = ()
     tariff_filter: str | None = None
 
+    @property
+    def mapping(self) -> dict[str, str]:
+        """The feed's own column for each of the common request columns."""
+        own = (self.tariff_column, self.customer_column, self.request_column)
+        return dict(zip(("product_nm", "customer_id", "request_id"), map(str.lower, own)))
+
     def excludes(self, other: Product) -> bool:
-        """Whether the tariff lists prove that no request of this product belongs to ``other``."""
-        if self.feed != other.feed:
-            return True
+        """Whether the tariff lists prove that no tariff of this product belongs to ``other``."""
         mine = {tariff.upper() for tariff in self.only_tariffs}
         if mine and other.only_tariffs:
             return mine.isdisjoint(tariff.upper() for tariff in other.only_tariffs)
@@ -110,7 +114,9 @@ class Settings:
         if not names or len(set(names)) != len(names) or NO_PRODUCT in names:
             raise ValueError(f"Products need distinct names other than {NO_PRODUCT!r}, got {names}")
         for one, other in combinations(self.products, 2):
-            if not (one.excludes(other) or other.excludes(one)):
+            if one.feed == other.feed and one.mapping != other.mapping:
+                raise ValueError(f"{one.name} and {other.name} map the columns of feed {one.feed} differently")
+            if one.feed == other.feed and not (one.excludes(other) or other.excludes(one)):
                 raise ValueError(f"{one.name} and {other.name} claim the same requests of feed {one.feed}")
         if not self.channels:
             raise ValueError("At least one channel must be reported")
@@ -123,8 +129,8 @@ class Settings:
         values = dict(values)
         for name, kind in (("products", Product), ("naming_rules", NamingRule)):
             if name in values:
-                values[name] = tuple(kind(**entry) for entry in values[name])
-        return cls(**values)
+                values[name] = tuple(_from_json(kind, entry) for entry in values[name])
+        return _from_json(cls, values)
 
     @property
     def product_names(self) -> list[str]:
@@ -155,3 +161,14 @@ class Settings:
             for product in self.products
         )
         return replace(self, products=products)
+
+
+def _from_json(kind: type, values: Mapping[str, Any]) -> Any:
+    """A lone text in place of a list would be taken letter by letter, so it is refused like an unknown name."""
+    for entry in fields(kind):
+        if entry.type == "Sequence[str]" and isinstance(values.get(entry.name), str):
+            raise ValueError(f"Setting {entry.name} must be a list of texts")
+    try:
+        return kind(**values)
+    except TypeError as error:
+        raise ValueError(f"Bad settings: {error}") from error

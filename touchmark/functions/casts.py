@@ -35,8 +35,10 @@ def parse_time(column: str) -> Column:
 
 def to_amount(column: str) -> Column:
     """A double as money: its shortest decimal text, rounded to cents with halves away from zero."""
-    value = F.col(column)
-    # Before version 19, Java prints some very large doubles with more digits than they need.
-    texts = [F.format_string(f"%.{digits - 1}e", value) for digits in (15, 16, 17)]
-    shortest = F.coalesce(*(F.when(text.try_cast("double") == value, text) for text in texts))
-    return F.when(F.abs(value) >= 1e15, shortest.try_cast(AMOUNT)).otherwise(value.try_cast(AMOUNT))
+    # Before version 19, Java prints doubles from 2**53 on with more digits than they need. Those are
+    # whole numbers, so their shortest text is the coarsest rounding that converts back to the same double.
+    exact = f"cast(bigint({column} / 16777216) AS decimal(20,0)) * 16777216 + bigint({column} % 16777216)"
+    roundings = (f"bround({exact}, -{places})" for places in range(8, -1, -1))
+    shortest = " ".join(f"WHEN double({rounded}) = {column} THEN {rounded}" for rounded in roundings)
+    is_huge = F.abs(column).between(2.0**53, 1e23)
+    return F.when(is_huge, F.expr(f"CASE {shortest} END").try_cast(AMOUNT)).otherwise(F.col(column).try_cast(AMOUNT))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from touchmark.functions.days import period_of
 from touchmark.plans.mart import Mart, Source
-from touchmark.sources import files
 from touchmark.sources.store import TableStore
 from touchmark.sources.warehouse import conform
 
@@ -89,12 +88,12 @@ class Ledger(ABC):
         tables = [conform(table, name) for table, name in zip(rows, self.inputs, strict=True)]
         self._begin(load)
         self._apply(load, *tables)
-        files.write_note(self.spark, self._note(f"done-{load}"))
+        self.store.files.write_note(self._note(f"done-{load}"))
         log.info("Applied load %s to %s", load, self.store.path(self.name))
         return True
 
     def is_done(self, load: int) -> bool:
-        return files.exists(self.spark, self._note(f"done-{load}"))
+        return self.store.files.exists(self._note(f"done-{load}"))
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -105,15 +104,16 @@ class Ledger(ABC):
         """Bring the tables up to date. Repeating this after a stop must give the same tables."""
 
     def _begin(self, load: int) -> None:
-        layout = files.read_note(self.spark, self._note("layout"))
+        files = self.store.files
+        layout = files.read_note(self._note("layout"))
         if not layout:
-            files.write_note(self.spark, self._note("layout"), repr(self.layout))
+            files.write_note(self._note("layout"), repr(self.layout))
         elif layout != repr(self.layout):
             raise LoadError(f"Table {self.name} was stored with {layout}, not with {self.layout}")
-        started = files.read_note(self.spark, self._note("started"))
+        started = files.read_note(self._note("started"))
         if started and int(started) != load and not self.is_done(int(started)):
             raise LoadError(f"Load {started} of table {self.name} stopped midway; apply it again first")
-        files.write_note(self.spark, self._note("started"), str(load))
+        files.write_note(self._note("started"), str(load))
 
     def _note(self, name: str) -> str:
-        return self.store.path(f"_loads/{self.name}/{name}")
+        return f"_loads/{self.name}/{name}"

@@ -61,7 +61,7 @@ def _improved(profiles: DataFrame, centres: list[list[float]]) -> list[list[floa
     if empty:
         outliers = assigned.orderBy(F.desc("distance"), "profile").take(len(empty))
         means.update(zip(empty, (row["profile"] for row in outliers)))
-    return [means[segment] for segment in range(len(centres))]
+    return [means.get(segment, centre) for segment, centre in enumerate(centres)]
 
 
 def _starting_centres(profiles: DataFrame, segments: int) -> list[list[float]]:

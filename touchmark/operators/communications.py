@@ -43,6 +43,11 @@ def registered_customers(register: DataFrame) -> DataFrame:
     return register.select(F.col("gold_customer_id").alias("customer_id")).dropna().distinct()
 
 
+def only_registered(contacts: DataFrame, register: DataFrame) -> DataFrame:
+    """The contacts of registered customers. Repeats in the register do not multiply them."""
+    return lookup(contacts, registered_customers(register), ["customer_id"], "left_semi")
+
+
 def join_register(contacts: DataFrame, register: DataFrame, how: str = "inner") -> DataFrame:
     """Add the customer's ``branch_entity_id``. Unregistered customers drop out unless ``how`` is left."""
     homes = register.select(F.col("gold_customer_id").alias("customer_id"), "branch_entity_id")
@@ -66,10 +71,10 @@ def attach_reactions(offers: DataFrame, reactions: DataFrame) -> DataFrame:
     return offers.join(answers, ["offer_id", "customer_id"], "left")
 
 
-def contacted_offers(personal_offers: DataFrame, offers: DataFrame) -> DataFrame:
-    """The personal offers whose id occurs in ``offers``, each as often as it is stored."""
-    kept = lookup(personal_offers, offers.select("offer_id").distinct(), ["offer_id"], "left_semi")
-    return kept.select("offer_id", "participant_id", "product_cd")
+def contacted_offers(personal_offers: DataFrame, contact_offers: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The personal offers that were put into one of ``contacts``, each as often as it is stored."""
+    carried = lookup(contact_offers, contacts, ["contact_id"], "left_semi").select("offer_id").distinct()
+    return lookup(personal_offers, carried, ["offer_id"], "left_semi").select("offer_id", "participant_id", "product_cd")
 
 
 def attach_offer_product(offers: DataFrame, personal_offers: DataFrame) -> DataFrame:

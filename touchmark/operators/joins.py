@@ -21,9 +21,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     where most lookups stand. Joining on a digest of the keys as well gives the join shuffles of its
     own, without changing which rows match.
     """
-    digest = F.xxhash64(*keys)
-    joined = rows.withColumn("_digest", digest).join(table.withColumn("_digest", digest), ["_digest", *keys], how)
-    return joined.drop("_digest")
+    types, renamed = dict(rows.dtypes), {key: f"_{key}_wanted" for key in keys}
+    alike = (f"try_cast({renamed[key]} AS {types[key]})" for key in keys)
+    digests = f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(alike)})"
+    equal = " AND ".join([digests, *(f"{key} = {renamed[key]}" for key in keys)])
+    return rows.join(table.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
 
 
 def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchmark.config import Product
-from touchmark.functions.casts import lenient_cast, to_amount
-from touchmark.functions.measures import any_of
-from touchmark.sources.warehouse import SourceError
+from touchmark.functions.casts import to_amount
+from touchmark.sources.schemas import RESULT_TYPES
+from touchmark.sources.warehouse import SourceError, cast_columns
 
 REQUEST_KEY = ["request_id", "crm_prod_nm"]
 REQUEST_COLUMNS = [
@@ -50,33 +50,30 @@ def require_mapped_columns(feeds: DataFrame, products: Sequence[Product]) -> Non
     """Raise ``SourceError`` if a product's settings name a column that the feeds lack."""
     stored = {column.lower() for column in feeds.columns}
     for product in products:
-        for column in (product.tariff_column, product.customer_column, product.request_column):
-            if column.lower() not in stored:
+        for column in product.mapping.values():
+            if column not in stored:
                 raise SourceError(f"Source table product_requests is missing column {column} for {product.name}")
 
 
 def normalize(feeds: DataFrame, products: Sequence[Product]) -> DataFrame:
     """One row per request row of a product, repeats kept, from a single scan of the stacked feeds."""
     require_mapped_columns(feeds, products)
-    stored = {column.lower(): kind for column, kind in feeds.dtypes}
-    tests = [belongs_to(product) for product in products]
-
-    def mapped(setting: str, kind: str) -> Column:
-        values = []
-        for product in products:
-            column = getattr(product, setting).lower()
-            value = F.col(column) if stored[column] == kind else lenient_cast(column, kind)
-            values.append(F.when(F.col("crm_prod_nm") == product.name, value))
-        return F.coalesce(*values)
-
-    label = F.coalesce(*(F.when(test, product.name) for test, product in zip(tests, products)))
-    common = {
-        "product_nm": mapped("tariff_column", "string"),
-        "customer_id": mapped("customer_column", "bigint"),
-        "request_id": mapped("request_column", "bigint"),
-        "issue_sum": to_amount("issue_sum"),
+    mappings = {product.feed: product.mapping for product in products}
+    typed = cast_columns(
+        feeds, {own: RESULT_TYPES[common] for mapping in mappings.values() for common, own in mapping.items()}
+    )
+    in_feed = {feed: F.col("feed") == feed for feed in mappings}
+    columns = {
+        common: F.coalesce(*(F.when(in_feed[feed], F.col(mapping[common])) for feed, mapping in mappings.items()))
+        for common in products[0].mapping
     }
-    return feeds.where(any_of(tests)).withColumn("crm_prod_nm", label).withColumns(common).select(REQUEST_COLUMNS)
+    label = F.coalesce(*(F.when(belongs_to(product), product.name) for product in products))
+    return (
+        typed.where(F.col("feed").isin(*mappings))
+        .withColumns({**columns, "crm_prod_nm": label, "issue_sum": to_amount("issue_sum")})
+        .where("crm_prod_nm IS NOT NULL")
+        .select(REQUEST_COLUMNS)
+    )
 
 
 def current_requests(requests: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchmark.config import Settings
 from touchmark.functions.days import day_of, midnight, window_length
 from touchmark.functions.measures import is_control, is_failed
-from touchmark.operators.communications import attach_campaign_name, filter_channels, registered_customers
+from touchmark.operators.communications import filter_channels, only_registered
 from touchmark.operators.joins import lookup
 
 # One customer's dealings with one product. Touches, requests and follow-ups meet on this key.
@@ -30,11 +30,10 @@ def with_response_window(contacts: DataFrame, window_days: Mapping[str, int]) ->
     return contacts.withColumns({"window_start": midnight(day), "window_end": midnight(end)})
 
 
-def named_offers(contact_offers: DataFrame, personal_offers: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """The offers in contacts whose campaign and product are known, with ``campaign_nm`` and ``product_cd``."""
+def coded_offers(contact_offers: DataFrame, personal_offers: DataFrame, how: str = "inner") -> DataFrame:
+    """The offers in contacts, once for each different ``product_cd`` that they were prepared with."""
     codes = personal_offers.select("offer_id", "product_cd").distinct()
-    coded = lookup(contact_offers.select("contact_id", "offer_id", "campaign_cd"), codes, ["offer_id"], "inner")
-    return attach_campaign_name(coded, campaigns, "inner")
+    return lookup(contact_offers.select("contact_id", "offer_id", "campaign_cd"), codes, ["offer_id"], how)
 
 
 def find_touches(contacts: DataFrame, register: DataFrame, product_offers: DataFrame, settings: Settings) -> DataFrame:
@@ -48,8 +47,7 @@ def find_touches(contacts: DataFrame, register: DataFrame, product_offers: DataF
         .groupBy("contact_id", "customer_id", "channel_cd", "contact_dttm")
         .agg(F.bool_or(is_control()).alias("is_control"), F.bool_or(is_failed()).alias("is_failed"))
     )
-    registered = lookup(distinct_contacts, registered_customers(register), ["customer_id"], "left_semi")
-    touches = lookup(registered, product_offers, ["contact_id"], "inner")
+    touches = lookup(only_registered(distinct_contacts, register), product_offers, ["contact_id"], "inner")
     return with_response_window(touches, settings.window_days).select(TOUCH_COLUMNS)
 
 

@@ -14,7 +14,7 @@ from touchmark.operators import mobile
 from touchmark.operators.attribution import WINNER_COLUMNS, last_touch
 from touchmark.operators.joins import lookup, pile
 from touchmark.operators.requests import current_requests, normalize
-from touchmark.operators.touches import find_touches, named_offers
+from touchmark.operators.touches import coded_offers, find_touches
 from touchmark.operators.windows import with_responded
 from touchmark.sources.scratch import pin
 from touchmark.sources.warehouse import Warehouse
@@ -77,7 +77,8 @@ class Mart:
     @cached_property
     def named_offers(self) -> DataFrame:
         """The offers in contacts of any channel, with their campaign name and product code."""
-        return named_offers(*self.tables("contact_offers", "personal_offers", "campaigns"))
+        contact_offers, personal_offers, campaigns = self.tables("contact_offers", "personal_offers", "campaigns")
+        return enrich.attach_campaign_name(coded_offers(contact_offers, personal_offers), campaigns, "inner")
 
     @cached_property
     def product_offers(self) -> DataFrame:
@@ -166,19 +167,20 @@ class Mart:
         )
 
     @cached_property
-    def reported_offers(self) -> DataFrame:
-        """The offer rows of the reported contacts, each contact taken once; null for one without offers."""
-        contacts, register, contact_offers = self.tables("contact_history", "client_register", "contact_offers")
+    def reported_contacts(self) -> DataFrame:
+        """Each ``contact_id`` of a registered customer on a reported channel, once."""
+        contacts, register = self.tables("contact_history", "client_register")
         reported = enrich.filter_channels(contacts, self.settings.channels)
-        registered = lookup(reported, enrich.registered_customers(register), ["customer_id"], "left_semi")
-        return enrich.attach_offers(registered.select("contact_id").distinct(), contact_offers)
+        return enrich.only_registered(reported, register).select("contact_id").distinct()
 
     @cached_property
     def campaign_pairs(self) -> DataFrame:
         """Each campaign name and product code among the outbound communications, nulls included."""
-        personal_offers, campaigns = self.tables("personal_offers", "campaigns")
-        coded = lookup(self.reported_offers, personal_offers.select("offer_id", "product_cd").distinct(), ["offer_id"])
-        return enrich.attach_campaign_name(coded, campaigns).select(enrich.CAMPAIGN_PAIR).distinct()
+        contact_offers, personal_offers, campaigns = self.tables("contact_offers", "personal_offers", "campaigns")
+        coded = coded_offers(contact_offers, personal_offers, "left")
+        carried = lookup(coded, self.reported_contacts, ["contact_id"], "left_semi")
+        bare = lookup(self.reported_contacts, contact_offers.select("contact_id").distinct(), ["contact_id"], "left_anti")
+        return enrich.attach_campaign_name(pile(carried, bare), campaigns).select(enrich.CAMPAIGN_PAIR).distinct()
 
     @cached_property
     def campaign_contacts(self) -> DataFrame:

@@ -37,7 +37,7 @@ def parse_mobile_offers(spark: SparkSession, source: Source) -> DataFrame:
 def contacted_offers(spark: SparkSession, source: Source) -> DataFrame:
     """The personal offers that were put into a reported contact."""
     mart = Mart.of(spark, source)
-    return enrich.contacted_offers(mart.table("personal_offers"), mart.reported_offers)
+    return enrich.contacted_offers(*mart.tables("personal_offers", "contact_offers"), mart.reported_contacts)
 
 
 def product_touches(spark: SparkSession, source: Source) -> DataFrame:

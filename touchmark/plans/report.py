@@ -177,6 +177,6 @@ def _require_stages_before(first: Stage, store: TableStore) -> None:
     for stage in map(Stage, range(first)):
         finished = store.finished_at(stage.table)
         if finished is None or finished < previous:
-            fault = "out of date" if finished else "unfinished" if store.exists(stage.table) else "missing"
+            fault = "out of date" if finished else "unfinished" if store.files.exists(stage.table) else "missing"
             raise ResumeError(f"Cannot start with stage {first}: stage {stage} ({store.path(stage.table)}) is {fault}")
         previous = finished

@@ -1,4 +1,4 @@
-"""Look at folders and leave marker files on whatever file system Spark reads and writes."""
+"""Look into a folder and leave small notes there, on whatever file system Spark reads and writes."""
 
 from __future__ import annotations
 
@@ -7,47 +7,36 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+class Folder:
+    """The files under ``root``, addressed by relative name. Nothing here deletes or moves a file."""
 
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._root = root
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._new_path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
-    return system.exists(location)
+    def exists(self, name: str) -> bool:
+        return self._system.exists(self._path(name))
 
+    def modified_at(self, name: str) -> int | None:
+        """When the file was last written, in milliseconds since 1970, or None if it does not exist."""
+        return self._system.getFileStatus(self._path(name)).getModificationTime() if self.exists(name) else None
 
-def modified_at(spark: SparkSession, path: str) -> int | None:
-    """When the file was last written, in milliseconds since 1970, or None if it does not exist."""
-    system, location = _resolve(spark, path)
-    return system.getFileStatus(location).getModificationTime() if system.exists(location) else None
+    def matching(self, pattern: str) -> list[str]:
+        """The full paths that match a glob pattern."""
+        return [status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or ()]
 
+    def write_note(self, name: str, text: str = "") -> None:
+        """Write a one-line file. An empty one serves as a marker, since it cannot be left half written."""
+        with closing(self._system.create(self._path(name))) as stream:
+            stream.write(text.encode())
 
-def children(spark: SparkSession, path: str) -> list[str]:
-    """The names in a folder; none if it does not exist."""
-    system, location = _resolve(spark, path)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    def read_note(self, name: str) -> str:
+        """The text of a one-line file; empty if it does not exist."""
+        if not self.exists(name):
+            return ""
+        with closing(self._system.open(self._path(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
-
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    system, location = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(location) or ()]
-
-
-def write_note(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a one-line file. An empty one serves as a marker, since it cannot be left half written."""
-    system, location = _resolve(spark, path)
-    with closing(system.create(location)) as stream:
-        stream.write(text.encode())
-
-
-def read_note(spark: SparkSession, path: str) -> str:
-    """The text of a one-line file; empty if it does not exist."""
-    system, location = _resolve(spark, path)
-    if not system.exists(location):
-        return ""
-    with closing(system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+    def _path(self, name: str):
+        return self._new_path(f"{self._root}/{name}")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchmark.operators.joins import unseen
-from touchmark.sources import files
 from touchmark.sources.store import TableStore
 
 
@@ -36,8 +35,7 @@ class _PartitionedTable:
         return {part for (part,) in rows.select(self.partition).distinct().collect()}
 
     def _listed(self, pattern: str) -> set[int]:
-        paths = files.matching(self.spark, self.store.path(pattern))
-        return {int(re.findall(r"/part=(-?\d+)", path)[-1]) for path in paths}
+        return {int(re.findall(r"/part=(-?\d+)", path)[-1]) for path in self.store.files.matching(pattern)}
 
     def _scan(self, partitions: Iterable[int] | None, schema: StructType, below: str = "") -> DataFrame:
         """Read only the folders of the given partitions, so that the others are not even listed."""
@@ -99,18 +97,18 @@ class RevisedTable(_PartitionedTable):
 
     def revise(self, load: int, partitions: Iterable[int], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of ``partitions`` by what ``change`` makes of them, which must belong there too."""
-        pending = f"_pending/{self.name}"
-        complete, scope = self.store.path(f"{pending}/_LOAD_{load}"), self.store.path(f"{pending}/_PARTITIONS")
-        if not files.exists(self.spark, complete):
+        files, pending = self.store.files, f"_pending/{self.name}"
+        complete, scope = f"{pending}/_LOAD_{load}", f"{pending}/_PARTITIONS"
+        if not files.exists(complete):
             partitions = sorted(partitions)
             if not partitions:
                 return
             self.store.replace(pending, self._laid_out(change(self.read(partitions))), partition_by="part")
-            files.write_note(self.spark, scope, json.dumps(partitions))
-            files.write_note(self.spark, complete)
+            files.write_note(scope, json.dumps(partitions))
+            files.write_note(complete)
 
         revised = self.store.read(pending, StructType(self.schema.fields[:]).add("part", "integer"))
-        emptied = set(json.loads(files.read_note(self.spark, scope))) - self._listed(f"{pending}/part=*")
+        emptied = set(json.loads(files.read_note(scope))) - self._listed(f"{pending}/part=*")
         self._overwrite_partitions(revised, "part")
         for part in emptied & self.partitions():
             self.store.replace_partition(self.name, revised, "part", part)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchmark.sources import files
+from touchmark.sources.files import Folder
 from touchmark.sources.scratch import fresh_folder
 
 # The characters that Spark writes as %XX in the folder name of a partition.
@@ -25,15 +26,16 @@ class TableStore:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else fresh_folder(spark)
 
+    @cached_property
+    def files(self) -> Folder:
+        return Folder(self.spark, self.root)
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def exists(self, name: str) -> bool:
-        return files.exists(self.spark, self.path(name))
-
     def finished_at(self, name: str) -> int | None:
         """When Spark committed the table, or None if it is missing or its write did not finish."""
-        return files.modified_at(self.spark, f"{self.path(name)}/_SUCCESS")
+        return self.files.modified_at(f"{name}/_SUCCESS")
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A stored table. With a schema it may be empty, and its columns come in that order."""
@@ -67,7 +69,7 @@ class TableStore:
         A table that does not exist is created. With a ``key``, rows whose key is already stored
         are left out, so an append that stopped midway can be run again.
         """
-        if self._has_data(name):
+        if self.files.matching(f"{name}/[!_.]*"):
             stored = self.read(name)
             if dict(stored.dtypes) != dict(rows.dtypes):
                 differing = sorted({column for column, _ in set(stored.dtypes) ^ set(rows.dtypes)})
@@ -77,6 +79,3 @@ class TableStore:
             rows = rows.select(stored.columns)
         rows.write.parquet(self.path(name), mode="append")
         return self.read(name, rows.schema)
-
-    def _has_data(self, name: str) -> bool:
-        return any(not child.startswith(("_", ".")) for child in files.children(self.spark, self.path(name)))
