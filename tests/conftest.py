@@ -38,7 +38,7 @@ def sample() -> str:
 
 @pytest.fixture(scope="session")
 def large_sample() -> str:
-    """The folder with enough rows to judge a model."""
+    """The folder with enough rows to measure a model's accuracy."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

@@ -146,7 +146,8 @@ def messy_tables(seed: int) -> Tables:
         product_cd=[*codes, "Rejected", "Convert", "convert"],
         campaign_cd=campaigns[-2:],
     )
-    tariffs = ["Накопительный", "НАКОПИТЕЛЬНЫЙ", "Накопительный ", "Для малышей", "Старт\nВзрослый", " старт", "Старт", ""]
+    tariffs = ["Накопительный", "НАКОПИТЕЛЬНЫЙ", "Накопительный "]
+    tariffs += ["Для малышей", "Старт\nВзрослый", " старт", "Старт", ""]
     amounts = [0.0, 1.005, 2.675, -0.125, 100.0, 2500.5, 7e6, float("nan"), float("inf"), 1e30]
     for _ in range(600):
         issue = (one(range(200)), one([*times, at("07-01")]), one(amounts)) if draw.random() < 0.6 else (None,) * 3
@@ -154,9 +155,11 @@ def messy_tables(seed: int) -> Tables:
         tables.request(one(range(120)), one(customers), one(times), product, one(tariffs), issue, start_dt=one(times))
     tables.add("product_requests", feed="walrus", request_id=1, customer_id=1, request_dt=times[0], issue_sum=5.0)
 
+    # Quiet customers, whose latest offer is not drowned out by others and whose recipient ids form chains.
     for customer in range(1000, 1040):
         for contact_id in draw.sample(range(customer * 100, customer * 100 + 9), 2):
-            tables.touch(contact_id, customer, one(times[:9]), ctrl_grp_flg=one([0, 0, 1]), participant_id=one(range(90)))
+            further = {"ctrl_grp_flg": one([0, 0, 1]), "participant_id": one(range(90))}
+            tables.touch(contact_id, customer, one(times[:9]), **further)
             add("customer_reactions", 2, offer_id=[contact_id + 10], gold_customer_id=[customer], **flags)
         tables.request(customer, customer, one(times[:9]), draw.choice(products))
 

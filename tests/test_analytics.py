@@ -6,7 +6,6 @@ from collections import Counter
 from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pytest
 

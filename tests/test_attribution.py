@@ -104,7 +104,10 @@ def test_rows_that_share_a_request_id_are_one_request(spark, tmp_path):
         .request(None, 2, "01-03")
     )
     winners = last_touch_winners(spark, tables.write(tmp_path))
-    assert tuples(winners, "request_id", "contact_id", "is_control", "issue_id") == [(None, 2, True, None), (7, 1, False, 1)]
+    assert tuples(winners, "request_id", "contact_id", "is_control", "issue_id") == [
+        (None, 2, True, None),
+        (7, 1, False, 1),
+    ]
 
 
 def test_a_labelled_app_offer_keeps_its_response_without_an_offer_id(spark, tmp_path):

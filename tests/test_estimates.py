@@ -20,7 +20,9 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize(("job", "name"), [(approx_campaign_reach, "campaign_reach"), (approx_rolling_reach, "rolling_reach")])
+@pytest.mark.parametrize(
+    ("job", "name"), [(approx_campaign_reach, "campaign_reach"), (approx_rolling_reach, "rolling_reach")]
+)
 def test_reach(spark, folder, job, name):
     estimated = job(spark, folder)
     keys, measures = estimated.columns[:2], estimated.columns[2:]
@@ -31,7 +33,8 @@ def test_reach(spark, folder, job, name):
 
 
 def test_reach_beyond_the_size_of_a_sketch_ignores_order_and_repeats(spark, empty):
-    contacts = spark.range(300_000).selectExpr("id AS customer_id", "make_timestamp_ntz(2024, 1, 1 + id % 2, 0, 0, 0) AS contact_dttm")
+    two_days = "make_timestamp_ntz(2024, 1, 1 + id % 2, 0, 0, 0)"
+    contacts = spark.range(300_000).selectExpr("id AS customer_id", f"{two_days} AS contact_dttm")
     history = contacts.unionByName(Warehouse(spark, empty).table("contact_history"), allowMissingColumns=True)
     once, twice = (
         tuples(approx_rolling_reach(spark, Mart(Warehouse(spark, tables={"contact_history": rows}))))
@@ -44,7 +47,8 @@ def test_reach_beyond_the_size_of_a_sketch_ignores_order_and_repeats(spark, empt
 def test_quantiles(spark, folder):
     amounts = frame(run_sql("SELECT feed, issue_sum FROM product_requests WHERE isfinite(issue_sum)", folder))
     quantiles = tuples(approx_issue_quantiles(spark, folder))
-    assert [row[:2] for row in quantiles] == [(feed, pct) for feed in sorted(set(amounts.feed)) for pct in (10, 50, 90, 99)]
+    feeds = sorted(set(amounts.feed))
+    assert [row[:2] for row in quantiles] == [(feed, pct) for feed in feeds for pct in (10, 50, 90, 99)]
     for feed, pct, count, amount in quantiles:
         values = amounts.issue_sum[amounts.feed == feed].to_numpy()
         assert count == len(values) and amount in values
@@ -82,7 +86,8 @@ def test_bootstrap_of_equal_values_has_no_width(spark, tmp_path):
 
 
 def test_bootstrap_is_repeatable(spark, messy, messy_reordered):
-    assert tuples(bootstrap_amount_intervals(spark, messy)) == tuples(bootstrap_amount_intervals(spark, messy_reordered))
+    first, second = (tuples(bootstrap_amount_intervals(spark, source)) for source in (messy, messy_reordered))
+    assert first == second
 
 
 @pytest.mark.parametrize("job", JOB_GROUPS["Estimates"])

@@ -72,7 +72,11 @@ def test_amounts_round_their_shortest_text(evaluate):
 
 
 def test_hours_ignore_daylight_saving_time(spark):
-    pairs = [("03-09 23:30", "03-10 01:30"), ("03-10 00:30", "03-10 00:29:59.999999"), ("03-10", "03-10 00:59:59.999999")]
+    pairs = [
+        ("03-09 23:30", "03-10 01:30"),
+        ("03-10 00:30", "03-10 00:29:59.999999"),
+        ("03-10", "03-10 00:59:59.999999"),
+    ]
     rows = spark.createDataFrame([(at(a), at(b)) for a, b in pairs], "a timestamp_ntz, b timestamp_ntz")
     assert rows.select(whole_hours_between("a", "b"), hour_of("b")).collect() == [
         (2, at("03-10 01:00")),

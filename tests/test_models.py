@@ -76,15 +76,16 @@ def test_uplift_ranks_touches_by_the_effect_of_sending(spark, large_sample):
 @pytest.mark.parametrize("job", [response_propensity_model, contact_uplift_model])
 def test_a_score_ignores_requests_from_its_own_day_on(spark, messy, job):
     unaware = altered(spark, messy, "product_requests", lambda rows: rows.where("request_dt < '2024-06-03'"))
-    full, cut = (job(spark, source).where("contact_dttm < '2024-06-04'").drop("responded") for source in (messy, unaware))
-    assert tuples(full) == tuples(cut)
+    full, cut = (job(spark, source).where("contact_dttm < '2024-06-04'") for source in (messy, unaware))
+    assert tuples(full.drop("responded")) == tuples(cut.drop("responded"))
 
 
 def test_uplift_ignores_whether_the_touch_was_sent(spark, messy):
     def hold_back(contacts):
         scored = F.col("contact_dttm") >= HOLDOUT_START
         flags = {"ctrl_grp_flg": 1, "delivery_status": "FAILED"}
-        return contacts.withColumns({name: F.when(scored, value).otherwise(F.col(name)) for name, value in flags.items()})
+        changes = {name: F.when(scored, value).otherwise(F.col(name)) for name, value in flags.items()}
+        return contacts.withColumns(changes)
 
     held = altered(spark, messy, "contact_history", hold_back)
     assert tuples(contact_uplift_model(spark, messy), "uplift") == tuples(contact_uplift_model(spark, held), "uplift")

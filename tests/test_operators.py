@@ -64,7 +64,8 @@ def test_numbering(spark, rows):
     groups = [key for key, _ in ordered]
     table = spark.createDataFrame(rows, "key int, value int")
     assert tuples(number_rows(table, ["key", "value"], "no")) == [(*row, no) for no, row in enumerate(ordered, 1)]
-    assert tuples(number_within(table, ["key"], ["value"]), "key", "value", "position", "group_size", "rows_before") == [
+    within = number_within(table, ["key"], ["value"])
+    assert tuples(within, "key", "value", "position", "group_size", "rows_before") == [
         (key, value, no - groups.index(key), groups.count(key), groups.index(key))
         for no, (key, value) in enumerate(ordered, 1)
     ]
@@ -76,7 +77,12 @@ def test_numbering_of_no_rows(spark):
 
 def test_rankings_put_null_last_and_survive_extreme_values(spark):
     rows = spark.createDataFrame(
-        [(1, None, None, None), (1, -(2**63), "🎁", datetime.min), (1, 2**63 - 1, "～", datetime.max), (None, 0, "", None)],
+        [
+            (1, None, None, None),
+            (1, -(2**63), "🎁", datetime.min),
+            (1, 2**63 - 1, "～", datetime.max),
+            (None, 0, "", None),
+        ],
         "key int, number bigint, text string, time timestamp_ntz",
     )
     for ranking in (greatest("number"), smallest("text"), latest("time")):

@@ -85,14 +85,18 @@ def test_numbering_spreads_a_hot_key(spark):
 def test_one_customer_with_all_the_rows_needs_no_pairs(spark, tmp_path):
     """Pairing this customer's contacts with their requests or follow-ups would make 40 billion rows."""
     count, fixed = 200_000, Warehouse(spark, Tables().touch(-1, 1, None).write(tmp_path))
-    time = "TIMESTAMP_NTZ '2024-01-01 00:00:00' + id * INTERVAL 1 SECOND"
-    columns = {
-        "contact_history": ["id AS contact_id", "1L AS customer_id", "'telegramm' AS channel_cd", f"{time} AS contact_dttm"],
-        "contact_offers": ["id AS contact_id", "9L AS offer_id", "'pills campaign' AS campaign_cd"],
-        "product_requests": ["'pills' AS feed", "id AS pills_request_id", "1L AS gold_customer_id", f"{time} AS request_dt"],
-        "batch_contacts": ["1L AS customer_id", "'pills' AS crm_prod_nm", f"{time} AS contact_dt"],
-    }
-    tables = {name: pile(spark.range(count).selectExpr(*own), fixed.table(name).limit(0)) for name, own in columns.items()}
+    number, one = F.col("id"), F.lit(1)
+    time = F.expr("TIMESTAMP_NTZ '2024-01-01 00:00:00' + id * INTERVAL 1 SECOND")
+
+    def table(name: str, **columns) -> dict[str, DataFrame]:
+        return {name: pile(spark.range(count).withColumns(columns), fixed.table(name).limit(0))}
+
+    tables = (
+        table("contact_history", contact_id=number, customer_id=one, channel_cd=F.lit("telegramm"), contact_dttm=time)
+        | table("contact_offers", contact_id=number, offer_id=F.lit(9), campaign_cd=F.lit("pills campaign"))
+        | table("product_requests", feed=F.lit("pills"), pills_request_id=number, gold_customer_id=one, request_dt=time)
+        | table("batch_contacts", customer_id=one, crm_prod_nm=F.lit("pills"), contact_dt=time)
+    )
     responses = attribute_responses(spark, Mart(Warehouse(spark, fixed.place, tables)))
 
     # Each day's last contact wins all its requests. Every other contact is followed up by all later batches.

@@ -33,9 +33,8 @@ def deliver(source: str, inbox: Path, table: str, half: int) -> None:
 
 
 def test_requests_may_arrive_long_before_their_contacts(spark, messy, inbox, tmp_path):
-    deliveries = [[("product_requests", 0)], [("contact_history", 1), ("product_requests", 1)], [("contact_history", 0)]]
-    for delivery in deliveries:
-        for table, half in delivery:
+    for delivery in [{"product_requests": 0}, {"contact_history": 1, "product_requests": 1}, {"contact_history": 0}]:
+        for table, half in delivery.items():
             deliver(messy, inbox, table, half)
         ledger = Winners(spark, messy, tmp_path / "output")
         follow(ledger, inbox).awaitTermination()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchmark.functions.days import month_of
@@ -42,27 +42,21 @@ def branch_response_subtotals(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(F.col("gold_customer_id").alias("customer_id"))
         .agg(F.min("branch_id").alias("branch_id"))
     )
-    return (
+    level = F.get(F.lit(["branch_product", "branch", "product", "total"]), F.grouping_id().cast("int"))
+    subtotals = (
         mart.results_by(*JOURNEY)
         .join(homes, "customer_id", "left")
         .cube("branch_id", "crm_prod_nm")
         .agg(
-            _level().alias("level"),
             F.sum("touch_cnt").alias("touch_cnt"),
             F.count_distinct("customer_id").alias("customer_cnt"),
             F.sum("request_cnt").alias("request_cnt"),
             F.count_distinct(F.when(F.col("request_cnt") > 0, F.col("customer_id"))).alias("responder_cnt"),
             money_total().alias("issue_sum"),
-        )
-        .select(
-            "level", "branch_id", "crm_prod_nm", "touch_cnt", "customer_cnt", "request_cnt", "responder_cnt", "issue_sum"
+            level.alias("level"),
         )
     )
-
-
-def _level() -> Column:
-    """The name of a row's level in the cube of branch and product."""
-    return F.get(F.lit(["branch_product", "branch", "product", "total"]), F.grouping_id().cast("int"))
+    return subtotals.select("level", *subtotals.columns[:-1])
 
 
 def best_campaigns_per_month(spark: SparkSession, source: Source, places: int = 5) -> DataFrame:

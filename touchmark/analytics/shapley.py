@@ -24,8 +24,9 @@ def shapley_channel_credit(spark: SparkSession, source: Source, channels: Sequen
     """
     mart = Mart.of(spark, source)
     history = mart.table("contact_history").where(F.col("channel_cd").isin(*channels) & ~is_control())
+    mix = bit_of("channel_cd", channels).alias("mix")
     weeks = pile(
-        history.select("customer_id", monday_of("contact_dttm").alias("week"), bit_of("channel_cd", channels).alias("mix")),
+        history.select("customer_id", monday_of("contact_dttm").alias("week"), mix),
         mart.requests.select("customer_id", monday_of("request_dt").alias("week"), F.lit(1).alias("converted")),
     )
     mixes = (

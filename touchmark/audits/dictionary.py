@@ -35,6 +35,6 @@ def with_verdict(pairs: DataFrame, mart: Mart) -> DataFrame:
         .when(label.isin(*mart.settings.product_names, NO_PRODUCT), "ok")
         .otherwise("invalid")
     )
-    return pairs.join(labels, CAMPAIGN_PAIR, "left").select(
-        *pairs.columns, count.alias("label_cnt"), verdict.alias("verdict"), F.when(verdict == "ok", label).alias("label")
+    return pairs.join(labels, CAMPAIGN_PAIR, "left").withColumns(
+        {"label_cnt": count, "verdict": verdict, "label": F.when(verdict == "ok", label)}
     )

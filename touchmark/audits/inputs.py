@@ -93,7 +93,8 @@ def audit_repeated_keys(spark: SparkSession, source: Source) -> DataFrame:
             versions.groupBy(key)
             .agg(F.sum("count").alias("row_cnt"), F.count("*").alias("version_cnt"))
             .where("row_cnt > 1")
-            .select(F.lit(name).alias("table_name"), F.concat_ws("/", *key).alias("key_value"), "row_cnt", "version_cnt")
+            .withColumns({"table_name": F.lit(name), "key_value": F.concat_ws("/", *key)})
+            .select("table_name", "key_value", "row_cnt", "version_cnt")
         )
 
     return pile(*map(repeats, INTENDED_KEYS, Mart.of(spark, source).tables(*INTENDED_KEYS)))

@@ -1,5 +1,5 @@
 -- uses: last_touch_winners, product_touches
-WITH judged AS (
+WITH flagged AS (
     SELECT *, is_control OR is_failed OR contact_dttm > request_dt AS doubtful, EXISTS (
         SELECT 1
         FROM product_touches t
@@ -17,5 +17,5 @@ SELECT crm_prod_nm, channel_cd,
        count(*) FILTER (doubtful) AS doubtful_cnt,
        coalesce(sum(issue_sum) FILTER (doubtful), 0)::DECIMAL(35, 2) AS doubtful_sum,
        count(*) FILTER (tied) AS tied_cnt
-FROM judged
+FROM flagged
 GROUP BY crm_prod_nm, channel_cd

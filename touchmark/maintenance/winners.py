@@ -34,11 +34,13 @@ class Winners(Ledger):
 
     @cached_property
     def touch_log(self) -> LoadLog:
-        return LoadLog(self.store, "winners_touches", result_schema(*TOUCH_COLUMNS), self.layout.period("window_start"))
+        schema = result_schema(*TOUCH_COLUMNS)
+        return LoadLog(self.store, "winners_touches", schema, self.layout.period("window_start"))
 
     @cached_property
     def request_log(self) -> LoadLog:
-        return LoadLog(self.store, "winners_requests", result_schema(*REQUEST_COLUMNS), self.layout.period("request_dt"))
+        schema = result_schema(*REQUEST_COLUMNS)
+        return LoadLog(self.store, "winners_requests", schema, self.layout.period("request_dt"))
 
     def read(self) -> DataFrame:
         return self.table.read()

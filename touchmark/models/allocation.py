@@ -46,8 +46,8 @@ def allocate_offers_under_capacity(
     history, known = mart.table("contact_history"), list(mart.settings.channel_windows)
     if capacities is not None and (not capacities or set(capacities) - set(known) or min(capacities.values()) < 0):
         raise ValueError(f"Capacities must give 0 or more contacts to some of {known}, got {dict(capacities)}")
-    day = date.fromisoformat(wave_day) if wave_day else history.agg(F.max(F.date_add(day_of("contact_dttm"), 1))).first()[0]
-    start = midnight(F.lit(day))
+    next_day = F.date_add(day_of(F.max("contact_dttm")), 1)
+    start = midnight(F.lit(date.fromisoformat(wave_day) if wave_day else history.agg(next_day).first()[0]))
     capacities = capacities or _usual_volumes(history, known, start)
 
     channels = list(capacities)
@@ -74,7 +74,8 @@ def _usual_volumes(history: DataFrame, channels: Sequence[str], start: Column) -
 def _offer_values(mart: Mart, channels: Sequence[str], start: Column) -> DataFrame:
     """The ``response_rate`` and expected ``cents`` for each product, channel and habit level."""
     closed = pin(delivered(mart.dated_touches).where(F.col("window_end") <= start))
-    levels = grid(mart.warehouse.spark, crm_prod_nm=mart.settings.product_names, channel_cd=channels, own_habit=HABIT_LEVELS)
+    products = mart.settings.product_names
+    levels = grid(closed.sparkSession, crm_prod_nm=products, channel_cd=channels, own_habit=HABIT_LEVELS)
     counts = (
         pile(levels, with_habits(closed, mart.requests))
         .groupBy(levels.columns)

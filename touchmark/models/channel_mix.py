@@ -34,7 +34,8 @@ def channel_mix_model(
     first, last = F.lit(date.fromisoformat(first_day)), F.lit(date.fromisoformat(last_day))
     open_days = F.sequence(day_of("window_start"), F.date_sub(day_of("window_end"), 1))
     touches = delivered(mart.touches).groupBy("crm_prod_nm", "channel_cd", "window_start", "window_end").count()
-    calendar = grid(spark, crm_prod_nm=mart.settings.product_names).withColumn("day", F.explode(F.sequence(first, last)))
+    products = grid(spark, crm_prod_nm=mart.settings.product_names)
+    calendar = products.withColumn("day", F.explode(F.sequence(first, last)))
     terms = [
         touches.select("crm_prod_nm", F.explode(open_days), "channel_cd", "count"),
         mart.batches.select("crm_prod_nm", day_of("contact_dt"), F.lit("batch"), F.lit(1)),

@@ -74,7 +74,8 @@ def attach_reactions(offers: DataFrame, reactions: DataFrame) -> DataFrame:
 def contacted_offers(personal_offers: DataFrame, contact_offers: DataFrame, contacts: DataFrame) -> DataFrame:
     """The personal offers that were put into one of ``contacts``, each as often as it is stored."""
     carried = lookup(contact_offers, contacts, ["contact_id"], "left_semi").select("offer_id").distinct()
-    return lookup(personal_offers, carried, ["offer_id"], "left_semi").select("offer_id", "participant_id", "product_cd")
+    offers = personal_offers.select("offer_id", "participant_id", "product_cd")
+    return lookup(offers, carried, ["offer_id"], "left_semi")
 
 
 def attach_offer_product(offers: DataFrame, personal_offers: DataFrame) -> DataFrame:

@@ -179,7 +179,8 @@ class Mart:
         contact_offers, personal_offers, campaigns = self.tables("contact_offers", "personal_offers", "campaigns")
         coded = coded_offers(contact_offers, personal_offers, "left")
         carried = lookup(coded, self.reported_contacts, ["contact_id"], "left_semi")
-        bare = lookup(self.reported_contacts, contact_offers.select("contact_id").distinct(), ["contact_id"], "left_anti")
+        with_offers = contact_offers.select("contact_id").distinct()
+        bare = lookup(self.reported_contacts, with_offers, ["contact_id"], "left_anti")
         return enrich.attach_campaign_name(pile(carried, bare), campaigns).select(enrich.CAMPAIGN_PAIR).distinct()
 
     @cached_property

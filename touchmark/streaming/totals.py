@@ -46,9 +46,8 @@ class HourlyContactCounts(Ledger):
 
     def _apply(self, load: int, contacts: DataFrame) -> None:
         counters = F.array(F.lit("contact_cnt"), F.when(is_failed(), "failed_cnt"), F.when(is_control(), "control_cnt"))
-        entries = contacts.select(
-            "contact_id", "channel_cd", hour_of("contact_dttm").alias("hour_start"), F.explode(counters).alias("counter")
-        )
+        hourly = contacts.withColumn("hour_start", hour_of("contact_dttm"))
+        entries = hourly.select("contact_id", *_HOUR, F.explode(counters).alias("counter"))
         periods = self.counted.write(load, entries.dropna(subset=["contact_id", "hour_start", "counter"]).distinct())
         increments = self.counted.first_seen(load).select(
             *_HOUR, *((F.col("counter") == name).cast(COUNT).alias(name) for name in _COUNTERS)

@@ -34,7 +34,8 @@ class UnansweredContacts(Ledger):
 
     @cached_property
     def touch_log(self) -> LoadLog:
-        return LoadLog(self.store, "unanswered_touches", result_schema(*TOUCH_COLUMNS), self.layout.period("window_end"))
+        schema = result_schema(*TOUCH_COLUMNS)
+        return LoadLog(self.store, "unanswered_touches", schema, self.layout.period("window_end"))
 
     @cached_property
     def request_log(self) -> LoadLog:
