@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from touchmark.definitions import definition
-from touchmark.sources.schemas import SOURCE_TABLES
+from touchmark.schemas import SOURCE_TABLES
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from touchmark.config import PRODUCTS
-from touchmark.sources.schemas import REACTION_FLAGS, SOURCE_TABLES, as_ddl
+from touchmark.schemas import REACTION_FLAGS, SOURCE_TABLES, as_ddl
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

@@ -38,9 +38,10 @@ def many_partitions(spark):
         yield
 
 
+@pytest.mark.parametrize("few", [0, 4, 500], ids=["all keys busy", "some keys busy", "no key busy"])
 @on_spark
 @given(st.lists(st.tuples(keys, times, times), min_size=40), st.lists(st.tuples(keys, times), min_size=40))
-def test_count_between(spark, rows, events):
+def test_count_between(spark, few, rows, events):
     def count(key, start, end) -> int:
         if key is None or start is None:
             return 0
@@ -53,6 +54,7 @@ def test_count_between(spark, rows, events):
         "start",
         "end",
         "found",
+        few,
     )
     assert Counter(tuples(counted)) == Counter((*row, count(*row)) for row in rows)
 

@@ -20,7 +20,7 @@ from touchmark.plans.report import (
     report_with_rebuilt_dictionary,
 )
 from touchmark.plans.stages import Stage, read_stage, stage_contacts_with_branch, stage_offers_and_reactions
-from touchmark.sources.schemas import SOURCE_TABLES
+from touchmark.schemas import SOURCE_TABLES
 from touchmark.sources.store import TableStore
 
 STAGE_DEFINITIONS = [

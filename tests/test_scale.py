@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import configured, tuples
+from tests.support import assert_same_rows, configured, tuples
 from tests.tables import Tables
 from touchmark import Mart, Warehouse
 from touchmark.catalog import JOB_GROUPS, JOBS
-from touchmark.operators.joins import lookup, pile
+from touchmark.operators.joins import attach, lookup, pile
 from touchmark.operators.ordering import number_rows
 from touchmark.plans.report import attribute_responses
 from touchmark.sources.store import TableStore
@@ -76,6 +76,16 @@ def test_a_lookup_splits_a_hot_key_that_a_plain_join_leaves_in_one_task(spark):
         assert largest_task_share(lookup(rows, table, ["key"])) < 0.1
 
 
+def test_attaching_splits_a_key_that_crowds_the_table(spark):
+    rows = spark.range(5000).selectExpr("nullif(id, 7) AS key", "id % 2 AS kind")
+    table = spark.range(600_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS key", "id % 3 AS kind", "id")
+    plain = rows.join(table, ["key", "kind"], "left")
+    with configured(spark, CLUSTER_LIKE):
+        attached = attach(rows, table, ["key", "kind"])
+        assert largest_task_share(plain) > 0.9 and largest_task_share(attached) < 0.1
+        assert_same_rows(attached, plain)
+
+
 def test_numbering_spreads_a_hot_key(spark):
     rows = spark.range(300_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     with configured(spark, CLUSTER_LIKE):

@@ -13,7 +13,7 @@ from tests.tables import at
 from touchmark import Mart, Product, Settings, SourceError, Warehouse
 from touchmark.audits.inputs import validate_input_tables
 from touchmark.plans.relations import normalize_requests
-from touchmark.sources.scratch import SETTING, fresh_folder, shared_folder
+from touchmark.scratch import SETTING, fresh_folder, shared_folder
 from touchmark.sources.store import TableStore
 from touchmark.sources.warehouse import stack
 

@@ -53,7 +53,7 @@ def test_a_micro_batch_that_is_repeated_after_a_failure_counts_once(spark, messy
         follow(FailsAfterStoring(spark, messy, tmp_path / "output"), inbox, Pace(max_files=1)).awaitTermination()
     ledger = HourlyContactCounts(spark, messy, tmp_path / "output")
     follow(ledger, inbox, Pace(max_files=1)).awaitTermination()
-    assert [ledger.is_done(load) for load in range(3)] == [True, True, False]
+    assert [ledger.is_done(load) for load in (1, 2, 3)] == [True, True, False]
     assert_same_rows(ledger.read(), defined("hourly_contact_counts", messy))
 
 
@@ -63,13 +63,22 @@ def test_a_running_stream_picks_up_new_files(spark, messy, inbox):
     try:
         for half in (0, 1):
             deliver(messy, inbox, "contact_history", half)
-            while not ledger.is_done(half):
+            while not ledger.is_done(half + 1):
                 query.processAllAvailable()
     finally:
         query.stop()
     assert_same_rows(ledger.read(), defined("contact_episodes", messy))
 
 
+def test_a_stream_goes_on_from_batch_loads(spark, messy, inbox):
+    ledger = ContactEpisodes(spark, messy)
+    history = ledger.mart.table("contact_history")
+    ledger.apply(1, history.where("ctrl_grp_flg <=> 0"))
+    history.where("NOT ctrl_grp_flg <=> 0").write.parquet(f"{inbox}/contact_history", mode="append")
+    follow(ledger, inbox).awaitTermination()
+    assert_same_rows(ledger.read(), defined("contact_episodes", messy))
+
+
 def test_a_delivery_that_is_enriched_again_adds_nothing(spark, messy, inbox, tmp_path):
     output = tmp_path / "output"
     for half in (0, 1):

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from touchmark.functions.days import day_of
 from touchmark.functions.measures import is_control, is_failed, ratio
 from touchmark.operators.communications import CONTACT_COLUMNS
-from touchmark.operators.joins import lookup
-from touchmark.operators.timeline import count_between, sum_before
+from touchmark.operators.joins import lookup, pile
+from touchmark.operators.ordering import first_per_key
+from touchmark.operators.timeline import count_between
 from touchmark.operators.touches import JOURNEY, TOUCH_KEY, delivered
 from touchmark.plans.mart import Mart, Source
-from touchmark.sources.scratch import pin
+from touchmark.scratch import pin
 
 
 def daily_channel_delivery(spark: SparkSession, source: Source) -> DataFrame:
@@ -53,7 +54,7 @@ def batch_follow_up_effect(spark: SparkSession, source: Source) -> DataFrame:
     )
     sendings = mart.batches.withColumnRenamed("contact_dt", "time").distinct()
     return (
-        count_between(pin(periods), sendings, JOURNEY, "contact_dttm", "period_end", "follow_ups")
+        count_between(periods, sendings, JOURNEY, "contact_dttm", "period_end", "follow_ups")
         .groupBy("crm_prod_nm", "channel_cd", "follow_ups")
         .agg(F.count("*").alias("touch_cnt"), F.count_if("won").alias("won_cnt"))
         .withColumn("win_rate", ratio("won_cnt", "touch_cnt"))
@@ -66,16 +67,20 @@ def contact_fatigue_curve(spark: SparkSession, source: Source, last_attempt: int
     Touches at one instant are one sending. Attempts from ``last_attempt`` on are reported together.
     """
     series = [*JOURNEY, "campaign_nm"]
-    sendings = (
+    sendings = pin(
         delivered(Mart.of(spark, source).dated_touches)
         .groupBy(*series, "contact_dttm")
-        .agg(F.bool_or("responded").alias("answered"))
-        .withColumn("sendings", F.lit(1))
+        .agg(F.max(F.col("responded").cast("int")).alias("answered"))
+    )
+    # Only the early attempts need numbering. The last row is all sendings less the early ones.
+    early = first_per_key(sendings, series, "contact_dttm", last_attempt - 1)
+    counted = pile(
+        early.selectExpr("crm_prod_nm", "answered", f"stack(2, position, 1, {last_attempt}, -1) AS (attempt, weight)"),
+        sendings.selectExpr("crm_prod_nm", "answered", f"{last_attempt} AS attempt", "1 AS weight"),
     )
-    attempt = F.least(F.col("sendings_before") + 1, F.lit(last_attempt)).cast("int")
     return (
-        sum_before(pin(sendings), series, ["contact_dttm"], "sendings")
-        .groupBy("crm_prod_nm", attempt.alias("attempt"))
-        .agg(F.count("*").alias("sending_cnt"), F.count_if("answered").alias("answered_cnt"))
+        counted.groupBy("crm_prod_nm", "attempt")
+        .agg(F.sum("weight").alias("sending_cnt"), F.sum(F.col("weight") * F.col("answered")).alias("answered_cnt"))
+        .where("sending_cnt > 0")
         .withColumn("response_rate", ratio("answered_cnt", "sending_cnt"))
     )

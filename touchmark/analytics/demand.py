@@ -10,7 +10,7 @@ from touchmark.functions.measures import money_total, ratio
 from touchmark.operators.joins import pile
 from touchmark.operators.ordering import number_within
 from touchmark.plans.mart import Mart, Source
-from touchmark.sources.scratch import pin
+from touchmark.scratch import pin
 
 
 def monthly_tariff_funnel(spark: SparkSession, source: Source) -> DataFrame:

@@ -12,7 +12,7 @@ from touchmark.operators.joins import lookup, pile
 from touchmark.operators.timeline import max_before
 from touchmark.operators.touches import JOURNEY
 from touchmark.plans.mart import Mart, Source
-from touchmark.sources.scratch import pin
+from touchmark.scratch import pin
 
 
 def markov_campaign_attribution(spark: SparkSession, source: Source) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from touchmark.functions.tasks import runs_in_tasks
 from touchmark.plans.mart import Mart, Source
-from touchmark.sources.scratch import pin
+from touchmark.scratch import pin
 
 # Campaigns per side of one matrix product. With Arrow's batch size it bounds a task's memory.
 _TILE = 1024

@@ -13,8 +13,8 @@ from touchmark.operators.joins import lookup, pile
 from touchmark.operators.report import REPORT_KEY
 from touchmark.operators.touches import JOURNEY, TOUCH_KEY, product_contacts, with_response_window
 from touchmark.plans.mart import Mart, Source
-from touchmark.sources.schemas import TOTAL
-from touchmark.sources.scratch import pin
+from touchmark.schemas import TOTAL
+from touchmark.scratch import pin
 
 
 def reconcile_report_totals(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchmark.functions.measures import total
 from touchmark.operators.joins import pile
 from touchmark.plans.mart import Mart, Source
-from touchmark.sources.schemas import SOURCE_TABLES
+from touchmark.schemas import SOURCE_TABLES
 
 # Each column that points to another table, and the column that it points to.
 LINKS = {

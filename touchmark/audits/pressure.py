@@ -9,7 +9,7 @@ from touchmark.functions.days import hours
 from touchmark.functions.measures import is_control
 from touchmark.operators.timeline import count_between
 from touchmark.plans.mart import Mart, Source
-from touchmark.sources.scratch import pin
+from touchmark.scratch import pin
 
 CONTACT_LIMIT = 5
 LIMIT_HOURS = 168

@@ -14,9 +14,10 @@ from pyspark.sql import SparkSession
 
 from touchmark.catalog import JOB_GROUPS, JOBS, LEDGERS
 from touchmark.config import Settings
-from touchmark.maintenance.ledger import Layout, Ledger, LoadError
+from touchmark.errors import LoadError, ResumeError
+from touchmark.maintenance.ledger import Layout, Ledger
 from touchmark.plans.mart import Mart
-from touchmark.plans.report import ResumeError, campaign_response_report
+from touchmark.plans.report import campaign_response_report
 from touchmark.plans.stages import Stage
 from touchmark.session import build_session
 from touchmark.sources.store import TableStore

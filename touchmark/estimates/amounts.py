@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from touchmark.functions.tasks import runs_in_tasks
 from touchmark.operators.joins import lookup
 from touchmark.plans.mart import Mart, Source
-from touchmark.sources.scratch import pin
+from touchmark.scratch import pin
 
 # The rank of an approximate quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000

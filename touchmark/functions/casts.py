@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchmark.sources.schemas import AMOUNT, ID, TIME
+from touchmark.schemas import AMOUNT, ID, TIME
 
 _TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?\z"
 _NUMBER_TEXT = r"\A[+-]?\d+(\.\d+)?\z"
@@ -16,9 +18,15 @@ def to_id(value: Column) -> Column:
     return value.try_cast("decimal(18,0)").cast(ID)
 
 
-def lenient_cast(column: str, kind: str) -> Column:
-    """Convert a column to the Spark type ``kind``."""
-    return to_id(F.col(column)) if kind == ID else F.col(column).try_cast(kind)
+def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Convert those of the named columns that have another type; a value that does not fit becomes null."""
+    stored = dict(rows.dtypes)
+    casts = {
+        column: to_id(F.col(column)) if kind == ID else F.col(column).try_cast(kind)
+        for column, kind in types.items()
+        if stored.get(column, kind) != kind
+    }
+    return rows.withColumns(casts) if casts else rows
 
 
 def parse_id(column: str) -> Column:

@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from touchmark.sources.schemas import TOTAL
+from touchmark.schemas import TOTAL
 
 
 def total(value: Column | str) -> Column:

@@ -12,6 +12,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchmark.errors import LoadError
 from touchmark.functions.days import period_of
 from touchmark.plans.mart import Mart, Source
 from touchmark.sources.store import TableStore
@@ -20,10 +21,6 @@ from touchmark.sources.warehouse import conform
 log = logging.getLogger(__name__)
 
 
-class LoadError(RuntimeError):
-    """A load cannot be applied to the stored tables as they are."""
-
-
 @dataclass(frozen=True)
 class Layout:
     """How a ledger's tables are partitioned. A load rewrites only the partitions that it affects.
@@ -95,6 +92,11 @@ class Ledger(ABC):
     def is_done(self, load: int) -> bool:
         return self.store.files.exists(self._note(f"done-{load}"))
 
+    def next_load(self) -> int:
+        """A number above those of all loads that are done."""
+        done = self.store.files.matching(self._note("done-*"))
+        return 1 + max((int(path.rpartition("done-")[2]) for path in done), default=0)
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The stored table."""

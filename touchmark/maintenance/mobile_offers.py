@@ -8,11 +8,11 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 
 from touchmark.maintenance.ledger import Ledger
+from touchmark.maintenance.tables import LoadLog
 from touchmark.operators.joins import unseen
 from touchmark.operators.mobile import OFFER_COLUMNS, assign_contact_ids, distinct_offers
-from touchmark.sources.incremental import LoadLog
-from touchmark.sources.schemas import result_schema
-from touchmark.sources.scratch import pin
+from touchmark.schemas import result_schema
+from touchmark.scratch import pin
 
 
 class MobileOffers(Ledger):

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchmark.maintenance.ledger import Ledger
+from touchmark.maintenance.tables import LoadLog, RevisedTable
 from touchmark.operators.requests import PUBLISHED_COLUMNS, as_published, current_requests, from_published, normalize
-from touchmark.sources.incremental import LoadLog, RevisedTable
-from touchmark.sources.schemas import result_schema
+from touchmark.schemas import result_schema
 
 _SCHEMA = result_schema(*PUBLISHED_COLUMNS)
 

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchmark.maintenance.ledger import Ledger
+from touchmark.maintenance.tables import LoadLog, RevisedTable
 from touchmark.operators.attribution import WINNER_COLUMNS, candidate_pairs, daily_leaders, pick_winners
 from touchmark.operators.joins import lookup, pile
 from touchmark.operators.requests import REQUEST_COLUMNS, normalize
 from touchmark.operators.touches import JOURNEY, TOUCH_COLUMNS, TOUCH_FLAGS, merge_touches
-from touchmark.sources.incremental import LoadLog, RevisedTable
-from touchmark.sources.schemas import result_schema
-from touchmark.sources.scratch import pin
+from touchmark.schemas import result_schema
+from touchmark.scratch import pin
 
 
 class Winners(Ledger):

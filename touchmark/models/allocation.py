@@ -17,8 +17,8 @@ from touchmark.operators.capacity import assign_within_capacity
 from touchmark.operators.joins import grid, lookup, pile
 from touchmark.operators.touches import JOURNEY, delivered
 from touchmark.plans.mart import Mart, Source
-from touchmark.sources.schemas import AMOUNT
-from touchmark.sources.scratch import pin
+from touchmark.schemas import AMOUNT
+from touchmark.scratch import pin
 
 # A habit level's response rate starts from this many touches at the rate of its product and channel.
 _PRIOR_TOUCHES = 50

@@ -11,7 +11,7 @@ from touchmark.functions.days import day_of
 from touchmark.functions.measures import ratio
 from touchmark.operators.joins import grid
 from touchmark.plans.mart import Mart, Source
-from touchmark.sources.scratch import pin
+from touchmark.scratch import pin
 
 # A day's weight in a product's level halves with every so many days of age.
 _HALF_LIFE_DAYS = 21

@@ -10,7 +10,7 @@ from touchmark.functions.measures import ratio, repeatable_sum
 from touchmark.models import HOLDOUT_START
 from touchmark.operators.joins import lookup
 from touchmark.plans.mart import Mart, Source
-from touchmark.sources.scratch import pin
+from touchmark.scratch import pin
 
 # The groups that share an effect, from coarse to fine, and the issues at which an effect is half trusted.
 _LEVELS = [(["crm_prod_nm"], 0.0), (["crm_prod_nm", "product_nm"], 3.0), (["customer_id"], 1.5)]

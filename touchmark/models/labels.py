@@ -10,7 +10,7 @@ from touchmark.config import NO_PRODUCT
 from touchmark.functions.measures import repeatable_sum
 from touchmark.operators.communications import CAMPAIGN_PAIR
 from touchmark.plans.mart import Mart, Source
-from touchmark.sources.scratch import pin
+from touchmark.scratch import pin
 
 # A name has this many votes for each of its clues. Whole votes can be taken back out without a trace.
 _VOTES = 1_000_000

@@ -11,7 +11,7 @@ from touchmark.functions.days import moment
 from touchmark.functions.measures import bit_of, greatest_of, ratio
 from touchmark.models import HOLDOUT_START
 from touchmark.plans.mart import Mart, Source
-from touchmark.sources.scratch import pin
+from touchmark.scratch import pin
 
 
 def next_best_product(spark: SparkSession, source: Source, holdout_start: str = HOLDOUT_START) -> DataFrame:

@@ -16,7 +16,7 @@ from touchmark.models.habits import with_habits
 from touchmark.operators.joins import grid, pile
 from touchmark.operators.touches import TOUCH_KEY
 from touchmark.plans.mart import Mart, Source
-from touchmark.sources.scratch import pin
+from touchmark.scratch import pin
 
 
 class ResponseModel:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from touchmark.functions.measures import repeatable_sum
 from touchmark.plans.mart import Mart, Source
-from touchmark.sources.scratch import pin
+from touchmark.scratch import pin
 
 # Starting centres are picked among this many of the most common profiles. The passes use all profiles.
 _CANDIDATES = 500

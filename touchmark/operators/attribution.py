@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchmark.config import MOBILE_CHANNEL
-from touchmark.operators.joins import lookup
+from touchmark.operators.joins import lookup, pile
 from touchmark.operators.ordering import best_per_key, greatest, latest, smallest
 from touchmark.operators.requests import APPLICANT, REQUEST_KEY, as_published
 from touchmark.operators.timeline import count_between
 from touchmark.operators.touches import JOURNEY, TOUCH_FLAGS
 from touchmark.operators.windows import covering_pairs
-from touchmark.sources.scratch import pin
+from touchmark.scratch import pin
 
 _ISSUE_COLUMNS = ["issue_id", "issue_dt", "start_dt", "issue_sum"]
 _WON_COLUMNS = [APPLICANT, "product_nm", "request_id", "request_dt", *_ISSUE_COLUMNS]
@@ -83,21 +83,29 @@ def last_touch(touches: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def attach_winners(touches: DataFrame, winners: DataFrame) -> DataFrame:
-    """One row per touch and request won by its contact and offer; other touches stay, with nulls."""
+    """One row per touch and request won by its contact and offer; other touches stay, with nulls.
+
+    One touch of a busy customer wins all their requests of a day. A left join could not spread those
+    over tasks, so the touches with and without a request are found separately.
+    """
     keys = ["contact_id", "offer_id", "crm_prod_nm"]
-    return lookup(touches, as_published(winners).select(*keys, *_WON_COLUMNS), keys)
+    won = as_published(winners).select(*keys, *_WON_COLUMNS)
+    return pile(lookup(touches, won, keys, "inner"), lookup(touches, won.select(keys).distinct(), keys, "left_anti"))
 
 
 def attach_winners_with_mobile(touches: DataFrame, winners: DataFrame) -> DataFrame:
     """As ``attach_winners``, but an app touch also matches by contact and customer, as it may lack an offer id."""
-    in_app = F.col("channel_cd") == MOBILE_CHANNEL
-    won = as_published(winners).select("crm_prod_nm", "contact_id", "offer_id", *_WON_COLUMNS).alias("won")
+    in_app, winners = F.col("channel_cd") == MOBILE_CHANNEL, pin(winners)
+    mobile, won = touches.where(in_app).alias("touch"), as_published(winners).alias("won")
     matches = F.expr(
         "touch.crm_prod_nm = won.crm_prod_nm AND touch.contact_id = won.contact_id"
         f" AND (touch.offer_id = won.offer_id OR touch.customer_id = won.{APPLICANT})"
     )
-    mobile = touches.where(in_app).alias("touch").join(won, matches, "left").select("touch.*", *_WON_COLUMNS)
-    return attach_winners(touches.where(~in_app), winners).unionByName(mobile)
+    return pile(
+        attach_winners(touches.where(~in_app), winners),
+        mobile.join(won, matches).select("touch.*", *_WON_COLUMNS),
+        mobile.join(won.select("crm_prod_nm", "contact_id", "offer_id", APPLICANT).distinct(), matches, "left_anti"),
+    )
 
 
 def count_follow_ups(credited: DataFrame, batches: DataFrame) -> DataFrame:
@@ -106,11 +114,11 @@ def count_follow_ups(credited: DataFrame, batches: DataFrame) -> DataFrame:
     Without a request, every later batch contact of the product and customer counts.
     """
     events = batches.select(*JOURNEY, F.col("contact_dt").alias("time"))
-    return count_between(pin(credited), events, JOURNEY, "contact_dttm", "request_dt", "follow_ups")
+    return count_between(credited, events, JOURNEY, "contact_dttm", "request_dt", "follow_ups")
 
 
 def credit_touches(touches: DataFrame, requests: DataFrame, with_mobile: bool = False) -> DataFrame:
-    """Every touch with the requests that its contact and offer won. ``touches`` is read twice."""
+    """Every touch with the requests that its contact and offer won. ``touches`` should be pinned."""
     attach = attach_winners_with_mobile if with_mobile else attach_winners
     return attach(touches.drop("window_start", "window_end"), last_touch(touches.drop("copies"), requests))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchmark.operators.joins import lookup
 from touchmark.operators.ordering import number_within
-from touchmark.sources.scratch import pin
+from touchmark.scratch import pin
 
 MAX_CLASSES = 100_000
 

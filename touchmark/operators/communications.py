@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchmark.operators.joins import lookup
-from touchmark.sources.schemas import REACTION_FLAGS
+from touchmark.operators.joins import attach, lookup
+from touchmark.schemas import REACTION_FLAGS
 
 CONTACT_COLUMNS = [
     "channel_cd",
@@ -48,10 +48,10 @@ def only_registered(contacts: DataFrame, register: DataFrame) -> DataFrame:
     return lookup(contacts, registered_customers(register), ["customer_id"], "left_semi")
 
 
-def join_register(contacts: DataFrame, register: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the customer's ``branch_entity_id``. Unregistered customers drop out unless ``how`` is left."""
+def join_register(contacts: DataFrame, register: DataFrame, keep_unregistered: bool = False) -> DataFrame:
+    """Add the customer's ``branch_entity_id``, one row for each of their rows in the register."""
     homes = register.select(F.col("gold_customer_id").alias("customer_id"), "branch_entity_id")
-    return contacts.join(homes, "customer_id", how)
+    return attach(contacts, homes, ["customer_id"]) if keep_unregistered else contacts.join(homes, "customer_id")
 
 
 def attach_branch(contacts: DataFrame, branches: DataFrame) -> DataFrame:
@@ -60,15 +60,15 @@ def attach_branch(contacts: DataFrame, branches: DataFrame) -> DataFrame:
     return contacts.join(branches.select("branch_id", "branch_nm"), known, "left").drop("branch_entity_id")
 
 
-def attach_offers(contacts: DataFrame, contact_offers: DataFrame, *further: str) -> DataFrame:
-    """One row per offer that a contact carried, with ``offer_id``, ``campaign_cd`` and any ``further`` columns."""
-    return contacts.join(contact_offers.select("contact_id", "offer_id", "campaign_cd", *further), "contact_id", "left")
+def attach_offers(contacts: DataFrame, contact_offers: DataFrame) -> DataFrame:
+    """Add ``offer_id`` and ``campaign_cd``, one row for each offer that the contact carried."""
+    return attach(contacts, contact_offers.select("contact_id", "offer_id", "campaign_cd"), ["contact_id"])
 
 
 def attach_reactions(offers: DataFrame, reactions: DataFrame) -> DataFrame:
     """Add the five reaction flags, one row for each answer that this customer gave to the offer."""
     answers = reactions.select("offer_id", F.col("gold_customer_id").alias("customer_id"), *REACTION_FLAGS)
-    return offers.join(answers, ["offer_id", "customer_id"], "left")
+    return attach(offers, answers, ["offer_id", "customer_id"])
 
 
 def contacted_offers(personal_offers: DataFrame, contact_offers: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def contacted_offers(personal_offers: DataFrame, contact_offers: DataFrame, cont
 
 def attach_offer_product(offers: DataFrame, personal_offers: DataFrame) -> DataFrame:
     """Add the ``product_cd`` that the offer was prepared for."""
-    return offers.join(personal_offers.select("offer_id", "product_cd"), "offer_id", "left")
+    return attach(offers, personal_offers.select("offer_id", "product_cd"), ["offer_id"])
 
 
 def attach_product_name(offers: DataFrame, products: DataFrame) -> DataFrame:

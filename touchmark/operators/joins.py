@@ -8,10 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from touchmark.functions.measures import any_of
+
+# A table below this size cannot overload a task, whatever its keys.
+_SMALL_TABLE_BYTES = 4 << 20
+# A key crowds a table if it has about this many rows there.
+_CROWDED_ROWS = 100_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join whose hot keys in ``rows`` adaptive execution can always split over many tasks.
@@ -28,6 +36,30 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
 
 
+def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join to a stored table in which one key, such as a placeholder id, may have any number of rows.
+
+    Adaptive execution can split only the left side of a left join. A key that crowds ``table`` is sure
+    to match, so its rows take an inner join, which is split on both sides.
+    """
+    keys = list(keys)
+    crowded = _crowded_keys(table, keys)
+    if not crowded:
+        return rows.join(table, keys, "left")
+    matches = (reduce(and_, (F.col(key).eqNullSafe(row[key]) for key in keys)) for row in crowded)
+    is_crowded = any_of(matches)
+    ordinary = rows.where(~is_crowded).join(table.where(~is_crowded), keys, "left")
+    return ordinary.unionByName(rows.where(is_crowded).join(table.where(is_crowded), keys))
+
+
+def _crowded_keys(table: DataFrame, keys: list[str]) -> list[Row]:
+    """The most frequent keys, if they crowd the table. They steer the plan only, so an estimate will do."""
+    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < _SMALL_TABLE_BYTES:
+        return []
+    counts = table.select(keys).dropna().sample(100 / _CROWDED_ROWS, seed=0).groupBy(keys).count()
+    return counts.where("count >= 100").orderBy(F.desc("count")).take(50)
+
+
 def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """The rows that ``seen`` lacks, null equalling null.
 

@@ -11,7 +11,7 @@ from touchmark.config import MOBILE_CHANNEL, NO_PRODUCT
 from touchmark.functions.casts import parse_id, parse_time
 from touchmark.operators.communications import COMMUNICATION_COLUMNS, attach_branch, join_register
 from touchmark.operators.ordering import number_rows
-from touchmark.sources.schemas import REACTION_FLAGS
+from touchmark.schemas import REACTION_FLAGS
 
 OFFER_COLUMNS = ["gold_customer_id", "creation_dt", "offer_id", "product_cd", "campaign_cd"]
 
@@ -47,7 +47,7 @@ def distinct_offers(export: DataFrame, markers: Sequence[str]) -> DataFrame:
 def attach_mobile_branch(offers: DataFrame, register: DataFrame, branches: DataFrame) -> DataFrame:
     """Name the columns as a contact's and add the branch. The app also reaches unregistered customers."""
     contacts = offers.withColumnsRenamed({"gold_customer_id": "customer_id", "creation_dt": "contact_dttm"})
-    return attach_branch(join_register(contacts, register, "left"), branches)
+    return attach_branch(join_register(contacts, register, keep_unregistered=True), branches)
 
 
 def assign_contact_ids(rows: DataFrame, order: Sequence[str], after: int) -> DataFrame:

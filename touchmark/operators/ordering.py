@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchmark.functions.days import moment
 from touchmark.operators.joins import lookup
-from touchmark.sources.scratch import pin
+from touchmark.scratch import pin
 
 # monotonically_increasing_id keeps the row's place in its partition in the lower 33 bits.
 _PLACE_BITS = 33
@@ -41,6 +41,16 @@ def best_per_key(rows: DataFrame, keys: Sequence[str], ranking: Sequence[Column]
     return best.select([column if column in keys else f"best.{column}" for column in rows.columns])
 
 
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
+    """The first ``count`` rows of each key by ``order``, with their ``position`` from 1.
+
+    For a count up to 1000 Spark applies the limit before the shuffle too, so each task passes on at
+    most ``count`` rows of a hot key.
+    """
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    return rows.withColumn("position", position).where(F.col("position") <= count)
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add the column ``name``: each row's position in ``order``, from 1 without gaps.
 

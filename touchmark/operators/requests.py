@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchmark.config import Product
-from touchmark.functions.casts import to_amount
-from touchmark.sources.schemas import RESULT_TYPES
-from touchmark.sources.warehouse import SourceError, cast_columns
+from touchmark.errors import SourceError
+from touchmark.functions.casts import cast_columns, to_amount
+from touchmark.schemas import RESULT_TYPES
 
 REQUEST_KEY = ["request_id", "crm_prod_nm"]
 REQUEST_COLUMNS = [

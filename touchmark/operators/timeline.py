@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from touchmark.functions.days import minute_of, moment
 from touchmark.operators.joins import lookup, pile
+from touchmark.operators.ordering import first_per_key
+from touchmark.scratch import pin
 
 _END_OF_TIME = "100000-01-01"
+_FEW_EVENTS = 500
 
 
 def _scan(
@@ -31,12 +34,13 @@ def _scan(
     minute_keys = [*keys, "_minute"]
     inside = Window.partitionBy(*minute_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     across = Window.partitionBy(*keys).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
-    points = points.withColumn("_minute", F.zeroifnull(minute_of(order[0]))).repartition(*minute_keys)
+    points = points.withColumn("_minute", F.zeroifnull(minute_of(order[0])))
     minutes = points.groupBy(*minute_keys).agg(*(aggregate(value).alias(value) for value in values))
     carried = {value: f"_carried_{value}" for value in values}
     carry = minutes.select(*minute_keys, *(aggregate(value).over(across).alias(carried[value]) for value in values))
     before = {f"{value}_before": combine(F.col(carried[value]), aggregate(value).over(inside)) for value in values}
-    return points.join(carry, minute_keys).withColumns(before).drop("_minute", *carried.values())
+    placed = points.repartition(*minute_keys).join(carry, minute_keys)
+    return placed.withColumns(before).drop("_minute", *carried.values())
 
 
 def sum_before(points: DataFrame, keys: Sequence[str], order: Sequence[str], *values: str) -> DataFrame:
@@ -56,18 +60,41 @@ def max_before(points: DataFrame, keys: Sequence[str], order: Sequence[str], *va
 
 
 def count_between(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], start: str, end: str, name: str
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], start: str, end: str, name: str, few: int = _FEW_EVENTS
 ) -> DataFrame:
     """Add the column ``name``: how many events of the row's key lie strictly between two of its times.
 
     ``events`` has the ``keys`` and a column ``time``. A null ``end`` sets no upper bound; a null
-    ``start`` or key counts nothing. Rows and events are never paired: the count is the difference of
-    two running counts. ``rows`` is read twice, so pin it if it is costly to compute.
+    ``start`` or key counts nothing. Rows and events are never paired. A key with up to ``few`` events,
+    which is nearly every key, gets them as one short list in a single join. The rows of the busy keys
+    are counted along the timeline instead. Both ways are exact.
     """
+    events = events.select(*keys, "time").dropna()
+    short_list = F.when(F.count("*") <= few, F.collect_list("time")).alias("_times")
+    lists = pin(first_per_key(events, keys, "time", few + 1).groupBy(*keys).agg(short_list))
+    lists = lists.withColumn("_busy", F.isnull("_times"))
+
+    before = F.coalesce(end, moment(_END_OF_TIME))
+    inside = F.filter("_times", lambda time: (F.col(start) < time) & (time < before))
+    count = F.zeroifnull(F.array_size(inside)).cast("bigint")
+    counted = lookup(rows, lists, keys).withColumn(name, count).drop("_times")
+    if lists.where("_busy").isEmpty():
+        return counted.drop("_busy")
+
+    counted = pin(counted)
+    busy_events = lookup(events, lists.where("_busy"), keys, "left_semi")
+    recounted = _count_along_timeline(counted.where("_busy"), busy_events, keys, start, end, name)
+    return counted.where("_busy IS NOT TRUE").unionByName(recounted).drop("_busy")
+
+
+def _count_along_timeline(
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], start: str, end: str, name: str
+) -> DataFrame:
+    """Count as the difference of two running counts, for keys with any number of events."""
     rows = rows.withColumn("_end", F.coalesce(end, moment(_END_OF_TIME)))
     bounds = rows.select(*keys, F.explode(F.array(start, "_end")).alias("time"), F.lit(0).alias("events"))
     points = (
-        pile(bounds, events.select(*keys, "time", F.lit(1).alias("events")))
+        pile(bounds, events.withColumn("events", F.lit(1)))
         .dropna()
         .groupBy(*keys, "time")
         .agg(F.sum("events").alias("events"))

@@ -16,7 +16,7 @@ from touchmark.operators.joins import lookup, pile
 from touchmark.operators.requests import current_requests, normalize
 from touchmark.operators.touches import coded_offers, find_touches
 from touchmark.operators.windows import with_responded
-from touchmark.sources.scratch import pin
+from touchmark.scratch import pin
 from touchmark.sources.warehouse import Warehouse
 
 TOUCH_TABLES = ["contact_history", "client_register", "contact_offers", "personal_offers", "campaigns", "campaign_dict"]
@@ -153,11 +153,11 @@ class Mart:
             "product_dict",
             "campaigns",
         )
-        offers = contact_offers.select("contact_id", "offer_id", "campaign_cd")
         return (
             enrich.filter_channels(contacts, self.settings.channels)
             .transform(enrich.join_register, register)
-            .transform(enrich.attach_offers, enrich.attach_offer_product(offers, personal_offers), "product_cd")
+            .transform(enrich.attach_offers, contact_offers)
+            .transform(enrich.attach_offer_product, personal_offers)
             .transform(enrich.attach_reactions, reactions)
             .transform(enrich.attach_branch, branches)
             .transform(enrich.attach_product_name, products)

@@ -6,6 +6,8 @@ them as read back. Without ``output`` it takes a new folder in the shared workin
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,17 +19,13 @@ from touchmark.operators.report import attach_measures
 from touchmark.operators.requests import require_mapped_columns
 from touchmark.operators.touches import counted_touches
 from touchmark.plans.mart import Mart, Source
-from touchmark.plans.stages import EARLY_STAGES, STAGE_SOURCES, Stage, read_stage
-from touchmark.sources.scratch import pin
+from touchmark.plans.stages import EARLY_STAGES, STAGE_SOURCES, Stage, read_stage, require_stages_before
+from touchmark.scratch import pin
 from touchmark.sources.store import TableStore
 
 DICTIONARY_TABLE = "campaign_dictionary"
 
 
-class ResumeError(RuntimeError):
-    """A run cannot start at the requested stage, because an earlier one cannot be trusted."""
-
-
 def campaign_response_report(
     spark: SparkSession,
     source: Source,
@@ -59,40 +57,16 @@ def campaign_response_report(
         SourceError: A source table or a needed column is missing. Nothing has been written.
         ResumeError: A stage before ``start_with`` is missing, unfinished or out of date.
     """
-    mart, store = Mart.of(spark, source, settings), TableStore(spark, output)
     first, last = Stage(start_with or 0), Stage(stop_after)
     if last < first:
         raise ValueError(f"Cannot stop after stage {last} when starting with stage {first}")
-    _require_stages_before(first, store)
-    _require_sources(first, mart, include_mobile, rebuild_dictionary)
     staged = start_with is not None or last < Stage.COMMUNICATIONS
-    built: dict[Stage, DataFrame] = {}
-
-    def table(stage: Stage) -> DataFrame:
-        return built[stage] if stage in built else read_stage(store, stage)
-
-    def communications() -> DataFrame:
-        dictionary = (
-            build_campaign_dictionary(spark, mart, store.root) if rebuild_dictionary else mart.table("campaign_dict")
-        )
-        if not staged:
-            return mart.communications_of(mart.table("contact_history"), dictionary)
-        named = enrich.attach_campaign_name(table(Stage.OFFER_PRODUCTS), mart.table("campaigns"))
-        return enrich.attach_label(named, dictionary).select(enrich.COMMUNICATION_COLUMNS)
-
-    def build(stage: Stage) -> DataFrame:
-        match stage:
-            case Stage.COMMUNICATIONS:
-                return _store_communications(communications(), mart, store, include_mobile)
-            case Stage.RESPONSES:
-                return store_responses(responses_to(table(Stage.COMMUNICATIONS), mart), store)
-            case Stage.REPORT:
-                return store.replace(stage.table, attach_measures(table(Stage.COMMUNICATIONS), table(Stage.RESPONSES)))
-        return EARLY_STAGES[stage](spark, mart, store.root)
-
+    run = _Run(Mart.of(spark, source, settings), TableStore(spark, output), include_mobile, rebuild_dictionary, staged)
+    require_stages_before(run.store, first)
+    run.require_sources(first, last)
     for stage in map(Stage, range(first if staged else Stage.COMMUNICATIONS, last + 1)):
-        built[stage] = build(stage)
-    return built[last]
+        run.build(stage)
+    return run.table(last)
 
 
 def report_with_rebuilt_dictionary(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -162,21 +136,49 @@ def _store_communications(outbound: DataFrame, mart: Mart, store: TableStore, in
     return store.replace(Stage.COMMUNICATIONS.table, rows)
 
 
-def _require_sources(first: Stage, mart: Mart, include_mobile: bool, rebuild_dictionary: bool) -> None:
-    """Open all that the run will read, so that it fails before it has replaced any table."""
-    unused = {"mobile_offers": not include_mobile, "campaign_dict": rebuild_dictionary}
-    needed = [name for stage in Stage if stage >= first for name in STAGE_SOURCES[stage] if not unused.get(name)]
-    if needed:
-        mart.tables(*needed)
-        require_mapped_columns(mart.table("product_requests"), mart.settings.products)
-
-
-def _require_stages_before(first: Stage, store: TableStore) -> None:
-    """A stage older than the one before it is left over from another run, and is refused as well."""
-    previous = 0
-    for stage in map(Stage, range(first)):
-        finished = store.finished_at(stage.table)
-        if finished is None or finished < previous:
-            fault = "out of date" if finished else "unfinished" if store.files.exists(stage.table) else "missing"
-            raise ResumeError(f"Cannot start with stage {first}: stage {stage} ({store.path(stage.table)}) is {fault}")
-        previous = finished
+@dataclass
+class _Run:
+    """One run of the report: its switches, and the tables that it has stored so far."""
+
+    mart: Mart
+    store: TableStore
+    include_mobile: bool
+    rebuild_dictionary: bool
+    staged: bool
+    stored: dict[Stage, DataFrame] = field(default_factory=dict)
+
+    def require_sources(self, first: Stage, last: Stage) -> None:
+        """Open all that these stages read, so that a faulty source fails before any table is replaced."""
+        unused = {"mobile_offers": not self.include_mobile, "campaign_dict": self.rebuild_dictionary}
+        stages = [stage for stage in Stage if first <= stage <= last]
+        self.mart.tables(*(name for stage in stages for name in STAGE_SOURCES[stage] if not unused.get(name)))
+        if Stage.RESPONSES in stages:
+            require_mapped_columns(self.mart.table("product_requests"), self.mart.settings.products)
+
+    def table(self, stage: Stage) -> DataFrame:
+        if stage not in self.stored:
+            self.stored[stage] = read_stage(self.store, stage)
+        return self.stored[stage]
+
+    def build(self, stage: Stage) -> None:
+        mart, store = self.mart, self.store
+        if stage in EARLY_STAGES:
+            table = EARLY_STAGES[stage](store.spark, mart, store.root)
+        elif stage is Stage.COMMUNICATIONS:
+            table = _store_communications(self._outbound(), mart, store, self.include_mobile)
+        elif stage is Stage.RESPONSES:
+            table = store_responses(responses_to(self.table(Stage.COMMUNICATIONS), mart), store)
+        else:
+            report = attach_measures(self.table(Stage.COMMUNICATIONS), self.table(Stage.RESPONSES))
+            table = store.replace(stage.table, report)
+        self.stored[stage] = table
+
+    def _outbound(self) -> DataFrame:
+        if self.rebuild_dictionary:
+            dictionary = build_campaign_dictionary(self.store.spark, self.mart, self.store.root)
+        else:
+            dictionary = self.mart.table("campaign_dict")
+        if not self.staged:
+            return self.mart.communications_of(self.mart.table("contact_history"), dictionary)
+        named = enrich.attach_campaign_name(self.table(Stage.OFFER_PRODUCTS), self.mart.table("campaigns"))
+        return enrich.attach_label(named, dictionary).select(enrich.COMMUNICATION_COLUMNS)

@@ -10,10 +10,11 @@ from enum import IntEnum
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchmark.errors import ResumeError
 from touchmark.operators import communications as enrich
 from touchmark.operators.attribution import RESPONSE_COLUMNS
 from touchmark.plans.mart import Mart, Source
-from touchmark.sources.schemas import result_schema
+from touchmark.schemas import result_schema
 from touchmark.sources.store import TableStore
 from touchmark.sources.warehouse import conform
 
@@ -50,6 +51,17 @@ def read_stage(store: TableStore, stage: Stage) -> DataFrame:
     return store.read(stage.table, result_schema(*RESPONSE_COLUMNS) if stage is Stage.RESPONSES else None)
 
 
+def require_stages_before(store: TableStore, first: Stage) -> None:
+    """Raise ``ResumeError`` unless all earlier stages are finished, each no sooner than the one before it."""
+    previous = 0
+    for stage in map(Stage, range(first)):
+        finished = store.finished_at(stage.table)
+        if finished is None or finished < previous:
+            fault = "out of date" if finished else "unfinished" if store.files.exists(stage.table) else "missing"
+            raise ResumeError(f"Cannot start with stage {first}: stage {stage} ({store.path(stage.table)}) is {fault}")
+        previous = finished
+
+
 def stage_contacts_with_branch(
     spark: SparkSession, source: Source, output: str | None = None, contacts: DataFrame | None = None
 ) -> DataFrame:

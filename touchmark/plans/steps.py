@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchmark.config import TARIFF_FILTERS
+from touchmark.functions.casts import cast_columns
 from touchmark.operators import attribution, mobile, report, touches
 from touchmark.operators import communications as enrich
 from touchmark.operators.dictionary import classify
@@ -16,10 +17,10 @@ from touchmark.plans import report as jobs
 from touchmark.plans.mart import Mart, Source
 from touchmark.plans.relations import filter_requests_by_tariff, normalize_requests
 from touchmark.plans.stages import Stage
-from touchmark.sources.schemas import ID, SOURCE_TABLES, TIME
-from touchmark.sources.scratch import pin
+from touchmark.schemas import ID, SOURCE_TABLES, TIME
+from touchmark.scratch import pin
 from touchmark.sources.store import TableStore
-from touchmark.sources.warehouse import cast_columns, stack
+from touchmark.sources.warehouse import stack
 
 # Sources
 

@@ -12,7 +12,12 @@ RECOMMENDED = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A hot key is worth splitting even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Spark drops a checkpoint once no DataFrame uses it.
+    # A join whose partitions are all measured to be this small hashes them instead of sorting both sides.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Ids and times compress well, so even a small shuffle is worth spreading over the idle cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Checkpoints are compressed, and Spark drops each once no DataFrame uses it.
+    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job generates several hundred classes, and loads and streams use the same ones again.
     "spark.sql.codegen.cache.maxEntries": "4000",

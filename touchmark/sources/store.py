@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchmark.scratch import fresh_folder
 from touchmark.sources.files import Folder
-from touchmark.sources.scratch import fresh_folder
 
 # The characters that Spark writes as %XX in the folder name of a partition.
 _ESCAPED = "\"#%'*/:=?\\{[]^"

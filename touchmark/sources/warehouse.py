@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,18 +11,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchmark.functions.casts import lenient_cast
-from touchmark.sources.schemas import FEED_COLUMNS, SOURCE_TABLES
+from touchmark.errors import SourceError
+from touchmark.functions.casts import cast_columns
+from touchmark.operators.joins import pile
+from touchmark.schemas import FEED_COLUMNS, SOURCE_TABLES
 
 CATALOG_PREFIX = "catalog:"
 
 Result = TypeVar("Result")
 
 
-class SourceError(ValueError):
-    """A source table is missing or does not have the expected shape."""
-
-
 class Warehouse:
     """The source tables at one place.
 
@@ -108,18 +105,10 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     return cast_columns(rows, expected)
 
 
-def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Convert those of the named columns that have another type; a value that does not fit becomes null."""
-    stored = dict(rows.dtypes)
-    casts = {column: lenient_cast(column, kind) for column, kind in types.items() if stored.get(column, kind) != kind}
-    return rows.withColumns(casts) if casts else rows
-
-
 def stack(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
     """Stack tables by column name, repeats kept, naming each row's table in the column ``tag``.
 
     A warehouse with one request table per feed makes ``product_requests`` with the tag ``feed``,
     and one with a batch table per product makes ``batch_contacts`` with the tag ``crm_prod_nm``.
     """
-    tagged = (rows.withColumn(tag, F.lit(name)) for name, rows in tables.items())
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tagged)
+    return pile(*(rows.withColumn(tag, F.lit(name)) for name, rows in tables.items()))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from touchmark.functions.days import hours, period_of
 from touchmark.maintenance.ledger import Ledger
-from touchmark.sources.incremental import RevisedTable
-from touchmark.sources.schemas import COUNT, TIME, result_schema
+from touchmark.maintenance.tables import RevisedTable
+from touchmark.schemas import COUNT, TIME, result_schema
 
 QUIET_DAYS = 7
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from touchmark.maintenance.ledger import Ledger
 from touchmark.operators.joins import pile
-from touchmark.sources.schemas import SOURCE_TABLES, as_ddl
+from touchmark.schemas import SOURCE_TABLES, as_ddl
 from touchmark.sources.store import TableStore
 
 
@@ -47,11 +47,21 @@ def follow(ledger: Ledger, inbox: str, pace: Pace | None = None) -> StreamingQue
 
     After a stop Spark repeats the open micro-batch with the same number and files, and the ledger
     applies a number only once. Several inputs run as one query, so their loads never overlap.
+    Batch loads may fill the ledger first; the stream numbers its own on from theirs.
     """
-    pace = pace or Pace()
+    pace, first_load = pace or Pace(), _first_load(ledger)
     streams = [arriving(ledger.spark, inbox, name, pace).select(F.struct("*").alias(name)) for name in ledger.inputs]
 
     def apply(batch: DataFrame, number: int) -> None:
-        ledger.apply(number, *(batch.where(F.isnotnull(name)).select(f"{name}.*") for name in ledger.inputs))
+        tables = (batch.where(F.isnotnull(name)).select(f"{name}.*") for name in ledger.inputs)
+        ledger.apply(first_load + number, *tables)
 
     return checkpointed(pile(*streams), ledger.store, ledger.name, pace).foreachBatch(apply).start()
+
+
+def _first_load(ledger: Ledger) -> int:
+    """The load number of the stream's first micro-batch, which is fixed at the first start."""
+    files, note = ledger.store.files, f"_checkpoints/{ledger.name}/first_load"
+    if not files.read_note(note):
+        files.write_note(note, str(ledger.next_load()))
+    return int(files.read_note(note))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from touchmark.functions.days import day_of, hour_of, midnight
 from touchmark.functions.measures import is_control, is_failed, money_total
 from touchmark.maintenance.ledger import Ledger
+from touchmark.maintenance.tables import LoadLog, RevisedTable
 from touchmark.operators.requests import normalize
-from touchmark.sources.incremental import LoadLog, RevisedTable
-from touchmark.sources.schemas import COUNT, TEXT, TIME, TOTAL, result_schema
+from touchmark.schemas import COUNT, TEXT, TIME, TOTAL, result_schema
 
 _HOUR = ["channel_cd", "hour_start"]
 _COUNTERS = ["contact_cnt", "failed_cnt", "control_cnt"]

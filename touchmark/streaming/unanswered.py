@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from touchmark.functions.days import day_of, midnight, period_of
 from touchmark.maintenance.ledger import Ledger
+from touchmark.maintenance.tables import LoadLog, RevisedTable
 from touchmark.operators.requests import normalize
 from touchmark.operators.touches import JOURNEY, TOUCH_COLUMNS, TOUCH_KEY, delivered, merge_touches
 from touchmark.operators.windows import with_responded
-from touchmark.sources.incremental import LoadLog, RevisedTable
-from touchmark.sources.schemas import result_schema
+from touchmark.schemas import result_schema
 
 
 class UnansweredContacts(Ledger):
