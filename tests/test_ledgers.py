@@ -15,12 +15,15 @@ from touchmark.maintenance.ledger import Layout, Ledger, LoadError
 from touchmark.maintenance.mobile_offers import MobileOffers, StableMobileIds
 from touchmark.maintenance.request_status import RequestStatus
 from touchmark.maintenance.winners import Winners
+from touchmark.operators import joins
 from touchmark.sources.files import Folder
+from touchmark.streaming.communications import LiveCommunications
 from touchmark.streaming.episodes import ContactEpisodes
 from touchmark.streaming.totals import HourlyContactCounts, SlidingIssueTotals
 from touchmark.streaming.unanswered import UnansweredContacts
 
 DEFINITIONS = {
+    LiveCommunications: "outbound_communications",
     RequestStatus: "request_status",
     Winners: "last_touch_winners",
     MobileOffers: "distinct_mobile_offers",
@@ -87,6 +90,16 @@ def test_random_loads_with_stops_and_repeats(spark, messy, tmp_path, kind):
     assert_same_rows(restarted().read(), defined(DEFINITIONS[kind], messy))
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 10_000])
+def test_narrowing_large_tables_to_a_load_loses_no_match(spark, messy, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "_SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_IDS", broadcast_limit)
+    ledger = LiveCommunications(spark, messy)
+    for load, condition in enumerate(["contact_id < 50", "contact_id >= 50", "contact_id IS NULL"]):
+        ledger.apply(load, ledger.mart.table("contact_history").where(condition))
+    assert_same_rows(ledger.read(), defined("outbound_communications", messy))
+
+
 @pytest.mark.parametrize("kind", DEFINITIONS)
 def test_an_empty_load_leaves_an_empty_table(spark, empty, kind):
     ledger = kind(spark, empty)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import defined, frame, run_sql, tuples
 from tests.tables import Tables
-from touchmark import Mart, Settings, Warehouse
+from touchmark import Mart, Settings
 from touchmark.catalog import JOB_GROUPS
 from touchmark.models import HOLDOUT_START
 from touchmark.models.allocation import allocate_offers_under_capacity
@@ -26,7 +26,8 @@ DAYS = pd.date_range("2024-01-01", "2024-06-30")
 
 
 def altered(spark, folder: str, table: str, change) -> Mart:
-    return Mart(Warehouse(spark, folder, {table: change(Warehouse(spark, folder).table(table))}))
+    mart = Mart.of(spark, folder)
+    return mart.with_tables(**{table: change(mart.table(table))})
 
 
 def area_under_curve(scores: pd.Series, positive: pd.Series) -> float:

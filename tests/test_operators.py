@@ -17,7 +17,7 @@ from tests.support import configured, tuples
 from touchmark.operators.capacity import assign_within_capacity, best_quotas
 from touchmark.operators.components import connected_components
 from touchmark.operators.joins import lookup, unseen
-from touchmark.operators.ordering import best_per_key, greatest, latest, number_rows, number_within, smallest
+from touchmark.operators.ordering import best_per_key, greatest_first, number_rows, number_within, smallest_first
 from touchmark.operators.timeline import count_between
 
 on_spark = settings(max_examples=5, deadline=None, derandomize=True, database=None)
@@ -87,7 +87,7 @@ def test_rankings_put_null_last_and_survive_extreme_values(spark):
         ],
         "key int, number bigint, text string, time timestamp_ntz",
     )
-    for ranking in (greatest("number"), smallest("text"), latest("time")):
+    for ranking in (greatest_first("number"), smallest_first("text"), greatest_first("time")):
         assert tuples(best_per_key(rows, ["key"], ranking), "key", "number") == [(None, 0), (1, 2**63 - 1)]
 
 

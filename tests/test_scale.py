@@ -62,6 +62,11 @@ def test_no_cross_join_unchecked_broadcast_global_window_or_row_udf(spark, empty
     assert not re.findall(r"windowspecdefinition\((?:specifiedwindowframe|[^,]+ (?:ASC|DESC) NULLS)", text)
 
 
+def test_winners_are_narrowed_down_before_each_shuffle(spark, messy):
+    limits = re.findall(r"row_number\(\), 1, (Partial|Final)", plan_of(Mart.of(spark, messy).winners))
+    assert limits == ["Partial", "Final"] * 2
+
+
 def test_filters_and_columns_reach_the_scan(spark, messy):
     plan = plan_of(Mart.of(spark, messy).winners)
     assert "In(channel_cd, [telegramm,telepathy])" in plan

@@ -10,9 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same_rows, defined
 from touchmark.maintenance.winners import Winners
-from touchmark.sources.store import TableStore
 from touchmark.streaming import Pace, follow
-from touchmark.streaming.communications import LIVE_COMMUNICATIONS, enrich_arriving_contacts
+from touchmark.streaming.communications import LiveCommunications
 from touchmark.streaming.episodes import ContactEpisodes
 from touchmark.streaming.totals import HourlyContactCounts
 
@@ -81,10 +80,11 @@ def test_a_stream_goes_on_from_batch_loads(spark, messy, inbox):
 
 def test_a_delivery_that_is_enriched_again_adds_nothing(spark, messy, inbox, tmp_path):
     output = tmp_path / "output"
+    ledger = LiveCommunications(spark, messy, output)
     for half in (0, 1):
         deliver(messy, inbox, "contact_history", half)
-        enrich_arriving_contacts(spark, messy, inbox, output).awaitTermination()
+        follow(ledger, inbox).awaitTermination()
         # Without its commit record, the last micro-batch runs again at the next start.
         for name in (f"{half}", f".{half}.crc"):
-            (output / "_checkpoints" / LIVE_COMMUNICATIONS / "commits" / name).unlink()
-    assert_same_rows(TableStore(spark, output).read(LIVE_COMMUNICATIONS), defined("outbound_communications", messy))
+            (output / "_checkpoints" / ledger.name / "commits" / name).unlink()
+    assert_same_rows(ledger.read(), defined("outbound_communications", messy))

@@ -73,7 +73,7 @@ def contact_fatigue_curve(spark: SparkSession, source: Source, last_attempt: int
         .agg(F.max(F.col("responded").cast("int")).alias("answered"))
     )
     # Only the early attempts need numbering. The last row is all sendings less the early ones.
-    early = first_per_key(sendings, series, "contact_dttm", last_attempt - 1)
+    early = first_per_key(sendings, series, ["contact_dttm"], last_attempt - 1)
     counted = pile(
         early.selectExpr("crm_prod_nm", "answered", f"stack(2, position, 1, {last_attempt}, -1) AS (attempt, weight)"),
         sendings.selectExpr("crm_prod_nm", "answered", f"{last_attempt} AS attempt", "1 AS weight"),

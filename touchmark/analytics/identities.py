@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from touchmark.operators.components import connected_components
 from touchmark.operators.joins import lookup
 from touchmark.plans.mart import Mart, Source
+from touchmark.scratch import pin
 
 
 def link_customer_identities(spark: SparkSession, source: Source) -> DataFrame:
@@ -16,8 +17,8 @@ def link_customer_identities(spark: SparkSession, source: Source) -> DataFrame:
     ``group_id`` is the smallest customer id of the group. Each customer is tied only to the smallest
     customer of each recipient id, so an id that thousands share makes thousands of links, not millions.
     """
-    history = Mart.of(spark, source).table("contact_history").where(F.isnotnull("customer_id"))
-    recipients = history.select("participant_id", "customer_id")
+    history = Mart.of(spark, source).table("contact_history")
+    recipients = pin(history.where(F.isnotnull("customer_id")).select("participant_id", "customer_id").distinct())
     shared = (
         recipients.groupBy("participant_id")
         .agg(F.min("customer_id").alias("first"), F.max("customer_id").alias("last"))
@@ -27,7 +28,7 @@ def link_customer_identities(spark: SparkSession, source: Source) -> DataFrame:
     followers = connected_components(links).toDF("customer_id", "group_id")
     sizes = followers.groupBy("group_id").count()
     members = (
-        history.select("customer_id")
+        recipients.select("customer_id")
         .distinct()
         .join(followers, "customer_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "customer_id"))

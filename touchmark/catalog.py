@@ -43,6 +43,7 @@ from touchmark.models.recommendations import next_best_product
 from touchmark.models.response import contact_uplift_model, response_propensity_model
 from touchmark.models.segments import customer_segments
 from touchmark.plans import relations, report, stages, steps
+from touchmark.streaming.communications import LiveCommunications
 from touchmark.streaming.episodes import ContactEpisodes
 from touchmark.streaming.totals import HourlyContactCounts, SlidingIssueTotals
 from touchmark.streaming.unanswered import UnansweredContacts
@@ -134,6 +135,7 @@ JOBS: dict[str, Job] = {job.__name__: job for jobs in JOB_GROUPS.values() for jo
 LEDGERS: dict[str, type[Ledger]] = {
     ledger.name: ledger
     for ledger in (
+        LiveCommunications,
         RequestStatus,
         Winners,
         MobileOffers,

@@ -23,7 +23,6 @@ from touchmark.session import build_session
 from touchmark.sources.store import TableStore
 from touchmark.sources.warehouse import Warehouse
 from touchmark.streaming import Pace, follow
-from touchmark.streaming.communications import LIVE_COMMUNICATIONS, enrich_arriving_contacts
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -46,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _list() -> None:
     groups = {title: {job.__name__: job for job in jobs} for title, jobs in JOB_GROUPS.items()}
-    groups["Tables for 'load' and 'follow'"] = {**LEDGERS, LIVE_COMMUNICATIONS: enrich_arriving_contacts}
+    groups["Tables for 'load' and 'follow'"] = LEDGERS
     for title, entries in groups.items():
         print(title)
         for name, entry in entries.items():
@@ -87,12 +86,7 @@ def _load(spark: SparkSession, mart: Mart, options: argparse.Namespace) -> None:
 
 
 def _follow(spark: SparkSession, mart: Mart, options: argparse.Namespace) -> None:
-    pace = Pace(options.every, options.max_files)
-    if options.table == LIVE_COMMUNICATIONS:
-        query = enrich_arriving_contacts(spark, mart, options.inbox, options.output, pace)
-    else:
-        query = follow(_ledger(spark, mart, options), options.inbox, pace)
-    query.awaitTermination()
+    follow(_ledger(spark, mart, options), options.inbox, Pace(options.every, options.max_files)).awaitTermination()
 
 
 def _ledger(spark: SparkSession, mart: Mart, options: argparse.Namespace) -> Ledger:
@@ -137,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--rows", required=True, help="folder with the load's rows, as <table>.parquet")
 
     stream = command("follow", _follow, "keep a stored table current from arriving files")
-    stream.add_argument("table", choices=[*LEDGERS, LIVE_COMMUNICATIONS])
+    stream.add_argument("table", choices=LEDGERS)
     stream.add_argument("--inbox", required=True, help="folder in which files arrive under <table>/")
     stream.add_argument("--every", help="keep running and look this often, such as '10 minutes'")
     stream.add_argument("--max-files", type=int, help="the most files per table in one micro-batch")

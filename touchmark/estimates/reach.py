@@ -6,7 +6,7 @@ without loss, and gives the same estimate however the rows are repeated, ordered
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchmark.functions.days import day_of
@@ -36,22 +36,20 @@ def approx_campaign_reach(spark: SparkSession, source: Source) -> DataFrame:
 def approx_rolling_reach(spark: SparkSession, source: Source) -> DataFrame:
     """The customers contacted on each channel and day, and over that day and the 27 before.
 
-    The history is read once, into a sketch per day. Only the sketches are repeated for the four weeks.
+    The history is read once, into a sketch per day. The four weeks merge those sketches.
     """
     daily = (
         Mart.of(spark, source)
         .table("contact_history")
         .dropna(subset=["customer_id", "contact_dttm"])
-        .groupBy("channel_cd", day_of("contact_dttm").alias("day"))
+        .groupBy("channel_cd", day_of("contact_dttm").alias("contact_day"))
         .agg(F.theta_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"))
     )
-    own_day = F.col("contact_day") == F.col("day")
-    return (
-        daily.withColumn("contact_day", F.explode(F.sequence("day", F.date_add("day", ROLLING_DAYS - 1))))
-        .groupBy("channel_cd", "contact_day")
-        .agg(
-            F.max(F.when(own_day, F.theta_sketch_estimate("sketch"))).alias("reach_1d"),
-            F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS)).alias("reach_28d"),
-        )
-        .dropna(subset="reach_1d")
+    channel = Window.partitionBy("channel_cd").orderBy(F.unix_date("contact_day"))
+    rolling = F.theta_union_agg("sketch", SKETCH_BITS).over(channel.rangeBetween(1 - ROLLING_DAYS, 0))
+    return daily.select(
+        "channel_cd",
+        "contact_day",
+        F.theta_sketch_estimate("sketch").alias("reach_1d"),
+        F.theta_sketch_estimate(rolling).alias("reach_28d"),
     )

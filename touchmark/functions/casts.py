@@ -42,11 +42,20 @@ def parse_time(column: str) -> Column:
 
 
 def to_amount(column: str) -> Column:
-    """A double as money: its shortest decimal text, rounded to cents with halves away from zero."""
-    # Before version 19, Java prints doubles from 2**53 on with more digits than they need. Those are
-    # whole numbers, so their shortest text is the coarsest rounding that converts back to the same double.
-    exact = f"cast(bigint({column} / 16777216) AS decimal(20,0)) * 16777216 + bigint({column} % 16777216)"
-    roundings = (f"bround({exact}, -{places})" for places in range(8, -1, -1))
-    shortest = " ".join(f"WHEN double({rounded}) = {column} THEN {rounded}" for rounded in roundings)
-    is_huge = F.abs(column).between(2.0**53, 1e23)
-    return F.when(is_huge, F.expr(f"CASE {shortest} END").try_cast(AMOUNT)).otherwise(F.col(column).try_cast(AMOUNT))
+    """A double as money: its shortest decimal text, rounded to cents with halves away from zero.
+
+    NaN, the infinities and amounts of more than 23 digits give null.
+    """
+    value, size = F.col(column), F.abs(column)
+    return F.when(size < 2.0**53, value.try_cast(AMOUNT)).when(size < 1e23, _shortest_whole(value))
+
+
+def _shortest_whole(value: Column) -> Column:
+    """Before version 19, Java prints doubles from 2**53 on with more digits than they need.
+
+    They are whole numbers, so the shortest text is the coarsest rounding that converts back to the same double.
+    """
+    exact = (value / 2**24).cast("bigint").cast("decimal(20,0)") * 2**24 + (value % 2**24).cast("bigint")
+    units = F.lit([10**places for places in range(8, -1, -1)])
+    roundings = F.transform(units, lambda unit: (F.bround(exact / unit) * unit).try_cast(AMOUNT))
+    return F.get(F.filter(roundings, lambda rounded: rounded.cast("double") == value), 0)

@@ -47,7 +47,7 @@ class Winners(Ledger):
 
     def _apply(self, load: int, contacts: DataFrame, feeds: DataFrame) -> None:
         requests = normalize(feeds, self.mart.settings.products).dropna(subset=["customer_id", "request_dt"])
-        touch_periods = self.touch_log.write(load, daily_leaders(self.mart.touches_of(contacts)))
+        touch_periods = self.touch_log.write(load, daily_leaders(self.mart.for_load(contacts).touches))
         request_periods = self.request_log.write(load, requests)
         challengers = pin(self._new_pairs(load, touch_periods, request_periods))
         # A late copy of a contact can only raise its flags, so of two equal pairs the flagged one is newer.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchmark.config import MOBILE_CHANNEL
 from touchmark.operators.joins import lookup, pile
-from touchmark.operators.ordering import best_per_key, greatest, latest, smallest
+from touchmark.operators.ordering import best_per_key, greatest_first, smallest_first
 from touchmark.operators.requests import APPLICANT, REQUEST_KEY, as_published
 from touchmark.operators.timeline import count_between
 from touchmark.operators.touches import JOURNEY, TOUCH_FLAGS
@@ -46,7 +46,7 @@ RESPONSE_COLUMNS = [
 
 def latest_touch() -> list[Column]:
     """The ranking of touches: the later time, then the greater contact id, then the greater offer id."""
-    return [*latest("contact_dttm"), *greatest("contact_id", "offer_id")]
+    return greatest_first("contact_dttm", "contact_id", "offer_id")
 
 
 def daily_leaders(touches: DataFrame) -> DataFrame:
@@ -54,8 +54,8 @@ def daily_leaders(touches: DataFrame) -> DataFrame:
 
     The others have the same window as their leader and lose to it on every request.
     """
-    keys = [*JOURNEY, "channel_cd", "window_start", "window_end"]
-    return best_per_key(touches.dropna(subset="window_end"), keys, [*latest_touch(), *smallest("campaign_nm")])
+    keys = [*JOURNEY, "channel_cd", "window_start"]
+    return best_per_key(touches.dropna(subset="window_end"), keys, [*latest_touch(), *smallest_first("campaign_nm")])
 
 
 def candidate_pairs(touches: DataFrame, requests: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def pick_winners(pairs: DataFrame, *last_resort: Column) -> DataFrame:
     Rows that share an id are one request, and so are all null ids of a product. The ranking goes on
     through the request's own columns, so the choice does not depend on the order of the input.
     """
-    rest = smallest("product_nm", "customer_id", "request_dt", *_ISSUE_COLUMNS, "campaign_nm", "channel_cd")
+    rest = smallest_first("product_nm", "customer_id", "request_dt", *_ISSUE_COLUMNS, "campaign_nm", "channel_cd")
     return best_per_key(pairs.drop("window_start", "window_end"), REQUEST_KEY, [*latest_touch(), *rest, *last_resort])
 
 

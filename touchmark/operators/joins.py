@@ -1,7 +1,7 @@
 """Joins and unions that stay balanced when one key holds a large share of the rows.
 
-Nothing in the library carries a broadcast hint. Spark broadcasts a side only when its file size or
-measured size is under ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it otherwise.
+The library's only broadcast hint is in ``narrow_to``, behind a count. Elsewhere Spark broadcasts a side
+if its file size or measured size is under ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it if not.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from touchmark.functions.measures import any_of
 _SMALL_TABLE_BYTES = 4 << 20
 # A key crowds a table if it has about this many rows there.
 _CROWDED_ROWS = 100_000
+_MAX_BROADCAST_IDS = 2_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -54,12 +55,30 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _crowded_keys(table: DataFrame, keys: list[str]) -> list[Row]:
     """The most frequent keys, if they crowd the table. They steer the plan only, so an estimate will do."""
-    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < _SMALL_TABLE_BYTES:
+    if _is_small(table):
         return []
     counts = table.select(keys).dropna().sample(100 / _CROWDED_ROWS, seed=0).groupBy(keys).count()
     return counts.where("count >= 100").orderBy(F.desc("count")).take(50)
 
 
+def _is_small(table: DataFrame) -> bool:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < _SMALL_TABLE_BYTES
+
+
+def narrow_to(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """Drop rows of a large table that cannot match ``ids``, where that is possible without a shuffle.
+
+    ``ids`` has one column, named as in ``table``. Their range lets the scan skip files, since ids
+    rise with time. If they are few, they are also broadcast and only matching rows remain.
+    """
+    if _is_small(table):
+        return table
+    (key,) = ids.columns
+    count, lowest, highest = ids.agg(F.count("*"), F.min(key), F.max(key)).first()
+    in_range = table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    return in_range.join(F.broadcast(ids), key, "left_semi") if count <= _MAX_BROADCAST_IDS else in_range
+
+
 def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """The rows that ``seen`` lacks, null equalling null.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchmark.config import MOBILE_CHANNEL, NO_PRODUCT
 from touchmark.functions.casts import parse_id, parse_time
 from touchmark.operators.communications import COMMUNICATION_COLUMNS, attach_branch, join_register
-from touchmark.operators.ordering import number_rows
+from touchmark.operators.ordering import number_rows, smallest_first
 from touchmark.schemas import REACTION_FLAGS
 
 OFFER_COLUMNS = ["gold_customer_id", "creation_dt", "offer_id", "product_cd", "campaign_cd"]
@@ -52,7 +52,7 @@ def attach_mobile_branch(offers: DataFrame, register: DataFrame, branches: DataF
 
 def assign_contact_ids(rows: DataFrame, order: Sequence[str], after: int) -> DataFrame:
     """Add a ``contact_id`` that counts on from ``after`` without gaps, in ``order`` with nulls last."""
-    numbered = number_rows(rows, [F.asc_nulls_last(column) for column in order], "contact_id")
+    numbered = number_rows(rows, smallest_first(*order), "contact_id")
     return numbered.withColumn("contact_id", F.col("contact_id") + after)
 
 

@@ -7,48 +7,40 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchmark.functions.days import moment
 from touchmark.operators.joins import lookup
 from touchmark.scratch import pin
 
 # monotonically_increasing_id keeps the row's place in its partition in the lower 33 bits.
 _PLACE_BITS = 33
+# The default of spark.sql.optimizer.windowGroupLimitThreshold.
+_MAX_GROUP_LIMIT = 1000
 
 
-def smallest(*columns: str) -> list[Column]:
-    """Ranking terms that prefer the smaller value of each column in turn, and any value to null."""
-    return [term for column in map(F.col, columns) for term in (column.isNull(), column)]
+def greatest_first(*columns: str) -> list[Column]:
+    """An order that prefers the greater or later value of each column in turn, and any value to null."""
+    return [F.desc_nulls_last(column) for column in columns]
 
 
-def greatest(*columns: str) -> list[Column]:
-    """Ranking terms that prefer the greater whole number of each column in turn, and any to null."""
-    return [term for column in map(F.col, columns) for term in (column.isNull(), F.bitwise_not(column))]
+def smallest_first(*columns: str) -> list[Column]:
+    """An order that prefers the smaller or earlier value of each column in turn, and any value to null."""
+    return [F.asc_nulls_last(column) for column in columns]
 
 
-def latest(column: str) -> list[Column]:
-    """Ranking terms that prefer the later time, and any time to null."""
-    time = F.col(column)
-    return [time.isNull(), moment("1970-01-01") - time]
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first ``count`` rows of each key, null included, with their ``position`` in ``order`` from 1.
 
-
-def best_per_key(rows: DataFrame, keys: Sequence[str], ranking: Sequence[Column]) -> DataFrame:
-    """For each key, null included, the row that ``ranking`` puts first.
-
-    This is an aggregate and not a window, so each task passes on one row per key however hot it is.
+    Spark applies such a limit before the shuffle as well, so each task passes on at most ``count``
+    rows of a key however hot it is. The plan shows this as a partial ``WindowGroupLimit``.
     """
-    others = [column for column in rows.columns if column not in keys]
-    best = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), F.struct(*ranking)).alias("best"))
-    return best.select([column if column in keys else f"best.{column}" for column in rows.columns])
-
+    if count > _MAX_GROUP_LIMIT:
+        raise ValueError(f"Spark limits a group before the shuffle to {_MAX_GROUP_LIMIT} rows at most, not {count}")
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("position", position).where(F.col("position") <= count)
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
-    """The first ``count`` rows of each key by ``order``, with their ``position`` from 1.
 
-    For a count up to 1000 Spark applies the limit before the shuffle too, so each task passes on at
-    most ``count`` rows of a hot key.
-    """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
-    return rows.withColumn("position", position).where(F.col("position") <= count)
+def best_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each key in ``order``, chosen within each task first and then among the tasks."""
+    return first_per_key(rows, keys, order, 1).drop("position")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from touchmark.config import Product
 from touchmark.errors import SourceError
 from touchmark.functions.casts import cast_columns, to_amount
+from touchmark.operators.ordering import best_per_key, greatest_first
 from touchmark.schemas import RESULT_TYPES
 
 REQUEST_KEY = ["request_id", "crm_prod_nm"]
@@ -78,8 +79,7 @@ def normalize(feeds: DataFrame, products: Sequence[Product]) -> DataFrame:
 
 def current_requests(requests: DataFrame) -> DataFrame:
     """The most advanced row of each request that has an id, so that a second issue replaces the first."""
-    newest = requests.dropna(subset="request_id").groupBy(REQUEST_KEY).agg(F.max(F.struct(_RECENCY)).alias("row"))
-    return newest.select(*REQUEST_KEY, "row.*").select(REQUEST_COLUMNS)
+    return best_per_key(requests.dropna(subset="request_id"), REQUEST_KEY, greatest_first(*_RECENCY))
 
 
 def as_published(requests: DataFrame) -> DataFrame:

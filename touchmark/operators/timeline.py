@@ -71,7 +71,7 @@ def count_between(
     """
     events = events.select(*keys, "time").dropna()
     short_list = F.when(F.count("*") <= few, F.collect_list("time")).alias("_times")
-    lists = pin(first_per_key(events, keys, "time", few + 1).groupBy(*keys).agg(short_list))
+    lists = pin(first_per_key(events, keys, ["time"], few + 1).groupBy(*keys).agg(short_list))
     lists = lists.withColumn("_busy", F.isnull("_times"))
 
     before = F.coalesce(end, moment(_END_OF_TIME))

@@ -12,14 +12,15 @@ from touchmark.config import Settings
 from touchmark.operators import communications as enrich
 from touchmark.operators import mobile
 from touchmark.operators.attribution import WINNER_COLUMNS, last_touch
-from touchmark.operators.joins import lookup, pile
+from touchmark.operators.joins import lookup, narrow_to, pile
 from touchmark.operators.requests import current_requests, normalize
 from touchmark.operators.touches import coded_offers, find_touches
 from touchmark.operators.windows import with_responded
 from touchmark.scratch import pin
 from touchmark.sources.warehouse import Warehouse
 
-TOUCH_TABLES = ["contact_history", "client_register", "contact_offers", "personal_offers", "campaigns", "campaign_dict"]
+# The tables that make touches of contacts.
+_OFFER_TABLES = ["client_register", "contact_offers", "personal_offers", "campaigns", "campaign_dict"]
 
 
 class Mart:
@@ -52,6 +53,22 @@ class Mart:
                 self._pinned.add(relation)
         return self
 
+    def with_tables(self, **tables: DataFrame) -> Mart:
+        """A mart in which the given DataFrames stand in for source tables."""
+        return Mart(self.warehouse.with_tables(**tables), self.settings)
+
+    def for_load(self, contacts: DataFrame, with_reactions: bool = False) -> Mart:
+        """A mart for some new contact rows, with the large tables narrowed so that they need not be shuffled whole."""
+        register, contact_offers, *_ = self.tables(*_OFFER_TABLES)
+        offers = narrow_to(contact_offers, contacts.select("contact_id"))
+        by_offer = ["personal_offers", "customer_reactions"] if with_reactions else ["personal_offers"]
+        return self.with_tables(
+            contact_history=contacts,
+            contact_offers=offers,
+            client_register=narrow_to(register, contacts.selectExpr("customer_id AS gold_customer_id")),
+            **{name: narrow_to(self.table(name), offers.select("offer_id")) for name in by_offer},
+        )
+
     def table(self, name: str) -> DataFrame:
         return self.warehouse.table(name)
 
@@ -89,13 +106,9 @@ class Mart:
 
     @cached_property
     def touches(self) -> DataFrame:
-        """The touches of the whole contact history."""
-        contacts, *_ = self.tables(*TOUCH_TABLES)
-        return self.touches_of(contacts)
-
-    def touches_of(self, contacts: DataFrame) -> DataFrame:
-        """The touches of some contact rows."""
-        return find_touches(contacts, self.table("client_register"), self.product_offers, self.settings)
+        """The contacts that can earn a response, one per product, campaign and offer."""
+        contacts, register, *_ = self.tables("contact_history", *_OFFER_TABLES)
+        return find_touches(contacts, register, self.product_offers, self.settings)
 
     @cached_property
     def dated_touches(self) -> DataFrame:
@@ -136,33 +149,22 @@ class Mart:
 
     @cached_property
     def outbound_communications(self) -> DataFrame:
-        """The communications of the whole contact history, labelled by the hand-kept dictionary."""
-        return self.communications_of(*self.tables("contact_history", "campaign_dict"))
-
-    def communications_of(self, contacts: DataFrame, dictionary: DataFrame) -> DataFrame:
-        """The communications of some contact rows, or of a stream of them.
+        """The contacts with their branch, offers, reactions, product and campaign, repeats kept.
 
         The large tables are joined first and names last, so that the shuffles carry only ids and codes.
         """
-        register, contact_offers, personal_offers, reactions, branches, products, campaigns = self.tables(
-            "client_register",
-            "contact_offers",
-            "personal_offers",
-            "customer_reactions",
-            "branch_dict",
-            "product_dict",
-            "campaigns",
-        )
+        names = ["contact_history", *_OFFER_TABLES, "customer_reactions", "branch_dict", "product_dict"]
+        tables = dict(zip(names, self.tables(*names)))
         return (
-            enrich.filter_channels(contacts, self.settings.channels)
-            .transform(enrich.join_register, register)
-            .transform(enrich.attach_offers, contact_offers)
-            .transform(enrich.attach_offer_product, personal_offers)
-            .transform(enrich.attach_reactions, reactions)
-            .transform(enrich.attach_branch, branches)
-            .transform(enrich.attach_product_name, products)
-            .transform(enrich.attach_campaign_name, campaigns)
-            .transform(enrich.attach_label, dictionary)
+            enrich.filter_channels(tables["contact_history"], self.settings.channels)
+            .transform(enrich.join_register, tables["client_register"])
+            .transform(enrich.attach_offers, tables["contact_offers"])
+            .transform(enrich.attach_offer_product, tables["personal_offers"])
+            .transform(enrich.attach_reactions, tables["customer_reactions"])
+            .transform(enrich.attach_branch, tables["branch_dict"])
+            .transform(enrich.attach_product_name, tables["product_dict"])
+            .transform(enrich.attach_campaign_name, tables["campaigns"])
+            .transform(enrich.attach_label, tables["campaign_dict"])
             .select(enrich.COMMUNICATION_COLUMNS)
         )
 

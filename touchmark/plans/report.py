@@ -179,6 +179,6 @@ class _Run:
         else:
             dictionary = self.mart.table("campaign_dict")
         if not self.staged:
-            return self.mart.communications_of(self.mart.table("contact_history"), dictionary)
+            return self.mart.with_tables(campaign_dict=dictionary).outbound_communications
         named = enrich.attach_campaign_name(self.table(Stage.OFFER_PRODUCTS), self.mart.table("campaigns"))
         return enrich.attach_label(named, dictionary).select(enrich.COMMUNICATION_COLUMNS)

@@ -16,7 +16,6 @@ from touchmark.operators.attribution import RESPONSE_COLUMNS
 from touchmark.plans.mart import Mart, Source
 from touchmark.schemas import result_schema
 from touchmark.sources.store import TableStore
-from touchmark.sources.warehouse import conform
 
 
 class Stage(IntEnum):
@@ -70,10 +69,11 @@ def stage_contacts_with_branch(
     ``contacts`` stands in for the contact history, for example to report on one region's extract.
     """
     mart = Mart.of(spark, source)
-    register, branches = mart.tables("client_register", "branch_dict")
-    contacts = mart.table("contact_history") if contacts is None else conform(contacts, "contact_history")
+    if contacts is not None:
+        mart = mart.with_tables(contact_history=contacts)
+    history, register, branches = mart.tables("contact_history", "client_register", "branch_dict")
     rows = (
-        enrich.filter_channels(contacts, mart.settings.channels)
+        enrich.filter_channels(history, mart.settings.channels)
         .transform(enrich.join_register, register)
         .transform(enrich.attach_branch, branches)
         .select(enrich.BRANCH_STAGE_COLUMNS)

@@ -66,15 +66,17 @@ SOURCE_TABLES: dict[str, dict[str, str]] = {
     "campaign_dict": {"campaign_nm": TEXT, "product_cd": TEXT, "crm_prod_nm": TEXT},
 }
 
-# The types of the columns in stored results.
+# The types of the columns in stored results: as in the sources, but with texts and amounts converted.
 RESULT_TYPES = {
-    **dict.fromkeys(["crm_prod_nm", "channel_cd", "campaign_cd", "campaign_nm", "product_cd", "product_nm"], TEXT),
-    **dict.fromkeys(["customer_id", "gold_customer_id", "client_id_in_response_table"], ID),
-    **dict.fromkeys(["contact_id", "offer_id", "request_id", "issue_id"], ID),
-    **dict.fromkeys(["contact_dttm", "creation_dt", "request_dt", "issue_dt", "start_dt"], TIME),
-    **dict.fromkeys(["window_start", "window_end"], TIME),
-    **dict.fromkeys(["is_control", "is_failed"], "boolean"),
+    **{column: kind for table in SOURCE_TABLES.values() for column, kind in table.items()},
+    "offer_id": ID,
+    "creation_dt": TIME,
     "issue_sum": AMOUNT,
+    "client_id_in_response_table": ID,
+    "is_control": "boolean",
+    "is_failed": "boolean",
+    "window_start": TIME,
+    "window_end": TIME,
     "cnt_batch_contacts_after": COUNT,
 }
 

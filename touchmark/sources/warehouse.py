@@ -40,6 +40,10 @@ class Warehouse:
         self.place = place
         self._stored = dict(tables or {})
 
+    def with_tables(self, **tables: DataFrame) -> Warehouse:
+        """The same warehouse with some tables replaced."""
+        return Warehouse(self.spark, self.place, {**self._stored, **tables})
+
     def table(self, name: str) -> DataFrame:
         """One table with its expected column names and types."""
         return conform(self.as_stored(name), name)

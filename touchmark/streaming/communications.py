@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from functools import cached_property
 
-from touchmark.plans.mart import Mart, Source
-from touchmark.sources.store import TableStore
-from touchmark.streaming.runner import Pace, arriving, checkpointed
+from pyspark.sql import DataFrame
 
-LIVE_COMMUNICATIONS = "live_communications"
+from touchmark.maintenance.ledger import Ledger
+from touchmark.maintenance.tables import LoadLog
+from touchmark.operators.communications import COMMUNICATION_COLUMNS
+from touchmark.schemas import result_schema
 
 
-def enrich_arriving_contacts(
-    spark: SparkSession, source: Source, inbox: str, output: str, pace: Pace | None = None
-) -> StreamingQuery:
-    """Start appending the communications of arriving contacts to the table ``live_communications``.
+class LiveCommunications(Ledger):
+    """Appends the communications of each load's contacts, built by the batch job's own steps.
 
-    The stream is joined to the other tables by the batch job's own steps and holds no state. Spark's
-    file sink commits each micro-batch once, so a delivery that is read again after a stop adds nothing.
+    A row that arrives twice is enriched twice, as in the batch job; only a repeated load adds nothing.
     """
-    mart, store, pace = Mart.of(spark, source), TableStore(spark, output), pace or Pace()
-    rows = mart.communications_of(arriving(spark, inbox, "contact_history", pace), mart.table("campaign_dict"))
-    return checkpointed(rows, store, LIVE_COMMUNICATIONS, pace).start(store.path(LIVE_COMMUNICATIONS), "parquet")
+
+    name = "live_communications"
+    inputs = ("contact_history",)
+
+    @cached_property
+    def table(self) -> LoadLog:
+        return LoadLog(self.store, self.name, result_schema(*COMMUNICATION_COLUMNS), self.layout.period("contact_dttm"))
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("load_no")
+
+    def _apply(self, load: int, contacts: DataFrame) -> None:
+        self.table.write(load, self.mart.for_load(contacts, with_reactions=True).outbound_communications)

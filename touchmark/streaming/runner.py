@@ -6,12 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from touchmark.maintenance.ledger import Ledger
 from touchmark.operators.joins import pile
 from touchmark.schemas import SOURCE_TABLES, as_ddl
-from touchmark.sources.store import TableStore
 
 
 @dataclass(frozen=True)
@@ -36,12 +35,6 @@ def arriving(spark: SparkSession, inbox: str, table: str, pace: Pace) -> DataFra
     return reader.parquet(f"{inbox}/{table}")
 
 
-def checkpointed(stream: DataFrame, store: TableStore, table: str, pace: Pace) -> DataStreamWriter:
-    """A writer that keeps its progress beside ``table``, so that a restart goes on with the next file."""
-    writer = stream.writeStream.option("checkpointLocation", store.path(f"_checkpoints/{table}"))
-    return writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
-
-
 def follow(ledger: Ledger, inbox: str, pace: Pace | None = None) -> StreamingQuery:
     """Start applying the files that arrive for the ledger's inputs, one load per micro-batch.
 
@@ -56,7 +49,9 @@ def follow(ledger: Ledger, inbox: str, pace: Pace | None = None) -> StreamingQue
         tables = (batch.where(F.isnotnull(name)).select(f"{name}.*") for name in ledger.inputs)
         ledger.apply(first_load + number, *tables)
 
-    return checkpointed(pile(*streams), ledger.store, ledger.name, pace).foreachBatch(apply).start()
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    writer = pile(*streams).writeStream.option("checkpointLocation", ledger.store.path(f"_checkpoints/{ledger.name}"))
+    return writer.trigger(**trigger).foreachBatch(apply).start()
 
 
 def _first_load(ledger: Ledger) -> int:

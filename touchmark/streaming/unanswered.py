@@ -55,7 +55,7 @@ class UnansweredContacts(Ledger):
         request_days = normalize(feeds, settings.products).select(
             *JOURNEY, midnight(day_of("request_dt")).alias("request_dt")
         )
-        touch_periods = self.touch_log.write(load, self.mart.touches_of(contacts).dropna(subset="window_end"))
+        touch_periods = self.touch_log.write(load, self.mart.for_load(contacts).touches.dropna(subset="window_end"))
         request_periods = self.request_log.write(load, request_days.dropna().distinct())
         self.clock_log.write(load, contacts.agg(F.max("contact_dttm").alias("contact_dttm")).dropna())
 
