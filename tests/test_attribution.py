@@ -5,6 +5,8 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.support import assert_same_rows, configured, defined, tuples
 from tests.tables import Tables, at
@@ -65,8 +67,8 @@ def test_report_of_the_worked_case(spark, worked_case):
 
 
 def test_windows_and_products_are_settings(spark, worked_case):
-    settings = Settings(window_days={"telegramm": 2, "telepathy": 40}).for_product("pills")
-    responses = attribute_responses(spark, worked_case, settings=settings)
+    longer = Settings(window_days={"telegramm": 2, "telepathy": 40})
+    responses = attribute_responses(spark, worked_case, settings=longer.for_product("pills"))
     assert tuples(responses.dropna(subset="request_id"), "request_id", "contact_id") == [
         (101, 2),
         (102, 2),
@@ -137,3 +139,31 @@ def test_row_order_time_zone_and_partitioning_do_not_matter(spark, messy, messy_
 
 def test_repeating_input_rows_does_not_change_the_winners(spark, messy, messy_doubled):
     assert_same_rows(last_touch_winners(spark, messy_doubled), defined("last_touch_winners", messy))
+
+
+times = st.datetimes(at("01-20"), at("02-09")).map(lambda time: time.replace(minute=0, second=0, microsecond=0))
+customers, products = st.integers(1, 2), st.sampled_from(["pills", "monkey"])
+
+
+@settings(max_examples=6, deadline=None, derandomize=True, database=None)
+@given(
+    st.lists(st.tuples(customers, times, st.sampled_from(["telegramm", "telepathy"]), products), min_size=15),
+    st.lists(st.tuples(customers, times, products), min_size=15),
+    st.fixed_dictionaries({"telegramm": st.integers(1, 3), "telepathy": st.integers(1, 70)}),
+)
+def test_each_request_goes_to_its_latest_covering_contact(spark, tmp_path_factory, contacts, requests, window_days):
+    tables, expected = Tables(), []
+    for contact_id, contact in enumerate(contacts):
+        tables.touch(contact_id, *contact)
+    for request_id, (applicant, requested, wanted) in enumerate(requests):
+        tables.request(request_id, applicant, requested, wanted)
+        covering = [
+            (time, contact_id)
+            for contact_id, (customer, time, channel, product) in enumerate(contacts)
+            if (customer, product) == (applicant, wanted)
+            and 0 <= (requested.date() - time.date()).days < window_days[channel]
+        ]
+        if covering:
+            expected.append((request_id, max(covering)[1]))
+    mart = Mart.of(spark, tables.write(tmp_path_factory.mktemp("drawn")), Settings(window_days=window_days))
+    assert tuples(mart.winners, "request_id", "contact_id") == expected

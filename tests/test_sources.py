@@ -15,7 +15,6 @@ from touchmark.audits.inputs import validate_input_tables
 from touchmark.plans.relations import normalize_requests
 from touchmark.scratch import SETTING, fresh_folder, shared_folder
 from touchmark.sources.store import TableStore
-from touchmark.sources.warehouse import stack
 
 COMMON = ["request_dt", "issue_id", "issue_dt", "start_dt", "issue_sum"]
 
@@ -56,15 +55,18 @@ def test_tables_may_come_from_a_catalog(spark, messy):
         Warehouse(spark, "catalog:crm").table("campaigns")
 
 
-def test_separate_feed_tables_can_be_stacked(spark, messy):
-    stacked = Warehouse(spark, messy).table("product_requests")
-    feeds = {
-        product.feed: stacked.where(F.col("feed") == product.feed).select(*product.mapping.values(), *COMMON)
-        for product in Settings().products
-    }
-    mart = Mart(Warehouse(spark, tables={"product_requests": stack(feeds, "feed")}))
+def test_feeds_may_be_separate_tables(spark, messy, tmp_path):
+    stacked, feeds = Warehouse(spark, messy).table("product_requests"), {}
+    for feed, mapping in {product.feed: product.mapping for product in Settings().products}.items():
+        feeds[feed] = f"{tmp_path}/{feed}"
+        stacked.where(F.col("feed") == feed).select(*mapping.values(), *COMMON).write.parquet(feeds[feed])
+    mart = Mart(Warehouse(spark, tables={"product_requests": feeds}))
     assert_same_rows(normalize_requests(spark, mart), defined("normalize_requests", messy))
 
+    feeds["pills"] = spark.read.parquet(feeds["pills"]).drop("issue_dt")
+    with pytest.raises(SourceError, match="missing columns: issue_dt"):
+        Warehouse(spark, tables={"product_requests": feeds}).table("product_requests")
+
 
 def test_a_new_feed_needs_only_settings(spark):
     row = ("loans", "Gold", "7", 1, "2024-01-02", None, None, None, Decimal("5.50"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from inspect import getmembers, isfunction
+from inspect import getmodule
 
 from pyspark.sql import DataFrame
 
@@ -127,7 +127,7 @@ JOB_GROUPS: dict[str, list[Job]] = {
         channel_mix_model,
         allocate_offers_under_capacity,
     ],
-    "Single steps": [step for _, step in getmembers(steps, isfunction) if step.__module__ == steps.__name__],
+    "Single steps": [step for step in vars(steps).values() if getmodule(step) is steps],
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for jobs in JOB_GROUPS.values() for job in jobs}

@@ -34,9 +34,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("touchmark").setLevel(logging.INFO)
     try:
-        settings = Settings.from_dict(json.loads(options.settings.read_text("utf-8")) if options.settings else {})
+        settings, tables = Settings.from_dict(_read_json(options.settings)), _read_json(options.tables)
         spark = build_session()
-        options.action(spark, Mart.of(spark, options.source, settings), options)
+        options.action(spark, Mart(Warehouse(spark, options.source, tables), settings), options)
     except (ValueError, FileNotFoundError, ResumeError, LoadError) as error:
         print(f"touchmark: {error}", file=sys.stderr)
         return 1
@@ -93,6 +93,10 @@ def _ledger(spark: SparkSession, mart: Mart, options: argparse.Namespace) -> Led
     return LEDGERS[options.table](spark, mart, options.output, Layout(period_days=options.period_days))
 
 
+def _read_json(path: Path | None) -> dict:
+    return json.loads(path.read_text("utf-8")) if path else {}
+
+
 def _option(text: str) -> tuple[str, object]:
     name, _, value = text.partition("=")
     try:
@@ -110,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=text, description=text)
         sub.set_defaults(action=action)
         sub.add_argument("--source", required=True, help="folder with <table>.parquet, or catalog:<database>")
+        sub.add_argument("--tables", type=Path, help="JSON file that locates the tables which lie elsewhere")
         sub.add_argument("--output", required=True, help="folder for the stored tables")
         sub.add_argument("--settings", type=Path, help="JSON file with products, channels, windows or naming rules")
         return sub

@@ -16,7 +16,7 @@ from touchmark.scratch import pin
 
 
 class MobileOffers(Ledger):
-    """Parses the export, drops its markers and inserts the offers that are not stored yet.
+    """Each offer in the app's export once, parsed and without the markers.
 
     A repeat has the date of its original, so a load is compared only with the dates that it mentions.
     """
@@ -41,7 +41,7 @@ class MobileOffers(Ledger):
 
 
 class StableMobileIds(MobileOffers):
-    """Also gives each new offer the next free contact id, which no later load changes."""
+    """Each app offer with a contact id that no later load changes; new offers get the next free ones."""
 
     name = "mobile_contact_ids"
     columns: ClassVar[list[str]] = ["contact_id", *OFFER_COLUMNS]

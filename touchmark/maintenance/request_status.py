@@ -16,7 +16,7 @@ _SCHEMA = result_schema(*PUBLISHED_COLUMNS)
 
 
 class RequestStatus(Ledger):
-    """Inserts new requests and updates known ones. The most advanced row wins, in whatever load it comes."""
+    """One row per request: the most advanced one, in whatever load it came."""
 
     name = "request_status"
     inputs = ("product_requests",)

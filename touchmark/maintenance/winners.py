@@ -15,10 +15,11 @@ from touchmark.operators.requests import REQUEST_COLUMNS, normalize
 from touchmark.operators.touches import JOURNEY, TOUCH_COLUMNS, TOUCH_FLAGS, merge_touches
 from touchmark.schemas import result_schema
 from touchmark.scratch import pin
+from touchmark.session import side_by_side
 
 
 class Winners(Ledger):
-    """After each load the table equals last-touch attribution over everything loaded so far.
+    """The last-touch winners over everything loaded so far.
 
     A winner is the best of a request's pairs with touches, and loads only ever add pairs. So a load
     finds the pairs that involve one of its own rows and lets them challenge the stored credits.
@@ -47,8 +48,11 @@ class Winners(Ledger):
 
     def _apply(self, load: int, contacts: DataFrame, feeds: DataFrame) -> None:
         requests = normalize(feeds, self.mart.settings.products).dropna(subset=["customer_id", "request_dt"])
-        touch_periods = self.touch_log.write(load, daily_leaders(self.mart.for_load(contacts).touches))
-        request_periods = self.request_log.write(load, requests)
+        touch_periods, request_periods = side_by_side(
+            self.spark,
+            lambda: self.touch_log.write(load, daily_leaders(self.mart.for_load(contacts).touches)),
+            lambda: self.request_log.write(load, requests),
+        )
         challengers = pin(self._new_pairs(load, touch_periods, request_periods))
         # A late copy of a contact can only raise its flags, so of two equal pairs the flagged one is newer.
         flagged_first = [~F.col(flag) for flag in TOUCH_FLAGS]

@@ -13,13 +13,13 @@ from touchmark.operators.touches import JOURNEY
 _PRIOR_REQUESTS = 0.5
 _PRIOR_DAYS = 90
 
-HABIT_LEVELS = range(10)
+HABIT_LEVELS = range(19)
 
 
 def habit_level(request_days: Column, observed_days: Column) -> Column:
-    """A rate of days with requests on a scale from 0 to 9, each level twice as frequent as the one below."""
+    """A rate of days with requests on a scale from 0 to 18. It doubles with every two levels."""
     rate = (request_days + _PRIOR_REQUESTS) / (F.greatest(observed_days, F.lit(0)) + _PRIOR_DAYS)
-    return F.greatest(F.ceil(F.log2(rate)) + HABIT_LEVELS[-1], F.lit(0)).cast("int")
+    return F.greatest(F.ceil(2 * F.log2(rate)) + HABIT_LEVELS[-1], F.lit(0)).cast("int")
 
 
 def with_habits(touches: DataFrame, requests: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from math import ceil
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -24,11 +25,12 @@ class ResponseModel:
 
     Touches with equal features are counted into one weighted cell, which leaves the fit unchanged.
     The campaign list and the features' ranges bound the cells, whatever the number of touches. They
-    are fitted in one fixed order, so that the same input gives the same coefficients to the last bit.
+    are partitioned and sorted by their content, so that the order of the input does not affect the fit.
     """
 
     # The precision of the Gaussian prior that draws the coefficients of rare values toward zero.
     PENALTY = 8.0
+    CELLS_PER_TASK = 100_000
 
     def __init__(self, training: DataFrame, features: Mapping[str, Column]) -> None:
         self._features = dict(features)
@@ -36,12 +38,14 @@ class ResponseModel:
         counted = training.withColumns(self._features).groupBy(*features, "responded").count()
         # One touch of each outcome keeps the fit defined if the history is empty or has no responses.
         anchors = grid(training.sparkSession, responded=[False, True], count=[1])
-        cells = pin(pile(counted, anchors).repartition(1).sortWithinPartitions(*counted.columns))
+        cells = pin(pile(counted, anchors))
+        cell_cnt, touch_cnt = cells.agg(F.count("*"), F.sum("count")).first()
+        cells = cells.repartition(ceil(cell_cnt / self.CELLS_PER_TASK), *features).sortWithinPartitions(cells.columns)
         regression = LogisticRegression(
             weightCol="count",
-            regParam=self.PENALTY / cells.agg(F.sum("count")).first()[0],
+            regParam=self.PENALTY / touch_cnt,
             standardization=False,
-            tol=1e-4,
+            maxIter=30,
             rawPredictionCol="",
             predictionCol="",
         )
@@ -92,9 +96,10 @@ def _features(sent: Column) -> dict[str, Column]:
     return {
         "product": F.col("crm_prod_nm"),
         "channel": F.col("channel_cd"),
-        "own_level": F.col("own_habit"),
-        "other_level": F.col("other_habit"),
-        "own_step": F.concat_ws("/", sent, "own_habit"),
+        # Scaled to the size of the other features, so that the fit converges in few iterations.
+        "own_level": F.col("own_habit") / 4 - 1,
+        "other_level": F.col("other_habit") / 4 - 1,
+        "own_step": F.concat_ws("/", sent, F.floor(F.col("own_habit") / 3)),
         "sent_on": F.when(sent, F.col("channel_cd")),
         "sent_for": F.when(sent, F.col("campaign_nm")),
         "sent_at": F.when(sent, F.concat_ws("/", "channel_cd", F.floor(F.hour("contact_dttm") / 4))),

@@ -13,6 +13,7 @@ from touchmark.functions.casts import cast_columns
 from touchmark.operators import attribution, mobile, report, touches
 from touchmark.operators import communications as enrich
 from touchmark.operators.dictionary import classify
+from touchmark.operators.joins import pile
 from touchmark.plans import report as jobs
 from touchmark.plans.mart import Mart, Source
 from touchmark.plans.relations import filter_requests_by_tariff, normalize_requests
@@ -20,7 +21,6 @@ from touchmark.plans.stages import Stage
 from touchmark.schemas import ID, SOURCE_TABLES, TIME
 from touchmark.scratch import pin
 from touchmark.sources.store import TableStore
-from touchmark.sources.warehouse import stack
 
 # Sources
 
@@ -55,9 +55,8 @@ def filter_requests_like(spark: SparkSession, source: Source) -> DataFrame:
 def union_products(spark: SparkSession, source: Source) -> DataFrame:
     """The requests that runs for one product at a time see, stacked."""
     mart = Mart.of(spark, source)
-    names = mart.settings.product_names
-    alone = {name: normalize_requests(spark, mart, mart.settings.for_product(name)) for name in names}
-    return stack(alone, "crm_prod_nm")
+    settings = mart.settings
+    return pile(*(normalize_requests(spark, mart, settings.for_product(name)) for name in settings.product_names))
 
 
 # Outbound contacts
@@ -183,7 +182,7 @@ def product_contacts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def response_window_bounds(spark: SparkSession, source: Source) -> DataFrame:
-    """Those communications with their response window."""
+    """Communications that sell one of the products, with their response window."""
     mart = Mart.of(spark, source)
     return touches.with_response_window(product_contacts(spark, mart), mart.settings.window_days)
 
@@ -202,7 +201,7 @@ def attach_responses(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def match_batch_contacts(spark: SparkSession, source: Source) -> DataFrame:
-    """Those rows with the number of batch contacts that fall between contact and request."""
+    """Touches and their requests, with the number of batch contacts that fall in between."""
     mart = Mart.of(spark, source)
     return attribution.count_follow_ups(attach_responses(spark, mart), mart.batches)
 

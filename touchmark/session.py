@@ -1,11 +1,16 @@
-"""The Spark session that the command line starts, and the settings recommended for any other."""
+"""Start a Spark session with the recommended settings, and run several of its actions at once."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 RECOMMENDED = {
     # Adaptive execution sizes shuffles, broadcasts only what it has measured, and splits hot join keys.
     "spark.sql.adaptive.enabled": "true",
@@ -30,3 +35,13 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     """Start or reuse a session. Leave ``master`` out to take the one given to ``spark-submit``."""
     builder = SparkSession.builder.appName("touchmark").config(map={**RECOMMENDED, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions at the same time, and return their results in order.
+
+    If one fails, the others still run to their end before its error is raised.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,34 +13,39 @@ from touchmark.errors import SourceError
 from touchmark.functions.casts import cast_columns
 from touchmark.operators.joins import pile
 from touchmark.schemas import FEED_COLUMNS, SOURCE_TABLES
+from touchmark.session import Result, side_by_side
 
 CATALOG_PREFIX = "catalog:"
 
-Result = TypeVar("Result")
+# The tables that a warehouse may keep in several parts, and the column that names a row's part.
+PART_COLUMNS = {"product_requests": "feed", "batch_contacts": "crm_prod_nm"}
+
+Location = DataFrame | str | Mapping[str, DataFrame | str]
 
 
 class Warehouse:
-    """The source tables at one place.
+    """The source tables and where they lie.
 
     Args:
         spark: The session to read with.
         place: A folder that holds ``<table>.parquet`` for each table, or ``catalog:<database>``.
-        tables: DataFrames that stand in for some or all of the tables, by table name.
+        tables: The tables that lie elsewhere, each as a DataFrame, a Parquet path or ``catalog:<table>``.
+            ``product_requests`` may map each feed, and ``batch_contacts`` each product, to one of these.
     """
 
     def __init__(
-        self, spark: SparkSession, place: str | None = None, tables: Mapping[str, DataFrame] | None = None
+        self, spark: SparkSession, place: str | None = None, tables: Mapping[str, Location] | None = None
     ) -> None:
         unknown = sorted(set(tables or ()) - set(SOURCE_TABLES))
         if unknown:
             raise SourceError(f"Not source tables: {', '.join(unknown)}")
         self.spark = spark
-        self.place = place
-        self._stored = dict(tables or {})
+        self.place = None if place is None else str(place)
+        self._tables = dict(tables or {})
 
-    def with_tables(self, **tables: DataFrame) -> Warehouse:
+    def with_tables(self, **tables: Location) -> Warehouse:
         """The same warehouse with some tables replaced."""
-        return Warehouse(self.spark, self.place, {**self._stored, **tables})
+        return Warehouse(self.spark, self.place, {**self._tables, **tables})
 
     def table(self, name: str) -> DataFrame:
         """One table with its expected column names and types."""
@@ -60,16 +63,14 @@ class Warehouse:
 
     def as_stored(self, name: str) -> DataFrame:
         """One table as it is, unchecked."""
-        if name not in self._stored:
-            self._stored[name] = self._open(name)
-        return self._stored[name]
+        self._tables[name] = self._open(name, self._tables.get(name))
+        return self._tables[name]
 
     def _for_each(self, action: Callable[[str], Result], names: Collection[str]) -> list[Result]:
         """Opening a table takes a file listing and a footer read, so several are opened side by side."""
-        if sum(name not in self._stored for name in names) < 2:
+        if sum(not isinstance(self._tables.get(name), DataFrame) for name in names) < 2:
             return list(map(action, names))
-        with ThreadPoolExecutor(len(names)) as pool:
-            return list(pool.map(inheritable_thread_target(self.spark)(action), names))
+        return side_by_side(self.spark, *(partial(action, name) for name in names))
 
     def _faults(self, name: str) -> list[str]:
         try:
@@ -82,15 +83,31 @@ class Warehouse:
             if stored.get(column) != kind
         ]
 
-    def _open(self, name: str) -> DataFrame:
-        if self.place is None:
-            raise SourceError(f"Source table {name} is missing: it was not among the tables given")
+    def _open(self, name: str, location: Location | None) -> DataFrame:
+        if isinstance(location, DataFrame):
+            return location
+        if isinstance(location, Mapping):
+            return self._open_parts(name, location)
+        location = str(location or self._usual_location(name))
         try:
-            if self.place.startswith(CATALOG_PREFIX):
-                return self.spark.read.table(f"{self.place.removeprefix(CATALOG_PREFIX)}.{name}")
-            return self.spark.read.parquet(f"{self.place}/{name}.parquet")
+            if location.startswith(CATALOG_PREFIX):
+                return self.spark.read.table(location.removeprefix(CATALOG_PREFIX))
+            return self.spark.read.parquet(location)
         except AnalysisException as error:
-            raise SourceError(f"Source table {name} is missing or unreadable in {self.place}") from error
+            raise SourceError(f"Source table {name} is missing or unreadable at {location}") from error
+
+    def _open_parts(self, name: str, parts: Mapping[str, Location]) -> DataFrame:
+        """Each part is checked alone, as stacking would fill a missing column with nulls."""
+        if name not in PART_COLUMNS:
+            raise SourceError(f"Source table {name} cannot come in parts")
+        tag = PART_COLUMNS[name]
+        tagged = (self._open(name, location).withColumn(tag, F.lit(part)) for part, location in parts.items())
+        return pile(*(conform(rows, name) for rows in tagged))
+
+    def _usual_location(self, name: str) -> str:
+        if self.place is None:
+            raise SourceError(f"Source table {name} is missing: it is not among the tables given")
+        return f"{self.place}.{name}" if self.place.startswith(CATALOG_PREFIX) else f"{self.place}/{name}.parquet"
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:
@@ -107,12 +124,3 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     if missing:
         raise SourceError(f"Source table {name} is missing columns: {', '.join(missing)}")
     return cast_columns(rows, expected)
-
-
-def stack(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
-    """Stack tables by column name, repeats kept, naming each row's table in the column ``tag``.
-
-    A warehouse with one request table per feed makes ``product_requests`` with the tag ``feed``,
-    and one with a batch table per product makes ``batch_contacts`` with the tag ``crm_prod_nm``.
-    """
-    return pile(*(rows.withColumn(tag, F.lit(name)) for name, rows in tables.items()))

@@ -13,7 +13,7 @@ from touchmark.schemas import result_schema
 
 
 class LiveCommunications(Ledger):
-    """Appends the communications of each load's contacts, built by the batch job's own steps.
+    """The communications of each load's contacts, built by the batch job's own steps and appended.
 
     A row that arrives twice is enriched twice, as in the batch job; only a repeated load adds nothing.
     """

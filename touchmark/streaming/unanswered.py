@@ -14,6 +14,7 @@ from touchmark.operators.requests import normalize
 from touchmark.operators.touches import JOURNEY, TOUCH_COLUMNS, TOUCH_KEY, delivered, merge_touches
 from touchmark.operators.windows import with_responded
 from touchmark.schemas import result_schema
+from touchmark.session import side_by_side
 
 
 class UnansweredContacts(Ledger):
@@ -55,9 +56,13 @@ class UnansweredContacts(Ledger):
         request_days = normalize(feeds, settings.products).select(
             *JOURNEY, midnight(day_of("request_dt")).alias("request_dt")
         )
-        touch_periods = self.touch_log.write(load, self.mart.for_load(contacts).touches.dropna(subset="window_end"))
-        request_periods = self.request_log.write(load, request_days.dropna().distinct())
-        self.clock_log.write(load, contacts.agg(F.max("contact_dttm").alias("contact_dttm")).dropna())
+        latest = contacts.agg(F.max("contact_dttm").alias("contact_dttm"))
+        touch_periods, request_periods, _ = side_by_side(
+            self.spark,
+            lambda: self.touch_log.write(load, self.mart.for_load(contacts).touches.dropna(subset="window_end")),
+            lambda: self.request_log.write(load, request_days.dropna().distinct()),
+            lambda: self.clock_log.write(load, latest.dropna()),
+        )
 
         clock_days = sorted(self.clock_log.partitions())[-2:]
         if not clock_days:
