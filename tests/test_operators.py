@@ -14,11 +14,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import configured, tuples
+from touchmark.operators import timeline
 from touchmark.operators.capacity import assign_within_capacity, best_quotas
 from touchmark.operators.components import connected_components
 from touchmark.operators.joins import lookup, unseen
 from touchmark.operators.ordering import best_per_key, greatest_first, number_rows, number_within, smallest_first
-from touchmark.operators.timeline import count_between
+from touchmark.operators.timeline import count_between, max_before, sum_before
 
 on_spark = settings(max_examples=5, deadline=None, derandomize=True, database=None)
 
@@ -59,6 +60,27 @@ def test_count_between(spark, few, rows, events):
     assert Counter(tuples(counted)) == Counter((*row, count(*row)) for row in rows)
 
 
+@pytest.mark.parametrize(
+    ("long_timeline", "singled_out"), [(10_000, 5000), (6, 5000), (6, 1)], ids=["uncut", "some cut", "all cut"]
+)
+def test_running_values_do_not_depend_on_how_timelines_are_cut(spark, monkeypatch, long_timeline, singled_out):
+    monkeypatch.setattr(timeline, "_LONG_TIMELINE", long_timeline)
+    monkeypatch.setattr(timeline, "_MAX_SINGLED_OUT", singled_out)
+    draw = random.Random(0)
+    steps = [timedelta(microseconds=1), timedelta(seconds=0.4), timedelta(seconds=25), timedelta(hours=9)]
+    values = {
+        (key, datetime(1970, 1, 1) + draw.randint(-9, 9) * draw.choice(steps)): draw.choice([None, *range(-9, 99)])
+        for key in [1] * 200 + [2] * 20 + [3] * 3
+    }
+    points = spark.createDataFrame([(*at, value) for at, value in values.items()], "key int, time timestamp_ntz, v int")
+    earlier = [
+        [value for (own, before), value in values.items() if own == key and before < time and value is not None]
+        for key, time in sorted(values)
+    ]
+    for running, expected in [(sum_before, sum), (max_before, lambda found: max(found, default=None))]:
+        assert [row[-1] for row in tuples(running(points, ["key"], ["time"], "v"))] == list(map(expected, earlier))
+
+
 @on_spark
 @given(st.lists(st.tuples(keys, st.integers(0, 9)), min_size=40))
 def test_numbering(spark, rows):

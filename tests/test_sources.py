@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from decimal import Decimal
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,14 +108,34 @@ def test_appending_matches_names_and_keeps_earlier_files(spark, tmp_path):
         store.append("table", more.drop("value"))
 
 
-def test_working_space_is_the_folder_that_the_session_names(spark, tmp_path):
-    session = SimpleNamespace(conf={SETTING: f"{tmp_path}/"}, sparkContext=spark.sparkContext)
-    assert shared_folder(session) == str(tmp_path)
-    assert fresh_folder(session) != fresh_folder(session)
+class FakeSession:
+    """A session and its context, as far as the working space depends on them."""
+
+    def __init__(self, master: str, folder: str | None = None) -> None:
+        self.master, self.conf, self.sparkContext = master, {SETTING: folder}, self
+        self.checkpoint_folders: list[str] = []
+
+    def getCheckpointDir(self) -> str | None:
+        return self.checkpoint_folders[-1] if self.checkpoint_folders else None
+
+    def setCheckpointDir(self, folder: str) -> None:
+        self.checkpoint_folders.append(folder)
+
+
+def test_working_space_is_the_folder_that_the_session_names():
+    session = FakeSession("yarn", "hdfs:///work/")
+    session.setCheckpointDir("file:/elsewhere")
+    first, second = fresh_folder(session), fresh_folder(session)
+    assert first != second and first.startswith("hdfs:///work/touchmark-")
+    assert session.checkpoint_folders == ["file:/elsewhere", "hdfs:///work"]
+
+
+def test_a_local_session_without_the_setting_gets_one_temporary_folder():
+    session = FakeSession("local[2]")
+    assert [shared_folder(session), shared_folder(session)] == session.checkpoint_folders * 2
 
 
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_gets_a_machine_local_folder(master):
-    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=SETTING):
-        shared_folder(session)
+        shared_folder(FakeSession(master))

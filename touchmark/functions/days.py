@@ -39,9 +39,9 @@ def period_of(time: Column | str, days: int) -> Column:
     return F.floor(F.unix_date(day_of(time)) / days).cast("int")
 
 
-def minute_of(time: str) -> Column:
-    """A number that is shared within a minute and never falls as time goes on."""
-    return F.floor((F.col(time) - moment("1970-01-01")).cast("bigint") / 60)
+def span_of(time: str, seconds: int) -> Column:
+    """A number that is shared within a span of so many seconds and never falls as time goes on."""
+    return F.floor((F.col(time) - moment("1970-01-01")).cast("bigint") / seconds)
 
 
 def hours(count: int) -> Column:

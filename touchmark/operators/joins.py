@@ -44,7 +44,7 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     to match, so its rows take an inner join, which is split on both sides.
     """
     keys = list(keys)
-    crowded = _crowded_keys(table, keys)
+    crowded = [] if _is_small(table) else frequent_keys(table.select(keys), _CROWDED_ROWS, limit=50)
     if not crowded:
         return rows.join(table, keys, "left")
     matches = (reduce(and_, (F.col(key).eqNullSafe(row[key]) for key in keys)) for row in crowded)
@@ -53,12 +53,14 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ordinary.unionByName(rows.where(is_crowded).join(table.where(is_crowded), keys))
 
 
-def _crowded_keys(table: DataFrame, keys: list[str]) -> list[Row]:
-    """The most frequent keys, if they crowd the table. They steer the plan only, so an estimate will do."""
-    if _is_small(table):
-        return []
-    counts = table.select(keys).dropna().sample(100 / _CROWDED_ROWS, seed=0).groupBy(keys).count()
-    return counts.where("count >= 100").orderBy(F.desc("count")).take(50)
+def frequent_keys(keys: DataFrame, rows: int, limit: int) -> list[Row]:
+    """Up to ``limit`` of the keys that occur about ``rows`` times or more, the most frequent first.
+
+    Callers use them only to choose between two exact plans, so an estimate from a sample will do.
+    """
+    hits = min(rows, 100)
+    counts = keys.dropna().sample(hits / rows, seed=0).groupBy(keys.columns).count()
+    return counts.where(F.col("count") >= hits).orderBy(F.desc("count")).take(limit)
 
 
 def _is_small(table: DataFrame) -> bool:

@@ -1,62 +1,89 @@
-"""Running values along each customer's timeline, computed minute by minute.
+"""Running values along each customer's timeline.
 
 A window over a whole customer would put a catch-all record's history into one task, and a range
-join would pair each of its contacts with each of its events. Here rows are first reduced to
-distinct instants. One window then runs inside each minute and another over the minutes' totals, so
-the clock bounds both, whatever the size of the data.
+join would pair each of its contacts with each of its events. Here only short timelines get a plain
+window. A long one is cut into days, a long day into minutes and a long minute into seconds, and each
+piece is joined to the total of the pieces before it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchmark.functions.days import minute_of, moment
-from touchmark.operators.joins import lookup, pile
+from touchmark.functions.days import moment, span_of
+from touchmark.operators.joins import frequent_keys, lookup, pile
 from touchmark.operators.ordering import first_per_key
 from touchmark.scratch import pin
 
 _END_OF_TIME = "100000-01-01"
+# The events that a key may have for them to be gathered in one list.
 _FEW_EVENTS = 500
-
-
-def _scan(
-    points: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    values: Sequence[str],
-    aggregate: Callable[[str], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """Add ``<value>_before``: the aggregate of each value over the key's strictly earlier points."""
-    minute_keys = [*keys, "_minute"]
-    inside = Window.partitionBy(*minute_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    across = Window.partitionBy(*keys).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
-    points = points.withColumn("_minute", F.zeroifnull(minute_of(order[0])))
-    minutes = points.groupBy(*minute_keys).agg(*(aggregate(value).alias(value) for value in values))
-    carried = {value: f"_carried_{value}" for value in values}
-    carry = minutes.select(*minute_keys, *(aggregate(value).over(across).alias(carried[value]) for value in values))
-    before = {f"{value}_before": combine(F.col(carried[value]), aggregate(value).over(inside)) for value in values}
-    placed = points.repartition(*minute_keys).join(carry, minute_keys)
-    return placed.withColumns(before).drop("_minute", *carried.values())
+# The points from which a timeline is cut, and the seconds per piece of each cut in turn.
+_LONG_TIMELINE = 20_000
+_CUTS = (86_400, 60, 1)
+# If more timelines than this are long, all are cut.
+_MAX_SINGLED_OUT = 5_000
+
+
+@dataclass(frozen=True)
+class _Running:
+    """An aggregate over earlier points, and how to combine its results for two stretches of time."""
+
+    order: Sequence[str]
+    values: Sequence[str]
+    aggregate: Callable[[str], Column]
+    combine: Callable[[str, str], Column]
+
+    def along(self, points: DataFrame, keys: Sequence[str], cuts: Sequence[int] = _CUTS) -> DataFrame:
+        is_long = _long_timelines(points, keys) if cuts else None
+        if is_long is None:
+            return self._windowed(points, keys, self.order, "before")
+
+        piece = f"_piece_{cuts[0]}"
+        pieces = points.where(is_long).withColumn(piece, span_of(self.order[0], cuts[0]))
+        totals = pieces.groupBy(*keys, piece).agg(*(self.aggregate(value).alias(value) for value in self.values))
+        carried = self._windowed(totals, keys, [piece], "carried").drop(*self.values)
+        long = (
+            lookup(self.along(pieces, [*keys, piece], cuts[1:]), carried, [*keys, piece])
+            .withColumns({f"{name}_before": self.combine(f"{name}_carried", f"{name}_before") for name in self.values})
+            .drop(piece, *(f"{name}_carried" for name in self.values))
+        )
+        return self._windowed(points.where(~is_long), keys, self.order, "before").unionByName(long)
+
+    def _windowed(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], suffix: str) -> DataFrame:
+        earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumns({f"{name}_{suffix}": self.aggregate(name).over(earlier) for name in self.values})
+
+
+def _long_timelines(points: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the points whose timeline is worth cutting, or None if there is no such timeline."""
+    digest = f"xxhash64({', '.join(keys)})"
+    found = frequent_keys(points.selectExpr(f"{digest} AS digest"), _LONG_TIMELINE, _MAX_SINGLED_OUT + 1)
+    if len(found) > _MAX_SINGLED_OUT:
+        return F.lit(True)
+    return F.expr(f"{digest} IN ({', '.join(str(row.digest) for row in found)})") if found else None
 
 
 def sum_before(points: DataFrame, keys: Sequence[str], order: Sequence[str], *values: str) -> DataFrame:
     """Add ``<value>_before``, the sum of each value over the key's earlier points, or 0.
 
-    ``points`` has one row per ``keys`` and ``order``, without nulls there; ``order`` starts with a time.
+    ``points`` has one row per ``keys`` and ``order``. The order starts with a time; neither it nor a key is null.
     """
-    return _scan(points, keys, order, values, F.sum, lambda far, near: F.zeroifnull(far) + F.zeroifnull(near))
+    running = _Running(order, values, F.sum, lambda far, near: F.zeroifnull(far) + F.zeroifnull(near))
+    sums = running.along(pin(points), keys)
+    return sums.withColumns({f"{name}_before": F.zeroifnull(f"{name}_before") for name in values})
 
 
 def max_before(points: DataFrame, keys: Sequence[str], order: Sequence[str], *values: str) -> DataFrame:
     """Add ``<value>_before``, the greatest of each value over the key's earlier points, or null.
 
-    ``points`` has one row per ``keys`` and ``order``, without nulls there; ``order`` starts with a time.
+    ``points`` has one row per ``keys`` and ``order``. The order starts with a time; neither it nor a key is null.
     """
-    return _scan(points, keys, order, values, F.max, F.greatest)
+    return _Running(order, values, F.max, F.greatest).along(pin(points), keys)
 
 
 def count_between(
