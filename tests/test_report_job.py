@@ -71,9 +71,18 @@ def test_a_run_can_stop_and_go_on_at_any_stage(spark, messy, tmp_path):
         assert len(list(tmp_path.iterdir())) == stage + 1
 
 
-def test_resuming_is_refused_after_a_missing_stage(spark, messy, tmp_path):
+def test_a_plain_run_can_be_resumed_after_its_communications(spark, messy, tmp_path):
+    campaign_response_report(spark, messy, tmp_path, stop_after=Stage.COMMUNICATIONS)
     with pytest.raises(ResumeError, match="stage 0 .* is missing"):
-        campaign_response_report(spark, messy, tmp_path, start_with=1)
+        campaign_response_report(spark, messy, tmp_path, start_with=Stage.COMMUNICATIONS)
+    resumed = campaign_response_report(spark, messy, tmp_path, start_with=Stage.RESPONSES)
+    assert_same_rows(resumed, defined("campaign_response_report", messy))
+
+
+def test_resuming_is_refused_after_a_missing_stage(spark, messy, finished_run, tmp_path):
+    output = shutil.copytree(finished_run, tmp_path / "output", ignore=shutil.ignore_patterns("offer_products"))
+    with pytest.raises(ResumeError, match="stage 2 .* is missing"):
+        campaign_response_report(spark, messy, output, start_with=4)
 
 
 def test_resuming_is_refused_after_an_unfinished_stage(spark, messy, output):

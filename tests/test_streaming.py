@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -69,6 +70,16 @@ def test_a_running_stream_picks_up_new_files(spark, messy, inbox):
     assert_same_rows(ledger.read(), defined("contact_episodes", messy))
 
 
+def test_a_file_that_was_written_long_ago_still_counts(spark, messy, inbox):
+    ledger = ContactEpisodes(spark, messy)
+    deliver(messy, inbox, "contact_history", 0)
+    follow(ledger, inbox).awaitTermination()
+    deliver(messy, inbox, "contact_history", 1)
+    os.utime(inbox / "contact_history" / "1.parquet", (1, 1))
+    follow(ledger, inbox).awaitTermination()
+    assert_same_rows(ledger.read(), defined("contact_episodes", messy))
+
+
 def test_a_stream_goes_on_from_batch_loads(spark, messy, inbox):
     ledger = ContactEpisodes(spark, messy)
     history = ledger.mart.table("contact_history")

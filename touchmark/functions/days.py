@@ -14,10 +14,12 @@ def moment(text: str) -> Column:
 
 
 def day_of(time: Column | str) -> Column:
+    """The calendar day of a time."""
     return (F.col(time) if isinstance(time, str) else time).cast("date")
 
 
 def midnight(day: Column) -> Column:
+    """The time at which a day starts."""
     return day.cast("timestamp_ntz")
 
 
@@ -27,10 +29,12 @@ def hour_of(time: str) -> Column:
 
 
 def monday_of(time: Column | str) -> Column:
+    """The Monday on or before a time, as a date."""
     return F.trunc(day_of(time), "week")
 
 
 def month_of(time: Column | str) -> Column:
+    """The first day of a time's month."""
     return F.trunc(day_of(time), "month")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from touchmark.errors import LoadError
 from touchmark.functions.days import period_of
+from touchmark.maintenance.tables import LoadLog, RevisedTable
 from touchmark.plans.mart import Mart, Source
 from touchmark.sources.store import TableStore
 from touchmark.sources.warehouse import conform
@@ -37,9 +38,11 @@ class Layout:
     id_partitions: int = 4096
 
     def period(self, time: str) -> Column:
+        """The partition of an event, by its time."""
         return period_of(time, self.period_days)
 
     def id_range(self, column: str) -> Column:
+        """The partition of a request, by its id."""
         return F.expr(f"pmod({column} div {self.ids_per_range}, {self.id_partitions})")
 
     def around(self, periods: Iterable[int], days_before: int = 0, days_after: int = 0) -> set[int]:
@@ -62,7 +65,7 @@ class Ledger(ABC):
     """
 
     name: ClassVar[str]
-    """The stored table."""
+    """The name of the stored table."""
 
     inputs: ClassVar[tuple[str, ...]]
     """The source tables whose new rows make up a load."""
@@ -90,6 +93,7 @@ class Ledger(ABC):
         return True
 
     def is_done(self, load: int) -> bool:
+        """Whether a load has been applied to its end."""
         return self.store.files.exists(self._note(f"done-{load}"))
 
     def next_load(self) -> int:
@@ -97,9 +101,14 @@ class Ledger(ABC):
         done = self.store.files.matching(self._note("done-*"))
         return 1 + max((int(path.rpartition("done-")[2]) for path in done), default=0)
 
-    @abstractmethod
     def read(self) -> DataFrame:
-        """The stored table."""
+        """The table's rows as stored; none before the first load."""
+        return self.table.read().drop("load_no")
+
+    @property
+    @abstractmethod
+    def table(self) -> LoadLog | RevisedTable:
+        """The table with the result, as opposed to any logs that the ledger keeps to compute it."""
 
     @abstractmethod
     def _apply(self, load: int, *rows: DataFrame) -> None:

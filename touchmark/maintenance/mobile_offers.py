@@ -29,9 +29,6 @@ class MobileOffers(Ledger):
     def table(self) -> LoadLog:
         return LoadLog(self.store, self.name, result_schema(*self.columns), self.layout.period("creation_dt"))
 
-    def read(self) -> DataFrame:
-        return self.table.read().drop("load_no")
-
     def _apply(self, load: int, export: DataFrame) -> None:
         self.table.write(load, self._unknown_offers(load, export))
 

@@ -30,9 +30,6 @@ class RequestStatus(Ledger):
         """The rows without a request id, which cannot be matched to a request."""
         return LoadLog(self.store, "requests_without_id", _SCHEMA, F.lit(0))
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
     def _apply(self, load: int, feeds: DataFrame) -> None:
         requests = normalize(feeds, self.mart.settings.products)
         self.set_aside.write(load, as_published(requests.where("request_id IS NULL")))

@@ -35,17 +35,16 @@ class Winners(Ledger):
 
     @cached_property
     def touch_log(self) -> LoadLog:
+        """Each load's daily leaders. No other touch can ever win."""
         schema = result_schema(*TOUCH_COLUMNS)
         return LoadLog(self.store, "winners_touches", schema, self.layout.period("window_start"))
 
     @cached_property
     def request_log(self) -> LoadLog:
+        """The request rows that a window can cover, credited yet or not."""
         schema = result_schema(*REQUEST_COLUMNS)
         return LoadLog(self.store, "winners_requests", schema, self.layout.period("request_dt"))
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
     def _apply(self, load: int, contacts: DataFrame, feeds: DataFrame) -> None:
         requests = normalize(feeds, self.mart.settings.products).dropna(subset=["customer_id", "request_dt"])
         touch_periods, request_periods = side_by_side(

@@ -47,6 +47,11 @@ def belongs_to(product: Product) -> Column:
     return test
 
 
+def mapped_columns(products: Sequence[Product]) -> dict[str, str]:
+    """The feeds' own columns that the products' settings name, with their types."""
+    return {own: RESULT_TYPES[common] for product in products for common, own in product.mapping.items()}
+
+
 def require_mapped_columns(feeds: DataFrame, products: Sequence[Product]) -> None:
     """Raise ``SourceError`` if a product's settings name a column that the feeds lack."""
     stored = {column.lower() for column in feeds.columns}
@@ -60,9 +65,7 @@ def normalize(feeds: DataFrame, products: Sequence[Product]) -> DataFrame:
     """One row per request row of a product, repeats kept, from a single scan of the stacked feeds."""
     require_mapped_columns(feeds, products)
     mappings = {product.feed: product.mapping for product in products}
-    typed = cast_columns(
-        feeds, {own: RESULT_TYPES[common] for mapping in mappings.values() for common, own in mapping.items()}
-    )
+    typed = cast_columns(feeds, mapped_columns(products))
     in_feed = {feed: F.col("feed") == feed for feed in mappings}
     columns = {
         common: F.coalesce(*(F.when(in_feed[feed], F.col(mapping[common])) for feed, mapping in mappings.items()))

@@ -19,7 +19,7 @@ from touchmark.operators.report import attach_measures
 from touchmark.operators.requests import require_mapped_columns
 from touchmark.operators.touches import counted_touches
 from touchmark.plans.mart import Mart, Source
-from touchmark.plans.stages import EARLY_STAGES, STAGE_SOURCES, Stage, read_stage, require_stages_before
+from touchmark.plans.stages import EARLY_STAGES, FROM_SOURCES, STAGE_SOURCES, Stage, read_stage, require_stages_before
 from touchmark.scratch import pin
 from touchmark.sources.store import TableStore
 
@@ -47,9 +47,9 @@ def campaign_response_report(
         output: The folder for the stored tables.
         include_mobile: Add the offers shown in the app to the communications.
         rebuild_dictionary: Label campaigns by the naming rules instead of the hand-kept dictionary.
-        start_with: Store all six stages and begin with this one. Give 0 for a run that can be
-            resumed, and the stage at which it stopped to resume it with the same switches.
-            By default the first four stages run as one plan and only the fourth is stored.
+        start_with: Begin with this stage, reusing the stored ones before it, and store each stage.
+            Give the stage at which a run stopped, with that run's switches, to resume it.
+            By default stages 0 to 3 run as one plan, and only the last of them is stored.
         stop_after: End with this stage and return its table.
         settings: Products, channels, windows and naming rules, if not the defaults.
 
@@ -166,6 +166,8 @@ class _Run:
             table = EARLY_STAGES[stage](store.spark, mart, store.root)
         elif stage is Stage.COMMUNICATIONS:
             table = _store_communications(self._outbound(), mart, store, self.include_mobile)
+            if not self.staged:
+                store.files.write_note(FROM_SOURCES)
         elif stage is Stage.RESPONSES:
             table = store_responses(responses_to(self.table(Stage.COMMUNICATIONS), mart), store)
         else:

@@ -1,6 +1,6 @@
 """The six stages of the report and the tables that hold them.
 
-The first three are stored only on request, for inspection or to make a long run resumable. Each of
+The first three are stored only on request, for inspection or to resume a run within them. Each of
 their jobs reads the stage before it from the output place, and builds it first if it is not there.
 """
 
@@ -34,6 +34,9 @@ class Stage(IntEnum):
         return self.name.lower()
 
 
+# Marks communications that were built straight from the sources, and so rest on no stored stage.
+FROM_SOURCES = f"{Stage.COMMUNICATIONS.table}/_FROM_SOURCES"
+
 # The source tables that each stage reads besides the stages before it.
 STAGE_SOURCES = {
     Stage.CONTACTS_WITH_BRANCH: ["contact_history", "client_register", "branch_dict"],
@@ -52,8 +55,9 @@ def read_stage(store: TableStore, stage: Stage) -> DataFrame:
 
 def require_stages_before(store: TableStore, first: Stage) -> None:
     """Raise ``ResumeError`` unless all earlier stages are finished, each no sooner than the one before it."""
+    skips_early_stages = first > Stage.COMMUNICATIONS and store.files.exists(FROM_SOURCES)
     previous = 0
-    for stage in map(Stage, range(first)):
+    for stage in map(Stage, range(Stage.COMMUNICATIONS if skips_early_stages else 0, first)):
         finished = store.finished_at(stage.table)
         if finished is None or finished < previous:
             fault = "out of date" if finished else "unfinished" if store.files.exists(stage.table) else "missing"

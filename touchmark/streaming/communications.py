@@ -25,8 +25,5 @@ class LiveCommunications(Ledger):
     def table(self) -> LoadLog:
         return LoadLog(self.store, self.name, result_schema(*COMMUNICATION_COLUMNS), self.layout.period("contact_dttm"))
 
-    def read(self) -> DataFrame:
-        return self.table.read().drop("load_no")
-
     def _apply(self, load: int, contacts: DataFrame) -> None:
         self.table.write(load, self.mart.for_load(contacts, with_reactions=True).outbound_communications)

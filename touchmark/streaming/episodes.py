@@ -30,9 +30,6 @@ class ContactEpisodes(Ledger):
         schema = result_schema("customer_id", first_dttm=TIME, last_dttm=TIME, row_cnt=COUNT)
         return RevisedTable(self.store, self.name, schema, self.layout.period("last_dttm"))
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
     def _apply(self, load: int, contacts: DataFrame) -> None:
         rows = contacts.dropna(subset=["customer_id", "contact_dttm"]).selectExpr(
             "customer_id", "contact_dttm AS first_dttm", "contact_dttm AS last_dttm", "1L AS row_cnt"

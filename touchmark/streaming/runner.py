@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchmark.maintenance.ledger import Ledger
 from touchmark.operators.joins import pile
+from touchmark.operators.requests import mapped_columns
+from touchmark.plans.mart import Mart
 from touchmark.schemas import SOURCE_TABLES, as_ddl
 
 
@@ -27,9 +29,13 @@ class Pace:
     max_files: int | None = None
 
 
-def arriving(spark: SparkSession, inbox: str, table: str, pace: Pace) -> DataFrame:
+def arriving(mart: Mart, inbox: str, table: str, pace: Pace) -> DataFrame:
     """The Parquet files that appear in ``<inbox>/<table>``, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(as_ddl(SOURCE_TABLES[table]))
+    columns = dict(SOURCE_TABLES[table])
+    if table == "product_requests":
+        columns.update(mapped_columns(mart.settings.products))
+    # By default Spark skips a file that was last changed a week before the newest one.
+    reader = mart.warehouse.spark.readStream.schema(as_ddl(columns)).option("maxFileAge", "36500d")
     if pace.max_files:
         reader = reader.option("maxFilesPerTrigger", pace.max_files)
     return reader.parquet(f"{inbox}/{table}")
@@ -43,7 +49,7 @@ def follow(ledger: Ledger, inbox: str, pace: Pace | None = None) -> StreamingQue
     Batch loads may fill the ledger first; the stream numbers its own on from theirs.
     """
     pace, first_load = pace or Pace(), _first_load(ledger)
-    streams = [arriving(ledger.spark, inbox, name, pace).select(F.struct("*").alias(name)) for name in ledger.inputs]
+    streams = [arriving(ledger.mart, inbox, name, pace).select(F.struct("*").alias(name)) for name in ledger.inputs]
 
     def apply(batch: DataFrame, number: int) -> None:
         tables = (batch.where(F.isnotnull(name)).select(f"{name}.*") for name in ledger.inputs)

@@ -38,12 +38,10 @@ class HourlyContactCounts(Ledger):
 
     @cached_property
     def counted(self) -> LoadLog:
+        """Each contact under every counter and hour that it has been added to."""
         schema = result_schema("contact_id", "channel_cd", hour_start=TIME, counter=TEXT)
         return LoadLog(self.store, "counted_contacts", schema, self.layout.period("hour_start"))
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
     def _apply(self, load: int, contacts: DataFrame) -> None:
         counters = F.array(F.lit("contact_cnt"), F.when(is_failed(), "failed_cnt"), F.when(is_control(), "control_cnt"))
         hourly = contacts.withColumn("hour_start", hour_of("contact_dttm"))
@@ -69,11 +67,9 @@ class SlidingIssueTotals(Ledger):
 
     @cached_property
     def counted(self) -> LoadLog:
+        """The issues that are in the totals."""
         return LoadLog(self.store, "counted_issues", result_schema(*_ISSUE), self.layout.period("issue_dt"))
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
     def _apply(self, load: int, feeds: DataFrame) -> None:
         issues = normalize(feeds, self.mart.settings.products).dropna(subset=["issue_id", "issue_dt"])
         periods = self.counted.write(load, issues.select(_ISSUE).distinct())

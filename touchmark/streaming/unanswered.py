@@ -35,11 +35,13 @@ class UnansweredContacts(Ledger):
 
     @cached_property
     def touch_log(self) -> LoadLog:
+        """All touches with a window. Failed and control ones are kept to overrule their other copies."""
         schema = result_schema(*TOUCH_COLUMNS)
         return LoadLog(self.store, "unanswered_touches", schema, self.layout.period("window_end"))
 
     @cached_property
     def request_log(self) -> LoadLog:
+        """The days on which each customer requested each product."""
         schema = result_schema(*JOURNEY, "request_dt")
         return LoadLog(self.store, "unanswered_request_days", schema, self.layout.period("request_dt"))
 
@@ -48,9 +50,6 @@ class UnansweredContacts(Ledger):
         """Each load's latest contact time, filed by day. Windows end at midnight, so only that day matters."""
         return LoadLog(self.store, "unanswered_clock", result_schema("contact_dttm"), period_of("contact_dttm", 1))
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
     def _apply(self, load: int, contacts: DataFrame, feeds: DataFrame) -> None:
         settings = self.mart.settings
         request_days = normalize(feeds, settings.products).select(
