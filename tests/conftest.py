@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import cache
 
 import pytest
 
 from tests.tables import Tables, messy_tables
-from touchmark import build_session
+from touchmark import Mart, build_session
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -30,6 +32,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def shared_mart(spark) -> Callable[[str], Mart]:
+    """One mart per folder with its touches pinned, as a team that runs many jobs would keep it."""
+    return cache(lambda folder: Mart.of(spark, folder).pin("touches"))
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The folder with the small sample of the source tables."""

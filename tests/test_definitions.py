@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.support import assert_same_rows, defined
+from touchmark import Mart
 from touchmark.catalog import JOB_GROUPS, JOBS
 
 # The jobs whose result is defined under another name.
@@ -30,9 +31,9 @@ def names(*groups: str) -> list[str]:
     return [job.__name__ for group in groups for job in JOB_GROUPS[group] if job.__name__ not in TESTED_ELSEWHERE]
 
 
-def check(spark, name: str, folder: str) -> int:
+def check(spark, name: str, folder: str, mart: Mart | None = None) -> int:
     expected = defined(SAME_AS.get(name, name), folder)
-    assert_same_rows(JOBS[name](spark, folder), expected)
+    assert_same_rows(JOBS[name](spark, mart or folder), expected)
     return expected.num_rows
 
 
@@ -42,8 +43,8 @@ def test_on_messy_rows(spark, messy, name):
 
 
 @pytest.mark.parametrize("name", names("Report", "Audits", "Analytics"))
-def test_on_the_sample(spark, sample, name):
-    assert check(spark, name, sample) > 0
+def test_on_the_sample_through_a_shared_mart(spark, sample, shared_mart, name):
+    assert check(spark, name, sample, shared_mart(sample)) > 0
 
 
 @pytest.mark.parametrize("name", names("Report", "Audits", "Analytics"))

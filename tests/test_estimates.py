@@ -65,10 +65,10 @@ def test_most_contacted_customers(spark, folder):
 
 
 @pytest.mark.parametrize(("tables", "stratum_size"), [("messy", 50_000), ("sample", 50_000), ("sample", 150)])
-def test_bootstrap_bounds_against_plain_resampling(spark, request, tables, stratum_size):
+def test_bootstrap_bounds_against_plain_resampling(spark, request, shared_mart, tables, stratum_size):
     folder, draw = request.getfixturevalue(tables), np.random.default_rng(1)
     groups = frame(defined("credit_per_customer", folder)).groupby(["crm_prod_nm", "channel_cd"]).amount
-    intervals = tuples(bootstrap_amount_intervals(spark, folder, stratum_size=stratum_size))
+    intervals = tuples(bootstrap_amount_intervals(spark, shared_mart(folder), stratum_size=stratum_size))
     assert [row[:2] for row in intervals] == list(groups.groups)
     for product, channel, count, mean, low, high in intervals:
         values = np.sort(groups.get_group((product, channel)))

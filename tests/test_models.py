@@ -40,10 +40,10 @@ def per_day(rows: pd.DataFrame, time: str) -> pd.DataFrame:
 
 
 @pytest.mark.parametrize("job", JOB_GROUPS["Models"])
-def test_messy_rows_give_complete_and_repeatable_results(spark, messy, messy_reordered, job):
-    result = job(spark, messy)
+def test_messy_rows_give_complete_and_repeatable_results(spark, shared_mart, messy, messy_reordered, job):
+    result = job(spark, shared_mart(messy))
     rows = tuples(result)
-    assert rows and rows == tuples(job(spark, messy_reordered))
+    assert rows and rows == tuples(job(spark, shared_mart(messy_reordered)))
     table = pd.DataFrame(rows, columns=result.columns).drop(columns="known_label", errors="ignore")
     assert table.notna().all(axis=None) and np.isfinite(table.select_dtypes(float)).all(axis=None)
 
@@ -54,21 +54,22 @@ def test_on_empty_tables(spark, empty, job):
     assert [row[-1] for row in rows] == [0] * {forecast_daily_requests: 84, channel_mix_model: 30}.get(job, 0)
 
 
-def test_propensity_beats_the_rate_of_channel_and_control_flag(spark, large_sample):
+def test_propensity_beats_the_rate_of_channel_and_control_flag(spark, shared_mart, large_sample):
     touches, groups = frame(defined("dated_touches", large_sample)), ["channel_cd", "is_control"]
     rates = touches[touches.window_end <= HOLDOUT_START].groupby(groups).responded.mean().rename("baseline")
     holdout = touches[touches.contact_dttm >= HOLDOUT_START].join(rates, on=groups)
-    scored = holdout.merge(frame(response_propensity_model(spark, large_sample)), "outer", validate="1:1")
+    scores = frame(response_propensity_model(spark, shared_mart(large_sample)))
+    scored = holdout.merge(scores, "outer", validate="1:1")
     assert len(scored) == len(holdout) and scored.score.between(0, 1).all()
     assert area_under_curve(scored.score, scored.responded) > area_under_curve(scored.baseline, scored.responded) + 0.06
     assert scored.score.mean() == pytest.approx(scored.responded.mean(), abs=0.03)
 
 
-def test_uplift_ranks_touches_by_the_effect_of_sending(spark, large_sample):
+def test_uplift_ranks_touches_by_the_effect_of_sending(spark, shared_mart, large_sample):
     def observed(rows: pd.DataFrame) -> float:
         return rows.responded[~rows.is_control].mean() - rows.responded[rows.is_control].mean()
 
-    scored = frame(contact_uplift_model(spark, large_sample))
+    scored = frame(contact_uplift_model(spark, shared_mart(large_sample)))
     high = scored.uplift > scored.uplift.median()
     assert observed(scored[high]) > observed(scored[~high]) + 0.02
     assert scored.uplift.mean() == pytest.approx(observed(scored), abs=0.03)
@@ -192,12 +193,12 @@ def test_channel_mix_matches_least_squares_on_counted_days(spark, request, table
     assert tuples(channel_mix_model(spark, folder)) == [pytest.approx(row, abs=1e-9) for row in sorted(expected)]
 
 
-def test_allocation_fills_the_channels_with_the_most_valuable_offers(spark, sample):
-    plan = frame(allocate_offers_under_capacity(spark, sample))
+def test_allocation_fills_the_channels_with_the_most_valuable_offers(spark, shared_mart, sample):
+    mart = shared_mart(sample)
+    plan = frame(allocate_offers_under_capacity(spark, mart))
     assert plan.customer_id.is_unique and (plan.expected_sum > 0).all()
     assert (plan.groupby("channel_cd").customer_id.transform("size") == plan.channel_capacity).all()
 
-    mart = Mart.of(spark, sample).pin("touches")
     few, everyone = (frame(allocate_offers_under_capacity(spark, mart, {"telepathy": size})) for size in (50, 10**10))
     assert sorted(few.expected_sum) == sorted(everyone.expected_sum)[-50:]
 
