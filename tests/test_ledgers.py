@@ -93,6 +93,7 @@ def test_random_loads_with_stops_and_repeats(spark, messy, tmp_path, kind):
 @pytest.mark.parametrize("broadcast_limit", [0, 10_000])
 def test_narrowing_large_tables_to_a_load_loses_no_match(spark, messy, monkeypatch, broadcast_limit):
     monkeypatch.setattr(joins, "_SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(joins, "_TABLE_BYTES_PER_ID", 0)
     monkeypatch.setattr(joins, "_MAX_BROADCAST_IDS", broadcast_limit)
     ledger = LiveCommunications(spark, messy)
     for load, condition in enumerate(["contact_id < 50", "contact_id >= 50", "contact_id IS NULL"]):

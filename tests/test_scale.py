@@ -122,3 +122,12 @@ def test_one_customer_with_all_the_rows_needs_no_pairs(spark, tmp_path):
     ]
     expected = F.when(F.isnull("request_id"), count - 1 - F.col("contact_id")).otherwise(0)
     assert responses.where(F.col("cnt_batch_contacts_after") == expected).count() == 2 * count - 3
+
+
+def test_copies_in_every_table_do_not_multiply_each_other(spark, tmp_path):
+    """Joined as they are, these copies would make 10**25 rows."""
+    mart = Mart.of(spark, Tables().touch(1, 1, "01-01").request(7, 1, "01-02").write(tmp_path))
+    names = ["contact_history", "client_register", "contact_offers", "personal_offers", "product_requests"]
+    copy_no = F.explode(F.sequence(F.lit(1), F.lit(100_000)))
+    copied = mart.with_tables(**{name: mart.table(name).withColumn("copy_no", copy_no) for name in names})
+    assert tuples(copied.winners, "request_id", "contact_id") == [(7, 1)]

@@ -19,7 +19,9 @@ from touchmark.functions.measures import any_of
 _SMALL_TABLE_BYTES = 4 << 20
 # A key crowds a table if it has about this many rows there.
 _CROWDED_ROWS = 100_000
+# Ids are broadcast up to this number, and only to a table so large that they rule out most of it.
 _MAX_BROADCAST_IDS = 2_000_000
+_TABLE_BYTES_PER_ID = 100
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -44,7 +46,8 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     to match, so its rows take an inner join, which is split on both sides.
     """
     keys = list(keys)
-    crowded = [] if _is_small(table) else frequent_keys(table.select(keys), _CROWDED_ROWS, limit=50)
+    is_small = _size_in_bytes(table) < _SMALL_TABLE_BYTES
+    crowded = [] if is_small else frequent_keys(table.select(keys), _CROWDED_ROWS, limit=50)
     if not crowded:
         return rows.join(table, keys, "left")
     matches = (reduce(and_, (F.col(key).eqNullSafe(row[key]) for key in keys)) for row in crowded)
@@ -63,22 +66,25 @@ def frequent_keys(keys: DataFrame, rows: int, limit: int) -> list[Row]:
     return counts.where(F.col("count") >= hits).orderBy(F.desc("count")).take(limit)
 
 
-def _is_small(table: DataFrame) -> bool:
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < _SMALL_TABLE_BYTES
-
-
 def narrow_to(table: DataFrame, ids: DataFrame) -> DataFrame:
     """Drop rows of a large table that cannot match ``ids``, where that is possible without a shuffle.
 
     ``ids`` has one column, named as in ``table``. Their range lets the scan skip files, since ids
     rise with time. If they are few, they are also broadcast and only matching rows remain.
     """
-    if _is_small(table):
+    size = _size_in_bytes(table)
+    if size < _SMALL_TABLE_BYTES:
         return table
     (key,) = ids.columns
     count, lowest, highest = ids.agg(F.count("*"), F.min(key), F.max(key)).first()
     in_range = table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    return in_range.join(F.broadcast(ids), key, "left_semi") if count <= _MAX_BROADCAST_IDS else in_range
+    are_few = count <= _MAX_BROADCAST_IDS and count * _TABLE_BYTES_PER_ID <= size
+    return in_range.join(F.broadcast(ids), key, "left_semi") if are_few else in_range
+
+
+def _size_in_bytes(table: DataFrame) -> int:
+    """The optimizer's estimate, which for a stored table follows from the sizes of its files."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
