@@ -7,7 +7,7 @@ import shutil
 
 import pytest
 
-from tests.support import assert_same_rows, defined, tuples
+from tests.support import assert_same_rows, configured, defined, tuples
 from touchmark.catalog import JOBS, LEDGERS
 from touchmark.cli import main
 from touchmark.sources.store import TableStore
@@ -42,6 +42,13 @@ def test_a_job_with_options_and_settings(run, store, tmp_path):
     assert cells == [("sms", 2)] * 6 + [("sms", 5)] * 6
 
 
+def test_a_recommended_spark_setting_can_be_overridden(run, spark):
+    name = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    with configured(spark, {name: "true"}):
+        assert run("run", "distinct_campaigns", "--conf", f"{name}=false") == 0
+        assert spark.conf.get(name) == "false"
+
+
 def test_load(run, store, messy, capsys):
     for _ in range(2):
         assert run("load", "request_status", "--number", 1, "--rows", messy) == 0

@@ -1,4 +1,4 @@
-"""Every job with a fixed result returns exactly the rows of its SQL definition."""
+"""Every job that SQL can state returns exactly the rows of its SQL definition."""
 
 from __future__ import annotations
 

@@ -35,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("touchmark").setLevel(logging.INFO)
     try:
         settings, tables = Settings.from_dict(_read_json(options.settings)), _read_json(options.tables)
-        spark = build_session()
+        spark = build_session(config=dict(options.conf))
         options.action(spark, Mart(Warehouse(spark, options.source, tables), settings), options)
     except (ValueError, FileNotFoundError, ResumeError, LoadError) as error:
         print(f"touchmark: {error}", file=sys.stderr)
@@ -117,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--tables", type=Path, help="JSON file that locates the tables which lie elsewhere")
         sub.add_argument("--output", required=True, help="folder for the stored tables")
         sub.add_argument("--settings", type=Path, help="JSON file with products, channels, windows or naming rules")
+        sub.add_argument("--conf", type=_option, action="append", default=[], help="a Spark setting, as NAME=VALUE")
         return sub
 
     stages = [stage.value for stage in Stage]
