@@ -36,14 +36,16 @@ def slices(texts: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[pa.Array]:
         start = end
 
 
-def map_texts(column: Column | str, prepare: Callable[[], TextFunction], result_type: str) -> Column:
+def map_texts(
+    column: Column | str, prepare: Callable[[], TextFunction], result_type: str, slice_bytes: int = _SLICE_BYTES
+) -> Column:
     """One value per text. Each task calls ``prepare`` once for the function that it applies to its slices."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = None
         for texts in batches:
             function = function or prepare()
-            yield pa.concat_arrays([function(part) for part in slices(texts)])
+            yield pa.concat_arrays([function(part) for part in slices(texts, slice_bytes)])
 
     # The values are repeatable. The mark only keeps Catalyst from copying the call into a later filter.
     return F.arrow_udf(apply, result_type).asNondeterministic()(text_of(column))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchmark.llm import decontamination, language, packing, quality, secret_scan, sharding, simhash
+from touchmark.llm import decontamination, language, ngrams, packing, quality, secret_scan, sharding, simhash
 from touchmark.sources.store import TableStore
 
 SHARDS = 24
@@ -115,3 +115,19 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("hits.items", ","), 256).alias("items_sha256"),
         (F.col("hits.n_hit") > 0).alias("contaminated"),
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every document's probability under a trigram model of six sevenths of them, which is stored in ``output``."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", is_held_out(7))
+    model = ngrams.train_model(docs.where("NOT held_out"), order=3, folder=output)
+    return ngrams.score_texts(docs, model).select(
+        "doc_id",
+        "held_out",
+        "lm.n_tokens",
+        "lm.n_known",
+        F.lit(model.words.total).cast("long").alias("train_tokens"),
+        F.col("lm.unigram_log10_probability").alias("base_score"),
+        F.col("lm.log10_probability").alias("score"),
+        "lm.perplexity",
+    )
