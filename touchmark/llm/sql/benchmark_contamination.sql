@@ -9,12 +9,14 @@ WITH texts AS (
     FROM texts
 ), item_windows AS (
     SELECT item, least(len(words), 10) AS width,
-           unnest([words[i:i + 9] FOR i IN range(1, greatest(len(words) - 9, 1) + 1)]) AS run
+           unnest([array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 9, 1) + 1)]) AS run
     FROM worded WHERE NOT is_document AND len(words) > 0
+), document_words AS (
+    SELECT doc_id, first_word, list(word) OVER (PARTITION BY doc_id ORDER BY first_word ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    FROM (SELECT doc_id, unnest(range(len(words))) AS first_word, unnest(words) AS word FROM worded WHERE is_document)
 ), document_windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS first_word,
-           unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS run
-    FROM worded, (SELECT DISTINCT width FROM item_windows) WHERE is_document
+    SELECT doc_id, first_word, array_to_string(ahead[:width], ' ') AS run
+    FROM document_words, (SELECT DISTINCT width FROM item_windows)
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
            string_agg(DISTINCT item, ',' ORDER BY item) AS items

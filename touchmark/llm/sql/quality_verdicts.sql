@@ -2,11 +2,11 @@ WITH parts AS (
     SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
            [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
+), runs AS (
+    SELECT doc_id, first_word, list(word) OVER (PARTITION BY doc_id ORDER BY first_word ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS run
+    FROM (SELECT doc_id, unnest(range(len(words))) AS first_word, unnest(words) AS word FROM parts)
 ), repeated AS (
-    SELECT doc_id, first_word
-    FROM (SELECT doc_id, unnest(range(1, len(words) - 6)) AS first_word,
-                 unnest([words[i:i + 7] FOR i IN range(1, len(words) - 6)]) AS run FROM parts)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
+    SELECT doc_id, first_word FROM runs WHERE len(run) = 8 QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
 ), covered AS (
     SELECT doc_id, count(DISTINCT word) AS n_covered
     FROM (SELECT doc_id, unnest(range(first_word, first_word + 8)) AS word FROM repeated) GROUP BY doc_id
