@@ -1,6 +1,6 @@
 """Joins and unions that stay balanced when one key holds a large share of the rows.
 
-The library's only broadcast hint is in ``narrow_to``, behind a count. Elsewhere Spark broadcasts a side
+Broadcast hints here stand behind a count of the keys. Elsewhere Spark broadcasts a side
 if its file size or measured size is under ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it if not.
 """
 
@@ -8,12 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchmark.functions.measures import any_of
+from touchmark.scratch import pin
 
 # A table below this size cannot overload a task, whatever its keys.
 _SMALL_TABLE_BYTES = 4 << 20
@@ -47,23 +46,39 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     keys = list(keys)
     is_small = _size_in_bytes(table) < _SMALL_TABLE_BYTES
-    crowded = [] if is_small else frequent_keys(table.select(keys), _CROWDED_ROWS, limit=50)
-    if not crowded:
+    crowded = None if is_small else key_set(frequent_keys(table.select(keys), _CROWDED_ROWS))
+    if crowded is None:
         return rows.join(table, keys, "left")
-    matches = (reduce(and_, (F.col(key).eqNullSafe(row[key]) for key in keys)) for row in crowded)
-    is_crowded = any_of(matches)
-    ordinary = rows.where(~is_crowded).join(table.where(~is_crowded), keys, "left")
-    return ordinary.unionByName(rows.where(is_crowded).join(table.where(is_crowded), keys))
+    (hot_rows, other_rows), (hot_table, other_table) = split_by(rows, crowded), split_by(table, crowded)
+    return other_rows.join(other_table, keys, "left").unionByName(hot_rows.join(hot_table, keys))
 
 
-def frequent_keys(keys: DataFrame, rows: int, limit: int) -> list[Row]:
-    """Up to ``limit`` of the keys that occur about ``rows`` times or more, the most frequent first.
+def frequent_keys(keys: DataFrame, rows: int) -> DataFrame:
+    """All keys that occur about ``rows`` times or more.
 
     Callers use them only to choose between two exact plans, so an estimate from a sample will do.
     """
     hits = min(rows, 100)
     counts = keys.dropna().sample(hits / rows, seed=0).groupBy(keys.columns).count()
-    return counts.where(F.col("count") >= hits).orderBy(F.desc("count")).take(limit)
+    return counts.where(F.col("count") >= hits).drop("count")
+
+
+def key_set(keys: DataFrame) -> DataFrame | None:
+    """Distinct ``keys``, pinned for several joins and marked for broadcast if they are few. None if there are none."""
+    keys = pin(keys)
+    count = keys.count()
+    return None if count == 0 else F.broadcast(keys) if count <= _MAX_BROADCAST_IDS else keys
+
+
+def split_by(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is in a ``key_set``, and all others."""
+    return _matching(rows, keys, keys.columns, "left_semi"), _matching(rows, keys, keys.columns, "left_anti")
+
+
+def only_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a stored table that have one of ``keys``, null equalling null. For few keys it is not shuffled."""
+    wanted = keys.distinct() if _size_in_bytes(table) < _SMALL_TABLE_BYTES else key_set(keys.distinct())
+    return table.limit(0) if wanted is None else _matching(table, wanted, keys.columns, "left_semi")
 
 
 def narrow_to(table: DataFrame, ids: DataFrame) -> DataFrame:
@@ -93,12 +108,12 @@ def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
     An anti join cannot be built on its left side, so ``seen`` is first cut down to the rows that
     match. A small load against a long history then shuffles none of the history.
     """
+    return _matching(rows, _matching(seen, rows, rows.columns, "left_semi"), rows.columns, "left_anti")
 
-    def matching(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-        equal = " AND ".join(f"one.{column} <=> other.{column}" for column in rows.columns)
-        return left.alias("one").join(right.alias("other"), F.expr(equal), how)
 
-    return matching(rows, matching(seen, rows, "left_semi"), "left_anti")
+def _matching(left: DataFrame, right: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+    equal = " AND ".join(f"one.{column} <=> other.{column}" for column in columns)
+    return left.alias("one").join(right.alias("other"), F.expr(equal), how)
 
 
 def pile(*tables: DataFrame) -> DataFrame:

@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchmark.functions.days import moment, span_of
-from touchmark.operators.joins import frequent_keys, lookup, pile
-from touchmark.operators.ordering import first_per_key
+from touchmark.operators.joins import frequent_keys, key_set, lookup, pile, split_by
 from touchmark.scratch import pin
 
 _END_OF_TIME = "100000-01-01"
@@ -62,7 +61,7 @@ class _Running:
 def _long_timelines(points: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the points whose timeline is worth cutting, or None if there is no such timeline."""
     digest = f"xxhash64({', '.join(keys)})"
-    found = frequent_keys(points.selectExpr(f"{digest} AS digest"), _LONG_TIMELINE, _MAX_SINGLED_OUT + 1)
+    found = frequent_keys(points.selectExpr(f"{digest} AS digest"), _LONG_TIMELINE).take(_MAX_SINGLED_OUT + 1)
     if len(found) > _MAX_SINGLED_OUT:
         return F.lit(True)
     return F.expr(f"{digest} IN ({', '.join(str(row.digest) for row in found)})") if found else None
@@ -93,25 +92,26 @@ def count_between(
 
     ``events`` has the ``keys`` and a column ``time``. A null ``end`` sets no upper bound; a null
     ``start`` or key counts nothing. Rows and events are never paired. A key with up to ``few`` events,
-    which is nearly every key, gets them as one short list in a single join. The rows of the busy keys
-    are counted along the timeline instead. Both ways are exact.
+    which is nearly every key, gets them as one short list in a single join. The busy keys are found
+    by a count and set apart beforehand; their rows are counted along the timeline. Both ways are exact.
     """
     events = events.select(*keys, "time").dropna()
-    short_list = F.when(F.count("*") <= few, F.collect_list("time")).alias("_times")
-    lists = pin(first_per_key(events, keys, ["time"], few + 1).groupBy(*keys).agg(short_list))
-    lists = lists.withColumn("_busy", F.isnull("_times"))
+    busy = key_set(events.groupBy(*keys).count().where(F.col("count") > few).drop("count"))
+    if busy is None:
+        return _count_in_lists(rows, events, keys, start, end, name)
+    (busy_rows, other_rows), (busy_events, other_events) = split_by(rows, busy), split_by(events, busy)
+    return _count_in_lists(other_rows, other_events, keys, start, end, name).unionByName(
+        _count_along_timeline(pin(busy_rows), busy_events, keys, start, end, name)
+    )
+
 
+def _count_in_lists(
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], start: str, end: str, name: str
+) -> DataFrame:
+    lists = events.groupBy(*keys).agg(F.collect_list("time").alias("_times"))
     before = F.coalesce(end, moment(_END_OF_TIME))
     inside = F.filter("_times", lambda time: (F.col(start) < time) & (time < before))
-    count = F.zeroifnull(F.array_size(inside)).cast("bigint")
-    counted = lookup(rows, lists, keys).withColumn(name, count).drop("_times")
-    if lists.where("_busy").isEmpty():
-        return counted.drop("_busy")
-
-    counted = pin(counted)
-    busy_events = lookup(events, lists.where("_busy"), keys, "left_semi")
-    recounted = _count_along_timeline(counted.where("_busy"), busy_events, keys, start, end, name)
-    return counted.where("_busy IS NOT TRUE").unionByName(recounted).drop("_busy")
+    return lookup(rows, lists, keys).withColumn(name, F.zeroifnull(F.array_size(inside)).cast("bigint")).drop("_times")
 
 
 def _count_along_timeline(
