@@ -14,6 +14,12 @@ from touchmark import Mart, build_session
 pytest.register_assert_rewrite("tests.support")
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -41,13 +47,13 @@ def shared_mart(spark) -> Callable[[str], Mart]:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The folder with the small sample of the source tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample() -> str:
     """The folder with enough rows to measure a model's accuracy."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -13,13 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from touchmark.definitions import definition
-from touchmark.schemas import SOURCE_TABLES
+from touchmark.schemas import INPUT_TABLES
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB over the source tables in ``folder``."""
     with duckdb.connect() as connection:
-        for name in SOURCE_TABLES:
+        for name in INPUT_TABLES:
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return pa.table(connection.sql(statement))
 

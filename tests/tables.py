@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from touchmark.config import PRODUCTS
-from touchmark.schemas import REACTION_FLAGS, SOURCE_TABLES, as_ddl
+from touchmark.schemas import INPUT_TABLES, REACTION_FLAGS, as_ddl
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -30,7 +30,7 @@ def at(text: str | datetime | None) -> datetime | None:
 
 
 class Tables:
-    """The twelve source tables, empty at first. The columns that a row leaves out are null."""
+    """The source and planning tables, empty at first. The columns that a row leaves out are null."""
 
     def __init__(self) -> None:
         self.rows: dict[str, list[dict]] = defaultdict(list)
@@ -76,15 +76,15 @@ class Tables:
 
     def write(self, folder: Path) -> str:
         folder.mkdir(exist_ok=True)
-        for name in SOURCE_TABLES:
+        for name in INPUT_TABLES:
             pq.write_table(self._arrow(name), folder / f"{name}.parquet")
         return str(folder)
 
     def frame(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.createDataFrame(self._arrow(name), as_ddl(SOURCE_TABLES[name]))
+        return spark.createDataFrame(self._arrow(name), as_ddl(INPUT_TABLES[name]))
 
     def _arrow(self, name: str) -> pa.Table:
-        schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in SOURCE_TABLES[name].items()})
+        schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in INPUT_TABLES[name].items()})
         return pa.Table.from_pylist(self.rows[name], schema)
 
 
@@ -166,4 +166,8 @@ def messy_tables(seed: int) -> Tables:
     for rows in tables.rows.values():
         rows.extend(draw.sample(rows, len(rows) // 15))
         draw.shuffle(rows)
+
+    channels, waves = ["telegramm", "telepathy", "sms", "Telepathy"], [at("06-24"), at("07-01"), at("07-08")]
+    add("channel_costs", 30, channel_cd=channels, cost_cents=[-5, 0, 7, 120, 2**62], valid_from=times[3:20:3])
+    add("channel_capacities", 60, booking_id=range(40), channel_cd=channels, wave_dttm=waves, slot_cnt=range(-1, 4))
     return tables

@@ -1,4 +1,4 @@
-"""The columns of the twelve source tables and of stored results. Any column may hold nulls."""
+"""The columns of the source and planning tables and of stored results. Any column may hold nulls."""
 
 from __future__ import annotations
 
@@ -66,6 +66,13 @@ SOURCE_TABLES: dict[str, dict[str, str]] = {
     "campaign_dict": {"campaign_nm": TEXT, "product_cd": TEXT, "crm_prod_nm": TEXT},
 }
 
+# What a team books and pays for. The report does not read these.
+PLANNING_TABLES: dict[str, dict[str, str]] = {
+    "channel_capacities": {"booking_id": ID, "channel_cd": TEXT, "wave_dttm": TIME, "slot_cnt": COUNT},
+    "channel_costs": {"channel_cd": TEXT, "cost_cents": COUNT, "valid_from": TIME},
+}
+INPUT_TABLES = SOURCE_TABLES | PLANNING_TABLES
+
 # The types of the columns in stored results: as in the sources, but with texts and amounts converted.
 RESULT_TYPES = {
     **{column: kind for table in SOURCE_TABLES.values() for column, kind in table.items()},

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from touchmark.errors import SourceError
 from touchmark.functions.casts import cast_columns
 from touchmark.operators.joins import pile
-from touchmark.schemas import FEED_COLUMNS, SOURCE_TABLES
+from touchmark.schemas import FEED_COLUMNS, INPUT_TABLES, SOURCE_TABLES
 from touchmark.session import Result, side_by_side
 
 CATALOG_PREFIX = "catalog:"
@@ -36,16 +36,23 @@ class Warehouse:
     def __init__(
         self, spark: SparkSession, place: str | None = None, tables: Mapping[str, Location] | None = None
     ) -> None:
-        unknown = sorted(set(tables or ()) - set(SOURCE_TABLES))
+        unknown = sorted(set(tables or ()) - set(INPUT_TABLES))
         if unknown:
             raise SourceError(f"Not source tables: {', '.join(unknown)}")
         self.spark = spark
         self.place = None if place is None else str(place)
-        self._tables = dict(tables or {})
+        self._locations = dict(tables or {})
+        self._opened = {name: table for name, table in self._locations.items() if isinstance(table, DataFrame)}
 
     def with_tables(self, **tables: Location) -> Warehouse:
         """The same warehouse with some tables replaced."""
-        return Warehouse(self.spark, self.place, {**self._tables, **tables})
+        other = Warehouse(self.spark, self.place, self._locations | tables)
+        other._opened |= {name: table for name, table in self._opened.items() if name not in tables}
+        return other
+
+    def reopened(self) -> Warehouse:
+        """The same tables as they stand now. A warehouse otherwise keeps the files that it found at first use."""
+        return Warehouse(self.spark, self.place, self._locations)
 
     def table(self, name: str) -> DataFrame:
         """One table with its expected column names and types."""
@@ -63,12 +70,13 @@ class Warehouse:
 
     def as_stored(self, name: str) -> DataFrame:
         """One table as it is, unchecked."""
-        self._tables[name] = self._open(name, self._tables.get(name))
-        return self._tables[name]
+        if name not in self._opened:
+            self._opened[name] = self._open(name, self._locations.get(name))
+        return self._opened[name]
 
     def _for_each(self, action: Callable[[str], Result], names: Collection[str]) -> list[Result]:
         """Opening a table takes a file listing and a footer read, so several are opened side by side."""
-        if sum(not isinstance(self._tables.get(name), DataFrame) for name in names) < 2:
+        if sum(name not in self._opened for name in names) < 2:
             return list(map(action, names))
         return side_by_side(self.spark, *(partial(action, name) for name in names))
 
@@ -91,6 +99,7 @@ class Warehouse:
         location = str(location or self._usual_location(name))
         try:
             if location.startswith(CATALOG_PREFIX):
+                self.spark.catalog.refreshTable(location.removeprefix(CATALOG_PREFIX))
                 return self.spark.read.table(location.removeprefix(CATALOG_PREFIX))
             return self.spark.read.parquet(location)
         except AnalysisException as error:
@@ -118,7 +127,7 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     """
     if any(column != column.lower() for column in rows.columns):
         rows = rows.toDF(*(column.lower() for column in rows.columns))
-    stored, expected = rows.columns, SOURCE_TABLES[name]
+    stored, expected = rows.columns, INPUT_TABLES[name]
     optional = FEED_COLUMNS if name == "product_requests" else ()
     missing = [column for column in expected if column not in stored and column not in optional]
     if missing:
