@@ -6,6 +6,9 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_files, defined, run_sql, tuples
 from touchmark import Mart, ResumeError, SourceError, Warehouse, campaign_response_report
@@ -13,13 +16,20 @@ from touchmark.audits.requests import SOUND_TABLE, quarantine_bad_requests
 from touchmark.definitions import definition
 from touchmark.maintenance.dictionary import merge_campaign_dictionary
 from touchmark.maintenance.responses import replace_product_responses
+from touchmark.plans.publishing import publish_report_tables
 from touchmark.plans.report import (
     DICTIONARY_TABLE,
     append_mobile_contacts,
     attribute_responses,
     report_with_rebuilt_dictionary,
 )
-from touchmark.plans.stages import Stage, read_stage, stage_contacts_with_branch, stage_offers_and_reactions
+from touchmark.plans.stages import (
+    Stage,
+    read_stage,
+    stage_contacts_with_branch,
+    stage_offer_products,
+    stage_offers_and_reactions,
+)
 from touchmark.schemas import SOURCE_TABLES
 from touchmark.sources.store import TableStore
 
@@ -126,6 +136,42 @@ def test_a_stage_builds_on_the_stored_stage_before_it(spark, messy, tmp_path):
     assert_same_rows(stage_offers_and_reactions(spark, messy, tmp_path), expected)
 
 
+def test_a_stage_rebuilds_the_stage_before_it_if_that_is_out_of_date(spark, messy, output):
+    extract = Warehouse(spark, messy).table("contact_history").where("ctrl_grp_flg = 1")
+    stage_contacts_with_branch(spark, messy, output, contacts=extract)
+    expected = run_sql(f"{definition('stage_offer_products')} WHERE ctrl_grp_flg = 1", messy)
+    assert_same_rows(stage_offer_products(spark, messy, output), expected)
+
+
+def test_the_report_is_published_repaired_and_resumed_by_table_name(spark, messy, empty):
+    assert set(tuples(publish_report_tables(spark, empty, "catalog:marts"), "row_cnt", "null_cnt")) == {(0, 0)}
+    spark.range(3).write.saveAsTable("marts.other")
+    spark.range(3).write.saveAsTable("marts.report", mode="overwrite", path=f"{empty}/older")
+    described = publish_report_tables(spark, messy, "catalog:marts")
+    tables = [defined(name, messy) for name in STAGE_DEFINITIONS]
+    assert tuples(described.drop("data_type")) == [
+        (stage, stage.table, column, len(table), table[column].null_count)
+        for stage, table in zip(Stage, tables)
+        for column in sorted(table.column_names)
+    ]
+    replace_product_responses(spark, messy, "catalog:marts", "pills")
+    campaign_response_report(spark, messy, "catalog:marts", start_with=Stage.REPORT)
+    append_mobile_contacts(spark, messy, "catalog:marts")
+    for stage, table in zip(Stage, tables):
+        assert_same_rows(spark.sql(f"SELECT * FROM marts.{stage.table}"), table)
+    assert spark.table("marts.other").count() == 3
+
+
+def test_appending_a_grown_export_is_refused(spark, messy, tmp_path):
+    mart = Mart.of(spark, messy)
+    earlier = mart.table("mobile_offers").where("creation_dt < '2024-05'")
+    append_mobile_contacts(spark, mart.with_tables(mobile_offers=earlier), tmp_path)
+    stored = data_files(tmp_path)
+    with pytest.raises(ValueError, match="another row under"):
+        append_mobile_contacts(spark, messy, tmp_path)
+    assert data_files(tmp_path) == stored
+
+
 def test_appending_app_contacts_again_completes_them(spark, messy, tmp_path):
     mart, store = Mart.of(spark, messy), TableStore(spark, tmp_path)
     stopped = mart.outbound_communications.unionByName(mart.mobile_communications.where("customer_id < 5"))
@@ -145,6 +191,33 @@ def test_replacing_one_product_leaves_the_others_untouched(spark, messy, tmp_pat
     assert others and others.items() <= data_files(tmp_path).items()
 
 
+def test_a_failed_replacement_keeps_the_old_rows_or_blocks_the_report(spark, messy, output):
+    mart, stored = Mart.of(spark, messy), data_files(output)
+    broken = mart.table("batch_contacts").where(F.raise_error("unreadable").isNull())
+    with pytest.raises(SparkRuntimeException, match="unreadable"):
+        replace_product_responses(spark, mart.with_tables(batch_contacts=broken), output, "pills")
+    assert data_files(output) == stored
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(DataFrameWriter, "parquet")
+        replace_product_responses(spark, messy, output, "pills")
+    with pytest.raises(ResumeError, match="stage 4 .* is unfinished"):
+        campaign_response_report(spark, messy, output, start_with=5)
+    replace_product_responses(spark, messy, output, "pills")
+    resumed = campaign_response_report(spark, messy, output, start_with=5)
+    assert_same_rows(resumed, defined("campaign_response_report", messy))
+
+
+def test_a_repair_keeps_the_labels_and_switches_of_its_run(spark, messy, tmp_path):
+    report_with_rebuilt_dictionary(spark, messy, tmp_path)
+    replace_product_responses(spark, messy, tmp_path, "pills")
+    with pytest.raises(ResumeError, match="built with rebuild_dictionary=True"):
+        campaign_response_report(spark, messy, tmp_path, start_with=5, include_mobile=False)
+    switches = {"include_mobile": False, "rebuild_dictionary": True}
+    renewed = campaign_response_report(spark, messy, tmp_path, start_with=5, **switches)
+    assert_same_rows(renewed, defined("report_with_rebuilt_dictionary", messy))
+
+
 def test_replacing_needs_a_known_product_and_a_stored_table(spark, messy, tmp_path):
     with pytest.raises(ValueError, match="Unknown product 'walrus'"):
         replace_product_responses(spark, messy, tmp_path, "walrus")
@@ -159,6 +232,14 @@ def test_merging_the_dictionary_again_changes_no_label(spark, messy, empty, tmp_
     assert tuples(merge_campaign_dictionary(spark, empty, tmp_path).drop("action")) == first
 
 
+def test_a_label_entered_after_a_merge_beats_the_proposal(spark, messy, tmp_path):
+    mart = Mart.of(spark, messy)
+    name, code, *_ = merge_campaign_dictionary(spark, mart, tmp_path).where("action != 'kept'").first()
+    entered = mart.table("campaign_dict").union(spark.createDataFrame([(name, code, "by hand")]))
+    merged = tuples(merge_campaign_dictionary(spark, mart.with_tables(campaign_dict=entered), tmp_path))
+    assert [row[2:] for row in merged if row[:2] == (name, code)] == [("by hand", "kept")]
+
+
 def test_sound_and_quarantined_rows_make_up_all_requests(spark, messy, messy_doubled, tmp_path):
     quarantine_bad_requests(spark, messy_doubled, tmp_path)
     faulty = quarantine_bad_requests(spark, messy, tmp_path).drop("reasons")

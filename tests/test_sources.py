@@ -101,7 +101,9 @@ def test_appending_matches_names_and_keeps_earlier_files(spark, tmp_path):
     store.append("table", spark.createDataFrame([(1, 10)], "key int, value int"))
     earlier = data_files(tmp_path)
     more = spark.createDataFrame([(11, 1), (20, 2)], "value int, key int")
-    assert tuples(store.append("table", more, key=["key"])) == [(1, 10), (2, 20)]
+    with pytest.raises(ValueError, match="another row under {'key': 1}"):
+        store.append("table", more, key=["key"])
+    assert tuples(store.append("table", more.replace(11, 10), key=["key"])) == [(1, 10), (2, 20)]
     assert tuples(store.append("table", more)) == [(1, 10), (1, 11), (2, 20), (2, 20)]
     assert earlier.items() <= data_files(tmp_path).items()
     with pytest.raises(ValueError, match="differ: value"):

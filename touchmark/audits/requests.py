@@ -11,7 +11,7 @@ from touchmark.operators.requests import APPLICANT, as_published
 from touchmark.operators.touches import JOURNEY
 from touchmark.operators.windows import request_days, with_touch_history
 from touchmark.plans.mart import Mart, Source
-from touchmark.sources.store import TableStore
+from touchmark.sources.store import open_store
 
 SOUND_TABLE = "sound_requests"
 QUARANTINE_TABLE = "quarantined_requests"
@@ -31,7 +31,7 @@ def quarantine_bad_requests(spark: SparkSession, source: Source, output: str | N
     """Store the sound request rows apart from the faulty ones, and return the latter with their ``reasons``."""
     reasons = F.concat_ws(",", *(F.when(F.expr(test), fault) for fault, test in FAULTS.items()))
     checked = as_published(Mart.of(spark, source).requests).withColumn("reasons", reasons)
-    store = TableStore(spark, output)
+    store = open_store(spark, output)
     store.replace(SOUND_TABLE, checked.where("reasons = ''").drop("reasons"))
     return store.replace(QUARANTINE_TABLE, checked.where("reasons != ''"))
 

@@ -4,25 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchmark.operators.dictionary import classify, fill_gaps
+from touchmark.operators.dictionary import classify, fill_gaps, overrule
 from touchmark.plans.mart import Mart, Source
-from touchmark.sources.store import TableStore
+from touchmark.sources.store import open_store
 
 MERGED_TABLE = "merged_dictionary"
 PREVIOUS_TABLE = "dictionary_before_merge"
 
 
 def merge_campaign_dictionary(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Fill the gaps in the stored dictionary with labels from the naming rules, overwriting none.
+    """Fill the gaps in the hand-kept dictionary with labels from the naming rules, overwriting none.
 
-    The first run starts from the hand-kept dictionary, and later runs from their own result. That
-    state is stored first, so it can be compared with the result and survives a stop in mid-write.
+    Every run reads the hand-kept dictionary anew, and its labels beat those of earlier runs. The last
+    result is copied first, so it can be compared with the new one and survives a stop in mid-write.
     """
-    mart, store = Mart.of(spark, source), TableStore(spark, output)
+    mart, store = Mart.of(spark, source), open_store(spark, output)
+    known = mart.table("campaign_dict")
     if store.finished_at(MERGED_TABLE):
-        stored = store.replace(PREVIOUS_TABLE, store.read(MERGED_TABLE))
+        known = overrule(store.replace(PREVIOUS_TABLE, store.read(MERGED_TABLE)), known)
     elif store.finished_at(PREVIOUS_TABLE):
-        stored = store.read(PREVIOUS_TABLE)
+        known = overrule(store.read(PREVIOUS_TABLE), known)
     else:
-        stored = store.replace(PREVIOUS_TABLE, mart.table("campaign_dict"))
-    return store.replace(MERGED_TABLE, fill_gaps(stored, classify(mart.campaign_pairs, mart.settings.naming_rules)))
+        known = store.replace(PREVIOUS_TABLE, known)
+    return store.replace(MERGED_TABLE, fill_gaps(known, classify(mart.campaign_pairs, mart.settings.naming_rules)))

@@ -4,20 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchmark.errors import ResumeError
 from touchmark.plans.mart import Mart, Source
 from touchmark.plans.report import responses_to
-from touchmark.plans.stages import Stage
-from touchmark.sources.store import TableStore
+from touchmark.plans.stages import Stage, read_stage
+from touchmark.sources.store import open_store
 
 
 def replace_product_responses(spark: SparkSession, source: Source, output: str, product: str) -> DataFrame:
     """Recompute one product's responses, say after late requests, and return the whole table as read back.
 
     Products are credited independently, so the stored rows of the others stay valid and untouched.
+    Where the run stored its communications, they are used, so the product keeps that run's labels.
     """
-    mart, store = Mart.of(spark, source), TableStore(spark, output)
+    mart, store = Mart.of(spark, source), open_store(spark, output)
     alone = Mart.of(spark, mart, mart.settings.for_product(product))
-    if store.finished_at(Stage.RESPONSES.table) is None:
+    if store.committed_at(Stage.RESPONSES.table) is None:
         raise FileNotFoundError(f"There is no finished responses table in {store.root}")
-    rows = responses_to(alone.outbound_communications, alone)
-    return store.replace_partition(Stage.RESPONSES.table, rows, "crm_prod_nm", product)
+    if store.finished_at(Stage.COMMUNICATIONS.table):
+        communications = read_stage(store, Stage.COMMUNICATIONS)
+    elif store.files.exists(Stage.COMMUNICATIONS.table):
+        raise ResumeError(f"The communications in {store.root} are unfinished")
+    else:
+        communications = alone.outbound_communications
+    return store.replace_partition(Stage.RESPONSES.table, responses_to(communications, alone), "crm_prod_nm", product)

@@ -17,6 +17,12 @@ def classify(rows: DataFrame, rules: Sequence[NamingRule]) -> DataFrame:
     return rows.withColumn("crm_prod_nm", product_by_name(rules))
 
 
+def overrule(earlier: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The entries of ``dictionary``, and the ``earlier`` ones of the pairs that it gives no label."""
+    entries = distinct_labels(dictionary)
+    return entries.unionByName(distinct_labels(earlier).join(entries.dropna(), CAMPAIGN_PAIR, "left_anti"))
+
+
 def fill_gaps(dictionary: DataFrame, proposals: DataFrame) -> DataFrame:
     """Add proposed labels where the dictionary has none; what staff entered never changes.
 

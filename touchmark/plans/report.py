@@ -1,11 +1,13 @@
 """The campaign response report, from the source tables to the stored result.
 
 Each job stores its tables in ``output``, replacing those of an earlier run, and returns the last of
-them as read back. Without ``output`` it takes a new folder in the shared working space.
+them as read back. ``output`` is a folder or ``catalog:<database>``; without it, a job takes a new
+folder in the shared working space.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +21,18 @@ from touchmark.operators.report import attach_measures
 from touchmark.operators.requests import require_mapped_columns
 from touchmark.operators.touches import counted_touches
 from touchmark.plans.mart import Mart, Source
-from touchmark.plans.stages import EARLY_STAGES, FROM_SOURCES, STAGE_SOURCES, Stage, read_stage, require_stages_before
+from touchmark.plans.stages import (
+    EARLY_STAGES,
+    FROM_SOURCES,
+    STAGE_SOURCES,
+    SWITCHES,
+    Stage,
+    read_stage,
+    require_same_switches,
+    require_stages_before,
+)
 from touchmark.scratch import pin
-from touchmark.sources.store import TableStore
+from touchmark.sources.store import TableStore, open_store
 
 DICTIONARY_TABLE = "campaign_dictionary"
 
@@ -44,7 +55,7 @@ def campaign_response_report(
     Args:
         spark: The session to run in.
         source: The folder with the source tables, or a ``Mart``.
-        output: The folder for the stored tables.
+        output: The folder for the stored tables, or ``catalog:<database>`` to store them by name.
         include_mobile: Add the offers shown in the app to the communications.
         rebuild_dictionary: Label campaigns by the naming rules instead of the hand-kept dictionary.
         start_with: Begin with this stage, reusing the stored ones before it, and store each stage.
@@ -55,14 +66,16 @@ def campaign_response_report(
 
     Raises:
         SourceError: A source table or a needed column is missing. Nothing has been written.
-        ResumeError: A stage before ``start_with`` is missing, unfinished or out of date.
+        ResumeError: A stage before ``start_with`` is missing, unfinished, out of date or built with other switches.
     """
     first, last = Stage(start_with or 0), Stage(stop_after)
     if last < first:
         raise ValueError(f"Cannot stop after stage {last} when starting with stage {first}")
     staged = start_with is not None or last < Stage.COMMUNICATIONS
-    run = _Run(Mart.of(spark, source, settings), TableStore(spark, output), include_mobile, rebuild_dictionary, staged)
+    run = _Run(Mart.of(spark, source, settings), open_store(spark, output), include_mobile, rebuild_dictionary, staged)
     require_stages_before(run.store, first)
+    if first > Stage.COMMUNICATIONS:
+        require_same_switches(run.store, run.switches)
     run.require_sources(first, last)
     for stage in map(Stage, range(first if staged else Stage.COMMUNICATIONS, last + 1)):
         run.build(stage)
@@ -78,18 +91,21 @@ def build_communications(
     spark: SparkSession, source: Source, output: str | None = None, *, include_mobile: bool = True
 ) -> DataFrame:
     """Store each contact with its branch, offer, reaction, product and campaign, and the app's offers."""
-    mart = Mart.of(spark, source)
-    return _store_communications(mart.outbound_communications, mart, TableStore(spark, output), include_mobile)
+    last = Stage.COMMUNICATIONS
+    return campaign_response_report(spark, source, output, include_mobile=include_mobile, stop_after=last)
 
 
 def append_mobile_contacts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Append the app's offers to the stored communications, and return the table's app rows.
 
-    Contacts that are already stored are skipped, so the job can run again after a stop. The ids
-    follow from the whole export; ``StableMobileIds`` suits an export that keeps growing.
+    Contacts that are already stored are skipped, so the job can run again after a stop. The ids are
+    positions in the whole export; ``StableMobileIds`` suits an export that keeps growing.
+
+    Raises:
+        ValueError: The export has changed, so that a stored id now means another offer. Nothing is appended.
     """
     rows = Mart.of(spark, source).mobile_communications
-    stored = TableStore(spark, output).append(Stage.COMMUNICATIONS.table, rows, key=["contact_id", "channel_cd"])
+    stored = open_store(spark, output).append(Stage.COMMUNICATIONS.table, rows, key=["contact_id", "channel_cd"])
     return stored.where(F.col("channel_cd") == MOBILE_CHANNEL).select(enrich.COMMUNICATION_COLUMNS)
 
 
@@ -97,7 +113,7 @@ def build_campaign_dictionary(spark: SparkSession, source: Source, output: str |
     """Store the label that the naming rules give each campaign name and product code in use."""
     mart = Mart.of(spark, source)
     dictionary = classify(mart.campaign_pairs, mart.settings.naming_rules)
-    return TableStore(spark, output).replace(DICTIONARY_TABLE, dictionary)
+    return open_store(spark, output).replace(DICTIONARY_TABLE, dictionary)
 
 
 def attribute_responses(
@@ -108,7 +124,7 @@ def attribute_responses(
     All products are credited in one pass; ``settings`` lists them and gives the channels' windows.
     """
     mart = Mart.of(spark, source, settings)
-    return store_responses(responses_to(mart.outbound_communications, mart), TableStore(spark, output))
+    return store_responses(responses_to(mart.outbound_communications, mart), open_store(spark, output))
 
 
 def attribute_mobile_responses(spark: SparkSession, source: Source) -> DataFrame:
@@ -130,12 +146,6 @@ def store_responses(rows: DataFrame, store: TableStore) -> DataFrame:
     return store.replace(Stage.RESPONSES.table, rows, partition_by="crm_prod_nm")
 
 
-def _store_communications(outbound: DataFrame, mart: Mart, store: TableStore, include_mobile: bool) -> DataFrame:
-    """Write outbound and app rows together, so that a finished table never lacks the app's."""
-    rows = outbound.unionByName(mart.mobile_communications) if include_mobile else outbound
-    return store.replace(Stage.COMMUNICATIONS.table, rows)
-
-
 @dataclass
 class _Run:
     """One run of the report: its switches, and the tables that it has stored so far."""
@@ -147,6 +157,10 @@ class _Run:
     staged: bool
     stored: dict[Stage, DataFrame] = field(default_factory=dict)
 
+    @property
+    def switches(self) -> dict[str, bool]:
+        return {"include_mobile": self.include_mobile, "rebuild_dictionary": self.rebuild_dictionary}
+
     def require_sources(self, first: Stage, last: Stage) -> None:
         """Open all that these stages read, so that a faulty source fails before any table is replaced."""
         unused = {"mobile_offers": not self.include_mobile, "campaign_dict": self.rebuild_dictionary}
@@ -165,9 +179,7 @@ class _Run:
         if stage in EARLY_STAGES:
             table = EARLY_STAGES[stage](store.spark, mart, store.root)
         elif stage is Stage.COMMUNICATIONS:
-            table = _store_communications(self._outbound(), mart, store, self.include_mobile)
-            if not self.staged:
-                store.files.write_note(FROM_SOURCES)
+            table = self._store_communications()
         elif stage is Stage.RESPONSES:
             table = store_responses(responses_to(self.table(Stage.COMMUNICATIONS), mart), store)
         else:
@@ -175,6 +187,16 @@ class _Run:
             table = store.replace(stage.table, report)
         self.stored[stage] = table
 
+    def _store_communications(self) -> DataFrame:
+        """Write outbound and app rows together, so that a finished table never lacks the app's."""
+        outbound = self._outbound()
+        rows = outbound.unionByName(self.mart.mobile_communications) if self.include_mobile else outbound
+        table = self.store.replace(Stage.COMMUNICATIONS.table, rows)
+        self.store.files.write_note(SWITCHES, json.dumps(self.switches))
+        if not self.staged:
+            self.store.files.write_note(FROM_SOURCES)
+        return table
+
     def _outbound(self) -> DataFrame:
         if self.rebuild_dictionary:
             dictionary = build_campaign_dictionary(self.store.spark, self.mart, self.store.root)

@@ -1,11 +1,13 @@
 """The six stages of the report and the tables that hold them.
 
 The first three are stored only on request, for inspection or to resume a run within them. Each of
-their jobs reads the stage before it from the output place, and builds it first if it is not there.
+their jobs reads the stage before it from the output place, and builds it first if it is missing or
+out of date.
 """
 
 from __future__ import annotations
 
+import json
 from enum import IntEnum
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,7 @@ from touchmark.operators import communications as enrich
 from touchmark.operators.attribution import RESPONSE_COLUMNS
 from touchmark.plans.mart import Mart, Source
 from touchmark.schemas import result_schema
-from touchmark.sources.store import TableStore
+from touchmark.sources.store import TableStore, open_store
 
 
 class Stage(IntEnum):
@@ -36,6 +38,8 @@ class Stage(IntEnum):
 
 # Marks communications that were built straight from the sources, and so rest on no stored stage.
 FROM_SOURCES = f"{Stage.COMMUNICATIONS.table}/_FROM_SOURCES"
+# Holds the switches that the stored communications were built with.
+SWITCHES = f"{Stage.COMMUNICATIONS.table}/_SWITCHES"
 
 # The source tables that each stage reads besides the stages before it.
 STAGE_SOURCES = {
@@ -65,6 +69,13 @@ def require_stages_before(store: TableStore, first: Stage) -> None:
         previous = finished
 
 
+def require_same_switches(store: TableStore, switches: dict[str, bool]) -> None:
+    """Raise ``ResumeError`` if the stored communications were built with other switches."""
+    stored = json.loads(store.files.read_note(SWITCHES) or "{}")
+    if differing := [f"{name}={value}" for name, value in stored.items() if switches[name] != value]:
+        raise ResumeError(f"The communications in {store.root} were built with {', '.join(differing)}")
+
+
 def stage_contacts_with_branch(
     spark: SparkSession, source: Source, output: str | None = None, contacts: DataFrame | None = None
 ) -> DataFrame:
@@ -82,12 +93,12 @@ def stage_contacts_with_branch(
         .transform(enrich.attach_branch, branches)
         .select(enrich.BRANCH_STAGE_COLUMNS)
     )
-    return TableStore(spark, output).replace(Stage.CONTACTS_WITH_BRANCH.table, rows)
+    return open_store(spark, output).replace(Stage.CONTACTS_WITH_BRANCH.table, rows)
 
 
 def stage_offers_and_reactions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store each contact of the first stage with its offers and the customer's reactions to them."""
-    mart, store = Mart.of(spark, source), TableStore(spark, output)
+    mart, store = Mart.of(spark, source), open_store(spark, output)
     contact_offers, reactions = mart.tables("contact_offers", "customer_reactions")
     rows = (
         _read_or_build(Stage.CONTACTS_WITH_BRANCH, mart, store)
@@ -100,7 +111,7 @@ def stage_offers_and_reactions(spark: SparkSession, source: Source, output: str
 
 def stage_offer_products(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store each offer of the second stage with its product code and product name."""
-    mart, store = Mart.of(spark, source), TableStore(spark, output)
+    mart, store = Mart.of(spark, source), open_store(spark, output)
     personal_offers, products = mart.tables("personal_offers", "product_dict")
     rows = (
         _read_or_build(Stage.OFFERS_AND_REACTIONS, mart, store)
@@ -119,6 +130,8 @@ EARLY_STAGES = {
 
 
 def _read_or_build(stage: Stage, mart: Mart, store: TableStore) -> DataFrame:
-    if store.finished_at(stage.table) is None:
+    rests_on = [earlier for earlier in Stage if earlier < stage and store.files.exists(earlier.table)]
+    times = [store.finished_at(each.table) for each in [*rests_on, stage]]
+    if None in times or times != sorted(times):
         return EARLY_STAGES[stage](store.spark, mart, store.root)
     return read_stage(store, stage)

@@ -1,8 +1,10 @@
-"""Result tables: named Parquet folders in one output place."""
+"""Result tables: named Parquet tables in one output place, which is a folder or a catalog database."""
 
 from __future__ import annotations
 
 import logging
+import re
+import uuid
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -10,72 +12,139 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchmark.scratch import fresh_folder
+from touchmark.operators.joins import unseen
+from touchmark.scratch import fresh_folder, pin
 from touchmark.sources.files import Folder
+from touchmark.sources.warehouse import CATALOG_PREFIX
 
 # The characters that Spark writes as %XX in the folder name of a partition.
 _ESCAPED = "\"#%'*/:=?\\{[]^"
+# A note of this name holds text while a partition is being replaced.
+_SWAP_NOTE = "_SWAPPING_"
 
 log = logging.getLogger(__name__)
 
 
+def open_store(spark: SparkSession, output: str | None = None) -> TableStore:
+    """The store for a job's ``output``: a folder, ``catalog:<database>``, or None for a new working folder."""
+    kind = CatalogStore if str(output).startswith(CATALOG_PREFIX) else TableStore
+    return kind(spark, output)
+
+
+def fresh_database(spark: SparkSession) -> str:
+    """An output place in the session's catalog that nothing else uses, with its files in the shared folder."""
+    name = f"touchmark_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION {{folder}}", folder=fresh_folder(spark))
+    return CATALOG_PREFIX + name
+
+
 class TableStore:
     """The tables under ``root``, or under a new folder in the shared working space if none is given."""
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        if str(root).startswith(CATALOG_PREFIX):
+            raise ValueError(f"These tables need a folder as their output place, not {root}")
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else fresh_folder(spark)
+        self.root = self._folder = str(root).rstrip("/") if root else fresh_folder(spark)
 
     @cached_property
     def files(self) -> Folder:
-        return Folder(self.spark, self.root)
+        return Folder(self.spark, self._folder)
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return f"{self._folder}/{name}"
 
     def finished_at(self, name: str) -> int | None:
-        """When Spark committed the table, or None if it is missing or its write did not finish."""
+        """When Spark committed the table; None if it is missing, or its write or a partition's swap did not finish."""
+        swaps = (path.rpartition("/")[2] for path in self.files.matching(f"{name}/{_SWAP_NOTE}*"))
+        return None if any(self.files.read_note(f"{name}/{note}") for note in swaps) else self.committed_at(name)
+
+    def committed_at(self, name: str) -> int | None:
+        """When the table was last written as a whole, whatever has happened to its partitions since."""
         return self.files.modified_at(f"{name}/_SUCCESS")
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A stored table. With a schema it may be empty, and its columns come in that order."""
-        if schema is None:
-            return self.spark.read.parquet(self.path(name))
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        stored = self.spark.read.schema(schema).parquet(self.path(name))
-        return stored if stored.columns == schema.names else stored.select(schema.names)
+        stored = self._open(name, schema)
+        return stored if schema is None or stored.columns == schema.names else stored.select(schema.names)
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return it as read back."""
         log.info("Writing %s", self.path(name))
-        rows.write.option("partitionOverwriteMode", "static").parquet(
-            self.path(name), mode="overwrite", partitionBy=partition_by
-        )
+        self._write(name, rows, "overwrite", partition_by)
         return self.read(name, rows.schema)
 
     def replace_partition(self, name: str, rows: DataFrame, column: str, value: str | int) -> DataFrame:
         """Replace one partition with those of ``rows`` that belong there, even if there are none.
 
-        The files of all other partitions stay untouched. Returns the whole table as read back.
+        The new rows are computed first, so a failure in them leaves the old ones. After a stop during
+        the swap itself, the table counts as unfinished until that partition is replaced again. The
+        files of all other partitions stay untouched. Returns the whole table as read back.
         """
         folder = "".join(f"%{ord(char):02X}" if char in _ESCAPED else char for char in str(value))
-        own = rows.where(F.col(column) == value).drop(column)
+        own = pin(rows.where(F.col(column) == value).drop(column))
+        self.files.write_note(f"{name}/{_SWAP_NOTE}{folder}", "open")
         own.write.parquet(f"{self.path(name)}/{column}={folder}", mode="overwrite")
+        self._register_partitions(name)
+        self.files.write_note(f"{name}/{_SWAP_NOTE}{folder}")
         return self.read(name, rows.schema)
 
     def append(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` to a table, matching columns by name, and return the table as read back.
 
-        A table that does not exist is created. With a ``key``, rows whose key is already stored
-        are left out, so an append that stopped midway can be run again.
+        A table that does not exist is created. With a ``key``, rows that are already stored are left
+        out, so an append that stopped midway can be run again.
+
+        Raises:
+            ValueError: The columns differ, or a key is stored with other values. Nothing has been written.
         """
         if self.files.matching(f"{name}/[!_.]*"):
-            stored = self.read(name)
+            stored = self.spark.read.parquet(self.path(name))
             if dict(stored.dtypes) != dict(rows.dtypes):
                 differing = sorted({column for column, _ in set(stored.dtypes) ^ set(rows.dtypes)})
                 raise ValueError(f"Cannot append to table {name}; these columns differ: {', '.join(differing)}")
             if key:
-                rows = rows.join(stored.select(*key).distinct(), list(key), "left_anti")
+                rows = pin(unseen(rows, stored))
+                if taken := stored.select(*key).join(rows, list(key), "left_semi").first():
+                    raise ValueError(f"Cannot append to table {name}; it holds another row under {taken.asDict()}")
             rows = rows.select(stored.columns)
-        rows.write.parquet(self.path(name), mode="append")
+        self._write(name, rows, "append")
         return self.read(name, rows.schema)
+
+    def _open(self, name: str, schema: StructType | None) -> DataFrame:
+        return self.spark.read.load(self.path(name), "parquet", schema)
+
+    def _write(self, name: str, rows: DataFrame, mode: str, partition_by: str | None = None) -> None:
+        rows.write.save(self.path(name), "parquet", mode, partition_by, partitionOverwriteMode="static")
+
+    def _register_partitions(self, name: str) -> None:
+        """A folder needs no list of its partitions."""
+
+
+class CatalogStore(TableStore):
+    """The tables of ``catalog:<database>``, written and read by name. The database is created if it is missing.
+
+    Each table lies in the database's own folder, which also holds the notes that tell a finished one.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.database = root.removeprefix(CATALOG_PREFIX)
+        if not re.fullmatch(r"\w+(\.\w+)?", self.database):
+            raise ValueError(f"Not the name of a database: {self.database!r}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        super().__init__(spark, spark.catalog.getDatabase(self.database).locationUri)
+        self.root = root
+
+    def committed_at(self, name: str) -> int | None:
+        return super().committed_at(name) if self.spark.catalog.tableExists(f"{self.database}.{name}") else None
+
+    def _open(self, name: str, schema: StructType | None) -> DataFrame:
+        return self.spark.read.table(f"{self.database}.{name}")
+
+    def _write(self, name: str, rows: DataFrame, mode: str, partition_by: str | None = None) -> None:
+        options = {"path": self.path(name), "partitionOverwriteMode": "static"}
+        rows.write.saveAsTable(f"{self.database}.{name}", "parquet", mode, partition_by, **options)
+
+    def _register_partitions(self, name: str) -> None:
+        self.spark.catalog.recoverPartitions(f"{self.database}.{name}")
