@@ -53,14 +53,16 @@ def test_load(run, store, messy, capsys):
     for _ in range(2):
         assert run("load", "request_status", "--number", 1, "--rows", messy) == 0
     assert capsys.readouterr().out.count("applied before") == 1
-    assert_same_rows(store.read("request_status").drop("part"), defined("request_status", messy))
+    assert run("compact", "request_status", "--max-folders", 0) == 0
+    assert_same_rows(LEDGERS["request_status"](store.spark, messy, store.root).read(), defined("request_status", messy))
 
 
 def test_follow(run, store, messy, tmp_path):
     (tmp_path / "contact_history").mkdir()
     shutil.copy(f"{messy}/contact_history.parquet", tmp_path / "contact_history")
     assert run("follow", "contact_episodes", "--inbox", tmp_path, "--period-days", 30) == 0
-    assert_same_rows(store.read("contact_episodes").drop("part"), defined("contact_episodes", messy))
+    episodes = LEDGERS["contact_episodes"](store.spark, messy, store.root).read()
+    assert_same_rows(episodes, defined("contact_episodes", messy))
 
 
 @pytest.mark.parametrize(

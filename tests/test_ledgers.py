@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-import shutil
 from pathlib import Path
 
 import pytest
@@ -41,6 +40,10 @@ class Stopped(Exception):
     """Stands for the end of the process."""
 
 
+def stop(*_) -> None:
+    raise Stopped
+
+
 def apply(ledger: Ledger, load: int, tables: Tables) -> bool:
     return ledger.apply(load, *(tables.frame(ledger.spark, name) for name in ledger.inputs))
 
@@ -75,13 +78,15 @@ def test_random_loads_with_stops_and_repeats(spark, messy, tmp_path, kind):
     first, second, third = random_loads(3)
     assert apply(restarted(), 1, first)
 
-    stop_before("_LOAD_", restarted(), 2, second)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr((stopping := restarted()).table, "write", stop)
+        apply(stopping, 2, second)
     assert apply(restarted(), 2, second)
 
     stop_before("done-", restarted(), 3, third)
-    # The worst moment for a stop: a partition has been removed and its new content is not yet in place.
-    for pending in list(Path(tmp_path, "_pending", kind.name).glob("part=*"))[:1]:
-        shutil.rmtree(tmp_path / kind.name / pending.name)
+    # The worst moment for a stop: only some of the load's files are in place.
+    for written in list(Path(tmp_path, kind.name).glob("part=*/delivery=3/*.parquet"))[:1]:
+        written.write_bytes(b"")
     assert apply(restarted(), 3, third)
 
     stored = data_files(tmp_path)
@@ -140,6 +145,58 @@ def test_late_rows_revise_a_credit_and_leave_distant_ones_alone(spark, tmp_path)
     assert distant and distant.items() <= data_files(tmp_path / "output" / "winners").items()
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+@pytest.mark.parametrize(
+    ("kind", "changes"),
+    [(RequestStatus, [-1, 1]), (Winners, [-1, 1]), (ContactEpisodes, [-1, 1]), (UnansweredContacts, [-1])],
+)
+def test_a_small_late_load_writes_only_what_it_changes(spark, tmp_path, monkeypatch, kind, changes, is_large):
+    history = Tables().contact(None, None, "03-01", "sms")
+    for customer in range(50):
+        history.touch(customer, customer, "01-01").request(customer, customer, "01-02")
+        history.touch(100 + customer, customer, "02-01")
+    ledger = kind(spark, history.write(tmp_path))
+    apply(ledger, 1, history)
+    stored = data_files(Path(ledger.store.root.removeprefix("file:")))
+    if is_large:
+        monkeypatch.setattr(joins, "_SMALL_TABLE_BYTES", 0)
+    late = Tables().contact(107, 7, "02-01", delivery_status="FAILED").request(7, 7, "01-02", issue=(1, "03-01", 5.0))
+    apply(ledger, 2, late)
+    assert tuples(ledger.table.read_load(2), "change") == [(change,) for change in changes]
+    assert stored and all(path.stat().st_mtime_ns == written for path, written in stored.items())
+
+
+@pytest.mark.parametrize("kind", [Winners, UnansweredContacts, MobileOffers])
+def test_compaction_changes_no_row_even_if_it_stops(spark, messy, tmp_path, kind):
+    ledger, (first, second, third) = kind(spark, messy, tmp_path, Layout(period_days=90)), random_loads(3)
+    apply(ledger, 1, first)
+    apply(ledger, 2, second)
+    before, replace = tuples(ledger.read()), ledger.store.replace
+
+    def empty_a_partition_and_stop(name, rows, column):
+        return stop(replace(name, rows.limit(0), column)) if "part=" in name else replace(name, rows, column)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(ledger.store, "replace", empty_a_partition_and_stop)
+        ledger.compact()
+    with pytest.raises(LoadError, match="compaction"):
+        ledger.read()
+    ledger.compact()
+    assert tuples(ledger.read()) == before
+    assert all(len(list(part.glob("delivery=*"))) <= 1 for part in tmp_path.glob("*/part=*"))
+    assert spark.read.parquet(str(tmp_path / kind.name)).count() == len(before)
+    apply(ledger, 3, third)
+    assert_same_rows(ledger.read(), defined(DEFINITIONS[kind], messy))
+
+
+def test_offers_that_land_between_two_loads_are_credited(spark, tmp_path):
+    ledger = Winners(spark, Tables().touch(1, 1, None).write(tmp_path))
+    apply(ledger, 1, Tables().contact(1, 1, "01-01").request(1, 1, "01-02"))
+    Tables().touch(1, 1, None).touch(2, 2, None, campaign="new").write(tmp_path)
+    apply(ledger, 2, Tables().contact(2, 2, "01-05").request(2, 2, "01-06"))
+    assert tuples(ledger.read(), "request_id", "campaign_nm") == [(1, "pills campaign"), (2, "new")]
+
+
 def test_unanswered_entries_follow_the_clock_and_late_rows(spark, tmp_path):
     touches = Tables().touch(1, 1, "01-01").touch(2, 2, "01-01")
     ledger = UnansweredContacts(spark, touches.write(tmp_path), layout=FINE)

@@ -20,7 +20,7 @@ from touchmark.plans.mart import Mart
 from touchmark.plans.report import campaign_response_report
 from touchmark.plans.stages import Stage
 from touchmark.session import build_session
-from touchmark.sources.store import TableStore
+from touchmark.sources.store import open_store
 from touchmark.sources.warehouse import Warehouse
 from touchmark.streaming import Pace, follow
 
@@ -76,7 +76,7 @@ def _run(spark: SparkSession, mart: Mart, options: argparse.Namespace) -> None:
     if "output" in parameters:
         job(spark, mart, output=options.output, **given)
     else:
-        TableStore(spark, options.output).replace(options.job, job(spark, mart, **given))
+        open_store(spark, options.output).replace(options.job, job(spark, mart, **given))
 
 
 def _load(spark: SparkSession, mart: Mart, options: argparse.Namespace) -> None:
@@ -89,6 +89,10 @@ def _follow(spark: SparkSession, mart: Mart, options: argparse.Namespace) -> Non
     follow(_ledger(spark, mart, options), options.inbox, Pace(options.every, options.max_files)).awaitTermination()
 
 
+def _compact(spark: SparkSession, mart: Mart, options: argparse.Namespace) -> None:
+    _ledger(spark, mart, options).compact(options.max_folders)
+
+
 def _ledger(spark: SparkSession, mart: Mart, options: argparse.Namespace) -> Ledger:
     return LEDGERS[options.table](spark, mart, options.output, Layout(period_days=options.period_days))
 
@@ -115,7 +119,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(action=action)
         sub.add_argument("--source", required=True, help="folder with <table>.parquet, or catalog:<database>")
         sub.add_argument("--tables", type=Path, help="JSON file that locates the tables which lie elsewhere")
-        sub.add_argument("--output", required=True, help="folder for the stored tables")
+        sub.add_argument("--output", required=True, help="folder for the stored tables, or catalog:<database>")
         sub.add_argument("--settings", type=Path, help="JSON file with products, channels, windows or naming rules")
         sub.add_argument("--conf", type=_option, action="append", default=[], help="a Spark setting, as NAME=VALUE")
         return sub
@@ -142,6 +146,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running and look this often, such as '10 minutes'")
     stream.add_argument("--max-files", type=int, help="the most files per table in one micro-batch")
 
-    for sub in (load, stream):
+    compact = command("compact", _compact, "merge the files that loads have added to a stored table")
+    compact.add_argument("table", choices=LEDGERS)
+    compact.add_argument("--max-folders", type=int, default=1, help="leave partitions with up to so many loads alone")
+
+    for sub in (load, stream, compact):
         sub.add_argument("--period-days", type=int, default=Layout.period_days, help="calendar days per partition")
     return parser

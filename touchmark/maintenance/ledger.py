@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from touchmark.errors import LoadError
 from touchmark.functions.days import period_of
-from touchmark.maintenance.tables import LoadLog, RevisedTable
+from touchmark.maintenance.tables import LoadLog
 from touchmark.plans.mart import Mart, Source
 from touchmark.sources.store import TableStore
 from touchmark.sources.warehouse import conform
@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Layout:
-    """How a ledger's tables are partitioned. A load rewrites only the partitions that it affects.
+    """How a ledger's tables are partitioned. A load reads only the partitions that it affects.
 
     Attributes:
         period_days: The calendar days in a partition of events. Use 1 for very large tables.
@@ -60,6 +60,7 @@ class Ledger(ABC):
     Args:
         spark: The session to run in.
         source: The settings, and the tables that do not come in loads: a folder or a ``Mart``.
+            Each load sees these tables as they stand when it starts.
         output: The folder for the stored tables.
         layout: The partitioning, which must stay the same for the life of the tables.
     """
@@ -87,11 +88,19 @@ class Ledger(ABC):
             return False
         tables = [conform(table, name) for table, name in zip(rows, self.inputs, strict=True)]
         self._begin(load)
+        self.mart = Mart(self.mart.warehouse.reopened(), self.mart.settings)
         self._apply(load, *tables)
         self.store.files.write_note(self._note(f"done-{load}"))
         log.info("Applied load %s to %s", load, self.store.path(self.name))
         return True
 
+    def compact(self, max_folders: int = 1) -> None:
+        """Merge the loads' folders in each partition that has more than ``max_folders``. No row changes."""
+        self._require_same_layout()
+        self._require_no_open_load()
+        for table in (self.table, *self.logs):
+            table.compact(max_folders)
+
     def is_done(self, load: int) -> bool:
         """Whether a load has been applied to its end."""
         return self.store.files.exists(self._note(f"done-{load}"))
@@ -102,29 +111,42 @@ class Ledger(ABC):
         return 1 + max((int(path.rpartition("done-")[2]) for path in done), default=0)
 
     def read(self) -> DataFrame:
-        """The table's rows as stored; none before the first load."""
+        """The table's current rows; none before the first load."""
         return self.table.read().drop("load_no")
 
     @property
     @abstractmethod
-    def table(self) -> LoadLog | RevisedTable:
+    def table(self) -> LoadLog:
         """The table with the result, as opposed to any logs that the ledger keeps to compute it."""
 
+    @property
+    def logs(self) -> tuple[LoadLog, ...]:
+        """The other tables that the ledger keeps."""
+        return ()
+
     @abstractmethod
     def _apply(self, load: int, *rows: DataFrame) -> None:
         """Bring the tables up to date. Repeating this after a stop must give the same tables."""
 
-    def _begin(self, load: int) -> None:
+    def _require_same_layout(self) -> None:
         files = self.store.files
         layout = files.read_note(self._note("layout"))
         if not layout:
             files.write_note(self._note("layout"), repr(self.layout))
         elif layout != repr(self.layout):
             raise LoadError(f"Table {self.name} was stored with {layout}, not with {self.layout}")
-        started = files.read_note(self._note("started"))
-        if started and int(started) != load and not self.is_done(int(started)):
+
+    def _begin(self, load: int) -> None:
+        self._require_same_layout()
+        self._require_no_open_load(besides=load)
+        for table in (self.table, *self.logs):
+            table.finish_compaction()
+        self.store.files.write_note(self._note("started"), str(load))
+
+    def _require_no_open_load(self, besides: int | None = None) -> None:
+        started = self.store.files.read_note(self._note("started"))
+        if started and int(started) != besides and not self.is_done(int(started)):
             raise LoadError(f"Load {started} of table {self.name} stopped midway; apply it again first")
-        files.write_note(self._note("started"), str(load))
 
     def _note(self, name: str) -> str:
         return f"_loads/{self.name}/{name}"

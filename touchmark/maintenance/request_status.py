@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from touchmark.maintenance.ledger import Ledger
 from touchmark.maintenance.tables import LoadLog, RevisedTable
-from touchmark.operators.requests import PUBLISHED_COLUMNS, as_published, current_requests, from_published, normalize
+from touchmark.operators.requests import (
+    PUBLISHED_COLUMNS,
+    REQUEST_KEY,
+    as_published,
+    current_requests,
+    from_published,
+    normalize,
+)
 from touchmark.schemas import result_schema
 
 _SCHEMA = result_schema(*PUBLISHED_COLUMNS)
@@ -30,6 +37,10 @@ class RequestStatus(Ledger):
         """The rows without a request id, which cannot be matched to a request."""
         return LoadLog(self.store, "requests_without_id", _SCHEMA, F.lit(0))
 
+    @property
+    def logs(self) -> tuple[LoadLog, ...]:
+        return (self.set_aside,)
+
     def _apply(self, load: int, feeds: DataFrame) -> None:
         requests = normalize(feeds, self.mart.settings.products)
         self.set_aside.write(load, as_published(requests.where("request_id IS NULL")))
@@ -38,4 +49,5 @@ class RequestStatus(Ledger):
             load,
             self.table.partitions_of(numbered),
             lambda stored: as_published(current_requests(from_published(stored).unionByName(numbered))),
+            numbered.select(REQUEST_KEY),
         )

@@ -1,114 +1,149 @@
-"""Parquet tables that numbered loads change a few partitions at a time.
+"""Parquet tables to which each numbered load adds files of its own, and which are compacted now and then.
 
-Both kinds are ordinary partitioned folders that any reader can open. They expect one writer, and
-loads that follow each other; ``Ledger`` sees to the latter.
+No load rewrites what is stored, so its cost follows its own size, and repeating it after a stop
+doubles nothing. Both kinds expect one writer, and loads that follow each other; ``Ledger`` sees to
+the latter.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchmark.operators.joins import unseen
+from touchmark.errors import LoadError
+from touchmark.operators.joins import only_keys, pile, unseen
 from touchmark.sources.store import TableStore
 
 
-class _PartitionedTable:
-    """A table that is divided by ``partition``, a whole number computed from each row; null counts as 0."""
+class LoadLog:
+    """Rows that only accumulate, in a folder for each partition and load.
+
+    ``partition`` is a whole number computed from each row; null counts as 0.
+    """
 
     def __init__(self, store: TableStore, name: str, schema: str, partition: Column) -> None:
         self.store, self.spark, self.name = store, store.spark, name
-        self.schema = StructType.fromDDL(schema)
         self.partition = F.zeroifnull(partition).cast("int").alias("part")
+        self._schema = StructType.fromDDL(f"{schema}, load_no int")
+        self._pending, self._swap_note = f"_pending/{name}", f"_pending/{name}.partitions"
 
-    def partitions(self) -> set[int]:
-        """The partitions that are stored."""
-        return self._listed(f"{self.name}/part=*")
+    def partitions(self, before_load: int | None = None) -> set[int]:
+        """The partitions that are stored, or that were before a load began."""
+        return {part for part, delivery in self._folders() if delivery != str(before_load)}
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that some rows belong in."""
         return {part for (part,) in rows.select(self.partition).distinct().collect()}
 
-    def _listed(self, pattern: str) -> set[int]:
-        return {int(re.findall(r"/part=(-?\d+)", path)[-1]) for path in self.store.files.matching(pattern)}
-
-    def _scan(self, partitions: Iterable[int] | None, schema: StructType, below: str = "") -> DataFrame:
-        """Read only the folders of the given partitions, so that the others are not even listed."""
-        wanted = self.partitions() if partitions is None else self.partitions().intersection(partitions)
-        if not wanted:
-            return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-        root = self.store.path(self.name)
-        folders = [f"{root}/part={part}{below}" for part in sorted(wanted)]
-        return self.spark.read.schema(schema).option("basePath", root).parquet(*folders).select(schema.names)
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gathers a small partition into one file and spreads a large one over many tasks."""
-        return rows.select(*self.schema.names, self.partition).hint("rebalance", "part")
-
-    def _overwrite_partitions(self, rows: DataFrame, *columns: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.store.path(self.name), mode="overwrite", partitionBy=list(columns))
-
-
-class LoadLog(_PartitionedTable):
-    """Rows that only accumulate. Each load has folders of its own, so writing it again doubles nothing."""
-
     def write(self, load: int, rows: DataFrame) -> set[int]:
         """Store the rows of a load, and return the partitions that they went to."""
-        self._overwrite_partitions(self._laid_out(rows).withColumn("load_no", F.lit(load)), "part", "load_no")
+        laid_out = self._laid_out(rows.withColumn("load_no", F.lit(load))).withColumn("delivery", F.lit(load))
+        writer = laid_out.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.store.path(self.name), mode="overwrite", partitionBy=["part", "delivery"])
         return self._written_by(load)
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The rows of some partitions, or of all, with the ``load_no`` that brought them."""
-        return self._scan(partitions, StructType(self.schema.fields[:]).add("load_no", "integer"))
+        return self._scan(partitions)
 
     def read_load(self, load: int) -> DataFrame:
-        """The rows of one load."""
-        return self._scan(self._written_by(load), self.schema, f"/load_no={load}")
+        """The rows of the latest load."""
+        return self._scan(self._written_by(load), f"/delivery={load}").drop("load_no")
 
     def read_other_loads(self, load: int, partitions: Iterable[int] | None = None) -> DataFrame:
         """The rows as they stood before ``load``, even if an attempt at it has already written some."""
-        return self.read(partitions).where(F.col("load_no") != load)
+        return self._scan(partitions).where(F.col("load_no") != load)
 
     def first_seen(self, load: int) -> DataFrame:
         """The rows of the latest load that no earlier one brought."""
         return unseen(self.read_load(load), self.read_other_loads(load, self._written_by(load)))
 
+    def compact(self, max_folders: int = 1) -> None:
+        """Merge the folders of each partition that has more than ``max_folders``.
+
+        The merged rows are stored beside the table before they replace a partition. After a stop in
+        between, the table refuses to be read until ``finish_compaction`` has completed the swap.
+        """
+        self.finish_compaction()
+        folders = Counter(part for part, _ in self._folders())
+        if crowded := sorted(part for part, count in folders.items() if count > max_folders):
+            self.store.replace(self._pending, self._laid_out(self._merged(self._scan(crowded))), "part")
+            self.store.files.write_note(self._swap_note, json.dumps(crowded))
+            self.finish_compaction()
+
+    def finish_compaction(self) -> None:
+        """Put merged partitions in place, if there are any waiting."""
+        if note := self.store.files.read_note(self._swap_note):
+            merged = self.store.read(self._pending, StructType(self._schema.fields[:]).add("part", "integer"))
+            for part in json.loads(note):
+                own = merged.where(F.col("part") == part).drop("part").withColumn("delivery", F.lit("merged"))
+                self.store.replace(f"{self.name}/part={part}", own, "delivery")
+            self.store.files.write_note(self._swap_note)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _folders(self, delivery: int | str = "*") -> list[tuple[int, str]]:
+        paths = self.store.files.matching(f"{self.name}/part=*/delivery={delivery}")
+        found = (re.search(r"/part=(-?\d+)/delivery=([^/]+)$", path) for path in paths)
+        return [(int(match[1]), match[2]) for match in found]
+
     def _written_by(self, load: int) -> set[int]:
-        return self._listed(f"{self.name}/part=*/load_no={load}")
+        return {part for part, _ in self._folders(load)}
+
+    def _scan(self, partitions: Iterable[int] | None, below: str = "") -> DataFrame:
+        """Read only the folders of the given partitions, so that the others' files are not even listed."""
+        if self.store.files.read_note(self._swap_note):
+            raise LoadError(f"The compaction of table {self.name} is unfinished; wait for it or run it again")
+        stored = {int(path.rpartition("=")[2]): path for path in self.store.files.matching(f"{self.name}/part=*")}
+        wanted = sorted(stored if partitions is None else stored.keys() & partitions)
+        if not wanted:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self._schema))
+        reader = self.spark.read.schema(self._schema)
+        return reader.parquet(*(stored[part] + below for part in wanted), recursiveFileLookup=True)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gathers a small partition into one file and spreads a large one over many tasks."""
+        return rows.select(*self._schema.names, self.partition).hint("rebalance", "part")
 
 
-class RevisedTable(_PartitionedTable):
-    """Rows that loads insert, change and withdraw.
+class RevisedTable(LoadLog):
+    """Distinct rows that loads insert, change and withdraw, kept as a log of these changes.
 
-    Parquet cannot swap several partitions at once. So a load first writes their new content to a
-    pending table and marks it complete, and only then overwrites the partitions from there. A stop
-    before the mark has changed nothing, and after a stop beyond it the same content is written again.
+    A row with ``change`` 1 is an insertion, and the same row with -1 withdraws it. The current rows
+    are those whose changes add up to 1. Compaction leaves only them.
     """
 
+    def __init__(self, store: TableStore, name: str, schema: str, partition: Column) -> None:
+        super().__init__(store, name, f"{schema}, change long", partition)
+        self._columns = self._schema.names[:-2]
+
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
-        """The rows of some partitions, or of all."""
-        return self._scan(partitions, self.schema)
-
-    def revise(self, load: int, partitions: Iterable[int], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of ``partitions`` by what ``change`` makes of them, which must belong there too."""
-        files, pending = self.store.files, f"_pending/{self.name}"
-        complete, scope = f"{pending}/_LOAD_{load}", f"{pending}/_PARTITIONS"
-        if not files.exists(complete):
-            partitions = sorted(partitions)
-            if not partitions:
-                return
-            self.store.replace(pending, self._laid_out(change(self.read(partitions))), partition_by="part")
-            files.write_note(scope, json.dumps(partitions))
-            files.write_note(complete)
-
-        revised = self.store.read(pending, StructType(self.schema.fields[:]).add("part", "integer"))
-        emptied = set(json.loads(files.read_note(scope))) - self._listed(f"{pending}/part=*")
-        self._overwrite_partitions(revised, "part")
-        for part in emptied & self.partitions():
-            self.store.replace_partition(self.name, revised, "part", part)
+        """The current rows of some partitions, or of all."""
+        return self._merged(self._scan(partitions)).select(self._columns)
+
+    def revise(
+        self,
+        load: int,
+        partitions: Iterable[int],
+        change: Callable[[DataFrame], DataFrame],
+        keys: DataFrame | None = None,
+    ) -> None:
+        """Replace the rows of ``partitions`` that have one of ``keys`` by what ``change`` makes of them.
+
+        Only the differences are written. Without ``keys``, ``change`` gets all rows of the partitions.
+        """
+        logged = self.read_other_loads(load, partitions)
+        before = self._merged(logged if keys is None else only_keys(logged, keys)).select(self._columns)
+        both = pile(before.withColumn("change", F.lit(-1)), change(before).withColumn("change", F.lit(1)))
+        self.write(load, both.groupBy(self._columns).agg(F.sum("change").alias("change")).where("change != 0"))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        totals = F.sum("change").alias("change"), F.max("load_no").alias("load_no")
+        return rows.groupBy(self._columns).agg(*totals).where("change > 0")

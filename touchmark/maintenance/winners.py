@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from touchmark.maintenance.ledger import Ledger
 from touchmark.maintenance.tables import LoadLog, RevisedTable
 from touchmark.operators.attribution import WINNER_COLUMNS, candidate_pairs, daily_leaders, pick_winners
-from touchmark.operators.joins import lookup, pile
-from touchmark.operators.requests import REQUEST_COLUMNS, normalize
+from touchmark.operators.joins import only_keys, pile
+from touchmark.operators.requests import REQUEST_COLUMNS, REQUEST_KEY, normalize
 from touchmark.operators.touches import JOURNEY, TOUCH_COLUMNS, TOUCH_FLAGS, merge_touches
 from touchmark.schemas import result_schema
 from touchmark.scratch import pin
@@ -22,7 +22,7 @@ class Winners(Ledger):
     """The last-touch winners over everything loaded so far.
 
     A winner is the best of a request's pairs with touches, and loads only ever add pairs. So a load
-    finds the pairs that involve one of its own rows and lets them challenge the stored credits.
+    finds the pairs that involve one of its own rows and lets them challenge their requests' credits.
     Touches and requests are logged by date for that, and only the dates near a load's are read.
     """
 
@@ -45,6 +45,10 @@ class Winners(Ledger):
         schema = result_schema(*REQUEST_COLUMNS)
         return LoadLog(self.store, "winners_requests", schema, self.layout.period("request_dt"))
 
+    @property
+    def logs(self) -> tuple[LoadLog, ...]:
+        return self.touch_log, self.request_log
+
     def _apply(self, load: int, contacts: DataFrame, feeds: DataFrame) -> None:
         requests = normalize(feeds, self.mart.settings.products).dropna(subset=["customer_id", "request_dt"])
         touch_periods, request_periods = side_by_side(
@@ -59,14 +63,15 @@ class Winners(Ledger):
             load,
             self.table.partitions_of(challengers),
             lambda stored: pick_winners(stored.unionByName(challengers), *flagged_first),
+            challengers.select(REQUEST_KEY),
         )
 
     def _new_pairs(self, load: int, touch_periods: set[int], request_periods: set[int]) -> DataFrame:
-        journeys = pile(self.touch_log.read_load(load), self.request_log.read_load(load)).select(JOURNEY).distinct()
+        journeys = pile(self.touch_log.read_load(load), self.request_log.read_load(load)).select(JOURNEY)
 
         def within_reach(log: LoadLog, periods: set[int], is_new: str) -> DataFrame:
             rows = log.read(periods).withColumn(is_new, F.col("load_no") == load).drop("load_no")
-            return lookup(rows, journeys, JOURNEY, "left_semi")
+            return only_keys(rows, journeys)
 
         reach = self.mart.settings.longest_window - 1
         earlier = self.layout.around(request_periods, days_before=reach)

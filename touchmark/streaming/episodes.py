@@ -18,8 +18,8 @@ QUIET_DAYS = 7
 class ContactEpisodes(Ledger):
     """One row per episode, open ones included. A late contact may extend an episode or merge two.
 
-    Episodes are filed under the date of their last contact, so a load leaves alone all those that
-    had been quiet for a week before its earliest row.
+    A load merges only the episodes of its own customers. They are filed under the date of their last
+    contact, so those that had been quiet for a week before the load's earliest row are not even read.
     """
 
     name = "contact_episodes"
@@ -38,7 +38,8 @@ class ContactEpisodes(Ledger):
         if periods:
             earliest = min(self.layout.around(periods, days_before=QUIET_DAYS))
             periods |= {period for period in self.table.partitions() if period >= earliest}
-            self.table.revise(load, periods, lambda stored: merge_episodes(stored.unionByName(rows)))
+            customers = rows.select("customer_id")
+            self.table.revise(load, periods, lambda stored: merge_episodes(stored.unionByName(rows)), customers)
 
 
 def merge_episodes(pieces: DataFrame) -> DataFrame:

@@ -23,10 +23,12 @@ class Pace:
         interval: Look for new files this often, such as ``"10 minutes"``, until stopped. By default
             the stream works off the files that are there and then stops by itself.
         max_files: The most files per table in one micro-batch. The rest wait for the next.
+        compact_every: Compact the ledger's tables after so many micro-batches.
     """
 
     interval: str | None = None
     max_files: int | None = None
+    compact_every: int = 100
 
 
 def arriving(mart: Mart, inbox: str, table: str, pace: Pace) -> DataFrame:
@@ -54,6 +56,8 @@ def follow(ledger: Ledger, inbox: str, pace: Pace | None = None) -> StreamingQue
     def apply(batch: DataFrame, number: int) -> None:
         tables = (batch.where(F.isnotnull(name)).select(f"{name}.*") for name in ledger.inputs)
         ledger.apply(first_load + number, *tables)
+        if (number + 1) % pace.compact_every == 0:
+            ledger.compact()
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = pile(*streams).writeStream.option("checkpointLocation", ledger.store.path(f"_checkpoints/{ledger.name}"))

@@ -42,6 +42,10 @@ class HourlyContactCounts(Ledger):
         schema = result_schema("contact_id", "channel_cd", hour_start=TIME, counter=TEXT)
         return LoadLog(self.store, "counted_contacts", schema, self.layout.period("hour_start"))
 
+    @property
+    def logs(self) -> tuple[LoadLog, ...]:
+        return (self.counted,)
+
     def _apply(self, load: int, contacts: DataFrame) -> None:
         counters = F.array(F.lit("contact_cnt"), F.when(is_failed(), "failed_cnt"), F.when(is_control(), "control_cnt"))
         hourly = contacts.withColumn("hour_start", hour_of("contact_dttm"))
@@ -70,6 +74,10 @@ class SlidingIssueTotals(Ledger):
         """The issues that are in the totals."""
         return LoadLog(self.store, "counted_issues", result_schema(*_ISSUE), self.layout.period("issue_dt"))
 
+    @property
+    def logs(self) -> tuple[LoadLog, ...]:
+        return (self.counted,)
+
     def _apply(self, load: int, feeds: DataFrame) -> None:
         issues = normalize(feeds, self.mart.settings.products).dropna(subset=["issue_id", "issue_dt"])
         periods = self.counted.write(load, issues.select(_ISSUE).distinct())

@@ -10,19 +10,24 @@ from pyspark.sql import functions as F
 from touchmark.functions.days import day_of, midnight, period_of
 from touchmark.maintenance.ledger import Ledger
 from touchmark.maintenance.tables import LoadLog, RevisedTable
+from touchmark.operators.joins import only_keys, pile
 from touchmark.operators.requests import normalize
 from touchmark.operators.touches import JOURNEY, TOUCH_COLUMNS, TOUCH_KEY, delivered, merge_touches
 from touchmark.operators.windows import with_responded
 from touchmark.schemas import result_schema
+from touchmark.scratch import pin
 from touchmark.session import side_by_side
 
+# The clock's day before any contact has been seen: earlier than every date.
+_NO_CLOCK = -(2**31)
+
 
 class UnansweredContacts(Ledger):
     """The touches to send reminders for, as of the latest contact time seen so far: the clock.
 
     An entry appears when the clock passes the end of its window. A late request withdraws it, and so
-    does a late row that shows the contact to have failed. Entries are filed by the end of their
-    window, and a load rebuilds the periods that its rows reach or that the clock moves through.
+    does a late row that shows the contact to have failed. A load judges only the touches of the
+    customers and products that it names, near its own dates, and those whose windows it closes.
     """
 
     name = "unanswered_contacts"
@@ -50,6 +55,10 @@ class UnansweredContacts(Ledger):
         """Each load's latest contact time, filed by day. Windows end at midnight, so only that day matters."""
         return LoadLog(self.store, "unanswered_clock", result_schema("contact_dttm"), period_of("contact_dttm", 1))
 
+    @property
+    def logs(self) -> tuple[LoadLog, ...]:
+        return self.touch_log, self.request_log, self.clock_log
+
     def _apply(self, load: int, contacts: DataFrame, feeds: DataFrame) -> None:
         settings = self.mart.settings
         request_days = normalize(feeds, settings.products).select(
@@ -63,16 +72,23 @@ class UnansweredContacts(Ledger):
             lambda: self.clock_log.write(load, latest.dropna()),
         )
 
-        clock_days = sorted(self.clock_log.partitions())[-2:]
-        if not clock_days:
+        today = max(self.clock_log.partitions(), default=None)
+        if today is None:
             return
-        before, now = (day // self.layout.period_days for day in (clock_days[0], clock_days[-1]))
+        earlier = max(self.clock_log.partitions(before_load=load), default=_NO_CLOCK)
+        before, now = (day // self.layout.period_days for day in (earlier, today))
+        passed = {period for period in self.touch_log.partitions() if before <= period <= now}
         reached = touch_periods | self.layout.around(request_periods, days_after=settings.longest_window)
-        periods = {part for part in self.touch_log.partitions() if part <= now and (part in reached or part >= before)}
-        self.table.revise(load, periods, lambda _: self._unanswered(periods, today=clock_days[-1]))
+        named = pile(self.touch_log.read_load(load), self.request_log.read_load(load)).select(JOURNEY)
+
+        closing_day = period_of("window_end", 1)
+        revisited = only_keys(self.touch_log.read(reached).where(closing_day <= earlier), named)
+        just_closed = self.touch_log.read(passed).where(closing_day.between(earlier + 1, today))
+        entries = self._unanswered(pile(revisited, just_closed), reached | passed)
+        self.table.revise(load, reached, lambda _: entries, named)
 
-    def _unanswered(self, periods: set[int], today: int) -> DataFrame:
+    def _unanswered(self, sightings: DataFrame, periods: set[int]) -> DataFrame:
         longest = self.mart.settings.longest_window
-        closed = self.touch_log.read(periods).where(period_of("window_end", 1) <= today)
+        touches = pin(delivered(merge_touches(sightings)))
         requests = self.request_log.read(self.layout.around(periods, days_before=longest))
-        return with_responded(delivered(merge_touches(closed)), requests, longest).where("NOT responded")
+        return with_responded(touches, only_keys(requests, touches.select(JOURNEY)), longest).where("NOT responded")
