@@ -10,7 +10,7 @@ from tests.support import defined, frame, run_sql, tuples
 from tests.tables import Tables
 from touchmark import Mart, Warehouse
 from touchmark.catalog import JOB_GROUPS
-from touchmark.estimates.amounts import approx_issue_quantiles, bootstrap_amount_intervals
+from touchmark.estimates.amounts import approx_issue_quantiles, bootstrap_amount_intervals, draws_in_block
 from touchmark.estimates.heavy_customers import approx_most_contacted_customers
 from touchmark.estimates.reach import approx_campaign_reach, approx_rolling_reach
 
@@ -64,11 +64,11 @@ def test_most_contacted_customers(spark, folder):
     assert (abs(rows.est_rows - rows.row_cnt) <= 0.001 * rows.channel_rows)[found].all()
 
 
-@pytest.mark.parametrize(("tables", "stratum_size"), [("messy", 50_000), ("sample", 50_000), ("sample", 150)])
-def test_bootstrap_bounds_against_plain_resampling(spark, request, shared_mart, tables, stratum_size):
+@pytest.mark.parametrize(("tables", "block_size"), [("messy", 50_000), ("sample", 50_000), ("sample", 7)])
+def test_bootstrap_bounds_against_plain_resampling(spark, request, shared_mart, tables, block_size):
     folder, draw = request.getfixturevalue(tables), np.random.default_rng(1)
     groups = frame(defined("credit_per_customer", folder)).groupby(["crm_prod_nm", "channel_cd"]).amount
-    intervals = tuples(bootstrap_amount_intervals(spark, shared_mart(folder), stratum_size=stratum_size))
+    intervals = tuples(bootstrap_amount_intervals(spark, shared_mart(folder), block_size=block_size))
     assert [row[:2] for row in intervals] == list(groups.groups)
     for product, channel, count, mean, low, high in intervals:
         values = np.sort(groups.get_group((product, channel)))
@@ -77,6 +77,14 @@ def test_bootstrap_bounds_against_plain_resampling(spark, request, shared_mart,
         assert np.clip([low, high], limits[::2], limits[1::2]) == pytest.approx([low, high])
 
 
+def test_blocks_share_each_resample_as_one_multinomial():
+    draws = np.array([draws_in_block(1, 1000, 1000, block, 150, 20_000) for block in range(7)])
+    shares = np.array([0.15] * 6 + [0.1])
+    assert (draws.sum(axis=0) == 1000).all()
+    np.testing.assert_allclose(draws.mean(axis=1), 1000 * shares, atol=0.5)
+    np.testing.assert_allclose(np.cov(draws), 1000 * (np.diag(shares) - np.outer(shares, shares)), atol=5)
+
+
 def test_bootstrap_of_equal_values_has_no_width(spark, tmp_path):
     tables = Tables()
     for customer in range(7):

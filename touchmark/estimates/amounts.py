@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from touchmark.functions.tasks import runs_in_tasks
 from touchmark.operators.joins import lookup
+from touchmark.operators.ordering import number_within
 from touchmark.plans.mart import Mart, Source
 from touchmark.scratch import pin
 
@@ -38,25 +39,25 @@ def approx_issue_quantiles(
 
 
 def bootstrap_amount_intervals(
-    spark: SparkSession, source: Source, resamples: int = 2000, stratum_size: int = 50_000
+    spark: SparkSession, source: Source, resamples: int = 2000, block_size: int = 50_000
 ) -> DataFrame:
     """The credited money per addressed customer, by product and channel, with a 95% bootstrap interval.
 
-    A group of up to ``stratum_size`` customers is resampled as it is. A larger one is dealt by hash
-    into strata of about that size, which separate tasks resample, and their totals are added up.
-    The strata are random and large, so the spread of the mean is the same to within 1 / ``stratum_size``.
+    Every group gets the plain bootstrap, whatever its size. Its paying customers are cut into blocks of
+    ``block_size``, each resample's draws are dealt over the blocks by a multinomial, and one task per
+    block makes them. So ``block_size`` only sets the size of a task.
     """
     results = Mart.of(spark, source).results_by("customer_id", *_GROUP)
-    customers = pin(results.select("customer_id", *_GROUP, F.zeroifnull("issue_sum").alias("amount")))
+    customers = pin(results.select(*_GROUP, F.zeroifnull("issue_sum").alias("amount")))
     groups = customers.groupBy(_GROUP).agg(F.count("*").alias("customer_cnt"), F.sum("amount").alias("total"))
-    stratum = F.pmod(F.xxhash64("customer_id"), F.ceil(F.col("customer_cnt") / stratum_size))
+    paying = number_within(customers.where("amount != 0"), _GROUP, ["amount"])
     # Amounts go as cents, which doubles add without rounding, so the order of the rows cannot matter.
     bounds = (
-        lookup(customers, groups, _GROUP, "inner")
-        .select(*_GROUP, stratum.alias("stratum"), (F.col("amount") * 100).cast("double").alias("cents"))
-        .groupBy(*_GROUP, "stratum")
+        lookup(paying, groups, _GROUP, "inner")
+        .withColumns({"block": F.expr(f"(position - 1) div {block_size}"), "cents": F.expr("double(amount * 100)")})
+        .groupBy(*_GROUP, "customer_cnt", "group_size", "block")
         .applyInPandas(
-            lambda key, rows: resample_totals(key, rows, resamples),
+            lambda key, rows: resample_totals(key, rows, resamples, block_size),
             "crm_prod_nm string, channel_cd string, resample int, cents double",
         )
         .groupBy(*_GROUP, "resample")
@@ -68,17 +69,33 @@ def bootstrap_amount_intervals(
         )
     )
     totals = {"mean_sum": (F.col("total") * 100).cast("double"), "low_sum": F.col("low"), "high_sum": F.col("high")}
-    means = (cents / F.col("customer_cnt") / 100 for cents in totals.values())
-    return groups.join(bounds, _GROUP).select(*_GROUP, "customer_cnt", *means).toDF(*_GROUP, "customer_cnt", *totals)
+    means = (F.zeroifnull(cents) / F.col("customer_cnt") / 100 for cents in totals.values())
+    intervals = groups.join(bounds, _GROUP, "left").select(*_GROUP, "customer_cnt", *means)
+    return intervals.toDF(*_GROUP, "customer_cnt", *totals)
 
 
 @runs_in_tasks
-def resample_totals(key: tuple, stratum: pd.DataFrame, resamples: int) -> pd.DataFrame:
-    """The totals of so many resamples of one stratum. Draws of a zero add nothing and are only counted."""
-    product, channel, number = key
-    random = np.random.default_rng(zlib.crc32(f"{product}/{channel}/{number}".encode()))
-    cents = stratum["cents"].to_numpy()
-    paying = np.sort(cents[cents != 0])
-    draws = random.binomial(len(cents), len(paying) / len(cents), resamples)
-    totals = [random.choice(paying, count).sum() for count in draws]
+def resample_totals(key: tuple, rows: pd.DataFrame, resamples: int, block_size: int) -> pd.DataFrame:
+    """What one block of paying customers adds to each resample of its group."""
+    product, channel, customers, paying, block = key
+    seed = zlib.crc32(f"{product}/{channel}".encode())
+    random, cents = np.random.default_rng([seed, block, block + 1]), np.sort(rows["cents"].to_numpy())
+    draws = draws_in_block(seed, customers, paying, block, block_size, resamples)
+    totals = [random.choice(cents, count).sum() for count in draws]
     return pd.DataFrame({"crm_prod_nm": product, "channel_cd": channel, "resample": range(resamples), "cents": totals})
+
+
+def draws_in_block(seed: int, customers: int, paying: int, block: int, block_size: int, resamples: int) -> np.ndarray:
+    """How many of each resample's draws, one per customer, fall on one block of the paying customers.
+
+    The draws are split between two halves of the blocks again and again. Each split is seeded by the
+    blocks that it divides, so all tasks agree on it without hearing from each other.
+    """
+    draws = np.random.default_rng(seed).binomial(customers, paying / customers, resamples)
+    low, high = 0, -(-paying // block_size)
+    while high - low > 1:
+        middle = (low + high) // 2
+        share = (middle - low) * block_size / (min(high * block_size, paying) - low * block_size)
+        lower = np.random.default_rng([seed, low, high]).binomial(draws, share)
+        draws, low, high = (lower, low, middle) if block < middle else (draws - lower, middle, high)
+    return draws

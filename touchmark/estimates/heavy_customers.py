@@ -2,49 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+from math import ceil
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchmark.functions.tasks import runs_in_tasks
-from touchmark.operators.joins import lookup
 from touchmark.plans.mart import Mart, Source
-from touchmark.scratch import pin
 
 
 def approx_most_contacted_customers(spark: SparkSession, source: Source, error: float = 0.001) -> DataFrame:
     """The customers who take a large share of a channel's contact rows, such as catch-all records.
 
     Everyone above twice ``error`` of the channel's rows is listed, and no one below ``error``.
-    ``est_rows`` falls short of the true count by at most ``error`` of the channel's rows.
+    ``est_rows`` differs from the true count by less than half of ``error`` of the channel's rows.
 
-    Each batch of rows reports only the customers who exceed ``error`` of the channel within that
-    batch. What stays unreported cannot add up to more than the same share of the whole.
+    Each task keeps a frequent-items sketch per channel, and only the sketches are shuffled. One that
+    tracks m customers is off by at most 3.5 / m of the rows.
     """
-    rows = Mart.of(spark, source).table("contact_history").select("channel_cd", "customer_id").dropna()
-    counts = pin(
-        rows.mapInArrow(partial(frequent_in_batches, share=error), "channel_cd string, customer_id bigint, rows bigint")
-        .groupBy("channel_cd", "customer_id")
-        .agg(F.sum("rows").alias("est_rows"))
+    sketch = F.expr(f"approx_top_k(customer_id, {ceil(1 / error)}, {ceil(8 / error)})")
+    return (
+        Mart.of(spark, source)
+        .table("contact_history")
+        .dropna(subset=["channel_cd", "customer_id"])
+        .groupBy("channel_cd")
+        .agg(sketch.alias("top"), F.count("*").alias("channel_rows"))
+        .select("channel_cd", F.inline("top").alias("customer_id", "est_rows"), "channel_rows")
+        .where(F.col("est_rows") > F.col("channel_rows") * 1.5 * error)
     )
-    channels = counts.where("customer_id IS NULL").selectExpr("channel_cd", "est_rows AS channel_rows")
-    return lookup(counts.dropna(), channels, ["channel_cd"], "inner").where(
-        F.col("est_rows") > F.col("channel_rows") * error
-    )
-
-
-@runs_in_tasks
-def frequent_in_batches(batches: Iterable[pa.RecordBatch], share: float) -> Iterator[pa.RecordBatch]:
-    """For each batch, the rows of each channel under a null customer, and of each customer above ``share``."""
-    for batch in batches:
-        table = pa.table(batch)
-        channels = table.group_by("channel_cd", use_threads=False).aggregate([([], "count_all")])
-        customers = table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")])
-        channel_rows = channels["count_all"].take(pc.index_in(customers["channel_cd"], channels["channel_cd"]))
-        frequent = customers.filter(pc.greater(customers["count_all"], pc.multiply(channel_rows, share)))
-        counts = pa.concat_tables([frequent, channels], promote_options="default")
-        yield from counts.rename_columns({"count_all": "rows"}).to_batches()
