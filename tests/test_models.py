@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import defined, frame, run_sql, tuples
-from tests.tables import Tables
-from touchmark import Mart, Settings
+from tests.tables import Tables, at
+from touchmark import FitError, Mart, Settings
 from touchmark.catalog import JOB_GROUPS
 from touchmark.models import HOLDOUT_START
 from touchmark.models.allocation import allocate_offers_under_capacity
@@ -18,7 +18,7 @@ from touchmark.models.forecast import forecast_daily_requests
 from touchmark.models.issue_amounts import issue_amount_model
 from touchmark.models.labels import learn_campaign_labels
 from touchmark.models.recommendations import next_best_product
-from touchmark.models.response import contact_uplift_model, response_propensity_model
+from touchmark.models.response import ResponseModel, contact_uplift_model, response_propensity_model
 from touchmark.models.segments import customer_segments
 
 PRODUCTS = sorted(Settings().product_names)
@@ -93,6 +93,12 @@ def test_uplift_ignores_whether_the_touch_was_sent(spark, messy):
     assert tuples(contact_uplift_model(spark, messy), "uplift") == tuples(contact_uplift_model(spark, held), "uplift")
 
 
+def test_a_fit_that_has_not_converged_is_refused(spark, shared_mart, messy, monkeypatch):
+    monkeypatch.setattr(ResponseModel, "MAX_STEPS", 3)
+    with pytest.raises(FitError):
+        response_propensity_model(spark, shared_mart(messy))
+
+
 def test_touches_are_scored_without_any_history(spark, tmp_path):
     folder = Tables().touch(1, 1, "06-01").write(tmp_path)
     assert tuples(response_propensity_model(spark, folder), "responded", "score") == [(False, 0.5)]
@@ -142,6 +148,15 @@ def test_segments_are_a_tight_and_settled_clustering(spark, sample):
     assert (segments.distance**2).sum() < 0.35 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_the_rarest_profile_can_start_a_segment(spark, empty):
+    """Beside 600 similar profiles of two customers each stands one customer with another product."""
+    mixes = spark.range(1200).selectExpr("id AS customer_id", "explode(sequence(0, 50 + id % 600)) AS request")
+    usual = mixes.selectExpr("customer_id", "if(request = 0, 'pills', 'gepard') AS crm_prod_nm")
+    mart = Mart.of(spark, empty)
+    mart.current_requests = usual.union(spark.sql("SELECT -1, 'monkey'"))
+    assert tuples(customer_segments(spark, mart, 2).groupBy("segment").count(), "count") == [(1,), (1200,)]
+
+
 def test_fewer_profiles_than_segments(spark, tmp_path):
     tables = Tables().request(1, 1, None).request(2, 2, None).request(3, 3, None, "monkey")
     assert tuples(customer_segments(spark, tables.write(tmp_path))) == [(1, 1, 0, 0), (2, 1, 0, 0), (3, 1, 1, 0)]
@@ -203,6 +218,16 @@ def test_allocation_fills_the_channels_with_the_most_valuable_offers(spark, shar
     assert sorted(few.expected_sum) == sorted(everyone.expected_sum)[-50:]
 
 
+def test_allocation_takes_the_capacities_booked_for_the_next_wave(spark, tmp_path):
+    tables = Tables().request(1, 1, "01-02", issue=(1, "01-03", 100.0))
+    for customer in range(9):
+        tables.touch(customer, customer, "01-01")
+    for booking, wave, slots in [(1, "01-01", 7), (2, "02-01", 2), (2, "02-01", 2), (2, "02-01", 1), (3, "02-01", -1)]:
+        tables.add("channel_capacities", booking_id=booking, channel_cd="telepathy", wave_dttm=at(wave), slot_cnt=slots)
+    plan = allocate_offers_under_capacity(spark, tables.write(tmp_path))
+    assert tuples(plan, "channel_cd", "channel_capacity") == [("telepathy", 3)] * 3
+
+
 def test_allocation_respects_the_frequency_limit_and_the_register(spark, tmp_path):
     tables = Tables().touch(1, 1, "01-01").touch(2, 2, "01-01").request(1, 1, "01-02", issue=(1, "01-03", 100.0))
     tables.request(2, 3, "01-02", issue=(2, "01-03", 100.0))

@@ -161,3 +161,20 @@ def test_quotas_are_optimal(classes, capacities):
 def test_a_row_gives_up_its_best_option_if_that_raises_the_total(spark):
     rows = spark.createDataFrame([(1, [10, 9]), (2, [8, None]), (3, [1, 1])], "id int, worth array<bigint>")
     assert tuples(assign_within_capacity(rows, "id", F.col("worth"), [1, 1]), "id", "option") == [(1, 1), (2, 0)]
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_prices_give_the_total_of_the_exact_quotas(spark, seed):
+    draw = np.random.default_rng(seed)
+    values, capacities = draw.integers(-1, [4, 10**6][seed % 2], (150, 3)), draw.integers(0, 40 + 20 * seed, 3).tolist()
+    rows = spark.createDataFrame(list(enumerate(values.tolist())), "id int, worth array<bigint>")
+    ids, options = zip(*tuples(assign_within_capacity(rows, "id", F.col("worth"), capacities), "id", "option"))
+    assert len(set(ids)) == len(ids) and (np.bincount(options, minlength=3) <= capacities).all()
+    assert values[ids, options].sum() == (best_quotas(values, np.ones(150, int), capacities) * values).sum()
+
+
+def test_every_row_may_have_values_of_its_own(spark):
+    """The best 50,000 of 120,000 rows belong on the doubly valuable option, and the next 30,000 on the other."""
+    assigned = assign_within_capacity(spark.range(120_000), "id", F.expr("array(id, 2 * id)"), [30_000, 50_000])
+    spans = assigned.groupBy("option").agg(F.min("id"), F.max("id"), F.count("*"))
+    assert tuples(spans) == [(0, 40_000, 69_999, 30_000), (1, 70_000, 119_999, 50_000)]

@@ -1,13 +1,14 @@
 """Campaign response attribution on Spark: which contact earned each request, and what it brought."""
 
 from touchmark.config import NamingRule, Product, Settings
-from touchmark.errors import LoadError, ResumeError, SourceError
+from touchmark.errors import FitError, LoadError, ResumeError, SourceError
 from touchmark.plans.mart import Mart
 from touchmark.plans.report import campaign_response_report
 from touchmark.session import build_session
 from touchmark.sources.warehouse import Warehouse
 
 __all__ = [
+    "FitError",
     "LoadError",
     "Mart",
     "NamingRule",

@@ -11,3 +11,7 @@ class ResumeError(RuntimeError):
 
 class LoadError(RuntimeError):
     """A load cannot be applied to the stored tables as they are."""
+
+
+class FitError(RuntimeError):
+    """A model did not converge, so its scores cannot be trusted."""

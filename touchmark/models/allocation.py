@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchmark.audits.pressure import CONTACT_LIMIT, LIMIT_HOURS, sent_contacts
 from touchmark.functions.days import day_of, hours, midnight
-from touchmark.functions.measures import is_control, total
-from touchmark.models.habits import HABIT_LEVELS, habit_level, with_habits
+from touchmark.functions.measures import total
+from touchmark.models.habits import HABIT_LEVELS, daily_habits, habit_level, with_habits
 from touchmark.operators.capacity import assign_within_capacity
 from touchmark.operators.joins import grid, lookup, pile
 from touchmark.operators.touches import JOURNEY, delivered
@@ -22,7 +21,6 @@ from touchmark.scratch import pin
 
 # A habit level's response rate starts from this many touches at the rate of its product and channel.
 _PRIOR_TOUCHES = 50
-_USUAL_WEEKS = 4
 
 
 def allocate_offers_under_capacity(
@@ -38,17 +36,24 @@ def allocate_offers_under_capacity(
     Args:
         spark: The session to run in.
         source: The folder with the source tables, or a ``Mart``.
-        capacities: The contacts that each channel can send. By default, its mean of the last four weeks.
-        wave_day: The day of the wave; only what happened before it is used. By default, the day after
-            the last contact.
+        capacities: The contacts that each channel can send. By default, those booked for the wave
+            in ``channel_capacities``.
+        wave_day: The day of the wave; only what happened before it is used. By default, the first
+            booked wave after the last contact, or the day after that contact if ``capacities`` are given.
     """
     mart = Mart.of(spark, source)
     history, known = mart.table("contact_history"), list(mart.settings.channel_windows)
     if capacities is not None and (not capacities or set(capacities) - set(known) or min(capacities.values()) < 0):
         raise ValueError(f"Capacities must give 0 or more contacts to some of {known}, got {dict(capacities)}")
     next_day = F.date_add(day_of(F.max("contact_dttm")), 1)
-    start = midnight(F.lit(date.fromisoformat(wave_day) if wave_day else history.agg(next_day).first()[0]))
-    capacities = capacities or _usual_volumes(history, known, start)
+    day = date.fromisoformat(wave_day) if wave_day else history.agg(next_day).first()[0]
+    if capacities is None:
+        blocks = _booked_blocks(mart.table("channel_capacities"), known)
+        if not wave_day:
+            day = blocks.where(F.col("day") >= day).agg(F.min("day")).first()[0]
+        booked = dict(blocks.where(F.col("day") == day).groupBy("channel_cd").sum("slot_cnt").collect())
+        capacities = {channel: booked.get(channel, 0) for channel in known}
+    start = midnight(F.lit(day))
 
     channels = list(capacities)
     offers = _best_offers(_open_customers(mart, start), _offer_values(mart, channels, start), channels)
@@ -64,11 +69,10 @@ def allocate_offers_under_capacity(
     )
 
 
-def _usual_volumes(history: DataFrame, channels: Sequence[str], start: Column) -> dict[str, int]:
-    time = F.col("contact_dttm")
-    recent = history.where(~is_control() & (time >= start - hours(168 * _USUAL_WEEKS)) & (time < start))
-    counts = recent.agg(*(F.count_if(F.col("channel_cd") == channel) for channel in channels)).first()
-    return {channel: ceil(count / _USUAL_WEEKS) for channel, count in zip(channels, counts)}
+def _booked_blocks(bookings: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """Each block that allows contacts, once, with its wave's ``day``. Different blocks under one id all count."""
+    blocks = bookings.select("booking_id", "channel_cd", day_of("wave_dttm").alias("day"), "slot_cnt")
+    return blocks.where(F.col("channel_cd").isin(*channels) & (F.col("slot_cnt") > 0)).distinct()
 
 
 def _offer_values(mart: Mart, channels: Sequence[str], start: Column) -> DataFrame:
@@ -77,7 +81,7 @@ def _offer_values(mart: Mart, channels: Sequence[str], start: Column) -> DataFra
     products = mart.settings.product_names
     levels = grid(closed.sparkSession, crm_prod_nm=products, channel_cd=channels, own_habit=HABIT_LEVELS)
     counts = (
-        pile(levels, with_habits(closed, mart.requests))
+        pile(levels, with_habits(closed, daily_habits(closed, mart.requests)))
         .groupBy(levels.columns)
         .agg(F.count("responded").alias("touches"), F.count_if("responded").alias("responses"))
     )

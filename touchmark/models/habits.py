@@ -22,10 +22,15 @@ def habit_level(request_days: Column, observed_days: Column) -> Column:
     return F.greatest(F.ceil(2 * F.log2(rate)) + HABIT_LEVELS[-1], F.lit(0)).cast("int")
 
 
-def with_habits(touches: DataFrame, requests: DataFrame) -> DataFrame:
-    """Add the customer's ``own_habit`` for the touch's product and ``other_habit`` for all others.
+def with_habits(touches: DataFrame, habits: DataFrame) -> DataFrame:
+    """Add to each touch the ``daily_habits`` of its day."""
+    return lookup(touches.withColumn("day", day_of("window_start")), habits, [*JOURNEY, "day"]).drop("day")
 
-    Only requests dated before the touch's day count. ``touches`` is read twice.
+
+def daily_habits(touches: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each ``day`` with touches, the customer's ``own_habit`` for the product and ``other_habit`` for all others.
+
+    Only requests dated before that day count.
     """
     applied = requests.select(*JOURNEY, day_of("request_dt").alias("day"), F.lit(1).alias("applied")).dropna()
     dated = touches.withColumn("day", day_of("window_start"))
@@ -36,10 +41,9 @@ def with_habits(touches: DataFrame, requests: DataFrame) -> DataFrame:
         return F.count("applied").over(history.rangeBetween(Window.unboundedPreceding, -1))
 
     observed = F.datediff("day", applied.agg(F.min("day")).scalar())
-    habits = days.withColumns({"own": earlier(*JOURNEY), "all": earlier("customer_id")}).select(
+    return days.withColumns({"own": earlier(*JOURNEY), "all": earlier("customer_id")}).select(
         *JOURNEY,
         "day",
         habit_level(F.col("own"), observed).alias("own_habit"),
         habit_level(F.col("all") - F.col("own"), observed).alias("other_habit"),
     )
-    return lookup(dated, habits, [*JOURNEY, "day"]).drop("day")

@@ -11,9 +11,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchmark.errors import FitError
 from touchmark.functions.days import moment
 from touchmark.models import HOLDOUT_START
-from touchmark.models.habits import with_habits
+from touchmark.models.habits import daily_habits, with_habits
 from touchmark.operators.joins import grid, pile
 from touchmark.operators.touches import TOUCH_KEY
 from touchmark.plans.mart import Mart, Source
@@ -31,6 +32,8 @@ class ResponseModel:
     # The precision of the Gaussian prior that draws the coefficients of rare values toward zero.
     PENALTY = 8.0
     CELLS_PER_TASK = 100_000
+    # A fit ends when its loss stops falling. One that is still going after so many steps is refused.
+    MAX_STEPS = 5000
 
     def __init__(self, training: DataFrame, features: Mapping[str, Column]) -> None:
         self._features = dict(features)
@@ -45,11 +48,13 @@ class ResponseModel:
             weightCol="count",
             regParam=self.PENALTY / touch_cnt,
             standardization=False,
-            maxIter=30,
+            maxIter=self.MAX_STEPS,
             rawPredictionCol="",
             predictionCol="",
         )
         self._fitted = regression.fit(self._hasher.transform(cells).withColumn("label", F.col("responded").cast("int")))
+        if self._fitted.summary.totalIterations >= self.MAX_STEPS:
+            raise FitError(f"The response model did not converge in {self.MAX_STEPS} steps")
 
     def predict(self, touches: DataFrame, name: str) -> DataFrame:
         """Add the probability of a response as the column ``name``. Unseen feature values have no effect."""
@@ -86,7 +91,8 @@ def contact_uplift_model(spark: SparkSession, source: Source, holdout_start: str
 
 
 def _split_touches(mart: Mart, holdout_start: str) -> tuple[DataFrame, DataFrame]:
-    touches = pin(with_habits(mart.pin("dated_touches").dated_touches, mart.requests))
+    dated = mart.pin("dated_touches").dated_touches
+    touches = with_habits(dated, pin(daily_habits(dated, mart.requests)))
     start = moment(holdout_start)
     return touches.where(F.col("window_end") <= start), touches.where(F.col("contact_dttm") >= start)
 

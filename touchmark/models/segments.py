@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,16 +11,12 @@ from touchmark.functions.measures import repeatable_sum
 from touchmark.plans.mart import Mart, Source
 from touchmark.scratch import pin
 
-# Starting centres are picked among this many of the most common profiles. The passes use all profiles.
-_CANDIDATES = 500
-_MAX_PASSES = 100
-
 
 def customer_segments(spark: SparkSession, source: Source, segments: int = 5) -> DataFrame:
     """Each customer's k-means ``segment``, and the ``distance`` of their profile to the segment's mean.
 
     A profile holds each product's share of the customer's requests. Most customers have one of a few
-    profiles, so the passes run over the distinct profiles, weighted by their customers.
+    profiles, so the passes run over the distinct profiles, weighted by their customers, until they settle.
     """
     mart = Mart.of(spark, source)
     shares = [F.avg((F.col("crm_prod_nm") == name).cast("int")) for name in mart.settings.product_names]
@@ -32,10 +27,11 @@ def customer_segments(spark: SparkSession, source: Source, segments: int = 5) ->
     )
     profiles = pin(customers.groupBy("profile").count())
     centres = _starting_centres(profiles, segments) or [[0.0] * len(shares)]
-    for _ in range(_MAX_PASSES):
-        previous, centres = centres, _improved(profiles, centres)
-        if centres == previous:
-            break
+    # Each pass lowers the squared distances until none can, so the centres come to a state that they had before.
+    visited = []
+    while centres not in visited:
+        visited.append(centres)
+        centres = _improved(profiles, centres)
     return _assigned(customers, centres).select("customer_id", "request_cnt", "segment", "distance")
 
 
@@ -65,13 +61,12 @@ def _improved(profiles: DataFrame, centres: list[list[float]]) -> list[list[floa
 
 
 def _starting_centres(profiles: DataFrame, segments: int) -> list[list[float]]:
-    """Pick common profiles one by one, each time the one that leaves the least squared distance."""
-    common = profiles.orderBy(F.desc("count"), "profile").take(max(_CANDIDATES, segments))
-    if len(common) <= segments:
-        return [row["profile"] for row in common]
-    points, weights = (np.array(values) for values in zip(*common))
-    gaps = ((points[:, None] - points) ** 2).sum(axis=2)
-    chosen = [0]
-    while len(chosen) < segments:
-        chosen.append((np.minimum(gaps, gaps[chosen].min(axis=0)) @ weights).argmin())
-    return points[chosen].tolist()
+    """The commonest profile, then each time the one whose customers add most to the squared distances."""
+    centres = [row["profile"] for row in profiles.orderBy(F.desc("count"), "profile").take(1)]
+    while 0 < len(centres) < segments:
+        remaining = _assigned(profiles, centres).where("distance > 0")
+        farthest = remaining.orderBy(F.expr("-count * distance * distance"), "profile").first()
+        if farthest is None:
+            break
+        centres.append(farthest["profile"])
+    return centres

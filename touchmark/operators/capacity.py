@@ -1,46 +1,108 @@
-"""Give each row one of a few options, or none, for the greatest total value within the options' capacities."""
+"""Give each row one of a few options, or none, for the greatest total value within the options' capacities.
+
+Each option gets a price, and each row takes an option with the greatest value less price. At the
+prices that minimise the dual of this transportation problem, such choices can fill every priced
+option exactly and overfill none, and they are then optimal. Spark finds the prices by aggregates, so
+the rows may have any number of different values.
+"""
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Sequence
+from itertools import accumulate
+from math import inf
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchmark.operators.joins import lookup
+from touchmark.functions.measures import greatest_of
 from touchmark.operators.ordering import number_within
 from touchmark.scratch import pin
 
-MAX_CLASSES = 100_000
+# A pass tells price steps apart by their leading bits, which bounds its histogram. Later passes refine them.
+_STEP_BITS = 8
 
 
 def assign_within_capacity(rows: DataFrame, key: str, values: Column, capacities: Sequence[int]) -> DataFrame:
-    """The rows that get an option, with its index as ``option``.
+    """The rows that get an option, with its index as ``option``. No other choice has a greater total.
 
     ``values`` is an array of whole numbers with the row's value for each option; null rules one out.
-    Rows with equal values are interchangeable and form a class. The problem is solved exactly for the
-    classes, and Spark deals each class's quotas out to its rows in the order of a hash of ``key``.
-
-    Raises:
-        ValueError: There are more than ``MAX_CLASSES`` classes, so the values need to be coarser.
+    Rows that are indifferent between the same options share them out in the order of a hash of ``key``.
     """
     valued = pin(rows.withColumn("_values", F.transform(values, F.zeroifnull).cast("array<bigint>")))
-    classes = valued.groupBy("_values").count().orderBy("_values").take(MAX_CLASSES + 1)
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"The rows have more than {MAX_CLASSES} different sets of values")
-    worth = np.array([row["_values"] for row in classes], dtype=np.int64).reshape(-1, len(capacities))
-    quotas = best_quotas(worth, np.array([row["count"] for row in classes], dtype=np.int64), capacities)
-
-    columns = {"_values": worth.tolist(), "_ends": quotas.cumsum(axis=1).tolist()}
-    plan = pa.table({name: pa.array(lists, pa.list_(pa.int64())) for name, lists in columns.items()})
-    served = lookup(valued, rows.sparkSession.createDataFrame(plan).where("array_max(_ends) > 0"), ["_values"], "inner")
-    placed = number_within(served, ["_values"], [F.xxhash64(key), key])
-    option = F.size(F.filter("_ends", lambda end: end < F.col("position")))
+    prices = _clearing_prices(pin(valued.groupBy("_values").count()), capacities)
+
+    # An option that suits a row scores once if the row must be served, and once if the option must be filled.
+    gains = _gains(prices)
+    best = greatest_of([*gains, F.lit(0)])
+    urges = (F.when(gain == best, (best > 0).cast("int") + int(price > 0)) for gain, price in zip(gains, prices))
+    willing = valued.withColumn("_urges", F.array(*map(F.zeroifnull, urges))).where("array_max(_urges) > 0")
+    kinds = sorted(willing.groupBy("_urges").count().collect())
+    scores = np.array([row["_urges"] for row in kinds], dtype=np.int64).reshape(-1, len(capacities))
+    quotas = best_quotas(scores, np.array([row["count"] for row in kinds], dtype=np.int64), capacities) * (scores > 0)
+
+    kind = F.array_position(_table(scores), F.col("_urges").cast("array<bigint>")).cast("int")
+    option = F.size(F.filter(F.get(_table(quotas.cumsum(axis=1)), kind - 1), lambda end: end < F.col("position")))
+    placed = number_within(willing, ["_urges"], [F.xxhash64(key), key])
     return placed.where(option < len(capacities)).select(*rows.columns, option.alias("option"))
 
 
+def _table(numbers: np.ndarray) -> Column:
+    return F.from_json(F.lit(json.dumps(numbers.tolist())), "array<array<bigint>>")
+
+
+def _gains(prices: Sequence[int]) -> list[Column]:
+    return [F.col("_values")[option] - price for option, price in enumerate(prices)]
+
+
+def _clearing_prices(classes: DataFrame, capacities: Sequence[int]) -> list[int]:
+    """Raise or lower the prices of one set of options at a time, for as long as that lowers the dual.
+
+    The dual is L-natural convex (Murota, "Discrete Convex Analysis"), so where no such move helps, it is least.
+    """
+    options = range(len(capacities))
+    sets = [[option for option in options if bits >> option & 1] for bits in range(1, 1 << len(options))]
+    prices = [0] * len(options)
+    while True:
+        leads = _leads(classes, prices, sets)
+        saving, step, moved = max(
+            (*_best_step(leads[number], sum(capacities[o] for o in chosen), min(prices[o] for o in chosen)), chosen)
+            for number, chosen in enumerate(sets)
+        )
+        if saving <= 0:
+            return prices
+        prices = [price + step * (option in moved) for option, price in enumerate(prices)]
+
+
+def _leads(classes: DataFrame, prices: list[int], sets: list[list[int]]) -> dict[int, dict[int, int]]:
+    """For each set of options, the rows by how far their best gain in it exceeds their best without it."""
+    gains = _gains(prices)
+
+    def lead(chosen: list[int]) -> Column:
+        others = (gain for option, gain in enumerate(gains) if option not in chosen)
+        return greatest_of(gains[option] for option in chosen) - greatest_of([*others, F.lit(0)])
+
+    each = classes.select(F.posexplode(F.array(*map(lead, sets))).alias("number", "lead"), "count")
+    toward_zero = F.expr(f"lead - lead % shiftleft(1L, greatest(length(bin(abs(lead))) - {_STEP_BITS}, 0))")
+    histograms: dict[int, dict[int, int]] = defaultdict(dict)
+    for number, rounded, count in each.groupBy("number", toward_zero).sum("count").collect():
+        histograms[number][rounded] = count
+    return histograms
+
+
+def _best_step(leads: dict[int, int], capacity: int, lowest_price: int) -> tuple[int, int]:
+    """About how far the dual falls, and the shortest price step at which a set's demand meets its capacity."""
+    falling = sorted(leads, reverse=True)
+    demands = list(accumulate((leads[lead] for lead in falling), initial=0))
+    last_in, first_out = ([inf, *falling, -inf][bisect_left(demands, place)] for place in (capacity, capacity + 1))
+    step = max(min(max(first_out, 0), last_in), -lowest_price)
+    return sum(rows * (max(lead, 0) - max(lead - step, 0)) for lead, rows in leads.items()) - step * capacity, step
+
+
 def best_quotas(values: np.ndarray, sizes: np.ndarray, capacities: Sequence[int]) -> np.ndarray:
     """How many rows of each class get each option: a transportation problem, solved by best augmenting paths.
 
