@@ -24,7 +24,12 @@ SAME_AS = {
     "union_products": "normalize_requests",
     "write_responses": "attribute_responses",
 }
-TESTED_ELSEWHERE = {"replace_product_responses", "draw_control_group", "markov_campaign_attribution"}
+TESTED_ELSEWHERE = {
+    "replace_product_responses",
+    "publish_report_tables",
+    "draw_control_group",
+    "markov_campaign_attribution",
+}
 
 
 def names(*groups: str) -> list[str]:
@@ -50,3 +55,8 @@ def test_on_the_sample_through_a_shared_mart(spark, sample, shared_mart, name):
 @pytest.mark.parametrize("name", names("Report", "Audits", "Analytics"))
 def test_on_empty_tables(spark, empty, name):
     check(spark, name, empty)
+
+
+def test_the_daily_leaders_stand_for_all_covering_pairs(spark, messy):
+    counts = JOBS["match_response_window"](spark, messy).toArrow()["touch_cnt"].to_pylist()
+    assert sum(counts) == defined("covering_pairs", messy).num_rows > len(counts)

@@ -14,6 +14,7 @@ from tests.support import assert_same_rows, configured, tuples
 from tests.tables import Tables
 from touchmark import Mart, Warehouse
 from touchmark.catalog import JOB_GROUPS, JOBS
+from touchmark.operators import joins, timeline
 from touchmark.operators.joins import attach, lookup, pile
 from touchmark.operators.ordering import number_rows
 from touchmark.plans.report import attribute_responses
@@ -28,9 +29,22 @@ CLUSTER_LIKE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
+# The two jobs left out only store what the report's own plans give.
 WHOLE_JOBS = [
-    name for name, job in JOBS.items() if job not in JOB_GROUPS["Single steps"] and name != "replace_product_responses"
+    name
+    for name, job in JOBS.items()
+    if job not in JOB_GROUPS["Single steps"] and name not in ("replace_product_responses", "publish_report_tables")
 ]
+# The jobs that plan differently for crowded keys, busy keys or long timelines.
+SKEW_AWARE_JOBS = [
+    "campaign_response_report",
+    "contact_pressure_breaches",
+    "batch_follow_up_effect",
+    "channel_paths_to_request",
+    "markov_campaign_attribution",
+    "prior_touch_attribution",
+]
+GLOBAL_WINDOW = r"windowspecdefinition\((?:specifiedwindowframe|[^,]+ (?:ASC|DESC) NULLS)"
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -44,8 +58,8 @@ def largest_task_share(rows: DataFrame) -> float:
     return sizes.max() / sizes.sum()
 
 
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_no_cross_join_unchecked_broadcast_global_window_or_row_udf(spark, empty, monkeypatch, name):
+def all_plans(spark, name: str, folder: str, monkeypatch) -> str:
+    """The plans of all that a job pins, stores and returns, when Spark broadcasts nothing by itself."""
     plans, frame_type = [], type(spark.range(0))
 
     def record(rows: DataFrame, *_, **__) -> DataFrame:
@@ -56,10 +70,75 @@ def test_no_cross_join_unchecked_broadcast_global_window_or_row_udf(spark, empty
     monkeypatch.setattr(frame_type, "checkpoint", record)
     monkeypatch.setattr(TableStore, "replace", lambda store, table, rows, **_: record(rows))
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plans.append(plan_of(JOBS[name](spark, empty)))
-    text = "\n".join(plans)
-    assert not re.findall(r"CartesianProduct|Broadcast\w+|BatchEvalPython", text)
-    assert not re.findall(r"windowspecdefinition\((?:specifiedwindowframe|[^,]+ (?:ASC|DESC) NULLS)", text)
+        plans.append(plan_of(JOBS[name](spark, folder)))
+    return "\n".join(plans)
+
+
+@pytest.mark.parametrize("name", WHOLE_JOBS)
+def test_no_cross_join_unchecked_broadcast_global_window_or_row_udf(spark, empty, monkeypatch, name):
+    plans = all_plans(spark, name, empty, monkeypatch)
+    assert not re.findall(rf"CartesianProduct|Broadcast\w+|BatchEvalPython|{GLOBAL_WINDOW}", plans)
+
+
+@pytest.mark.parametrize("name", SKEW_AWARE_JOBS)
+def test_plans_for_skewed_rows_broadcast_only_counted_keys(spark, messy, monkeypatch, name):
+    monkeypatch.setattr(joins, "_SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(joins, "_CROWDED_ROWS", 5)
+    monkeypatch.setattr(timeline, "_LONG_TIMELINE", 20)
+    monkeypatch.setattr(timeline.count_between, "__defaults__", (10,))
+    plans = all_plans(spark, name, messy, monkeypatch)
+    assert "_piece_86400" in plans
+    assert not re.findall(rf"CartesianProduct|NestedLoop|BatchEvalPython|{GLOBAL_WINDOW}", plans)
+    assert set(re.findall(r"BroadcastHashJoin (\w+) Build", plans)) <= {"LeftSemi", "LeftAnti"}
+
+
+@pytest.mark.parametrize(
+    ("name", "scans", "shuffles"),
+    [("union_products", 1, 0), ("approx_most_contacted_customers", 1, 1), ("last_touch_winners", 7, 20)],
+)
+def test_scans_and_shuffles_without_any_broadcast(spark, messy, monkeypatch, name, scans, shuffles):
+    plans = all_plans(spark, name, messy, monkeypatch)
+    assert [len(re.findall(rf"\(\d+\) {node}", plans)) for node in ("Scan parquet", "Exchange")] == [scans, shuffles]
+    assert "Arrow" not in plans
+
+
+def test_a_catch_all_customer_is_never_listed_or_counted_in_one_task(spark, empty, monkeypatch):
+    contacts = spark.range(240_000, numPartitions=16).selectExpr(
+        "id AS contact_id",
+        "if(id % 3 = 0, 0, id % 30000) AS customer_id",
+        "TIMESTAMP_NTZ '2024-01-01 00:00:00' + id * INTERVAL 1 MINUTE AS contact_dttm",
+    )
+    mart = Mart.of(spark, empty)
+    mart = mart.with_tables(contact_history=pile(contacts, mart.table("contact_history")))
+    largest_groups, pinned, pin = [], [], timeline.pin
+    in_lists, windowed = timeline._count_in_lists, timeline._Running._windowed
+
+    def measure(rows: DataFrame, keys) -> DataFrame:
+        largest_groups.append(rows.groupBy(*keys).count().agg(F.max("count")).first()[0])
+        return rows
+
+    def pin_and_note(rows: DataFrame) -> DataFrame:
+        pinned.append(pin(rows))
+        return pinned[-1]
+
+    monkeypatch.setattr(timeline, "pin", pin_and_note)
+    monkeypatch.setattr(timeline, "_count_in_lists", lambda r, e, keys, *rest: in_lists(r, measure(e, keys), keys, *rest))
+    monkeypatch.setattr(timeline._Running, "_windowed", lambda s, r, keys, *rest: windowed(s, measure(r, keys), keys, *rest))
+    breaches = JOBS["contact_pressure_breaches"](spark, mart)
+    assert tuples(breaches.groupBy("customer_id").agg(F.count("*"), F.max("recent_cnt"))) == [(0, 79_995, 3360)]
+    assert len(largest_groups) > 2 and max(filter(None, largest_groups)) < 1500
+    assert pinned and all(rows.where("customer_id != 0").isEmpty() for rows in pinned)
+
+
+def test_any_number_of_crowded_keys_take_the_inner_join(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(joins, "_CROWDED_ROWS", 100)
+    routed, split_by = [], joins.split_by
+    monkeypatch.setattr(joins, "split_by", lambda rows, keys: routed.append(keys.count()) or split_by(rows, keys))
+    rows = spark.range(100).selectExpr("nullif(id, 7) AS key")
+    table = spark.range(6010).selectExpr("if(id < 6000, id % 60, id - 5930) AS key", "id")
+    assert_same_rows(attach(rows, table, ["key"]), rows.join(table, "key", "left"))
+    assert routed == [60, 60]
 
 
 def test_winners_are_narrowed_down_before_each_shuffle(spark, messy):

@@ -14,6 +14,7 @@ from touchmark.operators.touches import JOURNEY, TOUCH_FLAGS
 from touchmark.operators.windows import covering_pairs
 from touchmark.scratch import pin
 
+_TOUCH_DAY = [*JOURNEY, "channel_cd", "window_start"]
 _ISSUE_COLUMNS = ["issue_id", "issue_dt", "start_dt", "issue_sum"]
 _WON_COLUMNS = [APPLICANT, "product_nm", "request_id", "request_dt", *_ISSUE_COLUMNS]
 
@@ -54,8 +55,14 @@ def daily_leaders(touches: DataFrame) -> DataFrame:
 
     The others have the same window as their leader and lose to it on every request.
     """
-    keys = [*JOURNEY, "channel_cd", "window_start"]
-    return best_per_key(touches.dropna(subset="window_end"), keys, [*latest_touch(), *smallest_first("campaign_nm")])
+    order = [*latest_touch(), *smallest_first("campaign_nm")]
+    return best_per_key(touches.dropna(subset="window_end"), _TOUCH_DAY, order)
+
+
+def counted_leaders(touches: DataFrame) -> DataFrame:
+    """The daily leaders with ``touch_cnt``, the number of touches that each stands for, itself included."""
+    counts = touches.groupBy(_TOUCH_DAY).agg(F.count("*").alias("touch_cnt"))
+    return lookup(daily_leaders(touches), counts, _TOUCH_DAY, "inner")
 
 
 def candidate_pairs(touches: DataFrame, requests: DataFrame) -> DataFrame:

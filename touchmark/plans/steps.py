@@ -13,14 +13,14 @@ from touchmark.functions.casts import cast_columns
 from touchmark.operators import attribution, mobile, report, touches
 from touchmark.operators import communications as enrich
 from touchmark.operators.dictionary import classify
-from touchmark.operators.joins import pile
+from touchmark.operators.windows import covering_pairs
 from touchmark.plans import report as jobs
 from touchmark.plans.mart import Mart, Source
 from touchmark.plans.relations import filter_requests_by_tariff, normalize_requests
 from touchmark.plans.stages import Stage
 from touchmark.schemas import ID, SOURCE_TABLES, TIME
 from touchmark.scratch import pin
-from touchmark.sources.store import TableStore
+from touchmark.sources.store import open_store
 
 # Sources
 
@@ -53,10 +53,8 @@ def filter_requests_like(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def union_products(spark: SparkSession, source: Source) -> DataFrame:
-    """The requests that runs for one product at a time see, stacked."""
-    mart = Mart.of(spark, source)
-    settings = mart.settings
-    return pile(*(normalize_requests(spark, mart, settings.for_product(name)) for name in settings.product_names))
+    """The requests of all products as one table, each row tagged with its product in a single scan."""
+    return normalize_requests(spark, source)
 
 
 # Outbound contacts
@@ -188,9 +186,13 @@ def response_window_bounds(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def match_response_window(spark: SparkSession, source: Source) -> DataFrame:
-    """Request rows with the touches that compete for them: the latest of each channel and covering day."""
-    mart = Mart.of(spark, source)
-    return attribution.candidate_pairs(mart.touches, mart.requests).select(attribution.WINNER_COLUMNS)
+    """Request rows with the touches that compete for them: the latest of each channel and covering day.
+
+    ``touch_cnt`` is the number of touches of that channel and day, so it adds up to all covering pairs.
+    """
+    mart = Mart.of(spark, source).pin("touches")
+    pairs = covering_pairs(attribution.counted_leaders(mart.touches), mart.requests)
+    return pairs.select(*attribution.WINNER_COLUMNS, "touch_cnt")
 
 
 def attach_responses(spark: SparkSession, source: Source) -> DataFrame:
@@ -220,7 +222,8 @@ def rollup_responses(spark: SparkSession, source: Source) -> DataFrame:
 def attach_response_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Communications with their measures: the report, without replacing any stored table."""
     mart = Mart.of(spark, source)
-    return report.attach_measures(union_channels(spark, mart), count_batch_contacts(spark, mart))
+    communications = jobs.build_communications(spark, mart)
+    return report.attach_measures(communications, jobs.responses_to(communications, mart))
 
 
 # Storing
@@ -233,7 +236,7 @@ def materialize_table(spark: SparkSession, source: Source, output: str | None =
 
 def append_table(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the outbound communications, append the app's, and return the whole table."""
-    mart, store = Mart.of(spark, source), TableStore(spark, output)
+    mart, store = Mart.of(spark, source), open_store(spark, output)
     stored = materialize_table(spark, mart, store.root)
     jobs.append_mobile_contacts(spark, mart, store.root)
     return store.read(Stage.COMMUNICATIONS.table, stored.schema)
@@ -241,5 +244,5 @@ def append_table(spark: SparkSession, source: Source, output: str | None = None)
 
 def write_responses(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the outbound communications and the responses to them, and return the responses."""
-    mart, store = Mart.of(spark, source), TableStore(spark, output)
+    mart, store = Mart.of(spark, source), open_store(spark, output)
     return jobs.store_responses(jobs.responses_to(materialize_table(spark, mart, store.root), mart), store)
