@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from touchmark.analytics.campaigns import best_campaigns_per_month, branch_response_subtotals, campaign_performance
 from touchmark.analytics.contacts import batch_follow_up_effect, contact_fatigue_curve, daily_channel_delivery
 from touchmark.analytics.control_groups import control_group_uplift, draw_control_group
+from touchmark.analytics.costs import campaign_return_on_cost
 from touchmark.analytics.credit_rules import multi_touch_credit, prior_touch_attribution
 from touchmark.analytics.customers import customer_response_profile, weekly_cohort_conversion
 from touchmark.analytics.demand import monthly_tariff_funnel, product_basket_rules, time_to_issue_curve
@@ -42,7 +43,7 @@ from touchmark.models.labels import learn_campaign_labels
 from touchmark.models.recommendations import next_best_product
 from touchmark.models.response import contact_uplift_model, response_propensity_model
 from touchmark.models.segments import customer_segments
-from touchmark.plans import relations, report, stages, steps
+from touchmark.plans import publishing, relations, report, stages, steps
 from touchmark.streaming.communications import LiveCommunications
 from touchmark.streaming.episodes import ContactEpisodes
 from touchmark.streaming.totals import HourlyContactCounts, SlidingIssueTotals
@@ -54,6 +55,7 @@ JOB_GROUPS: dict[str, list[Job]] = {
     "Report": [
         report.campaign_response_report,
         report.report_with_rebuilt_dictionary,
+        publishing.publish_report_tables,
         stages.stage_contacts_with_branch,
         stages.stage_offers_and_reactions,
         stages.stage_offer_products,
@@ -84,6 +86,7 @@ JOB_GROUPS: dict[str, list[Job]] = {
     ],
     "Analytics": [
         campaign_performance,
+        campaign_return_on_cost,
         branch_response_subtotals,
         best_campaigns_per_month,
         control_group_uplift,
