@@ -46,7 +46,7 @@ def odd_rows() -> list[tuple]:
         (5, " \t\r\n\v\f", None, "a"),
         (6, prose(5, 60_000), None, "a"),
         (7, "q" * 200_000, None, "c"),
-        (8, "﻿😀 \0 İstanbul ÄÖ x", None, "c"),
+        (8, "\ufeff😀 \0 İstanbul ÄÖ x", None, "c"),
         (None, None, None, None),
     ]
     return [(*row, None if row[1] is None else len(row[1])) for row in rows]

@@ -27,7 +27,8 @@ def record(version: int, url: bytes, date: bytes, block: bytes, content_type: by
 
 
 def version_block(version: int) -> bytes:
-    return record(version, b"filedesc://made-up.arc", b"19960923142103", b"%d 0 Test\nLegend\n" % version, b"text/plain")
+    block = b"%d 0 Test\nLegend\n" % version
+    return record(version, b"filedesc://made-up.arc", b"19960923142103", block, b"text/plain")
 
 
 OLDER = [

@@ -50,9 +50,9 @@ def test_colliding_hashes_mark_nothing(monkeypatch):
 
 def test_spans_are_cut_by_code_points(spark):
     benchmark = spark.createDataFrame([(1, "zwölf boxkämpfer jagen viktor")], BENCHMARK).coalesce(1)
-    docs = documents(spark, ["﻿😀 né: Zwölf Boxkämpfer,\njagen Viktor! 😀", "zwölf boxkämpfer", "jagen", None])
+    docs = documents(spark, ["\ufeff😀 né: Zwölf Boxkämpfer,\njagen Viktor! 😀", "zwölf boxkämpfer", "jagen", None])
     assert tuples(cut_contamination(docs.coalesce(1), benchmark, window_words=3)) == [
-        (0, "﻿😀 né: […]! 😀"),
+        (0, "\ufeff😀 né: […]! 😀"),
         (1, "zwölf boxkämpfer"),
         (2, "jagen"),
         (3, None),

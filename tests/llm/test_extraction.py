@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from itertools import product
+from itertools import compress, product
 
 import numpy as np
 import pytest
@@ -73,7 +73,7 @@ def test_likelihood_gradient_and_decoding_equal_brute_force():
 
         def score(chain: Chain, labels, field: Crf = field) -> float:
             moves = sum(field.transitions[edge][a][b] for edge, a, b in zip(chain.edges[1:], labels, labels[1:]))
-            return moves + sum(field.weights[name] * label for step, label in zip(chain.features, labels) for name in step)
+            return moves + sum(field.weights[name] for step in compress(chain.features, labels) for name in step)
 
         expected = 0
         for chain in chains:

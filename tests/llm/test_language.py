@@ -13,7 +13,8 @@ from touchmark.llm.queries import document_languages, read_table
 @pytest.fixture(scope="module")
 def labelled(spark):
     rows = [(prose(seed, 200, lang), lang) for lang in SYLLABLES for seed in range(100, 130)]
-    return spark.createDataFrame([*rows, ("123", "digits"), (None, "nothing"), ("words", None)], "text string, lang string")
+    rows += [("123", "digits"), (None, "nothing"), ("words", None)]
+    return spark.createDataFrame(rows, "text string, lang string")
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +41,7 @@ def test_the_whole_text_decides(spark, model):
 
 def test_texts_in_no_learnt_language_are_rejected(spark, model):
     assert list(model.dictionaries) == ["east", "north", "south"]
-    texts = [None, "", "12 + 3 ́", "αυτό δεν το έμαθε ποτέ κανείς εδώ"]
+    texts = [None, "", "12 + 3 \u0301", "αυτό δεν το έμαθε ποτέ κανείς εδώ"]
     assert verdicts(spark, model, texts) == [("und", True), ("und", True), ("und", True), ("east", True)]
 
 

@@ -26,7 +26,8 @@ class TextbookModel:
     def __init__(self, texts: list[str | None], order: int) -> None:
         self.order = order
         lines = [(START, *plain_words(text), END) for text in texts]
-        raw = Counter(line[end - n : end] for line in lines for end in range(2, len(line) + 1) for n in range(1, min(order, end) + 1))
+        ends = ((line, end) for line in lines for end in range(2, len(line) + 1))
+        raw = Counter(line[end - n : end] for line, end in ends for n in range(1, min(order, end) + 1))
         continued = Counter(gram[1:] for gram in raw)
         self.after = defaultdict(dict)
         for gram, count in raw.items():
@@ -34,7 +35,8 @@ class TextbookModel:
         self.discounts = [self._discounts(length) for length in range(order)]
 
     def _discounts(self, length: int) -> list[float]:
-        n = Counter(count for context, words in self.after.items() if len(context) == length for count in words.values())
+        followers = (words for context, words in self.after.items() if len(context) == length)
+        n = Counter(count for words in followers for count in words.values())
         if all(n[k] for k in (1, 2, 3, 4)):
             estimates = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)]
             if min(estimates) > 0:
@@ -51,7 +53,8 @@ class TextbookModel:
 
     def score(self, text: str | None) -> float:
         line = (START, *plain_words(text), END)
-        return sum(log10(self.probability(line[max(at - self.order + 1, 0) : at], line[at])) for at in range(1, len(line)))
+        contexts = (line[max(at - self.order + 1, 0) : at] for at in range(1, len(line)))
+        return sum(map(log10, map(self.probability, contexts, line[1:])))
 
 
 TRAINING = [*(prose(seed, seed % 90) for seed in range(400)), *[prose(7, 7)] * 3, None, "sk " * 50]

@@ -39,7 +39,7 @@ def test_every_close_pair_is_found_once(spark, distance, block_rows):
     centres = [0, 2**64 - 1, draw.getrandbits(64)]
     flips = [sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 5))) for _ in range(150)]
     prints = {centre ^ flip for centre in centres for flip in flips}
-    close = [sorted(map(signed, pair)) for pair in combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= distance]
+    close = [sorted([signed(a), signed(b)]) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= distance]
     rows = spark.createDataFrame([(signed(value),) for value in prints], "fingerprint long")
     assert sorted(map(sorted, simhash.close_fingerprints(rows, distance, block_rows).collect())) == sorted(close)
 

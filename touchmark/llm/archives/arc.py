@@ -13,10 +13,9 @@ from typing import BinaryIO
 _MAX_LINE_BYTES = 1 << 20
 # Old crawlers left spaces in URLs and content types, so the date and the numbers anchor a line.
 _COMMON = rb"(?P<url>.+?) (?P<ip>\S+) (?P<date>\d{12,17}) (?P<content_type>.{0,255}?) "
-_HEADER_LINES = {
-    2: re.compile(_COMMON + rb"(?P<status>\d+|-) (?P<checksum>\S+) (?P<location>\S+) \d+ \S+ (?P<length>\d{1,18})\r?\n"),
-    1: re.compile(_COMMON + rb"(?P<length>\d{1,18})\r?\n"),
-}
+_ADDED_IN_VERSION_2 = rb"(?P<status>\d+|-) (?P<checksum>\S+) (?P<location>\S+) \d+ \S+ "
+_LENGTH = rb"(?P<length>\d{1,18})\r?\n"
+_HEADER_LINES = {2: re.compile(_COMMON + _ADDED_IN_VERSION_2 + _LENGTH), 1: re.compile(_COMMON + _LENGTH)}
 
 
 @dataclass(frozen=True)

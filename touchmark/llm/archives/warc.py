@@ -62,7 +62,8 @@ def translate(source: str, record: ArcRecord, original: Mapping[str, str] | None
     An HTTP or DNS answer becomes a ``response``, the version block ``metadata``, and anything else a ``resource``.
     """
     own, (head, payload) = identity(source, record), split_block(record.block)
-    kind = "metadata" if record.is_version_block else "response" if head or own["url"].startswith("dns:") else "resource"
+    is_answer = head or own["url"].startswith("dns:")
+    kind = "metadata" if record.is_version_block else "response" if is_answer else "resource"
     declared_type = _printable(record.fields["content_type"], " ")
     content_type = declared_type if "/" in declared_type else "application/octet-stream"
     headers = {

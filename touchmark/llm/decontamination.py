@@ -110,7 +110,8 @@ def benchmark_hits(
         if number == 0:
             docs = docs.withColumn(found, hits)
         else:
-            docs = pin(docs).withColumn(latest, hits).withColumn(found, _merge(F.col(found), F.col(latest))).drop(latest)
+            both = pin(docs).withColumn(latest, hits)
+            docs = both.withColumn(found, _merge(F.col(found), F.col(latest))).drop(latest)
     docs = docs.withColumn(found, F.col(found).withField("n_hit", _covered_words(F.col(found)["spans"])))
     return docs if into == found else docs.withColumn(into, F.col(found)).drop(found)
 

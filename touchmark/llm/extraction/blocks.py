@@ -66,7 +66,7 @@ class Page:
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked, self._in_link = 0, False
-        self._read(_ENDLESS_REFERENCE.sub("�", html.removeprefix("﻿")))
+        self._read(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
 
     def _read(self, html: str) -> None:
         position, never_closed = 0, set()

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from touchmark.llm.extraction.blocks import Block, Element, Page
 
-# Tags and words of class, id and role names that sites commonly give to the parts around an article, and to the article.
+# Tags, and words in class, id and role names, that sites commonly use around an article and for the article itself.
 _FRAME_WORDS = frozenset(
     "ad ads advert advertisement alert aside banner breadcrumb breadcrumbs byline comment comments complementary "
     "consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer form gdpr hidden legal "
@@ -41,7 +41,7 @@ def block_features(page: Page) -> list[list[str]]:
     """The features of each block.
 
     Two elements serve as landmarks: the *core* holds the most text in blocks of its own, and the
-    *story* is the smallest element that holds the headline and more than a little besides.
+    *story* is the smallest element that holds the headline and text below it.
     """
     inside, own = Counter(), Counter()
     for block in page.blocks:
@@ -56,7 +56,8 @@ def block_features(page: Page) -> list[list[str]]:
     headline = max(headlines, key=inside.get, default=None)
     around_headline = _lineage(headline)
     story = next((outer for outer in around_headline[1:] if _is_story(outer, inside[outer] - inside[headline])), None)
-    wrappers = {outer for outer in around_headline or _lineage(core) if inside[outer] > total * (0.5 if headline else 0.9)}
+    wrapped = total * (0.5 if headline else 0.9)
+    wrappers = {outer for outer in around_headline or _lineage(core) if inside[outer] > wrapped}
 
     ancestries: dict[Element | None, _Ancestry] = {None: _Ancestry()}
     for element in page.elements:

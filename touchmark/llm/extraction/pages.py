@@ -31,9 +31,11 @@ def train_extractor(
     is null are unlabelled and teach nothing. Without any, the model keeps no block.
     """
     describe = map_texts(html_col, lambda: _describe, "array<struct<text: string, features: array<string>, edge: int>>")
-    pages = labelled.where(F.isnotnull(main_text_col)).select(describe.alias("blocks"), F.col(main_text_col).alias("main"))
+    known = labelled.where(F.isnotnull(main_text_col))
+    pages = known.select(describe.alias("blocks"), F.col(main_text_col).alias("main"))
     starts = F.sequence(F.lit(1), F.size("blocks") + 1, F.lit(CHAIN_BLOCKS))
-    pieces = pages.select("main", F.explode(F.transform(starts, lambda at: F.slice("blocks", at, CHAIN_BLOCKS))).alias("steps"))
+    cut = F.transform(starts, lambda at: F.slice("blocks", at, CHAIN_BLOCKS))
+    pieces = pages.select("main", F.explode(cut).alias("steps"))
     labels = bind(
         F.split("main", BLOCK_BREAK),
         lambda wanted: F.transform("steps.text", lambda text: F.array_contains(wanted, text).cast("int")),

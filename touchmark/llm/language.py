@@ -7,6 +7,7 @@ margin is rejected: the text is then mixed, too short, or in a language that was
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,8 @@ _PIECE_BYTES = 4096
 _TAIL = b" " + bytes(24)
 _DRAWS = 1 << 40
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -58,6 +61,7 @@ def learn_languages(
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"Column {lang_col} names more than {MAX_LANGUAGES} languages")
     if not languages:
+        log.warning("No text has a language in column %s, so the model will reject every text", lang_col)
         return LanguageModel({})
     bars = {lang: max(lowest, _DRAWS * min(sample_bytes, size) // size) for lang, size, lowest in languages}
     bar = F.create_map(*(F.lit(value) for entry in bars.items() for value in entry))[F.col("lang")]
@@ -65,7 +69,8 @@ def learn_languages(
     letters = sample.select("lang", map_texts("text", lambda: _letters, "string").alias("letters"))
     words = letters.select("lang", F.explode(F.array_distinct(F.split("letters", " "))).alias("word"))
     commoner = Window.partitionBy("lang").orderBy(F.desc("count"), "word").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = words.groupBy("lang", "word").count().withColumn("offset", F.sum(F.octet_length("word") + 1).over(commoner))
+    offset = F.sum(F.octet_length("word") + 1).over(commoner)
+    ranked = words.groupBy("lang", "word").count().withColumn("offset", offset)
     # The commonest words come last, where references to them are shortest.
     listed = F.sort_array(F.collect_list(F.struct("offset", "word")), asc=False)["word"]
     content = F.substring(F.array_join(listed, " ").cast("binary"), -dictionary_bytes, dictionary_bytes)

@@ -41,8 +41,9 @@ class HashArrays:
         buckets, tails = hashes >> (64 - bits), hashes.astype(f"u{self.kept_bytes}")
         order = sort_order([buckets, tails])
         starts = np.append(0, np.cumsum(np.bincount(buckets.view(np.int64), minlength=1 << bits)))
-        arrays = {"starts": _narrow(starts), "tails": tails[order], "codes": _narrow(codes)[order], "rows": _narrow(rows)}
-        batch = pa.record_batch({name: pa.LargeListArray.from_arrays([0, a.size], a.ravel()) for name, a in arrays.items()})
+        arrays = _narrow(starts), tails[order], _narrow(codes)[order], _narrow(rows).ravel()
+        lists = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays]
+        batch = pa.record_batch(lists, names=["starts", "tails", "codes", "rows"])
         with publish_file(f"{self.folder}/{shard}.arrow") as file, pa.ipc.new_file(file, batch.schema) as writer:
             writer.write_batch(batch)
 
@@ -53,7 +54,7 @@ class HashArrays:
 
 
 class MappedArrays:
-    """One task's view of ``HashArrays``. The pages are shared by all workers of a machine and read only when touched."""
+    """One task's view of ``HashArrays``. A machine's workers share the pages, which are read only when touched."""
 
     def __init__(self, arrays: HashArrays) -> None:
         self._folder = mounted_path(arrays.folder) or SparkFiles.get(basename(arrays.folder))

@@ -59,7 +59,8 @@ def train_model(
 
     widths = {length: 1 if length == order else _LOWER_ORDER_COUNTS for length in range(1, order + 1)}
     ngrams = [HashArrays(f"{folder}/{length}-grams-{run}", width, kept_bytes=4) for length, width in widths.items()]
-    messages = texts.mapInArrow(partial(_count_ngrams, vocabulary=vocabulary, sharding=sharding, order=order), _MESSAGE_DDL)
+    count = partial(_count_ngrams, vocabulary=vocabulary, sharding=sharding, order=order)
+    messages = texts.mapInArrow(count, _MESSAGE_DDL)
     for length in range(order, 0, -1):
         finish = partial(_finish_ngrams, arrays=ngrams[length - 1], sharding=sharding)
         messages = _sum_by_shard(messages, sharding.shards, length, widths[length], finish)

@@ -22,6 +22,10 @@ from touchmark.llm.ngrams.tokens import START, Sharding, Tokens
 from touchmark.sources.files import Folder
 
 _DESCRIPTION = "model.json"
+_SCORES = (
+    "struct<n_tokens: long, n_known: long, unigram_log10_probability: double, "
+    "log10_probability: double, perplexity: double>"
+)
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Every slice visits every shard, so slices are larger than usual.
 _SLICE_BYTES = 4 << 20
@@ -40,7 +44,7 @@ class OrderSummary:
 
     @property
     def discounts(self) -> tuple[float, ...]:
-        """For counts of 1, 2, and 3 or more. Too little or too repetitive text gives no estimate; fixed values serve."""
+        """For counts of 1, 2, and 3 or more. Fixed values serve where the text is too small or too repetitive."""
         seen = (None, self.once, self.twice, self.thrice, self.four_times)
         if not all(seen[1:]):
             return _FALLBACK_DISCOUNTS
@@ -91,8 +95,7 @@ def score_texts(docs: DataFrame, model: NgramModel, text_col: str = "text", into
     """
     for arrays in (model.vocabulary, *model.ngrams):
         arrays.distribute(docs.sparkSession)
-    fields = "n_tokens: long, n_known: long, unigram_log10_probability: double, log10_probability: double, perplexity: double"
-    return docs.withColumn(into, map_texts(text_col, lambda: _Scorer(model).score, f"struct<{fields}>", _SLICE_BYTES))
+    return docs.withColumn(into, map_texts(text_col, lambda: _Scorer(model).score, _SCORES, _SLICE_BYTES))
 
 
 class _Scorer:

@@ -31,7 +31,7 @@ class Sharding:
         return hashes % self.word_shards
 
     def word_ids(self, shard: int, ranks: np.ndarray) -> np.ndarray:
-        """Ids from the words' ranks by frequency within their shard: common words get small ids, with no global sort."""
+        """Ids from the words' ranks by frequency in their shard: common words get small ids without a global sort."""
         return FIRST_WORD + ranks * self.word_shards + shard
 
     def of_ngrams(self, words: Columns) -> tuple[np.ndarray, np.ndarray]:

@@ -115,7 +115,9 @@ def pack_documents(
     text_col: str = "text",
     with_tokens: bool = False,
 ) -> DataFrame:
-    """One row per sequence: its id, ``token_start``, ``n_tokens``, ``bucket``, ``padded_length``, ``batch_id``, ``slot``.
+    """One row per sequence: its document's id, ``token_start`` and ``n_tokens``, and its place in the batches.
+
+    That place is given by ``bucket``, ``padded_length``, ``batch_id`` and ``slot``.
 
     A text longer than ``max_length`` becomes several sequences, so no token is lost. A null or empty
     text is one token, the end. Sequences are shuffled by the seed within their bucket, and only a
@@ -135,7 +137,8 @@ def pack_documents(
         length = F.least(total - start, limit)
         return F.struct(start.cast("long").alias("token_start"), length.cast("long").alias("n_tokens"), *ids)
 
-    sequences = pin(tokens.select("id", "draw", F.inline(F.transform(F.sequence(F.lit(0), total - 1, limit), sequence))))
+    starts = F.sequence(F.lit(0), total - 1, limit)
+    sequences = pin(tokens.select("id", "draw", F.inline(F.transform(starts, sequence))))
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
     bounds = optimal_bounds(histogram, batching.buckets) or [batching.max_length]
     sizes = [sum(n for length, n in histogram.items() if low < length <= high) for low, high in pairwise([0, *bounds])]
@@ -161,7 +164,7 @@ def pack_documents(
 
 
 def padded_batches(sequences: DataFrame, pad_id: int) -> DataFrame:
-    """One row per batch with its rectangle of ``input_ids`` and their true ``lengths``. The token budget bounds a row."""
+    """One row per batch, within the token budget: its rectangle of ``input_ids`` and their true ``lengths``."""
     padding = F.array_repeat(F.lit(pad_id), (F.col("padded_length") - F.col("n_tokens")).cast("int"))
     rows = F.sort_array(F.collect_list(F.struct("slot", "n_tokens", F.concat("token_ids", padding).alias("ids"))))
     return sequences.groupBy("batch_id", "bucket", "padded_length").agg(

@@ -107,11 +107,14 @@ def close_fingerprints(prints: DataFrame, max_distance: int, block_rows: int = 2
     crowds = crowds.withColumn("wildcards", F.map_from_entries(layout)[F.col("mask")])
     grids = stash(variants(crowds).groupBy("variant").agg(F.ceil(F.max("count") / block_rows).alias("blocks")))
     index = variants(cut).join(grids, "variant", "left").fillna({"blocks": 1})
-    index = index.selectExpr("*", "pmod(xxhash64(fingerprint), blocks) AS own", "explode(sequence(0, blocks - 1)) AS any")
+    index = index.withColumn("own", F.pmod(F.xxhash64("fingerprint"), "blocks"))
+    index = index.withColumn("opposite", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     # A wildcard pairs a clear bit with a set one. Equal segments meet under the variant without a wildcard.
-    clear = index.where("fingerprint & wildcard = 0").selectExpr("xxhash64(variant, own, any) AS cell", "fingerprint AS one")
+    clear = index.where("fingerprint & wildcard = 0").selectExpr(
+        "xxhash64(variant, own, opposite) AS cell", "fingerprint AS one"
+    )
     raised = index.where("fingerprint & wildcard = wildcard").selectExpr(
-        "xxhash64(variant, any, own) AS cell", "fingerprint AS other", "mask"
+        "xxhash64(variant, opposite, own) AS cell", "fingerprint AS other", "mask"
     )
     difference = F.expr("one ^ other")
     first_close_segment = F.coalesce(*(F.when(F.bit_count(difference.bitwiseAND(own)) <= 1, own) for own in masks))

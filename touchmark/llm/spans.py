@@ -31,7 +31,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         )
 
     def cut(items: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(items) + 1, F.lit(_BLOCK)), lambda at: F.slice(items, at, _BLOCK))
+        starts = F.sequence(F.lit(1), F.size(items) + 1, F.lit(_BLOCK))
+        return F.transform(starts, lambda at: F.slice(items, at, _BLOCK))
 
     def scan_blocks(blocks: Column) -> Column:
         totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, b: combine(a, b)))
