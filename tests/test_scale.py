@@ -117,13 +117,19 @@ def test_a_catch_all_customer_is_never_listed_or_counted_in_one_task(spark, empt
         largest_groups.append(rows.groupBy(*keys).count().agg(F.max("count")).first()[0])
         return rows
 
+    def measured_lists(rows, events, keys, *rest):
+        return in_lists(rows, measure(events, keys), keys, *rest)
+
+    def measured_window(running, rows, keys, *rest):
+        return windowed(running, measure(rows, keys), keys, *rest)
+
     def pin_and_note(rows: DataFrame) -> DataFrame:
         pinned.append(pin(rows))
         return pinned[-1]
 
     monkeypatch.setattr(timeline, "pin", pin_and_note)
-    monkeypatch.setattr(timeline, "_count_in_lists", lambda r, e, keys, *rest: in_lists(r, measure(e, keys), keys, *rest))
-    monkeypatch.setattr(timeline._Running, "_windowed", lambda s, r, keys, *rest: windowed(s, measure(r, keys), keys, *rest))
+    monkeypatch.setattr(timeline, "_count_in_lists", measured_lists)
+    monkeypatch.setattr(timeline._Running, "_windowed", measured_window)
     breaches = JOBS["contact_pressure_breaches"](spark, mart)
     assert tuples(breaches.groupBy("customer_id").agg(F.count("*"), F.max("recent_cnt"))) == [(0, 79_995, 3360)]
     assert len(largest_groups) > 2 and max(filter(None, largest_groups)) < 1500

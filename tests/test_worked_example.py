@@ -52,7 +52,10 @@ def story() -> Tables:
 
 
 EXPECTED = {
-    "validate_input_tables": [("client_register", "branch_entity_id", 7, 5), ("client_register", "gold_customer_id", 7, 0)],
+    "validate_input_tables": [
+        ("client_register", "branch_entity_id", 7, 5),
+        ("client_register", "gold_customer_id", 7, 0),
+    ],
     "audit_orphan_keys": [
         ("batch_contacts.customer_id", 3, 0, 0, 0),
         ("client_register.branch_entity_id", 7, 5, 1, 1),
@@ -88,7 +91,10 @@ EXPECTED = {
         ("responses", 8, 4, 3, 150, 0, 0),
         ("winners", 4, 4, 3, 150, 0, 0),
     ],
-    "audit_doubtful_credits": [("pills", "telegramm", 1, 0, 0, 1, 1, 100, 0), ("pills", "telepathy", 3, 1, 0, 0, 1, 40, 1)],
+    "audit_doubtful_credits": [
+        ("pills", "telegramm", 1, 0, 0, 1, 1, 100, 0),
+        ("pills", "telepathy", 3, 1, 0, 0, 1, 40, 1),
+    ],
     "campaign_performance": [
         ("pills", "A", "telepathy", 7, 5, 3, 3, 2, 50, 0.6),
         ("pills", "B", "telegramm", 1, 1, 1, 1, 1, 100, 1.0),
@@ -111,7 +117,10 @@ EXPECTED = {
         ("pills", JANUARY, 2, "A", 2, 40, None),
         ("pills", FEBRUARY, 1, "A", 1, 10, 2),
     ],
-    "control_group_uplift": [("pills", "A", 4, 1, 3, 1, -0.25, -0.25 / sqrt(0.2)), ("pills", "B", 1, 0, 1, 0, None, None)],
+    "control_group_uplift": [
+        ("pills", "A", 4, 1, 3, 1, -0.25, -0.25 / sqrt(0.2)),
+        ("pills", "B", 1, 0, 1, 0, None, None),
+    ],
     "multi_touch_credit": [
         ("pills", "A", "telepathy", 3.0, 4.0, 3.5, 3.2, 100.0),
         ("pills", "B", "telegramm", 1.0, 0.0, 0.5, 0.8, 50.0),
@@ -123,7 +132,12 @@ EXPECTED = {
         ("pills", 7, 4, at("02-07"), 10, 7, 17, 7, 17, "same"),
     ],
     # Telepathy alone is worth 1/2, with telegramm 1, and sms alone 1.
-    "shapley_channel_credit": [("email", 0, -5 / 24), ("sms", 1, 1 / 8), ("telegramm", 1, -1 / 24), ("telepathy", 5, 1 / 8)],
+    "shapley_channel_credit": [
+        ("email", 0, -5 / 24),
+        ("sms", 1, 1 / 8),
+        ("telegramm", 1, -1 / 24),
+        ("telepathy", 5, 1 / 8),
+    ],
     "window_length_sensitivity": [
         *(("pills", "telegramm", *row) for row in [(1, 1, 100), (3, 1, 100), (7, 2, 100), (14, 2, 100), (30, 2, 100)]),
         *(("pills", "telepathy", *row) for row in [(1, 1, 0), (3, 2, 100), (7, 4, 150), (14, 6, 150), (30, 6, 150)]),
@@ -149,7 +163,11 @@ EXPECTED = {
         ("pills", "telepathy", 1, 1, 0, 0.0),
     ],
     "contact_fatigue_curve": [("pills", 1, 5, 4, 0.8), ("pills", 2, 1, 0, 0.0)],
-    "reaction_funnel": [("pills", "agree", 1, 1, 1, 100), ("pills", "delay", 1, 0, 0, 0), ("pills", "none", 6, 3, 2, 50)],
+    "reaction_funnel": [
+        ("pills", "agree", 1, 1, 1, 100),
+        ("pills", "delay", 1, 0, 0, 0),
+        ("pills", "none", 6, 3, 2, 50),
+    ],
     "follow_up_call_list": [("pills", 3, 6, 16, at("02-05 09:00"), "delay")],
     "campaign_audience_overlap": [("A", "B", 5, 1, 1, 0.2)],
     "customer_response_profile": [
