@@ -35,15 +35,15 @@ WHOLE_JOBS = [
     for name, job in JOBS.items()
     if job not in JOB_GROUPS["Single steps"] and name not in ("replace_product_responses", "publish_report_tables")
 ]
-# The jobs that plan differently for crowded keys, busy keys or long timelines.
-SKEW_AWARE_JOBS = [
-    "campaign_response_report",
-    "contact_pressure_breaches",
-    "batch_follow_up_effect",
-    "channel_paths_to_request",
-    "markov_campaign_attribution",
-    "prior_touch_attribution",
-]
+# The jobs that plan differently for skewed rows, each with a length that some of its timelines reach in the messy rows.
+SKEW_AWARE_JOBS = {
+    "campaign_response_report": 20,
+    "contact_pressure_breaches": 20,
+    "batch_follow_up_effect": 20,
+    "channel_paths_to_request": 20,
+    "markov_campaign_attribution": 8,
+    "prior_touch_attribution": 8,
+}
 GLOBAL_WINDOW = r"windowspecdefinition\((?:specifiedwindowframe|[^,]+ (?:ASC|DESC) NULLS)"
 
 
@@ -80,11 +80,11 @@ def test_no_cross_join_unchecked_broadcast_global_window_or_row_udf(spark, empty
     assert not re.findall(rf"CartesianProduct|Broadcast\w+|BatchEvalPython|{GLOBAL_WINDOW}", plans)
 
 
-@pytest.mark.parametrize("name", SKEW_AWARE_JOBS)
-def test_plans_for_skewed_rows_broadcast_only_counted_keys(spark, messy, monkeypatch, name):
+@pytest.mark.parametrize(("name", "long_timeline"), SKEW_AWARE_JOBS.items())
+def test_plans_for_skewed_rows_broadcast_only_counted_keys(spark, messy, monkeypatch, name, long_timeline):
     monkeypatch.setattr(joins, "_SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(joins, "_CROWDED_ROWS", 5)
-    monkeypatch.setattr(timeline, "_LONG_TIMELINE", 20)
+    monkeypatch.setattr(timeline, "_LONG_TIMELINE", long_timeline)
     monkeypatch.setattr(timeline.count_between, "__defaults__", (10,))
     plans = all_plans(spark, name, messy, monkeypatch)
     assert "_piece_86400" in plans

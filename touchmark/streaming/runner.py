@@ -24,11 +24,15 @@ class Pace:
             the stream works off the files that are there and then stops by itself.
         max_files: The most files per table in one micro-batch. The rest wait for the next.
         compact_every: Compact the ledger's tables after so many micro-batches.
+        forget_after_days: Spark remembers the name of each file for so long, and skips a file that was
+            last changed so long before the newest one. The default skips none; shorten it for an inbox
+            that gets millions of files.
     """
 
     interval: str | None = None
     max_files: int | None = None
     compact_every: int = 100
+    forget_after_days: int = 36_500
 
 
 def arriving(mart: Mart, inbox: str, table: str, pace: Pace) -> DataFrame:
@@ -36,8 +40,8 @@ def arriving(mart: Mart, inbox: str, table: str, pace: Pace) -> DataFrame:
     columns = dict(SOURCE_TABLES[table])
     if table == "product_requests":
         columns.update(mapped_columns(mart.settings.products))
-    # By default Spark skips a file that was last changed a week before the newest one.
-    reader = mart.warehouse.spark.readStream.schema(as_ddl(columns)).option("maxFileAge", "36500d")
+    reader = mart.warehouse.spark.readStream.schema(as_ddl(columns))
+    reader = reader.option("maxFileAge", f"{pace.forget_after_days}d")
     if pace.max_files:
         reader = reader.option("maxFilesPerTrigger", pace.max_files)
     return reader.parquet(f"{inbox}/{table}")
