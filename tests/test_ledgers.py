@@ -15,6 +15,7 @@ from touchmark.maintenance.mobile_offers import MobileOffers, StableMobileIds
 from touchmark.maintenance.request_status import RequestStatus
 from touchmark.maintenance.winners import Winners
 from touchmark.operators import joins
+from touchmark.schemas import SOURCE_TABLES, as_ddl
 from touchmark.sources.files import Folder
 from touchmark.streaming.communications import LiveCommunications
 from touchmark.streaming.episodes import ContactEpisodes
@@ -233,3 +234,21 @@ def test_mobile_ids_have_no_gaps_and_never_change(spark, messy):
     assert tuples(ledger.read(), "contact_id", "load_no") == [
         (10_000_000_001 + index, 1 if index < len(stored) else 2) for index in range(offers.num_rows)
     ]
+
+
+def test_each_load_numbers_its_new_offers_in_order_with_nulls_last(spark, empty):
+    first = [
+        (1, "2024-01-02", "9", "b", "C"),
+        (1, "2024-01-02", "10", "B", "～"),
+        (1, "2024-01-02", "10", "B", "🎁"),
+        (1, "2024-01-02", "10", "B", None),
+        (1, "2024-01-02", "10", "a", "C"),
+        (1, None, "1", "a", "C"),
+        (None, "2024-01-01", "2", "a", "C"),
+    ]
+    offers = [*first, (0, "2024-01-01", "3", "a", "C")]
+    ledger = StableMobileIds(spark, empty)
+    for load, export in enumerate([first, offers]):
+        ledger.apply(load, spark.createDataFrame(export[::-1], as_ddl(SOURCE_TABLES["mobile_offers"])))
+    numbered = tuples(ledger.read(), "contact_id", "offer_id", "product_cd", "campaign_cd")
+    assert numbered == [(number, int(row[2]), *row[3:]) for number, row in enumerate(offers, 10_000_000_001)]
