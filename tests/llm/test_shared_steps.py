@@ -44,7 +44,7 @@ def test_running_totals_across_the_edges_of_blocks(spark):
 
 
 def test_a_group_with_a_third_of_all_rows_stays_spread_without_adaptive_execution(spark):
-    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, nullif(id, 7)) AS key", "id")
+    rows = spark.range(60_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, nullif(id, 7)) AS key", "id")
     groups = rows.where("key != 8").groupBy("key").count()
     with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         attached = attach_groups(rows, groups, "key", "count")
