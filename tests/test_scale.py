@@ -176,6 +176,16 @@ def test_attaching_splits_a_key_that_crowds_the_table(spark):
         assert_same_rows(attached, plain)
 
 
+def test_rows_without_a_key_are_spread_without_adaptive_execution(spark):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, NULL, id) AS key", "id")
+    # The table also holds the very value that row 0 is dealt by, which must not match it.
+    table = spark.range(100).selectExpr("if(id = 0, xxhash64(id), id) AS key", "id AS found")
+    with configured(spark, CLUSTER_LIKE | {"spark.sql.adaptive.enabled": "false"}):
+        attached = attach(rows, table, ["key"], spread_by=["id"])
+        assert largest_task_share(attached) < 0.1
+    assert_same_rows(attached, rows.join(table, "key", "left"))
+
+
 def test_numbering_spreads_a_hot_key(spark):
     rows = spark.range(300_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     with configured(spark, CLUSTER_LIKE):

@@ -29,6 +29,8 @@ OFFER_STAGE_COLUMNS = [*BRANCH_STAGE_COLUMNS, "offer_id", "campaign_cd", *REACTI
 PRODUCT_STAGE_COLUMNS = [*OFFER_STAGE_COLUMNS, "product_cd", "product_name"]
 COMMUNICATION_COLUMNS = [*PRODUCT_STAGE_COLUMNS, "campaign_nm", "crm_prod_nm"]
 
+# What tells contacts apart, so that those without an offer spread evenly over the tasks of a join.
+_CONTACT = ["contact_id", "customer_id", "contact_dttm"]
 # What the campaign dictionary gives a product label to.
 CAMPAIGN_PAIR = ["campaign_nm", "product_cd"]
 
@@ -62,13 +64,13 @@ def attach_branch(contacts: DataFrame, branches: DataFrame) -> DataFrame:
 
 def attach_offers(contacts: DataFrame, contact_offers: DataFrame) -> DataFrame:
     """Add ``offer_id`` and ``campaign_cd``, one row for each offer that the contact carried."""
-    return attach(contacts, contact_offers.select("contact_id", "offer_id", "campaign_cd"), ["contact_id"])
+    return attach(contacts, contact_offers.select("contact_id", "offer_id", "campaign_cd"), ["contact_id"], _CONTACT)
 
 
 def attach_reactions(offers: DataFrame, reactions: DataFrame) -> DataFrame:
     """Add the five reaction flags, one row for each answer that this customer gave to the offer."""
     answers = reactions.select("offer_id", F.col("gold_customer_id").alias("customer_id"), *REACTION_FLAGS)
-    return attach(offers, answers, ["offer_id", "customer_id"])
+    return attach(offers, answers, ["offer_id", "customer_id"], _CONTACT)
 
 
 def contacted_offers(personal_offers: DataFrame, contact_offers: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def contacted_offers(personal_offers: DataFrame, contact_offers: DataFrame, cont
 
 def attach_offer_product(offers: DataFrame, personal_offers: DataFrame) -> DataFrame:
     """Add the ``product_cd`` that the offer was prepared for."""
-    return attach(offers, personal_offers.select("offer_id", "product_cd"), ["offer_id"])
+    return attach(offers, personal_offers.select("offer_id", "product_cd"), ["offer_id"], _CONTACT)
 
 
 def attach_product_name(offers: DataFrame, products: DataFrame) -> DataFrame:

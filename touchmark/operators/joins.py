@@ -38,25 +38,27 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
 
 
-def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:
     """A left join to a stored table in which one key, such as a placeholder id, may have any number of rows.
 
     Adaptive execution can split only the left side of a left join. A key that crowds ``table`` is sure
-    to match, so its rows take an inner join, which is split on both sides. The keys are ids.
+    to match, so its rows take an inner join, which is split on both sides. Rows whose first key, an
+    id, is null match nothing; they are dealt over all tasks by the columns ``spread_by``.
     """
     keys = list(keys)
     is_small = _size_in_bytes(table) < _SMALL_TABLE_BYTES
     crowded = None if is_small else key_set(frequent_keys(table.select(keys), _CROWDED_ROWS))
     if crowded is None:
-        return _left_join(rows, table, keys)
+        return _left_join(rows, table, keys, spread_by)
     (hot_rows, other_rows), (hot_table, other_table) = split_by(rows, crowded), split_by(table, crowded)
-    return _left_join(other_rows, other_table, keys).unionByName(hot_rows.join(hot_table, keys))
+    return _left_join(other_rows, other_table, keys, spread_by).unionByName(hot_rows.join(hot_table, keys))
 
 
-def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows without a first key match nothing, so they are dealt over all tasks instead of meeting in one."""
+def _left_join(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: Sequence[str]) -> DataFrame:
+    if not spread_by:
+        return rows.join(table, keys, "left")
     (first, *others), renamed = keys, {key: f"_{key}_wanted" for key in keys}
-    dealt = f"coalesce({first}, xxhash64({', '.join(f'`{column}`' for column in rows.columns)})) = {renamed[first]}"
+    dealt = f"coalesce({first}, xxhash64({', '.join(spread_by)})) = {renamed[first]}"
     equal = " AND ".join([dealt, f"{first} IS NOT NULL", *(f"{key} = {renamed[key]}" for key in others)])
     return rows.join(table.withColumnsRenamed(renamed), F.expr(equal), "left").drop(*renamed.values())
 
