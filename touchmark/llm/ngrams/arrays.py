@@ -63,12 +63,16 @@ class MappedArrays:
 
     def find(self, shards: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """The columns of counts for hashes that would lie in ``shards``; zeros for those that are absent."""
-        found, order = np.zeros((len(hashes), self._width), np.uint64), sort_order([shards])
+        found, places, count = [np.zeros((1, self._width), np.uint32)], np.zeros(len(hashes), np.int64), 1
+        # Asking in the order of the buckets walks through each file instead of jumping about in it.
+        order = sort_order([shards, hashes >> 48])
         for start, end in pairwise([*np.flatnonzero(run_starts([shards[order]])), len(order)]):
             asked = order[start:end]
             present, counts = self._search(hashes[asked], *self._shard(int(shards[asked[0]])))
-            found[asked[present]] = counts
-        return found.T
+            places[asked[present]] = np.arange(count, count + len(counts))
+            found.append(counts)
+            count += len(counts)
+        return np.concatenate(found).take(places, axis=0).T
 
     def _map(self, shard: int) -> list[np.ndarray]:
         with pa.memory_map(f"{self._folder}/{shard}.arrow") as file:
@@ -83,10 +87,10 @@ class MappedArrays:
         wanted = hashes.astype(tails.dtype)
         for bit in reversed(range(int((end - low).max()).bit_length())):
             probe = low + (1 << bit)
-            np.copyto(low, probe, where=(probe < end) & (tails.take(probe, mode="clip") <= wanted))
+            low += ((probe < end) & (tails.take(probe, mode="clip") <= wanted)) * (1 << bit)
         filled = np.flatnonzero(low < end)
         present = filled[tails[low[filled]] == wanted[filled]]
-        return present, rows.reshape(-1, self._width)[codes[low[present]]]
+        return present, rows.reshape(-1, self._width).take(codes[low[present]], axis=0)
 
 
 def _narrow(values: np.ndarray) -> np.ndarray:

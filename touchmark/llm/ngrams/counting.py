@@ -127,7 +127,7 @@ def _finish_ngrams(shard: int, tally: Tally, arrays: HashArrays, sharding: Shard
     if len(words) > 1:
         nothing = np.zeros_like(words[0])
         yield from _send_ngrams(words[1:], [np.where(padded, tally.counts[0], 1), *[nothing] * 4], sharding)
-        followers = [(np.minimum(count, 3) == times).astype(np.uint64) for times in (1, 2, 3)]
+        followers = [(np.minimum(count, 3) == times).astype(np.uint8) for times in (1, 2, 3)]
         yield from _send_ngrams(real_words[:-1], [np.zeros_like(count), count, *followers], sharding)
 
 

@@ -28,7 +28,7 @@ _SCORES = (
 )
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Every slice visits every shard, so slices are larger than usual.
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -107,7 +107,7 @@ class _Scorer:
     def score(self, texts: pa.Array) -> pa.Array:
         tokens, words = Tokens(texts), self._model.words
         ids, counts = tokens.look_up(self._vocabulary, self._sharding)
-        add_one = np.log10((counts + 1) / (words.total + words.distinct + 1))
+        add_one = np.log10((counts + 1.0) / (words.total + words.distinct + 1))
         n_tokens = np.bincount(tokens.owners)
         log10_probability = np.bincount(tokens.owners, np.log10(self._probabilities(tokens, ids)))
         return record(
@@ -125,13 +125,13 @@ class _Scorer:
         context = [unigrams.total, unigrams.once, unigrams.twice, unigrams.distinct - unigrams.once - unigrams.twice]
         for order, (arrays, discounts) in enumerate(zip(self._ngrams, self._discounts), 1):
             if order == 1:
-                found = arrays.find(*self._sharding.of_ngrams([np.append(ids, np.uint64(START))]))
-                at_start, found = found[1:, -1], found[:, tokens.codes]
+                found = arrays.find(*self._sharding.of_ngrams([np.insert(ids, len(ids), START)]))
+                at_start, found = found[1:, -1], [column[tokens.codes] for column in found.copy()]
             else:
                 at_start, found = [0] * 4, arrays.find(*self._sharding.of_ngrams(words[-order:]))
             total, *followers = context
             freed = sum(discount * count for discount, count in zip(discounts[1:], followers))
-            kept = found[0] - discounts[np.minimum(found[0], 3).view(np.int64)]
+            kept = found[0] - discounts[np.minimum(found[0], 3)]
             probability = np.where(total > 0, (kept + freed * probability) / np.maximum(total, 1), probability)
             context = [tokens.shifted(column, first) for column, first in zip(found[1:], at_start)]
         return probability

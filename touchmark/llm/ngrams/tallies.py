@@ -16,6 +16,11 @@ import zstandard
 Columns = Sequence[np.ndarray]
 
 
+def halved(column: np.ndarray) -> np.ndarray:
+    """The column in 32 bits if its values fit, which halves the memory that sorting and gathering touch."""
+    return column.astype(np.uint32 if column.max(initial=0) < 2**32 else np.uint64, copy=False)
+
+
 def sort_order(columns: Columns) -> np.ndarray:
     """The order of the rows by unsigned columns, the first column first.
 
@@ -53,7 +58,7 @@ def run_starts(columns: Columns) -> np.ndarray:
 
 
 class Tally(NamedTuple):
-    """Rows of unsigned 64-bit ``keys`` and the ``counts`` that belong to them."""
+    """Rows of unsigned ``keys`` and the ``counts`` that belong to them."""
 
     keys: Columns
     counts: Columns
@@ -65,12 +70,18 @@ class Tally(NamedTuple):
         """One row per key, in the order of the keys."""
         order = sort_order(self.keys)
         keys = [key[order] for key in self.keys]
-        starts = np.flatnonzero(run_starts(keys))
-        return Tally([key[starts] for key in keys], [np.add.reduceat(count[order], starts) for count in self.counts])
+        ends = np.flatnonzero(np.roll(run_starts(keys), -1))
+
+        def add_up(count: np.ndarray) -> np.ndarray:
+            if not count.any():
+                return np.zeros(len(ends), np.uint32)
+            return halved(np.diff(np.cumsum(count[order], dtype=np.uint64)[ends], prepend=np.uint64(0)))
+
+        return Tally([key[ends] for key in keys], list(map(add_up, self.counts)))
 
     def blocks(self, shards: np.ndarray) -> Iterator[tuple[int, bytes]]:
         """Each shard that ``shards`` names for a row, with the block of its summed rows."""
-        (owners, *keys), counts = Tally([shards, *self.keys], self.counts).summed()
+        (owners, *keys), counts = Tally([halved(shards), *self.keys], self.counts).summed()
         for start, end in pairwise([*np.flatnonzero(run_starts([owners])), len(owners)]):
             yield int(owners[start]), Tally(keys, counts).take(slice(start, end))._pack()
 
@@ -109,10 +120,11 @@ class Tally(NamedTuple):
     def _unpack(block: bytes, key_columns: int, count_columns: int) -> Columns:
         widths = block[: key_columns + count_columns]
         planes = np.frombuffer(zstandard.decompress(block[len(widths) :]), np.uint8).reshape(sum(widths), -1)
-        columns, remaining = np.zeros((len(widths), planes.shape[1]), np.uint64), iter(planes)
+        columns = [np.zeros(planes.shape[1], np.uint32 if width <= 4 else np.uint64) for width in widths]
+        remaining = iter(planes)
         for column, width in zip(columns, widths):
             for byte in range(width):
-                column |= next(remaining).astype(np.uint64) << 8 * byte
+                column |= next(remaining).astype(column.dtype) << 8 * byte
         for changes in columns[: min(key_columns, 2)]:
             np.bitwise_xor.accumulate(changes, out=changes)
-        return list(columns)
+        return columns

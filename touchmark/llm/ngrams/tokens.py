@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 
 from touchmark.llm.ngrams.arrays import MappedArrays
-from touchmark.llm.ngrams.tallies import Columns
+from touchmark.llm.ngrams.tallies import Columns, halved
 from touchmark.llm.words import GOLDEN, Words, mix
 
 # The id of every word that training never saw, and of the padding before a text. Words follow.
@@ -64,6 +64,7 @@ class Tokens:
         self.codes, hashes = pd.factorize(np.insert(words.hashes(), words.firsts + words.counts, 0))
         self.distinct = mix(hashes)
         self.owners = np.repeat(np.arange(len(texts)), words.counts + 1)
+        self._firsts = words.firsts + np.arange(len(texts))
 
     def look_up(self, vocabulary: MappedArrays, sharding: Sharding) -> np.ndarray:
         """The id and the training count of each different token."""
@@ -72,12 +73,12 @@ class Tokens:
     def shifted(self, values: np.ndarray, before_start: object) -> np.ndarray:
         """For each token the value of the token before it, and ``before_start`` for the first of each text."""
         moved = np.roll(values, 1)
-        moved[np.diff(self.owners, prepend=-1) > 0] = before_start
+        moved[self._firsts] = before_start
         return moved
 
     def ngrams(self, ids: np.ndarray, order: int) -> list[np.ndarray]:
         """The n-gram that ends at each token, oldest word first, from the ids of the different tokens."""
-        words = [ids[self.codes]]
+        words = [halved(ids)[self.codes]]
         while len(words) < order:
             words.insert(0, self.shifted(words[0], START))
         return words
