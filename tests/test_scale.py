@@ -41,7 +41,7 @@ SKEW_AWARE_JOBS = {
     "contact_pressure_breaches": 20,
     "batch_follow_up_effect": 20,
     "channel_paths_to_request": 20,
-    "markov_campaign_attribution": 8,
+    "markov_campaign_attribution": 2,
     "prior_touch_attribution": 8,
 }
 GLOBAL_WINDOW = r"windowspecdefinition\((?:specifiedwindowframe|[^,]+ (?:ASC|DESC) NULLS)"
