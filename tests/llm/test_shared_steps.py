@@ -7,15 +7,17 @@ from itertools import accumulate
 from operator import add
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, plain_words, prose
 from tests.support import assert_same_rows, configured, frame, tuples
+from touchmark.llm import frames
 from touchmark.llm.__main__ import main
 from touchmark.llm.batches import slices
-from touchmark.llm.frames import attach_groups
+from touchmark.llm.frames import attach_groups, attach_sparse
 from touchmark.llm.spans import running
 from touchmark.llm.words import Words
 
@@ -52,6 +54,14 @@ def test_a_group_with_a_third_of_all_rows_stays_spread_without_adaptive_executio
         assert_same_rows(attached, rows.join(groups, "key", "left"))
 
 
+@pytest.mark.parametrize("words", [2, 1 << 21], ids=["crowded bitmap", "sparse bitmap"])
+def test_a_sparse_join_equals_the_plain_one(spark, monkeypatch, words):
+    monkeypatch.setattr(frames, "_BITMAP_WORDS", words)
+    rows = spark.range(3000).selectExpr("nullif(id % 2000, 7) AS key", "id AS bitmap_bits")
+    table = spark.range(0, 2500, 25).selectExpr("id AS key", "-id AS found")
+    assert_same_rows(attach_sparse(rows, table, "key"), rows.join(table, "key", "left"))
+
+
 def test_the_command_line_stores_a_result_beside_its_ledger(spark, tmp_path):
     documents(spark, [prose(1, 50), "short"]).coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
     main(["quality_verdicts", "--source", str(tmp_path), "--output", str(tmp_path / "out")])

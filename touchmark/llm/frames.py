@@ -10,6 +10,7 @@ from touchmark.scratch import pin
 from touchmark.sources.store import TableStore
 
 _BROADCAST_GROUPS = 10_000
+_BITMAP_WORDS = 1 << 21
 
 
 def text_of(column: Column | str) -> Column:
@@ -56,3 +57,18 @@ def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Da
     largest = F.broadcast(pin(groups.orderBy(F.desc(size), key).limit(_BROADCAST_GROUPS)))
     others = rows.join(largest.select(key), key, "left_anti")
     return rows.join(largest, key).unionByName(lookup(others, groups, [key]))
+
+
+def attach_sparse(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join a stored ``table`` that only a small share of the wide ``rows`` match, without shuffling the others.
+
+    A broadcast bitmap of the table's keys, of at most 2^27 bits, tells the rows that cannot match.
+    The fuller it gets, the more rows take the join for nothing; the result stays the same.
+    """
+    place, bits = free_name(rows, "bitmap_place"), free_name(rows, "bitmap_bits")
+    word = F.pmod(F.xxhash64(key), F.lit(_BITMAP_WORDS))
+    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(xxhash64({key}), 58)))")
+    bitmap = F.broadcast(table.groupBy(word.alias(place)).agg(F.bit_or(bit).alias(bits)))
+    is_marked = (word == F.col(place)) & (F.col(bits).bitwiseAND(bit) != 0)
+    matched = rows.join(bitmap, is_marked, "left_semi").join(table, key, "left")
+    return matched.unionByName(rows.join(bitmap, is_marked, "left_anti"), allowMissingColumns=True)

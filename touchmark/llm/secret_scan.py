@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchmark.llm.frames import attach_groups, document_key, free_name, stash, text_of
+from touchmark.llm.frames import attach_groups, attach_sparse, document_key, free_name, stash, text_of
 from touchmark.llm.spans import bind, find_spans, replace_spans
 from touchmark.scratch import pin
 
@@ -115,7 +115,7 @@ def scan_secrets(
         .groupBy(F.col("document").alias(key))
         .agg(F.transform(F.sort_array(F.collect_set(finding)), lambda one: one.dropFields("rank")).alias(found))
     )
-    joined = docs.withColumn(key, document_key(id_col, text_col)).join(stash(findings), key, "left")
+    joined = attach_sparse(docs.withColumn(key, document_key(id_col, text_col)), stash(findings), key)
     return joined.withColumn(into, F.coalesce(found, F.array())).drop(key, found)
 
 
