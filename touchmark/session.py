@@ -26,6 +26,10 @@ RECOMMENDED = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job generates several hundred classes, and loads and streams use the same ones again.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # No job adds classes of its own, so the sessions of all streams can share one class loader and that cache.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every join, sort and aggregate in a task takes a whole memory page, which by default has up to 64 MiB.
+    "spark.buffer.pageSize": "4m",
     # Recording the Python call site of each expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
