@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchmark.operators.joins import lookup
@@ -10,7 +10,7 @@ from touchmark.scratch import pin
 from touchmark.sources.store import TableStore
 
 _BROADCAST_GROUPS = 10_000
-_BITMAP_WORDS = 1 << 21
+_BITMAP_WORDS = 1 << 22
 
 
 def text_of(column: Column | str) -> Column:
@@ -25,6 +25,11 @@ def document_key(id_col: str, text_col: str) -> Column:
     )
 
 
+def digest(*columns: Column | str) -> Column:
+    """A 128-bit hash, wide enough to stand for its columns in a table of any size."""
+    return F.struct(*(F.xxhash64(F.lit(half), *columns).alias(half) for half in ("high", "low")))
+
+
 def row_hash(rows: DataFrame, *ignored: str) -> Column:
     """A hash of all other columns, of any type, which breaks ties alike on every run."""
     columns = (F.col("`" + name.replace("`", "``") + "`") for name in rows.columns if name not in ignored)
@@ -59,16 +64,41 @@ def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Da
     return rows.join(largest, key).unionByName(lookup(others, groups, [key]))
 
 
-def attach_sparse(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left-join a stored ``table`` that only a small share of the wide ``rows`` match, without shuffling the others.
+def split_by_filter(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in the stored ``table``, and those whose key is not. Neither is shuffled.
 
-    A broadcast bitmap of the table's keys, of at most 2^27 bits, tells the rows that cannot match.
-    The fuller it gets, the more rows take the join for nothing; the result stays the same.
+    A broadcast Bloom filter tells them apart. It has 32 bits for each row of the table and takes about one
+    row in 2,000 for a match that is none. It never exceeds 2^28 bits, so beyond eight million keys that share
+    rises, to about a tenth at fifty million.
     """
     place, bits = free_name(rows, "bitmap_place"), free_name(rows, "bitmap_bits")
-    word = F.pmod(F.xxhash64(key), F.lit(_BITMAP_WORDS))
-    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(xxhash64({key}), 58)))")
-    bitmap = F.broadcast(table.groupBy(word.alias(place)).agg(F.bit_or(bit).alias(bits)))
-    is_marked = (word == F.col(place)) & (F.col(bits).bitwiseAND(bit) != 0)
-    matched = rows.join(bitmap, is_marked, "left_semi").join(table, key, "left")
-    return matched.unionByName(rows.join(bitmap, is_marked, "left_anti"), allowMissingColumns=True)
+    word = F.pmod(F.xxhash64(key), F.lit(min(table.count() // 2 + 1, _BITMAP_WORDS)))
+    # A shift uses only the last six bits of its distance.
+    each = (f"shiftleft(1L, int(shiftrightunsigned(xxhash64({key}), {start})))" for start in (40, 46, 52, 58))
+    own = F.expr(" | ".join(each))
+    bitmap = F.broadcast(table.groupBy(word.alias(place)).agg(F.bit_or(own).alias(bits)))
+    is_marked = (word == F.col(place)) & (F.col(bits).bitwiseAND(own) == own)
+    return rows.join(bitmap, is_marked, "left_semi"), rows.join(bitmap, is_marked, "left_anti")
+
+
+def attach_sparse(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join a stored ``table`` that only a small share of the wide ``rows`` match, without shuffling the others."""
+    marked, others = split_by_filter(rows, table, key)
+    return marked.join(table, key, "left").unionByName(others, allowMissingColumns=True)
+
+
+def keep_representatives(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """One of the wide ``rows`` for each ``key`` that is its own ``component_id`` in ``groups``, without that column.
+
+    ``groups`` has a narrow row for each of ``rows``, and all is decided there. Only rows whose key lost or is
+    repeated, and the few that the filter takes for such, can be shuffled. Their contents choose among
+    the rows of one key.
+    """
+    lost = F.bool_or(F.col(key) != F.col("component_id"))
+    verdicts = groups.groupBy(key).agg(lost.alias("lost"), F.count("*").alias("copies"))
+    unsettled = stash(verdicts.where("lost OR copies > 1").drop("copies"))
+    marked, others = split_by_filter(rows, unsettled, key)
+    survivors = lookup(marked, unsettled.where("lost").select(key), [key], "left_anti")
+    # The limit also applies before the shuffle, so a row repeated very often burdens no task.
+    place, first = free_name(rows, "place"), F.row_number().over(Window.partitionBy(key).orderBy(row_hash(rows)))
+    return others.unionByName(survivors.withColumn(place, first).where(F.col(place) == 1).drop(place)).drop(key)

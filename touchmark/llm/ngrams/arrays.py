@@ -13,7 +13,7 @@ from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from touchmark.llm.files import mounted_path, publish_file
-from touchmark.llm.ngrams.tallies import Columns, run_starts, sort_order
+from touchmark.llm.numeric import Columns, run_starts, sort_order
 
 _OPEN_SHARDS = 4096
 

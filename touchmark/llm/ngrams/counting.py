@@ -21,8 +21,9 @@ from touchmark.llm.batches import slices
 from touchmark.llm.frames import text_of
 from touchmark.llm.ngrams.arrays import HashArrays, MappedArrays
 from touchmark.llm.ngrams.model import NgramModel, OrderSummary, save_model
-from touchmark.llm.ngrams.tallies import Columns, Tally, sort_order
+from touchmark.llm.ngrams.tallies import Tally
 from touchmark.llm.ngrams.tokens import START, Sharding, Tokens
+from touchmark.llm.numeric import Columns, sort_order
 from touchmark.scratch import fresh_folder
 
 # A message to a shard holds a block of counts, or the summary of a finished shard on its way to the end of the job.

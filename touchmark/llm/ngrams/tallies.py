@@ -6,14 +6,14 @@ task's counts for one shard, summed, sorted and compressed by column, in about f
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import zstandard
 
-Columns = Sequence[np.ndarray]
+from touchmark.llm.numeric import Columns, run_starts, sort_order
 
 
 def halved(column: np.ndarray) -> np.ndarray:
@@ -21,42 +21,6 @@ def halved(column: np.ndarray) -> np.ndarray:
     return column.astype(np.uint32 if column.max(initial=0) < 2**32 else np.uint64, copy=False)
 
 
-def sort_order(columns: Columns) -> np.ndarray:
-    """The order of the rows by unsigned columns, the first column first.
-
-    This is ``lexsort`` as a radix sort. NumPy sorts values many times faster than indices, so each
-    pass sorts a few dozen bits of the key with the row's place packed below them.
-    """
-    size = len(columns[0])
-    place_bits = size.bit_length()
-    digits, used = [], 64
-    for column in reversed(columns):
-        width, taken = int(column.max(initial=0)).bit_length(), 0
-        while taken < width:
-            if used == 64:
-                digits.append(np.zeros(size, np.uint64))
-                used = place_bits
-            digits[-1] |= column.astype(np.uint64, copy=False) >> taken << used
-            step = min(width - taken, 64 - used)
-            taken, used = taken + step, used + step
-    order = places = np.arange(size)
-    for digit in digits:
-        packed = (digit if order is places else digit[order]) | places.view(np.uint64)
-        packed.sort()
-        moves = packed.view(np.int64) & ((1 << place_bits) - 1)
-        order = moves if order is places else order[moves]
-    return order
-
-
-def run_starts(columns: Columns) -> np.ndarray:
-    """Whether each row differs from the row before it."""
-    differs = np.zeros(len(columns[0]), bool)
-    differs[:1] = True
-    for column in columns:
-        differs[1:] |= column[1:] != column[:-1]
-    return differs
-
-
 class Tally(NamedTuple):
     """Rows of unsigned ``keys`` and the ``counts`` that belong to them."""
 

@@ -9,7 +9,8 @@ import pandas as pd
 import pyarrow as pa
 
 from touchmark.llm.ngrams.arrays import MappedArrays
-from touchmark.llm.ngrams.tallies import Columns, halved
+from touchmark.llm.ngrams.tallies import halved
+from touchmark.llm.numeric import Columns
 from touchmark.llm.words import GOLDEN, Words, mix
 
 # The id of every word that training never saw, and of the padding before a text. Words follow.

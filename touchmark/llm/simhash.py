@@ -22,6 +22,7 @@ from xxhash import xxh64_intdigest
 
 from touchmark.llm.batches import map_texts
 from touchmark.llm.frames import attach_groups, document_key, free_name, row_hash, stash
+from touchmark.llm.numeric import unite
 from touchmark.llm.words import Words
 from touchmark.operators.components import connected_components
 from touchmark.scratch import pin
@@ -146,10 +147,6 @@ def _spanning_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """Replace each batch of links by stars that join the same nodes, so a dense group is never stored in pairs."""
     for batch in batches:
         nodes, ends = np.unique([column.to_numpy() for column in batch.columns], return_inverse=True)
-        ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
-        while ((pairs := roots[ends])[0] != pairs[1]).any():
-            np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
+        roots = unite(np.arange(len(nodes)), ends.reshape(2, -1))
         leaves = roots != np.arange(len(nodes))
         yield pa.record_batch([nodes[leaves], nodes[roots[leaves]]], names=batch.schema.names)

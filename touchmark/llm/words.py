@@ -23,7 +23,7 @@ def places(sizes: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """The words of some texts, with A to Z in lower case. ``separators`` are ASCII and include the space.
+    """The words of some texts, by default with A to Z in lower case. ``separators`` are ASCII and include the space.
 
     Attributes:
         joined: All words, each followed by one space.
@@ -32,9 +32,10 @@ class Words:
         owners: The index of each word's text.
     """
 
-    def __init__(self, texts: pa.Array, separators: bytes = WHITE_SPACE) -> None:
+    def __init__(self, texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: bool = True) -> None:
         raw = texts.cast(pa.large_binary()).to_pylist()
-        blanked = bytes(range(256)).lower().translate(bytes.maketrans(separators, b" " * len(separators)))
+        blanked = bytes.maketrans(separators, b" " * len(separators))
+        blanked = blanked.lower() if fold_case else blanked
         self._bytes = np.frombuffer(b" ".join([b"", *raw, b""]).translate(blanked), np.uint8)
         self._text_starts = np.cumsum([1, *(len(text) + 1 for text in raw)])
         kept = self._bytes != ord(" ")
@@ -59,6 +60,12 @@ class Words:
         sums = np.add.reduceat(mix(values + offsets.view(np.uint64) * GOLDEN), np.cumsum(chunks) - chunks)
         return sums + lengths.view(np.uint64) * GOLDEN
 
+    def numbers(self) -> np.ndarray:
+        """A small number for each word, which two words share only if they are the same."""
+        buffers = [None, pa.py_buffer(np.append(self.starts, len(self.joined))), pa.py_buffer(self.joined)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)
+        return words.dictionary_encode().indices.to_numpy()
+
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The first and last word of every run of ``length`` words. A shorter text is one run; an empty one, none."""
         sizes = np.minimum(self.counts, length)
