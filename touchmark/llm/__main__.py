@@ -21,6 +21,9 @@ JOBS = {
         queries.language_model_scores,
         queries.shuffled_shards,
         queries.length_bucket_batches,
+        queries.document_runs,
+        queries.embedding_groups,
+        queries.embedding_codes,
     )
 }
 

@@ -1,15 +1,30 @@
 """The corpus operators with their production settings, each applied to whole tables in one folder.
 
-The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars) and ``benchmark.parquet``
-(item_id, text).
+The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars), ``benchmark.parquet``
+(item_id, text), ``pages.parquet`` (page_id, url, html) and ``embeddings.parquet`` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchmark.llm import decontamination, language, ngrams, packing, quality, secret_scan, sharding, simhash
+from touchmark.llm import (
+    decontamination,
+    language,
+    ngrams,
+    packing,
+    periodic_runs,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+    vectors,
+)
+from touchmark.llm.frames import attach_groups
+from touchmark.scratch import pin
 from touchmark.sources.store import TableStore
 
 SHARDS = 24
@@ -131,3 +146,50 @@ def language_model_scores(spark: SparkSession, folder: str, output: str | None =
         F.col("lm.log10_probability").alias("score"),
         "lm.perplexity",
     )
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's number of near duplicates under its label, and the smallest id in its group."""
+    return vectors.similar_vector_groups(read_table(spark, folder, "embeddings"), min_cosine=0.93, scope_col="label")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every finite embedding's eight-byte code and its error, the error of its label, and the codebooks' digest."""
+    embeddings = read_table(spark, folder, "embeddings")
+    codebooks = vectors.train_codebooks(embeddings, parts=8, entries=16, passes=6, scale=4096)
+    # Inside a struct, null labels equal each other.
+    label = F.struct("label").alias("label")
+    coded = pin(vectors.encode_vectors(embeddings, codebooks).select("vec_id", label, "compressed.*"))
+    labels = pin(coded.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias("size")))
+    listed = ",".join(map(str, codebooks.entries.ravel()))
+    return attach_groups(coded, labels, "label", "size").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def document_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's periodic runs: their number, the strongest, and digests of all and of the collapsed text."""
+    return describe_runs(read_table(spark, folder, "documents"))
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """The result of ``document_runs`` for any rows with ``doc_id`` and ``text``."""
+    runs = F.col("runs")
+    found = periodic_runs.find_runs(docs).withColumn("strongest", periodic_runs.strongest_run(runs))
+    lines = F.transform(runs, lambda run: F.format_string("%d,%d,%d\n", run.first_word, run.length, run.period))
+    collapsed = periodic_runs.without_repeats(F.coalesce("text", F.lit("")), runs)
+    single_spaced = F.trim(F.regexp_replace(collapsed, r"[\x09-\x0D\x20]{2,}|[\x09-\x0D]", " "))
+    return found.select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        F.col("strongest.first_word").alias("start"),
+        "strongest.length",
+        "strongest.period",
+        F.expr("1000 * strongest.length DIV strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(single_spaced, 256).alias("collapsed_sha256"),
+    )
