@@ -1,5 +1,15 @@
-"""Convert legacy ARC web archives to WARC, storing repeated payloads once, and read WARC files."""
+"""Convert legacy ARC web archives to WARC, storing repeated payloads once; archive pages and read them back."""
 
 from touchmark.llm.archives.conversion import convert_archives, list_archives, read_warc, resolve_revisits
+from touchmark.llm.archives.pages import ArchiveError, archive_pages, read_pages, write_arc
 
-__all__ = ["convert_archives", "list_archives", "read_warc", "resolve_revisits"]
+__all__ = [
+    "ArchiveError",
+    "archive_pages",
+    "convert_archives",
+    "list_archives",
+    "read_pages",
+    "read_warc",
+    "resolve_revisits",
+    "write_arc",
+]

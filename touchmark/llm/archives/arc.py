@@ -1,35 +1,58 @@
-"""The ARC format, versions 1 and 2: each record is a header line and as many bytes as that line declares."""
+"""The ARC format, versions 1 and 2: each record is a header line and as many bytes as that line declares.
+
+Framing and fields are read apart. A length that leads to the next header line, or to the end of a gzip
+member, frames its record whatever the other fields hold, so a faulty field never costs a record and
+its payload is never searched. Only where a length is unreadable or leads nowhere does the reader look
+for the next record: at the next gzip member if the file has one per record, and otherwise at the next
+header line whose own length leads on.
+"""
 
 from __future__ import annotations
 
 import re
-import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from gzip import BadGzipFile
-from typing import BinaryIO
-
-_MAX_LINE_BYTES = 1 << 20
-# Old crawlers left spaces in URLs and content types, so the date and the numbers anchor a line.
-_COMMON = rb"(?P<url>.+?) (?P<ip>\S+) (?P<date>\d{12,17}) (?P<content_type>.{0,255}?) "
-_ADDED_IN_VERSION_2 = rb"(?P<status>\d+|-) (?P<checksum>\S+) (?P<location>\S+) \d+ \S+ "
-_LENGTH = rb"(?P<length>\d{1,18})\r?\n"
-_HEADER_LINES = {2: re.compile(_COMMON + _ADDED_IN_VERSION_2 + _LENGTH), 1: re.compile(_COMMON + _LENGTH)}
+from typing import BinaryIO, NamedTuple
+
+from touchmark.llm.archives.members import Stretch, stretches
+
+# The fields of the header line in each version, in order, and their names in the version block.
+LAYOUTS = {
+    1: ("url", "ip", "date", "content_type", "length"),
+    2: ("url", "ip", "date", "content_type", "status", "checksum", "location", "offset", "filename", "length"),
+}
+LEGENDS = {
+    1: "URL IP-address Archive-date Content-type Archive-length",
+    2: "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length",
+}
+UNKNOWN_DATE = datetime(1970, 1, 1)
+FALSE_DATE = "unreadable date"
+
+_USUAL_SCHEMES = (b"http://", b"https://", b"ftp://", b"dns:", b"filedesc:")
+_SCHEME = re.compile(rb"[A-Za-z][\w+.-]*+:")
+# Old crawlers left spaces in URLs and content types, so the address and the date anchor a line.
+_ADDRESS_AND_DATE = re.compile(rb" ([\d.:a-fA-F-]++) (\d{12,17})(?= |$)")
+_ANYTHING_AND_DATE = re.compile(rb" (\S++) (\d{12,17})(?= |$)")
+_STATUS = re.compile(rb"\d+|-")
 
 
 @dataclass(frozen=True)
 class ArcRecord:
-    """A record that starts at ``offset`` of the uncompressed file, with the fields of its header line."""
+    """A record that starts at ``offset`` of the uncompressed file, with the fields of its header line.
+
+    ``faults`` says what is wrong with it. Where its date is, ``date`` is that of the record before it.
+    """
 
     offset: int
     fields: dict[str, bytes]
     date: datetime
     block: bytes
+    faults: tuple[str, ...] = ()
 
     @property
     def is_version_block(self) -> bool:
-        return self.fields["url"].startswith(b"filedesc:") and self.block.startswith((b"1 ", b"2 "))
+        return _names_version(self.fields["url"], self.block)
 
     @property
     def is_truncated(self) -> bool:
@@ -44,45 +67,143 @@ class Damage:
     reason: str
 
 
-def read_arc(stream: BinaryIO) -> Iterator[ArcRecord | Damage]:
-    """The records of one file, or of several joined, each in the layout that its version block names.
+def read_arc(file: BinaryIO) -> Iterator[ArcRecord | Damage]:
+    """The records of a seekable file, plain or gzipped, or of several joined, one at a time.
 
-    After a line that is no header, reading resumes at the next line that is one.
+    No line, field or block has a greatest length. A block that is declared too long ends at the next record.
     """
-    version, offset, in_step = 1, 0, True
-    try:
-        while line := stream.readline(_MAX_LINE_BYTES):
-            start, offset = offset, offset + len(line)
-            if header := _parse_header(line, version):
-                fields, date = header
-                record = ArcRecord(start, fields, date, read_exactly(stream, int(fields["length"])))
-                offset, in_step = offset + len(record.block), True
-                if record.is_version_block:
-                    version = int(record.block[:1])
-                yield record
-            elif in_step and not line.isspace():
-                in_step = False
-                yield Damage(start, f"not a version {version} header line")
-    except (EOFError, BadGzipFile, zlib.error) as error:
-        yield Damage(offset, f"broken compression: {error}")
-
-
-def read_exactly(stream: BinaryIO, length: int) -> bytes:
-    """``length`` bytes, or all that are left. They are read in parts, so a false length claims no memory."""
-    parts = []
-    while length and (part := stream.read(min(length, 1 << 20))):
-        parts.append(part)
-        length -= len(part)
-    return b"".join(parts)
-
-
-def _parse_header(line: bytes, version: int) -> tuple[dict[str, bytes], datetime] | None:
-    layouts = _HEADER_LINES.values() if line.startswith(b"filedesc:") else [_HEADER_LINES[version]]
-    match = next(filter(None, (layout.fullmatch(line) for layout in layouts)), None)
-    if match is None:
+    reader = _Reader()
+    for stretch in stretches(file):
+        yield from reader.records(stretch)
+
+
+def serialize(version: int, fields: Mapping[str, object], block: bytes) -> bytes:
+    """One record. The fields must hold no white space, and those that are missing become dashes."""
+    values = {**fields, "length": len(block)}
+    return " ".join(str(values.get(name, "-")) for name in LAYOUTS[version]).encode() + b"\n" + block + b"\n"
+
+
+class _Line(NamedTuple):
+    """A line of a stretch. If it can be a header line, its block would reach from ``block_start`` to ``end``."""
+
+    start: int
+    text: bytes
+    block_start: int
+    end: int | None
+
+    @property
+    def is_dated_header(self) -> bool:
+        return bool(self.end and _ANYTHING_AND_DATE.search(self.text))
+
+
+class _Reader:
+    """What carries over from record to record, across damage too."""
+
+    def __init__(self) -> None:
+        self._version, self._date, self._offset = 1, UNKNOWN_DATE, 0
+        self._has_member_per_record = False
+
+    def records(self, stretch: Stretch) -> Iterator[ArcRecord | Damage]:
+        if not self._offset:
+            self._has_member_per_record = len(stretch.bounds) > 2 or bool(stretch.fault)
+        line, faults = _line_at(stretch, 0), ["in a damaged gzip member"] * bool(stretch.fault)
+        while line.start < stretch.size:
+            following = self._line_after(stretch, line)
+            if stretch.fault and not (following and following.end):
+                break
+            if following:
+                self._has_member_per_record = line.end <= stretch.bound_after(line.start) <= following.start
+                yield self._record(line, stretch.read(line.block_start, line.end), faults)
+            else:
+                following = self._next_record(stretch, line)
+                yield from self._unframed(stretch, line, following)
+            line = following
+        if stretch.fault:
+            yield Damage(self._offset + line.start, f"broken compression: {stretch.fault}")
+        self._offset += stretch.size
+
+    def _line_after(self, stretch: Stretch, line: _Line) -> _Line | None:
+        """The line that a header's length leads to, if a record can start or the stretch ends there."""
+        if not line.end or line.end > stretch.size:
+            return None
+        bound = stretch.bound_after(line.start)
+        if self._has_member_per_record and bound < line.end and _line_at(stretch, bound).is_dated_header:
+            return None
+        following = _line_at(stretch, line.end)
+        if stretch.bound_after(line.end - 1) <= following.start:
+            return following
+        # The tail of a header line looks like one too, but some crawlers wrote no line feed after a block.
+        starts_line = stretch.read(following.start - 1, following.start) == b"\n"
+        return following if following.end and (starts_line or following.text.startswith(_USUAL_SCHEMES)) else None
+
+    def _next_record(self, stretch: Stretch, line: _Line) -> _Line:
+        """The first header after a line that frames nothing, or the end of the stretch."""
+        by_member = self._has_member_per_record
+        while True:
+            line = _line_at(stretch, stretch.bound_after(line.start) if by_member else line.block_start)
+            is_record = line.end if by_member else line.is_dated_header and self._line_after(stretch, line)
+            if is_record or line.start == stretch.size:
+                return line
+
+    def _unframed(self, stretch: Stretch, line: _Line, following: _Line) -> Iterator[ArcRecord | Damage]:
+        """What lies between a line that frames nothing and the next record."""
+        rest = line.start
+        if line.is_dated_header:
+            block = stretch.read(line.block_start, min(line.end, following.start))
+            is_cut = line.end > following.start
+            yield self._record(line, block.removesuffix(b"\n") if is_cut and following.end else block, [])
+            rest = following.start if is_cut else _line_at(stretch, line.end).start
+        if rest < following.start:
+            yield Damage(self._offset + rest, f"not a version {self._version} header line")
+
+    def _record(self, line: _Line, block: bytes, faults: list[str]) -> ArcRecord:
+        if _names_version(line.text, block):
+            self._version = int(block[:1])
+        fields = _fields(line.text, self._version)
+        date = _date(fields.get("date", b""))
+        self._date = date or self._date
+        checks = {
+            f"not all fields of version {self._version}": len(fields) < len(LAYOUTS[self._version]),
+            FALSE_DATE: date is None,
+            "shorter than declared": len(block) < int(fields["length"]),
+        }
+        faults = (*faults, *(fault for fault, holds in checks.items() if holds))
+        return ArcRecord(self._offset + line.start, fields, self._date, block, faults)
+
+
+def _line_at(stretch: Stretch, start: int) -> _Line:
+    """The first line from ``start`` on that is not blank."""
+    while (whole := stretch.line(start)).isspace():
+        start += len(whole)
+    text, block_start = whole.rstrip(), start + len(whole)
+    front, _, length = text.rpartition(b" ")
+    can_frame = length.isdigit() and len(length) < 19 and (_SCHEME.match(front) or _ANYTHING_AND_DATE.search(front))
+    return _Line(start, text, block_start, block_start + int(length) if can_frame else None)
+
+
+def _fields(text: bytes, version: int) -> dict[str, bytes]:
+    """As many fields of a header line as it has. Those after the content type are counted from the line's end."""
+    front, _, length = text.rpartition(b" ")
+    fields, pieces = {"length": length}, front.rsplit(b" ", 5)
+    if version == 2 and len(pieces) == 6 and _STATUS.fullmatch(pieces[1]) and pieces[4].isdigit():
+        front = pieces[0]
+        fields |= dict(zip(LAYOUTS[2][4:], pieces[1:]))
+    if anchor := _ADDRESS_AND_DATE.search(front) or _ANYTHING_AND_DATE.search(front):
+        common = [front[: anchor.start()], *anchor.groups(), *filter(None, [front[anchor.end() + 1 :]])]
+    else:
+        common = front.split(b" ", 3)
+    return dict(zip(LAYOUTS[1], common)) | fields
+
+
+def _date(field: bytes) -> datetime | None:
+    if not field.isdigit() or len(field) < 8:
         return None
-    digits = match["date"].decode().ljust(14, "0")
+    digits = field.decode().ljust(14, "0")
     try:
-        return match.groupdict(), datetime.fromisoformat(f"{digits[:8]}T{digits[8:14]}")
+        return datetime.fromisoformat(f"{digits[:8]}T{digits[8:14]}")
     except ValueError:
         return None
+
+
+def _names_version(url: bytes, block: bytes) -> bool:
+    return url.startswith(b"filedesc:") and block.startswith((b"1 ", b"2 "))

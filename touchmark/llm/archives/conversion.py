@@ -11,7 +11,6 @@ import gzip
 import io
 import re
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from functools import partial
 from hashlib import sha1, sha256
 from posixpath import basename
@@ -59,12 +58,11 @@ def convert_archives(
 
     The index gives each record's place in both files, and is stored beside the WARC files in
     ``output``, which must be new or empty. A damaged stretch of a file gets a row with its ``problem``
-    and no record; a record that ends early is kept and marked. Null paths are skipped, a repeated
-    path is converted once, and no files give an empty index.
+    and no record, and costs no record after it. A record that ends early or has a faulty field is
+    kept, and its ``problem`` says so. Null paths are skipped, a repeated path is converted once, and
+    no files give an empty index. Lines and records of any length are converted whole.
     """
-    store = TableStore(files.sparkSession, output)
-    if store.files.matching("*"):
-        raise FileExistsError(f"{store.root} is not empty")
+    store = empty_store(files.sparkSession, output)
     precedence = F.col("date") if precedence is None else precedence
     paths = pin(files.select("path").dropna().distinct())
     captures = _per_file(paths, partial(_list_captures, min_bytes=min_revisit_bytes), _CAPTURES)
@@ -106,6 +104,14 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     return records.where("refers_to IS NULL").unionByName(revisits, allowMissingColumns=True)
 
 
+def empty_store(spark: SparkSession, output: str | None) -> TableStore:
+    """The folder for new archives. Files are never replaced, so one that is in use raises ``FileExistsError``."""
+    store = TableStore(spark, output)
+    if store.files.matching("*"):
+        raise FileExistsError(f"{store.root} is not empty")
+    return store
+
+
 def _per_file(files: DataFrame, rows_of: Callable[..., Iterator[dict]], schema: str) -> DataFrame:
     """The rows that ``rows_of`` yields for the columns of each of the pinned ``files``, about one file to a task."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -114,7 +120,7 @@ def _per_file(files: DataFrame, rows_of: Callable[..., Iterator[dict]], schema:
         pending, size = [], 0
         for row in (row for batch in batches for file in batch.to_pylist() for row in rows_of(**file)):
             pending.append(row)
-            size += len(row.get("payload", b""))
+            size += len(row.get("payload", b"")) + len(row.get("url") or "")
             if len(pending) == _BATCH_ROWS or size > _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(pending, arrow_schema)
                 pending, size = [], 0
@@ -123,10 +129,8 @@ def _per_file(files: DataFrame, rows_of: Callable[..., Iterator[dict]], schema:
     return files.repartition(max(files.count(), 1)).mapInArrow(run, schema)
 
 
-@contextmanager
-def _open_archive(path: str) -> Iterator[BinaryIO]:
-    with io.BufferedReader(open_file(path), 1 << 20) as stream:
-        yield gzip.GzipFile(fileobj=stream, mode="rb") if stream.peek(2).startswith(b"\x1f\x8b") else stream
+def _open_archive(path: str) -> BinaryIO:
+    return io.BufferedReader(open_file(path), 1 << 20)
 
 
 def _list_captures(path: str, min_bytes: int) -> Iterator[dict]:
@@ -165,7 +169,8 @@ def _convert(path: str, revisits: list[dict] | None, output: str) -> Iterator[di
 
 
 def _list_records(path: str) -> Iterator[dict]:
-    with _open_archive(path) as stream:
+    with _open_archive(path) as file:
+        stream = gzip.GzipFile(fileobj=file, mode="rb") if file.peek(2).startswith(b"\x1f\x8b") else file
         for headers, block in warc.read_records(stream):
             head, payload = warc.split_block(block)
             declared = headers.get("warc-block-digest", "")

@@ -12,7 +12,7 @@ from hashlib import sha1
 from typing import BinaryIO
 from urllib.parse import quote_from_bytes
 
-from touchmark.llm.archives.arc import ArcRecord, read_exactly
+from touchmark.llm.archives.arc import FALSE_DATE, ArcRecord
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The fields that only version 2 has, and the extension headers that keep them.
@@ -64,7 +64,7 @@ def translate(source: str, record: ArcRecord, original: Mapping[str, str] | None
     own, (head, payload) = identity(source, record), split_block(record.block)
     is_answer = head or own["url"].startswith("dns:")
     kind = "metadata" if record.is_version_block else "response" if is_answer else "resource"
-    declared_type = _printable(record.fields["content_type"], " ")
+    declared_type = _printable(record.fields.get("content_type", b""), " ")
     content_type = declared_type if "/" in declared_type else "application/octet-stream"
     headers = {
         "WARC-Type": kind,
@@ -78,6 +78,8 @@ def translate(source: str, record: ArcRecord, original: Mapping[str, str] | None
     for field, header in {"ip": "WARC-IP-Address", **_VERSION_2_HEADERS}.items():
         if record.fields.get(field, b"-") not in (b"-", b"0", b"0.0.0.0"):
             headers[header] = _printable(record.fields[field])
+    if FALSE_DATE in record.faults:
+        headers["ARC-Date"] = _printable(record.fields.get("date", b"-"))
     if record.is_truncated:
         headers["WARC-Truncated"] = "unspecified"
     if original is None:
@@ -112,7 +114,16 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[Headers, bytes]]:
         unfolded = re.sub(rb"\r?\n[ \t]+", b" ", b"".join(lines))
         fields = (field.decode(errors="replace").partition(":") for field in unfolded.splitlines())
         headers = {name.lower(): value.strip() for name, _, value in fields}
-        yield headers, read_exactly(stream, int(headers.get("content-length", 0)))
+        yield headers, _read_exactly(stream, int(headers.get("content-length", 0)))
+
+
+def _read_exactly(stream: BinaryIO, length: int) -> bytes:
+    """``length`` bytes, or all that are left. They are read in parts, so a false length claims no memory."""
+    parts = []
+    while length and (part := stream.read(min(length, 1 << 20))):
+        parts.append(part)
+        length -= len(part)
+    return b"".join(parts)
 
 
 def _record_id(name: str) -> str:

@@ -19,8 +19,9 @@ def mounted_path(uri: str) -> str | None:
 
 
 def open_file(uri: str) -> pa.NativeFile:
+    """Open a file for reading from any place."""
     system, path = _locate(uri)
-    return system.open_input_stream(path, compression=None)
+    return system.open_input_file(path)
 
 
 @contextmanager
