@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+import base64
 import random
 import re
 from collections.abc import Iterable
 
 import duckdb
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
 from touchmark.definitions import definition
+from touchmark.llm.packing import SPLIT_PATTERN, Tokenizer
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+PAGES = "page_id long, url string, html string"
+ODD_PAGES = [
+    *((page, f"http://example.org/ {page}\n", "é" * 500) for page in (-3, 2, 7)),
+    *((page, None, "x" * 999) for page in (10, 11)),
+    *((page, "filedesc://x", None) for page in (20, 21)),
+    (30, "", ""),
+    (31, "http://example.org/", "\r\n\r\nHTTP/1.1\n\n" + "<p>long</p>" * 5000),
+    (32, "http://example.org/" + "u" * 1_200_000, "<p>far away</p>"),
+]
 SYLLABLES = {
     "north": "sk jor ven ulf hav grim stad fjel".split(),
     "south": "la mi to ca ri ña pe zo".split(),
@@ -57,6 +69,13 @@ def plain_words(text: str | None, pattern: str = r"[^\x20\x09-\x0D]+") -> list[s
     return re.findall(pattern, (text or "").encode().lower().decode())
 
 
+def plain_encoding(pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
+    """The default vocabulary as tiktoken itself applies it."""
+    lines = map(bytes.split, Tokenizer.load().rank_file.splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    return tiktoken.Encoding("plain", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
 def defined_on(name: str, **tables: DataFrame) -> pa.Table:
     """The rows that a result's SQL definition gives for these tables."""
     with duckdb.connect() as connection:

@@ -6,14 +6,13 @@ import base64
 from itertools import combinations
 
 import pytest
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import documents, odd_rows, plain_encoding, prose
 from tests.support import frame, tuples
-from touchmark.llm.packing import SPLIT_PATTERN, Batching, Tokenizer, optimal_bounds, pack_documents, padded_batches
-from touchmark.llm.queries import length_bucket_batches
+from touchmark.llm.packing import Batching, Tokenizer, optimal_bounds, pack_documents, padded_batches
+from touchmark.llm.queries import length_bucket_batches, read_table
 
 # A vocabulary in which every byte is a token.
 BYTES = Tokenizer(b"".join(b"%s %d\n" % (base64.b64encode(bytes([code])), code) for code in range(256)))
@@ -32,13 +31,40 @@ def test_no_other_bounds_pad_less(histogram, buckets):
     assert padding(histogram, bounds) == min(padding(histogram, choice) for choice in choices)
 
 
+def token_ids(spark, texts: list[str]) -> list[list[int]]:
+    encoded = documents(spark, texts).coalesce(1).select(Tokenizer.load().token_ids("text"))
+    return encoded.toArrow()[0].to_pylist()
+
+
 def test_long_texts_get_the_ids_of_the_tokenizer_itself(spark):
-    tokenizer = Tokenizer.load()
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, tokenizer.rank_file.splitlines())}
-    encoding = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    text = prose(1, 9000, "south").replace(". ", "'s  \n\n ") + "<|endoftext|>"
-    (ids,) = documents(spark, [text]).coalesce(1).select(tokenizer.token_ids("text")).first()
-    assert ids == [*encoding.encode_ordinary(text), tokenizer.end_id]
+    encoding, words = plain_encoding(), prose(1, 9000, "south").replace(".", "").split()
+    texts = [prose(1, 9000, "south").replace(". ", "'s  \n\n ") + "<|endoftext|>", "7" * 30_001]
+    texts += [gap.join(words) for gap in ("\r\n", "\t", ",", "\u3000", "")]
+    texts += ["a" + "\n" * length + end for length in (*range(4094, 4100), 8193, 8194) for end in ("", "b", " b")]
+    assert token_ids(spark, texts) == [[*encoding.encode_ordinary(text), encoding.n_vocab] for text in texts]
+
+
+def test_white_space_too_long_for_the_plain_pattern_is_still_one_piece(spark):
+    pieces, whole = ["one", "\n\n\n \t" * 300_000, " two"], plain_encoding(r"[\s\S]+")
+    expected = [token for piece in pieces for token in whole.encode_ordinary(piece)]
+    assert token_ids(spark, ["".join(pieces)]) == [[*expected, whole.n_vocab]]
+
+
+def test_sequences_and_buckets_of_the_sample_equal_plain_python(spark, sample):
+    encoding, limit = plain_encoding(), Batching().max_length
+    docs = tuples(read_table(spark, sample, "documents"), "doc_id", "text")
+    sizes = {doc: len(encoding.encode_ordinary(text)) + 1 for doc, text in docs}
+    sequences = [(doc, at, min(size - at, limit)) for doc, size in sizes.items() for at in range(0, size, limit)]
+    lengths = sorted(length for *_, length in sequences)
+    # The least padded size of all sequences up to each length, with one more bucket on each pass.
+    least, counts = {0: 0}, {0: 0} | {length: place for place, length in enumerate(lengths, 1)}
+    for _ in range(Batching().buckets):
+        least = {
+            high: min(size + high * (counts[high] - counts[low]) for low, size in least.items() if low <= high)
+            for high in counts
+        }
+    rows = tuples(length_bucket_batches(spark, sample), "doc_id", "token_start", "n_tokens", "padded_length")
+    assert [row[:3] for row in rows] == sequences and sum(row[3] for row in rows) == least[lengths[-1]]
 
 
 def test_batches_of_the_sample_are_full_and_tight(spark, sample):

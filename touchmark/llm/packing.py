@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
-import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 from pathlib import Path
@@ -30,9 +29,9 @@ from touchmark.scratch import pin
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
-# Merging takes quadratic time in the length of a word, so an unbroken run is encoded in parts of this length.
-_PART_CHARACTERS = 8192
-_UP_TO_LAST_WORD_END = re.compile(r".*\S(?=[ \n])", re.DOTALL)
+# The same splits. The matcher keeps a step for each space that it might give back and fails at a million,
+# so this pattern passes over a long run of white space in blocks.
+_LONG_RUN_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?>(?:\s(?=\s\s)){4096})*\s+(?!\S)")
 
 
 @dataclass(frozen=True)
@@ -53,20 +52,18 @@ class Tokenizer:
         return max(self._ranks().values()) + 1
 
     def token_ids(self, text: Column | str) -> Column:
-        """The ids of a whole text and its end. A null or empty text is the end alone."""
+        """The ids of a text, which is never cut however long it is, and its end. A null text is the end alone."""
         return map_texts(text, self._prepare, "array<int>")
 
     def _ranks(self) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.rank_file.splitlines())}
 
     def _prepare(self) -> TextFunction:
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks(), special_tokens={})
+        ranks = self._ranks()
+        encoding = tiktoken.Encoding("ranks", pat_str=_LONG_RUN_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
         def encode(text: str) -> list[int]:
-            ids: list[int] = []
-            for part in _parts(text):
-                ids += encoding.encode_ordinary(part)
-            return [*ids, encoding.n_vocab]
+            return [*encoding.encode_ordinary(text), encoding.n_vocab]
 
         return lambda texts: pa.array([encode(text) for text in texts.to_pylist()], pa.list_(pa.int32()))
 
@@ -170,14 +167,3 @@ def padded_batches(sequences: DataFrame, pad_id: int) -> DataFrame:
     return sequences.groupBy("batch_id", "bucket", "padded_length").agg(
         rows["ids"].alias("input_ids"), rows["n_tokens"].alias("lengths")
     )
-
-
-def _parts(text: str) -> Iterator[str]:
-    """Cut a text after words, where no token can span the cut, and inside a word only if it is too long."""
-    start = 0
-    while len(text) - start > _PART_CHARACTERS:
-        words = _UP_TO_LAST_WORD_END.match(text, start, start + _PART_CHARACTERS)
-        end = words.end() if words else start + _PART_CHARACTERS
-        yield text[start:end]
-        start = end
-    yield text[start:]
