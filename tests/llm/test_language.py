@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+import zstandard
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import SYLLABLES, documents, prose
 from tests.support import frame, tuples
@@ -34,6 +38,39 @@ def test_held_out_accuracy(spark, sample):
     assert (unseen.lang_pred == unseen.lang).mean() > 0.98 and unseen.rejected.mean() < 0.02
 
 
+def plain_size(text: str, content: bytes) -> int:
+    """The bytes that the letters of a short text add to a zstandard frame with this dictionary."""
+    dictionary = zstandard.ZstdCompressionDict(content.rjust(8) + b" ", zstandard.DICT_TYPE_RAWCONTENT)
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        5, source_size=4096, dict_size=len(dictionary), min_match=4
+    )
+    dictionary.precompute_compress(compression_params=settings)
+    compress, tail = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress, bytes(24)
+    letters = re.sub(r"[\W\d_]+", " ", text.lower())
+    return len(compress(f" {letters} ".encode() + tail)) - len(compress(b" " + tail))
+
+
+def test_verdicts_equal_those_of_plain_zstandard(spark, model):
+    texts = [prose(seed, 1 + seed, lang).title() for seed in range(40) for lang in SYLLABLES]
+    texts += [f"{prose(1, 40)} {prose(2, size, 'south')}" for size in range(30, 90, 5)] + ["qwxz pqhd 77 bbqz"]
+    identified = identify_language(documents(spark, texts).coalesce(1), model)
+    for (_, *verdict), text in zip(tuples(identified, "doc_id", "language.*"), texts, strict=True):
+        sizes = {lang: plain_size(text, content) for lang, content in model.dictionaries.items()}
+        best, runner_up, _ = sorted(sizes.values())
+        margin, gain = 1 - best / runner_up, max(1 - best / plain_size(text, b""), 0)
+        assert verdict == pytest.approx([min(sizes, key=sizes.get), margin, gain, max(margin, gain) < 0.02])
+
+
+@pytest.mark.parametrize("every", [50, 2])
+def test_a_second_label_for_a_language_is_merged_and_costs_no_documents(spark, sample, every):
+    docs = read_table(spark, sample, "documents")
+    relabelled = docs.withColumn("lang", F.expr(f"if(lang = 'en' AND doc_id % {every} = 0, 'EN', lang)"))
+    merged = learn_languages(relabelled)
+    assert [{*pair} for pair in merged.aliases.items()] == [{"en", "EN"}] and len(merged.dictionaries) == 4
+    english = docs.where("lang = 'en'")
+    assert drop_unidentified(english, merged).count() >= 0.99 * english.count()
+
+
 def test_the_whole_text_decides(spark, model):
     late = prose(1, 1000, "north") + " " + prose(2, 20_000, "south")
     assert verdicts(spark, model, [prose(3, 12, "east").upper(), late]) == [("east", False), ("south", False)]
@@ -63,3 +100,8 @@ def test_odd_rows(odd_docs, no_docs, model):
     assert kept.columns == odd_docs.columns
     assert tuples(kept, "doc_id", "language") == [(doc, "mine") for doc in (None, 1, 1, 2, 2, 6)]
     assert drop_unidentified(no_docs, model).isEmpty()
+
+
+def test_without_any_label_no_row_is_dropped(odd_docs):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    assert tuples(drop_unidentified(unlabelled, learn_languages(unlabelled))) == tuples(unlabelled)

@@ -1,24 +1,28 @@
 """Language identification by compression.
 
 Each language has a zstandard raw-content dictionary made of its commonest words. A text is compressed
-with every dictionary, and the language whose dictionary makes it smallest wins. A win by a narrow
-margin is rejected: the text is then mixed, too short, or in a language that was never learnt.
+with every dictionary, and the language whose dictionary makes it smallest wins. The win has two margins:
+over the runner-up, and over an empty dictionary. A text with two narrow margins is rejected, as it is too
+short or in a language that was never learnt. One that several languages fit well is only mixed.
+
+Labels whose dictionaries compress alike, such as ``en`` and ``EN``, are merged into one language.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchmark.llm.batches import broadcast_model, map_texts, record
 from touchmark.llm.frames import free_name, text_of
+from touchmark.scratch import pin
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -28,15 +32,19 @@ _PIECE_BYTES = 4096
 # zstandard leaves the last bytes of its input unsearched and stores tiny inputs raw. This run prevents both.
 _TAIL = b" " + bytes(24)
 _DRAWS = 1 << 40
+# A label is a second name for a larger one if its own dictionary saves less than the first share of what the
+# larger one's leaves, and that dictionary gains at least the second share of what it gains on its own texts.
+_ALIAS_MARGIN, _ALIAS_GAIN = 0.02, 0.8
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The dictionary of each language, the language with the most training text first."""
+    """The dictionary of each language, the largest label first, and the language that each merged label names."""
 
     dictionaries: dict[str, bytes]
+    aliases: dict[str, str] = field(default_factory=dict)
 
 
 def learn_languages(
@@ -52,6 +60,9 @@ def learn_languages(
     dictionary lists words by the number of texts that have them, so a passage that happens to be in
     the sample cannot attract the documents that quote it. Without any rows the model is empty.
     More than ``MAX_LANGUAGES`` labels raise ``ValueError``, which bounds the model's size.
+
+    Trial dictionaries from half of the sample compress the other half. A label that this cannot tell from a
+    larger one becomes an alias of it, and its texts teach that language.
     """
     labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text"))
     labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
@@ -61,72 +72,115 @@ def learn_languages(
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"Column {lang_col} names more than {MAX_LANGUAGES} languages")
     if not languages:
-        log.warning("No text has a language in column %s, so the model will reject every text", lang_col)
+        log.warning("No text has a language in column %s, so the model knows none", lang_col)
         return LanguageModel({})
     bars = {lang: max(lowest, _DRAWS * min(sample_bytes, size) // size) for lang, size, lowest in languages}
-    bar = F.create_map(*(F.lit(value) for entry in bars.items() for value in entry))[F.col("lang")]
-    sample = labelled.where(F.col("draw") <= bar).select("lang", "text").distinct()
-    letters = sample.select("lang", map_texts("text", lambda: _letters, "string").alias("letters"))
-    words = letters.select("lang", F.explode(F.array_distinct(F.split("letters", " "))).alias("word"))
-    commoner = Window.partitionBy("lang").orderBy(F.desc("count"), "word").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.sum(F.octet_length("word") + 1).over(commoner)
-    ranked = words.groupBy("lang", "word").count().withColumn("offset", offset)
-    # The commonest words come last, where references to them are shortest.
-    listed = F.sort_array(F.collect_list(F.struct("offset", "word")), asc=False)["word"]
-    content = F.substring(F.array_join(listed, " ").cast("binary"), -dictionary_bytes, dictionary_bytes)
-    contents = dict(ranked.where(F.zeroifnull("offset") < dictionary_bytes).groupBy("lang").agg(content).collect())
-    return LanguageModel({lang: bytes(contents[lang]) for lang in bars})
+    drawn = labelled.where(F.col("draw") <= _of_label(bars)).distinct()
+    letters = map_texts("text", lambda: _letters, "string").alias("letters")
+    sample = pin(drawn.select("lang", letters, (F.col("draw") % 2 == 0).alias("is_trial")))
+    aliases = _find_aliases(sample, list(bars), dictionary_bytes)
+    merged = sample.withColumn("lang", _of_label({lang: aliases.get(lang, lang) for lang in bars}))
+    return LanguageModel(_dictionaries(merged, list(bars), dictionary_bytes), aliases)
 
 
 def identify_language(
     docs: DataFrame, model: LanguageModel, min_margin: float = 0.02, text_col: str = "text", into: str = "language"
 ) -> DataFrame:
-    """Add a struct ``into`` with the best ``lang`` for the whole text, its ``margin`` and whether it is ``rejected``.
+    """Add a struct ``into`` with the best ``lang`` for the whole text, its margins and whether it is ``rejected``.
 
-    The margin, from 0 to 1, is the share of the runner-up's bytes that the winner saves; with one
-    language, the runner-up is an empty dictionary. A tie goes to the language with more training
-    text and has margin 0. A text that is null or has no letter is ``und`` and rejected, and so is
-    every text under an empty model. Each row is judged alone.
+    ``margin`` is the share of the runner-up's bytes that the winner saves, and ``gain`` that of an empty
+    dictionary's; both lie from 0 to 1, and with one language they are the same. A text is rejected if both
+    are below ``min_margin``. A tie goes to the larger label and has margin 0. A text that is null or has no
+    letter is ``und`` and rejected, and so is every text under an empty model. Each row is judged alone, on
+    all of its text however long, and an empty table gives no rows.
     """
     shared = broadcast_model(docs.sparkSession, model)
-    verdict = "struct<lang: string, margin: double, rejected: boolean>"
+    verdict = "struct<lang: string, margin: double, gain: double, rejected: boolean>"
     return docs.withColumn(into, map_texts(text_col, lambda: _Classifier(shared(), min_margin).classify, verdict))
 
 
 def drop_unidentified(
     docs: DataFrame, model: LanguageModel, min_margin: float = 0.02, text_col: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, that ``identify_language`` does not reject."""
+    """The rows, unchanged, that ``identify_language`` does not reject. An empty model cannot judge, and drops none."""
+    if not model.dictionaries:
+        return docs
     verdict = free_name(docs, "language")
     return identify_language(docs, model, min_margin, text_col, verdict).where(f"NOT {verdict}.rejected").drop(verdict)
 
 
+def _of_label(values: dict[str, object]) -> Column:
+    return F.create_map(*(F.lit(part) for entry in values.items() for part in entry))[F.col("lang")]
+
+
+def _dictionaries(sample: DataFrame, labels: list[str], size: int) -> dict[str, bytes]:
+    """The commonest words of those of ``labels`` that have texts in the sample."""
+    words = sample.select("lang", F.explode(F.array_distinct(F.split("letters", " "))).alias("word"))
+    commoner = Window.partitionBy("lang").orderBy(F.desc("count"), "word").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.sum(F.octet_length("word") + 1).over(commoner)
+    ranked = words.groupBy("lang", "word").count().withColumn("offset", offset)
+    # The commonest words come last, where references to them are shortest.
+    listed = F.sort_array(F.collect_list(F.struct("offset", "word")), asc=False)["word"]
+    content = F.substring(F.array_join(listed, " ").cast("binary"), -size, size)
+    contents = dict(ranked.where(F.zeroifnull("offset") < size).groupBy("lang").agg(content).collect())
+    return {lang: bytes(contents[lang]) for lang in labels if lang in contents}
+
+
+def _find_aliases(sample: DataFrame, labels: list[str], dictionary_bytes: int) -> dict[str, str]:
+    """The language of each label that is a second name for an earlier one. No alias has aliases of its own."""
+    trial = LanguageModel(_dictionaries(sample.where("is_trial"), labels, dictionary_bytes))
+    shared, tried = broadcast_model(sample.sparkSession, trial), [*trial.dictionaries, None]
+    compressed = map_texts("letters", lambda: _Classifier(shared()).measure, "array<long>")
+    unseen = sample.where("NOT is_trial").select("lang", compressed.alias("sizes"))
+    totals = unseen.select("lang", F.posexplode("sizes")).groupBy("lang", "pos").sum("col")
+    # By the label of the texts and that of the dictionary. None stands for the empty one.
+    sizes = {(lang, tried[place]): size for lang, place, size in totals.collect()}
+
+    def gain(texts: str, dictionary: str) -> float:
+        return 1 - sizes[texts, dictionary] / max(sizes[texts, None], 1)
+
+    aliases, languages = {}, []
+    for label in (label for label in labels if (label, None) in sizes):
+        rival = min(languages, key=lambda language: sizes[label, language], default=None)
+        is_distinct = sizes.get((label, label), sizes[label, None]) < (1 - _ALIAS_MARGIN) * sizes[label, rival]
+        if rival is not None and not is_distinct and gain(label, rival) >= _ALIAS_GAIN * gain(rival, rival) > 0:
+            aliases[label] = rival
+            log.info("Label %r compresses like %r and is merged into it", label, rival)
+        elif label in trial.dictionaries:
+            languages.append(label)
+    return aliases
+
+
 def _letters(texts: pa.Array) -> pa.Array:
     """Lower case, with a space for each run of digits, punctuation and symbols, which say nothing of a language."""
     return pc.replace_substring_regex(pc.utf8_lower(texts), r" ?[^\pL\pM ][^\pL\pM]*", " ")
 
 
 class _Classifier:
-    """One task's compressors."""
+    """One task's compressors: one for each language, and last that with an empty dictionary."""
 
-    def __init__(self, model: LanguageModel, min_margin: float) -> None:
+    def __init__(self, model: LanguageModel, min_margin: float = 0) -> None:
         self._min_margin = min_margin
         self._languages = np.array(list(model.dictionaries) or [UNDETERMINED], object)
         self._is_trained = bool(model.dictionaries)
-        contents = list(model.dictionaries.values())
-        self._compressors = [self._compressor(content) for content in contents + [b""] * (2 - len(contents))]
+        self._compressors = [self._compressor(content) for content in [*model.dictionaries.values(), b""]]
+
+    def measure(self, letters: pa.Array) -> pa.Array:
+        return pa.array(self._all_sizes(letters).T.tolist(), pa.list_(pa.int64()))
 
     def classify(self, texts: pa.Array) -> pa.Array:
-        letters = _letters(texts).cast(pa.large_binary()).to_pylist()
-        sizes = np.array([self._sizes(compressor, letters) for compressor in self._compressors])
-        winners, each = sizes[: len(self._languages)].argmin(axis=0), np.arange(len(texts))
-        best = sizes[winners, each]
-        sizes[winners, each] = sizes.max(axis=0)
-        runner_up = sizes.min(axis=0)
+        sizes = self._all_sizes(_letters(texts))
+        learnt, plain = sizes[: len(self._languages)], sizes[-1]
+        best, runner_up, *_ = *np.sort(learnt, axis=0), plain
         known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & self._is_trained
-        margin = np.clip((runner_up - best) / np.maximum(runner_up, 1), 0, 1) * known
-        lang = pa.array(np.where(known, self._languages[winners], UNDETERMINED), pa.string())
-        return record(lang=lang, margin=margin, rejected=~known | (margin < self._min_margin))
+        margin, gain = (np.clip((other - best) / np.maximum(other, 1), 0, 1) * known for other in (runner_up, plain))
+        is_narrow = np.maximum(margin, gain) < self._min_margin
+        lang = pa.array(np.where(known, self._languages[learnt.argmin(axis=0)], UNDETERMINED), pa.string())
+        return record(lang=lang, margin=margin, gain=gain, rejected=~known | is_narrow)
+
+    def _all_sizes(self, letters: pa.Array) -> np.ndarray:
+        texts = letters.cast(pa.large_binary()).to_pylist()
+        return np.array([self._sizes(compressor, texts) for compressor in self._compressors])
 
     @staticmethod
     def _compressor(content: bytes) -> zstandard.ZstdCompressor:
