@@ -1,5 +1,8 @@
 """Cut a page into its leaf blocks: the runs of text that no block element interrupts.
 
+An inline element whose name hints at an advert or the like cuts its line into pieces. They are
+labelled apart, and those that stay are put together again.
+
 Broken markup is read as browsers read it, and in time proportional to the page's length.
 """
 
@@ -7,16 +10,22 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
+
+from touchmark.llm.extraction.names import Frame, Hints, read_hints
+
+BLOCK_BREAK = "\n\n"
 
-# The HTML elements that start a new line, those of them that hold nothing, and those that show no running text.
+# The HTML elements that start a new line, those that hold nothing, and those that show no running text.
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table tbody "
     "td tfoot th thead tr ul".split()
 )
-_EMPTY_TAGS = frozenset({"hr"})
+_EMPTY_TAGS = frozenset("area base col embed hr img input link meta source track wbr".split())
 _RAW_TAGS = frozenset({"script", "style"})
 _TEXTLESS_TAGS = _RAW_TAGS | {"button", "iframe", "noscript", "select", "svg", "template", "textarea", "title"}
 # The open elements that a start tag ends by itself. Every block element also ends a paragraph.
@@ -35,37 +44,55 @@ _MARKUP = re.compile(
       | <[!?/][^>]*+>?""",
     re.VERBOSE | re.DOTALL,
 )
+_MAY_HINT = re.compile("class|id|role|itemprop|style", re.IGNORECASE)
 _END_TAGS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*+>?", re.IGNORECASE) for tag in _TEXTLESS_TAGS}
 # Python refuses to read a number of thousands of digits, and far shorter ones already name no character.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
-@dataclass(eq=False)
 class Element:
-    tag: str
-    attributes: str
-    parent: Element | None
+    """An element of the page. ``line`` is the block element whose text it is part of: itself, unless it is inline."""
+
+    __slots__ = "tag", "hints", "parent", "line"
+
+    def __init__(self, tag: str, hints: Hints, parent: Element | None) -> None:
+        self.tag, self.hints, self.parent = tag, hints, parent
+        self.line = parent.line if parent and tag not in BLOCK_TAGS else self
 
 
-@dataclass(frozen=True)
+@dataclass
 class Block:
-    """A block's text, with references decoded and white space collapsed, and the share of it that is in links."""
+    """A block's text, with references decoded and white space collapsed, and the share of it that is in links.
+
+    The pieces of one line share their ``line_number``. ``spaced`` is the text with the white space around it.
+    """
 
     text: str
     link_share: float
     element: Element
+    line_number: int
+    spaced: str
+    is_piece: bool = False
+
+
+def join_blocks(blocks: Iterable[Block]) -> str:
+    """The text of some of a page's blocks, in page order, with a blank line between its lines."""
+    lines = (list(pieces) for _, pieces in groupby(blocks, lambda block: block.line_number))
+    return BLOCK_BREAK.join(
+        " ".join("".join(piece.spaced for piece in line).split()) if len(line) > 1 else line[0].text for line in lines
+    )
 
 
 class Page:
-    """A page's block ``elements``, parents first, and its non-empty ``blocks``, both in page order."""
+    """A page's block and telling inline ``elements``, parents first, and its non-empty ``blocks``, in page order."""
 
     def __init__(self, html: str) -> None:
-        self._current = Element("html", "", None)
+        self._current = Element("html", Hints(), None)
         self.elements = [self._current]
         self.blocks: list[Block] = []
         self._open: Counter[str] = Counter()
-        self._pieces: list[str] = []
-        self._linked, self._in_link = 0, False
+        self._texts: list[str] = []
+        self._line_number, self._linked, self._in_link = 0, 0, False
         self._read(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
 
     def _read(self, html: str) -> None:
@@ -76,10 +103,11 @@ class Page:
             position, tag = markup.end(), (markup["tag"] or "").lower()
             if tag == "a":
                 self._in_link = not markup["closing"] and "href" in markup["attributes"].lower()
-            elif tag == "br":
+            if tag == "br":
                 self._add_text(" ")
             elif tag in BLOCK_TAGS:
                 self._end_block()
+                self._line_number += 1
                 if markup["closing"]:
                     self._close(tag)
                 else:
@@ -93,30 +121,52 @@ class Page:
                     position = len(html)
                 else:
                     never_closed.add(tag)
+            elif self._open[tag] or "-" in tag or _MAY_HINT.search(markup["attributes"] or ""):
+                self._pass_inline(tag, markup["attributes"], bool(markup["closing"]))
         self._add_text(html[position:])
         self._end_block()
 
     def _add_text(self, escaped: str) -> None:
-        self._pieces.append(text := unescape(escaped))
+        self._texts.append(text := unescape(escaped))
         if self._in_link:
             self._linked += len(text.strip())
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(text, min(self._linked / len(text), 1), self._current))
-        self._pieces, self._linked = [], 0
+        spaced = "".join(self._texts)
+        before = self.blocks[-1] if self.blocks and self.blocks[-1].line_number == self._line_number else None
+        if text := " ".join(spaced.split()):
+            self.blocks.append(Block(text, min(self._linked / len(text), 1), self._current, self._line_number, spaced))
+            if before:
+                before.is_piece = self.blocks[-1].is_piece = True
+        # White space between two pieces goes with the second.
+        self._texts, self._linked = [] if text else [spaced[:1]], 0
 
     def _start(self, tag: str, attributes: str) -> None:
-        while self._current.tag == "p" or self._current.tag in _ENDED_BY.get(tag, ()):
-            self._close(self._current.tag)
+        while (current := self._current.line.tag) == "p" or current in _ENDED_BY.get(tag, ()):
+            self._close(current)
         if tag not in _EMPTY_TAGS:
-            self._current = Element(tag, attributes, self._current)
-            self.elements.append(self._current)
-            self._open[tag] += 1
+            self._enter(tag, read_hints(tag, attributes))
+
+    def _pass_inline(self, tag: str, attributes: str, is_closing: bool) -> None:
+        """Follow a telling inline element, and inside it all of the same tag, so that its own end tag is known."""
+        if is_closing and self._open[tag]:
+            self._end_block()
+            self._close(tag)
+        elif not (is_closing or tag in _EMPTY_TAGS or attributes.endswith((" /", '"/', "'/"))):
+            hints = read_hints(tag, attributes)
+            if hints.frame > Frame.STATE or self._open[tag]:
+                self._end_block()
+                self._enter(tag, hints)
+
+    def _enter(self, tag: str, hints: Hints) -> None:
+        self._current = Element(tag, hints, self._current)
+        self.elements.append(self._current)
+        self._open[tag] += 1
 
     def _close(self, tag: str) -> None:
         """End the innermost open ``tag`` and all that is open inside it. A stray end tag does nothing."""
         remaining = self._open[tag] - 1
         while 0 <= remaining < self._open[tag]:
             self._open[self._current.tag] -= 1
+            self._line_number += self._current.line is self._current
             self._current = self._current.parent

@@ -5,86 +5,117 @@ No feature is a word of the text, so a model serves every language.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
+from itertools import zip_longest
 from typing import NamedTuple
 
 from touchmark.llm.extraction.blocks import Block, Element, Page
-
-# Tags, and words in class, id and role names, that sites commonly use around an article and for the article itself.
-_FRAME_WORDS = frozenset(
-    "ad ads advert advertisement alert aside banner breadcrumb breadcrumbs byline comment comments complementary "
-    "consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer form gdpr hidden legal "
-    "login masthead menu meta modal nav navbar navigation newsletter notice pager pagination popup promo rail "
-    "recommended related replies reply search share side sidebar signup social sponsor sponsored subscribe tags "
-    "teaser toolbar topbar trending widget".split()
-)
-_CONTENT_WORDS = frozenset("article content entry main post prose story text".split())
-_NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_NAME_WORD = re.compile("[A-Z]?[a-z]{2,20}|[A-Z]{2,20}")
-_HIDDEN = re.compile(r"\shidden\b|display\s*:\s*none", re.IGNORECASE)
-# So many of the nearest name words become features of their own, which bounds the size of a block's features.
+from touchmark.llm.extraction.names import Frame
+
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# How much the text inside an element counts in the search for the landmarks, where that is not fully.
+_TRUST = {
+    Frame.EVERYDAY_WORD: 0.05,
+    Frame.WORD_AMONG_OTHERS: 0.3,
+    Frame.WORD: 0.05,
+    Frame.TAG: 0.02,
+    Frame.COMMENTS: 0.001,
+    Frame.HIDDEN: 0.001,
+}
+# So many of the nearest names become features of their own, which bounds the size of a block's features.
 _NEAR_NAMES = 8
 
 
+class _Landmarks:
+    """Where the article seems to lie. Text counts less in what claims to be frame, and hardly at all in comments.
+
+    Attributes:
+        core: The element that holds the most text in blocks of its own.
+        headline: The heading that opens the core's ``article``, or else the ``h1`` that counts most.
+        story: The smallest element that holds the headline and text below it.
+        around: The elements that hold the story or, without one, nearly all text.
+        shares: The share of all text that each element holds in blocks of its own.
+        headed: The elements whose first block is a heading.
+    """
+
+    def __init__(self, page: Page) -> None:
+        trust: dict[Element | None, float] = {None: 1.0}
+        for element in page.elements:
+            trust[element] = trust[element.parent] * _trust(element)
+        inside, own, self._openers = Counter(), Counter(), {}
+        for block in page.blocks:
+            size = len(block.text) * (1.01 - block.link_share) * trust[block.element]
+            inside[block.element] += size
+            own[_container(block)] += size
+            outer = block.element
+            while outer and outer not in self._openers:
+                self._openers[outer], outer = block.element.line, outer.parent
+        for element in reversed(page.elements[1:]):
+            inside[element.parent] += inside[element]
+        self._inside, total = inside, inside[page.elements[0]] or 1
+        self.core = max(own, key=own.get, default=None)
+        self.headline = self._find_headline(page)
+        self.story = next(filter(self._is_story, _lineage(self.headline)[1:]), None)
+        self.around = set(_lineage(self.story) or (each for each in _lineage(self.core) if inside[each] > 0.9 * total))
+        self.shares = {element: size / total for element, size in own.items()}
+        self.headed = {element for element, opener in self._openers.items() if opener.tag in _HEADINGS}
+
+    def _find_headline(self, page: Page) -> Element | None:
+        opener = next((self._openers[outer] for outer in _lineage(self.core) if outer.tag == "article"), None)
+        highest = (element for element in page.elements if element.tag == "h1" and element in self._openers)
+        weightiest = max(highest, key=self._inside.get, default=None)
+        is_in_article = any(outer.tag in ("article", "main") for outer in _lineage(weightiest))
+        return opener if opener and opener.tag in _HEADINGS and not is_in_article else weightiest
+
+    def _is_story(self, element: Element) -> bool:
+        if element.tag in ("header", "hgroup"):
+            return False
+        return element.tag in ("article", "main") or self._inside[element] > 1.5 * self._inside[self.headline]
+
+
 class _Ancestry(NamedTuple):
     """What an element and those around it say about the blocks inside."""
 
     features: frozenset[str] = frozenset()
     names: tuple[str, ...] = ()
-    nearest_hint: str = "none"
+    strongest_frame: Frame = Frame.NONE
     below_core: int = -1
     below_story: int = -1
 
 
 def block_features(page: Page) -> list[list[str]]:
-    """The features of each block.
-
-    Two elements serve as landmarks: the *core* holds the most text in blocks of its own, and the
-    *story* is the smallest element that holds the headline and text below it.
-    """
-    inside, own = Counter(), Counter()
-    for block in page.blocks:
-        size = len(block.text) * (1 - block.link_share)
-        inside[block.element] += size
-        own[_container(block)] += size
-    for element in reversed(page.elements[1:]):
-        inside[element.parent] += inside[element]
-    total = max(inside[page.elements[0]], 1)
-    core = max(own, key=own.get, default=None)
-    headlines = (block.element for block in page.blocks if block.element.tag == "h1")
-    headline = max(headlines, key=inside.get, default=None)
-    around_headline = _lineage(headline)
-    story = next((outer for outer in around_headline[1:] if _is_story(outer, inside[outer] - inside[headline])), None)
-    wrapped = total * (0.5 if headline else 0.9)
-    wrappers = {outer for outer in around_headline or _lineage(core) if inside[outer] > wrapped}
-
+    """The features of each block."""
+    marks = _Landmarks(page)
     ancestries: dict[Element | None, _Ancestry] = {None: _Ancestry()}
     for element in page.elements:
-        outer = ancestries[element.parent]
-        ancestries[element] = _descend(outer, element, element in wrappers, element is core, element is story)
+        ancestries[element] = _descend(ancestries[element.parent], element, marks)
 
-    features, zone = [], "before_headline" if headline else "no_headline"
-    for block in page.blocks:
-        ancestry = ancestries[block.element]
-        zone = "headline" if block.element is headline else "after_headline" if zone == "headline" else zone
+    features, zone = [], "before_headline" if marks.headline else "no_headline"
+    for block, following in zip_longest(page.blocks, page.blocks[1:]):
+        ancestry, line, container = ancestries[block.element], block.element.line, _container(block)
+        zone = "headline" if line is marks.headline else "after_headline" if zone == "headline" else zone
+        is_framed = ancestry.strongest_frame >= Frame.EVERYDAY_WORD
         features.append(
             [
                 *ancestry.features,
                 *ancestry.names,
-                f"tag:{block.element.tag}",
-                f"path:{_container(block).tag}>{block.element.tag}",
-                f"nearest:{ancestry.nearest_hint}",
+                f"tag:{line.tag}",
+                f"path:{container.tag}>{line.tag}",
+                f"strongest:{ancestry.strongest_frame}",
+                f"framed:{is_framed}:{line.tag in _HEADINGS}",
                 f"core:{ancestry.below_core}",
                 f"story:{ancestry.below_story}",
                 f"zone:{zone}",
-                f"share:{int(5 * own[_container(block)] / total)}",
+                f"place:{zone}:{ancestry.below_core >= 0}:{ancestry.below_story >= 0}:{is_framed}",
+                f"share:{int(4.99 * marks.shares[container])}",
                 f"length:{min(len(block.text), 1000).bit_length()}",
-                f"links:{round(4 * block.link_share)}",
+                f"links:{round(4 * block.link_share)}:{block.is_piece}",
                 f"sentence:{block.text[-1] in '.!?。'}",
                 f"copyright:{'©' in block.text}",
             ]
         )
+        if line.tag in _HEADINGS and zone != "headline":
+            features[-1].append(f"heads:{following and following.link_share < 0.5}")
     return features
 
 
@@ -95,7 +126,7 @@ def block_edges(page: Page) -> list[int]:
 
 
 def _container(block: Block) -> Element:
-    return block.element.parent or block.element
+    return block.element.line.parent or block.element.line
 
 
 def _lineage(element: Element | None) -> list[Element]:
@@ -106,27 +137,33 @@ def _lineage(element: Element | None) -> list[Element]:
     return lineage
 
 
-def _is_story(element: Element, other_text: float) -> bool:
-    return element.tag in ("article", "main") or (element.tag not in ("header", "hgroup") and other_text > 0)
+def _trust(element: Element) -> float:
+    """A name does not outweigh the tag of an article, unless it is that of a comment."""
+    is_article = element.tag in ("article", "main") and element.hints.frame < Frame.COMMENTS
+    return 1 if is_article else _TRUST.get(element.hints.frame, 1)
 
 
-def _descend(outer: _Ancestry, element: Element, is_wrapper: bool, is_core: bool, is_story: bool) -> _Ancestry:
-    """A wrapper holds the article and much else, so a name such as ``with-sidebar`` says nothing of its blocks."""
-    names = []
-    if element.attributes:
-        names = [word.lower() for value in _NAMES.findall(element.attributes) for word in _NAME_WORD.findall(value)]
-        names += ["hidden"] * bool(_HIDDEN.search(element.attributes))
-    words = {element.tag, *names}
-    hint = "frame" if words & _FRAME_WORDS and not is_wrapper else "content" if words & _CONTENT_WORDS else None
-    within = f"in:{element.tag}"
+def _descend(outer: _Ancestry, element: Element, marks: _Landmarks) -> _Ancestry:
+    """All hints become features, for the model to weigh. Those of an element around the story are kept apart."""
+    hints, tag = element.hints, element.tag if element.line is element else "inline"
+    if element in marks.around:
+        found, names, frame = {f"around:{tag}", f"around:{hints.frame}:{hints.is_content}"}, (), Frame.NONE
+    else:
+        found = {f"nested:{tag}" if f"in:{tag}" in outer.features else f"in:{tag}"}
+        names, frame = (f"name:{name}" for name in hints.names), hints.frame
+    if frame:
+        shape = "heading" if tag in _HEADINGS else tag if tag in ("inline", "section") else "block"
+        found |= {f"frame:{frame}:{shape}", f"frame:{frame}:{hints.made_by}:{element in marks.headed}"}
+    if hints.is_content:
+        found.add(f"content:{frame}")
 
-    def depth(is_landmark: bool, outer_depth: int) -> int:
-        return 0 if is_landmark else -1 if outer_depth < 0 else min(outer_depth + 1, 4)
+    def depth(landmark: Element | None, outer_depth: int) -> int:
+        return 0 if element is landmark else -1 if outer_depth < 0 else min(outer_depth + 1, 4)
 
     return _Ancestry(
-        outer.features | {f"nested:{element.tag}" if within in outer.features else within, f"hint:{hint}"},
-        tuple(dict.fromkeys([*(f"name:{name}" for name in names), *outer.names]))[:_NEAR_NAMES] * (not is_wrapper),
-        hint or outer.nearest_hint,
-        depth(is_core, outer.below_core),
-        depth(is_story, outer.below_story),
+        outer.features | found,
+        tuple(dict.fromkeys([*names, *outer.names]))[:_NEAR_NAMES],
+        max(frame, outer.strongest_frame),
+        depth(marks.core, outer.below_core),
+        depth(marks.story, outer.below_story),
     )

@@ -6,19 +6,19 @@ from functools import partial
 from itertools import compress
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchmark.llm.batches import broadcast_model, map_texts
-from touchmark.llm.extraction.blocks import Page
+from touchmark.llm.extraction.blocks import BLOCK_BREAK, Page, join_blocks
 from touchmark.llm.extraction.crf import Chain, Crf, fit_crf
 from touchmark.llm.extraction.features import block_edges, block_features
 from touchmark.llm.spans import bind
 
-BLOCK_BREAK = "\n\n"
 CHAIN_BLOCKS = 128
 
-_STEP = pa.struct({"text": pa.string(), "features": pa.list_(pa.string()), "edge": pa.int32()})
+_STEP = pa.struct({"text": pa.string(), "is_piece": pa.bool_(), "features": pa.list_(pa.string()), "edge": pa.int32()})
+_STEPS = "array<struct<text: string, is_piece: boolean, features: array<string>, edge: int>>"
 
 
 def train_extractor(
@@ -30,16 +30,18 @@ def train_extractor(
     fit then uses at most ``max_chains`` different chains, drawn by their hash. Rows whose main text
     is null are unlabelled and teach nothing. Without any, the model keeps no block.
     """
-    describe = map_texts(html_col, lambda: _describe, "array<struct<text: string, features: array<string>, edge: int>>")
+    describe = map_texts(html_col, lambda: _describe, _STEPS)
     known = labelled.where(F.isnotnull(main_text_col))
     pages = known.select(describe.alias("blocks"), F.col(main_text_col).alias("main"))
     starts = F.sequence(F.lit(1), F.size("blocks") + 1, F.lit(CHAIN_BLOCKS))
     cut = F.transform(starts, lambda at: F.slice("blocks", at, CHAIN_BLOCKS))
     pieces = pages.select("main", F.explode(cut).alias("steps"))
-    labels = bind(
-        F.split("main", BLOCK_BREAK),
-        lambda wanted: F.transform("steps.text", lambda text: F.array_contains(wanted, text).cast("int")),
-    )
+
+    def label(step: Column, lines: Column) -> Column:
+        is_wanted = F.when(step["is_piece"], F.contains("main", step["text"]))
+        return is_wanted.otherwise(F.array_contains(lines, step["text"])).cast("int")
+
+    labels = bind(F.split("main", BLOCK_BREAK), lambda lines: F.transform("steps", lambda step: label(step, lines)))
     chains = pieces.where(F.size("steps") > 0).select("steps.features", "steps.edge", labels.alias("labels")).distinct()
     sample = chains.orderBy(F.xxhash64(*chains.columns)).limit(max_chains).toArrow()
     return fit_crf([Chain(*chain.values()) for chain in sample.to_pylist()])
@@ -49,7 +51,7 @@ def extract_main_text(pages: DataFrame, model: Crf, html_col: str = "html", into
     """Add the column ``into``: the blocks that the model keeps, in page order with a blank line between them.
 
     The whole page is decoded, however long. A page that is null, empty or all boilerplate gets an
-    empty text. Each row is handled alone.
+    empty text. Each row is handled alone, and an empty table gives no rows.
     """
     shared = broadcast_model(pages.sparkSession, model)
     return pages.withColumn(into, map_texts(html_col, lambda: partial(_extract, model=shared()), "string"))
@@ -57,14 +59,14 @@ def extract_main_text(pages: DataFrame, model: Crf, html_col: str = "html", into
 
 def _describe(htmls: pa.Array) -> pa.Array:
     def steps(page: Page) -> list[tuple]:
-        return list(zip((block.text for block in page.blocks), map(sorted, block_features(page)), block_edges(page)))
+        described = zip(page.blocks, block_features(page), block_edges(page))
+        return [(block.text, block.is_piece, sorted(features), edge) for block, features, edge in described]
 
     return pa.array([steps(Page(html)) for html in htmls.to_pylist()], pa.list_(_STEP))
 
 
 def _extract(htmls: pa.Array, model: Crf) -> pa.Array:
     def main_text(page: Page) -> str:
-        kept = compress(page.blocks, model.decode(block_features(page), block_edges(page)))
-        return BLOCK_BREAK.join(block.text for block in kept)
+        return join_blocks(compress(page.blocks, model.decode(block_features(page), block_edges(page))))
 
     return pa.array([main_text(Page(html)) for html in htmls.to_pylist()], pa.string())
