@@ -58,6 +58,7 @@ def test_ownership_decides_the_verdict(spark):
         "key Zk3vQ8mLp2Xw9RtB6nYc4HsD": [("ada", "app")],
         "key Jd7sW1qNe5Ug0KaV8xTf3MbR": [("ada", "app"), ("bo", "app")],
         "see AbstractSingletonProxyFactoryBean2": [("ada", "app")],
+        "token=threeAndNobody77": [(owner, f"app{n}") for n, owner in enumerate(["ada", "bo", "cy", None, None])],
     }
     rows = [(doc, *home, text) for doc, (text, places) in enumerate(homes.items()) for home in places]
     scanned = scan_secrets(spark.createDataFrame(rows, FILES), BY_REPOSITORY)
@@ -67,9 +68,13 @@ def test_ownership_decides_the_verdict(spark):
         (1, "assign", "live", 1, 9),
         (2, "assign", "shared", 2, 2),
         (3, "assign", "placeholder", 1, 1),
-        (4, "assign", "live", 0, 9),
+        (4, "assign", "live", 0, 0),
         (5, "opaque", "live", 1, 1),
+        (6, "opaque", "shared", 2, 2),
+        (8, "assign", "shared", 3, 3),
     ]
+    left = redact_secrets(spark.createDataFrame(rows, FILES), BY_REPOSITORY).where("text NOT LIKE '%[SECRET]'")
+    assert tuples(left.select("doc_id").distinct()) == [(0,), (3,), (7,)]
 
 
 def test_redaction_merges_overlaps_and_spares_examples(spark):

@@ -30,7 +30,7 @@ class Detector:
     """A kind of candidate: ``group`` of a match of ``pattern``, if it has ``min_length`` characters.
 
     A ``speculative`` kind has no telltale form. It is proposed only where it changes between capitals,
-    small letters and digits as often as random text does, and reported only if it proves to be live.
+    small letters and digits as often as random text does, and reported only if it proves live or shared.
     """
 
     kind: str
@@ -76,10 +76,12 @@ def ownership_frequency(candidates: DataFrame, ownership: Ownership) -> DataFram
 
     A value that has spread far enough is an ``example``. Of the others, a monotonous or telltale one
     is a ``placeholder``, one that several owners have is ``shared``, and the rest are ``live``.
-    A null owner or repository is not counted, so it can never make a value pass for an example.
+    Spread is counted over known owners alone: a null owner adds neither an owner nor a repository, and a
+    null repository adds none, so rows of unknown origin can never make a value pass for an example.
     """
+    known_repository = F.when(F.isnotnull("owner"), F.col("repository"))
     owned = candidates.groupBy("secret_hash", "looks_live", "owner").agg(
-        F.count("*").alias("occurrences"), F.count_distinct("repository").alias("repositories")
+        F.count("*").alias("occurrences"), F.count_distinct(known_repository).alias("repositories")
     )
     spread = owned.groupBy("secret_hash", "looks_live").agg(
         F.sum("occurrences").alias("n_occurrences"),
@@ -102,8 +104,9 @@ def scan_secrets(
     """Add an array ``into`` of each text's findings, ordered by start and then as in ``DETECTORS``.
 
     A finding has its span, ``kind``, ``secret_hash``, ``verdict``, ``n_owners`` and ``n_repositories``.
-    Null and empty texts have none. Ids may be null or repeated, and repeated rows all get the same
-    findings without adding to a value's spread. An empty table gives no rows.
+    Null and empty texts have none, and a text of any length is searched whole and may have any number.
+    Ids may be null or repeated, and repeated rows all get the same findings without adding to a value's
+    spread. An empty table gives no rows.
     """
     candidates = pin(find_candidates(docs, ownership, id_col, text_col))
     judged = attach_groups(candidates, pin(ownership_frequency(candidates, ownership)), "secret_hash", "n_occurrences")
@@ -111,7 +114,7 @@ def scan_secrets(
     finding = F.struct("start", "rank", "end", "kind", "secret_hash", "verdict", "n_owners", "n_repositories")
     key, found = free_name(docs, f"{into}_key"), free_name(docs, f"{into}_found")
     findings = (
-        judged.where(~speculative | (F.col("verdict") == LIVE))
+        judged.where(~speculative | F.col("verdict").isin(LIVE, SHARED))
         .groupBy(F.col("document").alias(key))
         .agg(F.transform(F.sort_array(F.collect_set(finding)), lambda one: one.dropFields("rank")).alias(found))
     )
