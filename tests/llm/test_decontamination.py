@@ -6,14 +6,17 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from tests.llm.corpora import defined_on, documents, odd_rows, plan_of, prose
+from tests.llm.corpora import defined_on, documents, odd_rows, plain_words, plan_of, prose
 from tests.support import assert_same_rows, tuples
-from touchmark.llm.decontamination import WindowSet, benchmark_hits, cut_contamination, drop_contaminated
+from touchmark.llm import decontamination
+from touchmark.llm.decontamination import WindowSet, benchmark_hits, cut_contamination, drop_contaminated, scan
 from touchmark.llm.queries import benchmark_contamination, read_table
 from touchmark.llm.words import Words
 
 BENCHMARK = "item_id long, text string"
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def babble(seed: int, count: int, longest: int) -> list[str]:
@@ -34,17 +37,38 @@ def test_matches_its_definition(spark, sample, tmp_path):
         assert_same_rows(benchmark_contamination(spark, folder), expected)
 
 
-def test_a_benchmark_too_large_for_one_broadcast_gives_the_same(spark):
-    docs = documents(spark, babble(2, 100, 60)).coalesce(1)
-    benchmark = spark.createDataFrame(list(enumerate(babble(1, 14, 16))), BENCHMARK).coalesce(1)
-    columns = "doc_id", "hits.n_words", "hits.n_hit", "hits.items"
-    in_parts = benchmark_hits(docs, benchmark, broadcast_bytes=200)
-    assert tuples(in_parts, *columns) == tuples(benchmark_hits(docs, benchmark), *columns)
+def plain_hits(text: str | None, items: list[tuple[int, str]]) -> tuple:
+    """The number of words, each longest stretch of hit words, and the items that hit."""
+    words, hit, found = plain_words(text, WORD), set(), set()
+    for item, own in ((item, plain_words(own, WORD)) for item, own in items):
+        for window in (own[at : at + 10] for at in range(max(len(own) - 9, 1))):
+            for at in (at for at in range(len(words)) if words[at : at + len(window)] == window):
+                hit.update(range(at, at + len(window)))
+                found.add(str(item))
+    firsts, lasts = (sorted(at for at in hit if at + step not in hit) for step in (-1, 1))
+    return len(words), len(hit), firsts, [last + 1 for last in lasts], sorted(found)
+
+
+@pytest.mark.parametrize("parts_per_scan, stores_hits", [(20, False), (2, True)])
+def test_a_benchmark_in_many_parts_equals_plain_python_and_stores_no_text(
+    spark, monkeypatch, parts_per_scan, stores_hits
+):
+    texts = [*babble(2, 100, 60), *["left part, right part"] * 2, None]
+    items = list(enumerate(["left part", *babble(1, 14, 16), "right part"]))
+    docs, benchmark = documents(spark, texts).coalesce(1), spark.createDataFrame(items, BENCHMARK).coalesce(1)
+    stored, stash = [], decontamination.stash
+    monkeypatch.setattr(decontamination, "stash", lambda rows: stored.append(rows.columns) or stash(rows))
+    in_parts = benchmark_hits(docs, benchmark, broadcast_bytes=130, parts_per_scan=parts_per_scan)
+    columns = "n_words", "n_hit", "spans.first_word", "spans.end_word", "items"
+    expected = [(doc, *plain_hits(text, items)) for doc, text in enumerate(texts)]
+    assert tuples(in_parts, "doc_id", *(f"hits.{name}" for name in columns)) == expected
+    assert tuples(in_parts) == tuples(benchmark_hits(docs, benchmark))
+    assert bool(stored) == stores_hits and not any("text" in names for names in stored)
 
 
 def test_colliding_hashes_mark_nothing(monkeypatch):
     monkeypatch.setattr(Words, "hashes", lambda words: np.zeros(len(words.owners), np.uint64))
-    found = WindowSet([("1", "one two")], 10).scan(pa.array(["two one", "two three", "so One-Two"])).to_pylist()
+    found = scan([WindowSet([("1", "one two")], 10)], pa.array(["two one", "two three", "so One-Two"])).to_pylist()
     assert [text["items"] for text in found] == [[], [], ["1"]]
 
 

@@ -10,8 +10,9 @@ punctuation and line breaks do not hide a passage.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchmark.llm.batches import broadcast_model, map_texts, record
-from touchmark.llm.frames import free_name, text_of
-from touchmark.llm.spans import replace_spans, running
+from touchmark.llm.frames import attach_sparse, digest, free_name, stash, text_of
+from touchmark.llm.spans import bind, replace_spans, running
 from touchmark.llm.words import GOLDEN, Words
-from touchmark.scratch import pin
+from touchmark.operators.joins import pile
 
 SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 # It counts as a word, so the words on both sides of a cut cannot join into a new window.
@@ -52,11 +53,8 @@ class WindowSet:
         self._shift, self._occupied = 64 - bits, np.zeros(1 << bits, bool)
         self._occupied[hashes >> self._shift] = True
 
-    def scan(self, texts: pa.Array) -> pa.Array:
-        """For each text its number of words, its stretches of hit words and the items that hit it."""
-        words = Words(texts, SEPARATORS)
-        hit = np.zeros(len(words.owners), bool)
-        matches: list[set[frozenset]] = [set() for _ in range(len(texts))]
+    def mark(self, words: Words, hit: np.ndarray, matches: list[set[frozenset]]) -> None:
+        """Set ``hit`` for each word in one of the windows, and add the items behind it to its text's ``matches``."""
         verify = cache(self._items_with)
         for length, hashes in self._rolling_hashes(words):
             first = np.flatnonzero(self._occupied[(hashes >> self._shift).view(np.int64)])
@@ -67,8 +65,6 @@ class WindowSet:
                 if items := verify(words.joined[start:end], *entries):
                     hit[word : word + length] = True
                     matches[owner].add(items)
-        items = [sorted(set().union(*found) - {None}) for found in matches]
-        return record(n_words=words.counts, spans=_stretches(words, hit), items=pa.array(items, pa.list_(pa.string())))
 
     def _rolling_hashes(self, words: Words) -> Iterator[tuple[int, np.ndarray]]:
         """For each window length in the set, the hash of the window that starts at each word."""
@@ -84,6 +80,17 @@ class WindowSet:
         return frozenset(self._ids[item] for start, end, item in entries if self._joined[start:end] == window)
 
 
+def scan(parts: Sequence[WindowSet], texts: pa.Array) -> pa.Array:
+    """For each text its number of words, its stretches of hit words and the items that hit it."""
+    words = Words(texts, SEPARATORS)
+    hit = np.zeros(len(words.owners), bool)
+    matches: list[set[frozenset]] = [set() for _ in range(len(texts))]
+    for part in parts:
+        part.mark(words, hit, matches)
+    items = [sorted(set().union(*found) - {None}) for found in matches]
+    return record(n_words=words.counts, spans=_stretches(words, hit), items=pa.array(items, pa.list_(pa.string())))
+
+
 def benchmark_hits(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -91,29 +98,35 @@ def benchmark_hits(
     text_col: str = "text",
     into: str = "hits",
     broadcast_bytes: int = 16 << 20,
+    parts_per_scan: int = 4,
 ) -> DataFrame:
     """Add a struct ``into`` with each text's ``n_words``, ``n_hit``, hit ``spans`` and sorted ``items``.
 
     ``benchmark`` has ``item_id`` and ``text``. An item with fewer than ``window_words`` words is one
     window, and one without words is none. Rows with the same id are one item; an item without an id
-    hits words but is not listed. A null document has no words. Each row is judged alone, and against
-    an empty benchmark all are clean.
+    hits words but is not listed. A span is a longest stretch of hit words. A null document has no words,
+    and one of any length is searched whole. Each row is judged alone, against an empty benchmark all are
+    clean, and an empty table gives no rows.
 
     One broadcast covers at most ``broadcast_bytes`` of benchmark text, or one longer item, and takes
-    about seven times that in memory. A larger benchmark is applied part by part with the same result,
-    at the cost of one pass over the corpus for each.
+    about seven times that in memory. One scan of the corpus applies ``parts_per_scan`` of them. A still
+    larger benchmark takes further scans, which store only their hits. The result is the same in all cases.
     """
-    found, latest = free_name(docs, "found"), free_name(docs, "latest")
-    for number, items in enumerate(_parts(benchmark, broadcast_bytes)):
-        windows = broadcast_model(docs.sparkSession, WindowSet(items, window_words))
-        hits = map_texts(text_col, lambda windows=windows: windows().scan, _HITS)
-        if number == 0:
-            docs = docs.withColumn(found, hits)
-        else:
-            both = pin(docs).withColumn(latest, hits)
-            docs = both.withColumn(found, _merge(F.col(found), F.col(latest))).drop(latest)
-    docs = docs.withColumn(found, F.col(found).withField("n_hit", _covered_words(F.col(found)["spans"])))
-    return docs if into == found else docs.withColumn(into, F.col(found)).drop(found)
+    key, found, earlier = (free_name(docs, f"{into}_{name}") for name in ("key", "found", "earlier"))
+    keyed, parts = docs.withColumn(key, digest(text_col)), _parts(benchmark, broadcast_bytes)
+    sets = (broadcast_model(docs.sparkSession, WindowSet(items, window_words)) for items in parts)
+    hits, stored = _scanned(text_col, list(islice(sets, parts_per_scan))), []
+    while further := list(islice(sets, parts_per_scan)):
+        stored.append(stash(keyed.select(key, hits.alias(earlier)).where(F.size(f"{earlier}.spans") > 0).distinct()))
+        hits = _scanned(text_col, further)
+    if stored:
+        known = stash(pile(*stored).groupBy(key).agg(F.collect_list(earlier).alias(earlier)))
+        scanned = attach_sparse(keyed, known, key).withColumn(found, hits)
+        scanned = scanned.withColumn(found, _merged(F.col(found), F.col(earlier))).drop(key, earlier)
+    else:
+        scanned = docs.withColumn(found, hits)
+    n_hit = F.aggregate(f"{found}.spans", F.lit(0), lambda total, span: total + span["end_word"] - span["first_word"])
+    return scanned.withColumn(into, F.col(found).withField("n_hit", n_hit.cast("long"))).drop(found)
 
 
 def drop_contaminated(
@@ -133,6 +146,10 @@ def cut_contamination(
     return benchmark_hits(docs, benchmark, window_words, text_col, hits).withColumn(text_col, cleaned).drop(hits)
 
 
+def _scanned(text_col: str, parts: list[Callable[[], WindowSet]]) -> Column:
+    return map_texts(text_col, lambda: partial(scan, [part() for part in parts]), _HITS)
+
+
 def _parts(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[str | None, str]]]:
     """The items in lists of bounded size; at least one list, which may be empty."""
     items, size = [], 0
@@ -159,17 +176,26 @@ def _stretches(words: Words, hit: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(words.counts) + 1)), spans.cast(narrow))
 
 
-def _merge(earlier: Column, later: Column) -> Column:
-    spans = F.sort_array(F.array_union(earlier["spans"], later["spans"]))
-    items = F.sort_array(F.array_union(earlier["items"], later["items"]))
-    return earlier.withField("spans", spans).withField("items", items)
+def _merged(latest: Column, earlier: Column) -> Column:
+    """The hits of the last scan, together with an array of those of the others if there are any."""
+    every = F.array_append(earlier, latest)
+    spans = bind(F.sort_array(F.flatten(every["spans"])), _joined)
+    items = F.sort_array(F.array_distinct(F.flatten(every["items"])))
+    return F.when(earlier.isNull(), latest).otherwise(latest.withField("spans", spans).withField("items", items))
+
+
+def _joined(spans: Column) -> Column:
+    """One span for each set of sorted spans that overlap or touch."""
 
+    def join(reached: Column) -> Column:
+        def span(first: Column, after: Column) -> Column:
+            return spans[first].withField("end", reached["end"][after]).withField("end_word", reached["word"][after])
 
-def _covered_words(spans: Column) -> Column:
-    """Spans from different parts of a benchmark may overlap; each word counts once."""
+        def between(cuts: Column) -> Column:
+            return F.zip_with(F.array_prepend(cuts, 0), F.array_append(cuts, F.size(spans)), span)
 
-    def added(span: Column, covered: Column) -> Column:
-        return F.greatest(span["end_word"] - F.greatest(span["first_word"], covered), F.lit(0))
+        places = F.sequence(F.lit(0), F.size(spans) - 1)
+        return bind(F.filter(places, lambda at: (at > 0) & (spans[at]["first_word"] > reached["word"][at])), between)
 
-    each = F.zip_with(spans, running(spans["end_word"], F.greatest), added)
-    return F.aggregate(each, F.lit(0).cast("long"), lambda total, words: total + words)
+    ends = running(spans["end"], F.greatest).alias("end"), running(spans["end_word"], F.greatest).alias("word")
+    return bind(F.struct(*ends), join)
