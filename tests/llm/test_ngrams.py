@@ -14,6 +14,7 @@ from tests.llm.corpora import documents, odd_rows, plain_words, plan_of, prose
 from tests.support import frame, tuples
 from touchmark.llm.ngrams import load_model, score_texts, train_model
 from touchmark.llm.ngrams.arrays import HashArrays, MappedArrays
+from touchmark.llm.ngrams.routes import Route
 from touchmark.llm.ngrams.tallies import Tally
 from touchmark.llm.ngrams.tokens import FIRST_WORD, Sharding
 from touchmark.llm.queries import language_model_scores, read_table
@@ -70,6 +71,44 @@ def test_scores_equal_the_textbook_model(spark, tmp_path, order, shard_bytes):
     np.testing.assert_allclose([score for _, score in scores], [textbook.score(text) for text in texts], rtol=1e-10)
 
 
+@pytest.mark.parametrize("order, common_words, hash_bytes", [(3, 60, 8), (1, 0, 4)])
+def test_relayed_counts_and_shuffled_lookups_equal_the_textbook_model(
+    spark, monkeypatch, order, common_words, hash_bytes
+):
+    distributed = []
+    monkeypatch.setattr(HashArrays, "distribute", lambda arrays, _: distributed.append(arrays.folder))
+    limits = {"hash_bytes": hash_bytes, "shard_bytes": 17_000, "common_words": common_words, "fan_out": 3}
+    model = train_model(documents(spark, TRAINING).coalesce(2), order, **limits)
+    textbook = TextbookModel(TRAINING, order)
+    texts = [*TRAINING[:40], *(prose(seed, 25).upper() for seed in range(900, 910)), *["never seen sk", None, ""] * 2]
+    scored = score_texts(documents(spark, texts).coalesce(2), model, portion_bytes=2500)
+    rows = frame(scored.select("doc_id", "lm.*")).sort_values("doc_id")
+    np.testing.assert_allclose(rows.log10_probability, [textbook.score(text) for text in texts], rtol=1e-10)
+    assert list(rows.n_known) == [1 + sum(word in textbook.after[()] for word in plain_words(text)) for text in texts]
+    assert model.sharding.shards > 3**2 and set(distributed) == {model.common_words.folder}
+
+
+def test_a_model_above_the_size_limit_gives_odd_rows_the_same_scores(odd_docs, no_docs):
+    model = train_model(odd_docs.where("doc_id < 6"))
+    shuffled = score_texts(odd_docs, model, into="key", max_mapped_bytes=model.size - 1)
+    mapped = score_texts(odd_docs, model, into="key", max_mapped_bytes=model.size)
+    assert "Exchange" in plan_of(shuffled) and "Exchange" not in plan_of(mapped)
+    assert shuffled.columns == mapped.columns and tuples(shuffled) == tuples(mapped)
+    assert score_texts(no_docs, model, max_mapped_bytes=0).isEmpty()
+
+
+def test_a_task_sends_about_as_much_to_any_number_of_shards():
+    words = list(np.minimum(np.random.default_rng(1).zipf(1.2, (3, 1_000_000)), 10**6).astype(np.uint32) + 1)
+    sizes = {}
+    for shards in (50, 3000, 100_000, 10_000_000):
+        sharding = Sharding(shards)
+        route = Route(shards, 3, 1, lambda keys, sharding=sharding: sharding.of_ngrams(keys)[0], sharding.fan_out)
+        sent = route.send(Tally(words, [np.ones_like(words[0])]))
+        assert len(sent) <= sharding.fan_out and max(sent["shard"].to_pylist()) < shards
+        sizes[shards] = sent.nbytes
+    assert max(sizes.values()) < 1.5 * sizes[50]
+
+
 def test_the_textbook_model_is_a_distribution():
     textbook = TextbookModel(TRAINING[:40], 3)
     for context in [(START,), (START, "sk"), ("sk", "ven"), ("never", "seen")]:

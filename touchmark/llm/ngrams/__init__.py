@@ -1,6 +1,7 @@
 """An n-gram language model that Spark counts and workers memory-map, for scoring texts by perplexity."""
 
 from touchmark.llm.ngrams.counting import train_model
-from touchmark.llm.ngrams.model import NgramModel, load_model, score_texts
+from touchmark.llm.ngrams.model import NgramModel, load_model
+from touchmark.llm.ngrams.scoring import score_texts
 
 __all__ = ["NgramModel", "load_model", "score_texts", "train_model"]

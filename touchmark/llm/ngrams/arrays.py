@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache
 from itertools import pairwise
 from posixpath import basename
 
@@ -12,11 +12,9 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from touchmark.llm.files import mounted_path, publish_file
+from touchmark.llm.files import mounted_path, open_file, publish_file
 from touchmark.llm.numeric import Columns, run_starts, sort_order
 
-_OPEN_SHARDS = 4096
-
 
 @dataclass(frozen=True)
 class HashArrays:
@@ -31,7 +29,8 @@ class HashArrays:
     width: int
     kept_bytes: int
 
-    def write_shard(self, shard: int, hashes: np.ndarray, counts: Columns) -> None:
+    def write_shard(self, shard: int, hashes: np.ndarray, counts: Columns) -> int:
+        """Store one shard, and return the bytes of its arrays."""
         by_counts = sort_order(counts)
         is_new = run_starts([count[by_counts] for count in counts])
         rows = np.stack([count[by_counts[is_new]] for count in counts], axis=1)
@@ -46,6 +45,7 @@ class HashArrays:
         batch = pa.record_batch(lists, names=["starts", "tails", "codes", "rows"])
         with publish_file(f"{self.folder}/{shard}.arrow") as file, pa.ipc.new_file(file, batch.schema) as writer:
             writer.write_batch(batch)
+        return batch.nbytes
 
     def distribute(self, spark: SparkSession) -> None:
         """A mounted folder is mapped where it lies. From any other store, Spark copies it to each executor once."""
@@ -54,12 +54,16 @@ class HashArrays:
 
 
 class MappedArrays:
-    """One task's view of ``HashArrays``. A machine's workers share the pages, which are read only when touched."""
+    """One task's view of ``HashArrays``. A machine's workers share the pages, which are read only when touched.
+
+    Of arrays in a remote store that were not distributed, the task reads just the shards that it is asked for.
+    """
 
-    def __init__(self, arrays: HashArrays) -> None:
-        self._folder = mounted_path(arrays.folder) or SparkFiles.get(basename(arrays.folder))
+    def __init__(self, arrays: HashArrays, is_distributed: bool = True) -> None:
+        is_copy = is_distributed and not mounted_path(arrays.folder)
+        self._folder = SparkFiles.get(basename(arrays.folder)) if is_copy else arrays.folder
         self._width = arrays.width
-        self._shard = lru_cache(_OPEN_SHARDS)(self._map)
+        self._shard = cache(self._map)
 
     def find(self, shards: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """The columns of counts for hashes that would lie in ``shards``; zeros for those that are absent."""
@@ -75,7 +79,8 @@ class MappedArrays:
         return np.concatenate(found).take(places, axis=0).T
 
     def _map(self, shard: int) -> list[np.ndarray]:
-        with pa.memory_map(f"{self._folder}/{shard}.arrow") as file:
+        uri = f"{self._folder}/{shard}.arrow"
+        with pa.memory_map(path) if (path := mounted_path(uri)) else open_file(uri) as file:
             return [column.values.to_numpy() for column in pa.ipc.open_file(file).get_batch(0).columns]
 
     def _search(

@@ -1,14 +1,15 @@
 """Count a corpus into the arrays of a Kneser-Ney model. Every n-gram is kept.
 
-One shuffle counts the words and gives them ids. A second pass over the texts counts the n-grams of
-the highest order. Each shard of an order then writes its array and sends on what its n-grams add to
-the order below, so there is one shuffle per order. Counts are summed before each shuffle.
+A first pass counts the words and gives the common ones short ids. A second counts the n-grams of the
+highest order. Each shard of an order then writes its array and sends on what its n-grams add to the
+order below. Counts are summed before each shuffle.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import fields
 from functools import partial
 
@@ -20,149 +21,123 @@ from pyspark.sql import functions as F
 from touchmark.llm.batches import slices
 from touchmark.llm.frames import text_of
 from touchmark.llm.ngrams.arrays import HashArrays, MappedArrays
-from touchmark.llm.ngrams.model import NgramModel, OrderSummary, save_model
-from touchmark.llm.ngrams.tallies import Tally
-from touchmark.llm.ngrams.tokens import START, Sharding, Tokens
+from touchmark.llm.ngrams.model import CONTEXT_COUNTS, NgramModel, OrderSummary, save_model
+from touchmark.llm.ngrams.routes import MESSAGES, Batches, Inbox, Route, messages
+from touchmark.llm.ngrams.tallies import Tally, in_portions
+from touchmark.llm.ngrams.tokens import START, Sharding, Tokens, block_order, natural_order
 from touchmark.llm.numeric import Columns, sort_order
 from touchmark.scratch import fresh_folder
 
-# A message to a shard holds a block of counts, or the summary of a finished shard on its way to the end of the job.
-_MESSAGE = pa.schema({"shard": pa.int32(), "block": pa.binary(), "order": pa.int32(), "summary": pa.list_(pa.int64())})
-_MESSAGE_DDL = "shard int, block binary, order int, summary array<long>"
-# An n-gram's count, then as a context its total and its followers with a count of 1, 2 and more.
-_LOWER_ORDER_COUNTS = 5
-_ROWS_PER_SEND = 2_000_000
-
-Batches = Iterator[pa.RecordBatch]
-Finish = Callable[[int, Tally], Iterator[dict]]
-
 
 def train_model(
-    docs: DataFrame, order: int = 3, folder: str | None = None, text_col: str = "text", shard_bytes: int = 10 << 20
+    docs: DataFrame,
+    order: int = 3,
+    folder: str | None = None,
+    text_col: str = "text",
+    hash_bytes: int = 4,
+    shard_bytes: int = 10 << 20,
+    common_words: int = Sharding.common_words,
+    fan_out: int = Sharding.fan_out,
 ) -> NgramModel:
     """Count all n-grams of all texts up to ``order``, and store the model in ``folder`` or the shared folder.
 
-    There is a shard for every ``shard_bytes`` of text, which bounds a task's memory and does not change
-    the model. A null or blank text is one token, the end, and each copy of a repeated row counts.
-    An empty table gives a model that knows no word.
+    A null or blank text is one token, the end, a text of any length is counted whole, and each copy of a
+    repeated row counts. An empty table gives a model that knows no word.
+
+    The arrays keep ``hash_bytes`` of each n-gram's hash besides its bucket. With 4, one unseen n-gram in
+    2^28 passes for a seen one; 8 keeps the whole hash and takes about two thirds more space.
+
+    The other settings bound the work of a task and change no score. There is a shard for every
+    ``shard_bytes`` of text, every worker maps at most ``common_words`` words, and no task sends to more
+    than ``fan_out`` others.
     """
-    if order < 1:
-        raise ValueError("The order must be at least 1")
+    if order < 1 or hash_bytes not in (4, 8) or fan_out < 2:
+        raise ValueError("A model needs an order of at least 1, hashes of 4 or 8 bytes and a fan-out of at least 2")
     spark, texts = docs.sparkSession, docs.select(text_of(text_col).alias("text"))
     folder, run = folder or fresh_folder(spark), uuid.uuid4().hex
-    sharding = Sharding((texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // shard_bytes + 1)
-
-    vocabulary = HashArrays(f"{folder}/words-{run}", width=2, kept_bytes=8)
-    messages = texts.mapInArrow(partial(_count_words, sharding=sharding), _MESSAGE_DDL)
-    finish = partial(_finish_words, arrays=vocabulary, sharding=sharding)
-    (words,) = _summaries(_sum_by_shard(messages, sharding.word_shards, 1, 1, finish))
-    vocabulary.distribute(spark)
-
-    widths = {length: 1 if length == order else _LOWER_ORDER_COUNTS for length in range(1, order + 1)}
-    ngrams = [HashArrays(f"{folder}/{length}-grams-{run}", width, kept_bytes=4) for length, width in widths.items()]
-    count = partial(_count_ngrams, vocabulary=vocabulary, sharding=sharding, order=order)
-    messages = texts.mapInArrow(count, _MESSAGE_DDL)
-    for length in range(order, 0, -1):
-        finish = partial(_finish_ngrams, arrays=ngrams[length - 1], sharding=sharding)
-        messages = _sum_by_shard(messages, sharding.shards, length, widths[length], finish)
-    model = NgramModel(sharding.shards, vocabulary, words, ngrams, _summaries(messages))
+    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    sharding = Sharding(size // shard_bytes + 1, common_words, fan_out)
+
+    common, rare = HashArrays(f"{folder}/common-words-{run}", 2, 8), HashArrays(f"{folder}/rare-words-{run}", 1, 8)
+    words = _store_words(texts, sharding, common, rare)
+    common.distribute(spark)
+    widths = {length: 1 + CONTEXT_COUNTS * (length < order) for length in range(1, order + 1)}
+    ngrams = [HashArrays(f"{folder}/{length}-grams-{run}", width, hash_bytes) for length, width in widths.items()]
+    model = NgramModel(sharding, common, rare, words, ngrams, _store_ngrams(texts, sharding, common, ngrams))
     save_model(spark, folder, model)
     return model
 
 
-def _sum_by_shard(messages: DataFrame, shards: int, key_columns: int, count_columns: int, finish: Finish) -> DataFrame:
-    """Give each shard a task that sums its blocks and calls ``finish``. Summaries pass through."""
-
-    def gather(batches: Batches) -> Batches:
-        others: list[dict] = []
-
-        def blocks() -> Iterator[bytes]:
-            for batch in batches:
-                others.extend(batch.filter(batch["block"].is_null()).to_pylist())
-                yield from batch["block"].drop_null().to_pylist()
-
-        tally = Tally.merge(blocks(), key_columns, count_columns)
-        yield _batch([*(other for other in others if other["summary"]), *finish(others[0]["shard"], tally)])
-
-    # An empty message to every shard makes sure that each writes its file.
-    every_shard = messages.sparkSession.range(shards, numPartitions=1).selectExpr("CAST(id AS INT) AS shard")
-    dealt = messages.unionByName(every_shard, allowMissingColumns=True).repartitionById(shards, "shard")
-    return dealt.mapInArrow(gather, _MESSAGE_DDL)
-
-
-def _summaries(messages: DataFrame) -> list[OrderSummary]:
-    sums = (F.sum(F.col("summary")[place]) for place in range(len(fields(OrderSummary))))
-    return [OrderSummary(*totals) for _, *totals in sorted(messages.groupBy("order").agg(*sums).collect())]
-
-
-def _count_words(batches: Batches, sharding: Sharding) -> Batches:
-    def count(tokens: Tokens) -> Columns:
-        return [tokens.distinct, np.bincount(tokens.codes).view(np.uint64)]
-
-    for hashes, counts in _in_portions(batches, count):
-        yield _batch(_send(Tally([hashes], [counts]), sharding.of_words(hashes)))
-
+def _store_words(texts: DataFrame, sharding: Sharding, common: HashArrays, rare: HashArrays) -> OrderSummary:
+    to_count = Route(sharding.word_shards, 1, 1, lambda keys: keys[0] % sharding.word_shards, sharding.fan_out)
+    to_gather = Route(sharding.common_shards, 1, 2, lambda keys: keys[0] % sharding.common_shards, sharding.fan_out)
 
-def _finish_words(shard: int, tally: Tally, arrays: HashArrays, sharding: Sharding) -> Iterator[dict]:
-    (hashes,), (counts,) = tally
-    ranks = np.empty(len(counts), np.uint64)
-    ranks[sort_order([counts])[::-1]] = np.arange(len(counts))
-    arrays.write_shard(shard, hashes, [sharding.word_ids(shard, ranks), counts])
-    yield _summary(shard, 0, counts)
+    def count(batches: Batches) -> Batches:
+        for hashes, counts in _rows(batches, lambda tokens: [tokens.distinct, np.bincount(tokens.codes).view("u8")]):
+            yield to_count.send(Tally([hashes], [counts]))
 
+    def rank(inbox: Inbox) -> Batches:
+        (hashes,), (counts,) = inbox.total()
+        first, others = np.split(sort_order([counts])[::-1], [sharding.common_per_shard])
+        ids = sharding.word_ids(inbox.shard, np.arange(len(first), dtype=np.uint64))
+        yield to_gather.send(Tally([hashes[first]], [ids, counts[first]]))
+        yield _summary(inbox, 0, counts, rare.write_shard(inbox.shard, hashes[others], [counts[others]]))
 
-def _count_ngrams(batches: Batches, vocabulary: HashArrays, sharding: Sharding, order: int) -> Batches:
-    mapped = MappedArrays(vocabulary)
-    for words in _in_portions(batches, lambda tokens: tokens.ngrams(tokens.look_up(mapped, sharding)[0], order)):
-        yield _batch(_send_ngrams(words, [np.ones_like(words[0])], sharding))
+    def gather(inbox: Inbox) -> Batches:
+        (hashes,), ids_and_counts = inbox.total()
+        common.write_shard(inbox.shard, hashes, ids_and_counts)
+        yield messages(inbox.notes)
 
+    return _summaries(to_gather.deliver(to_count.deliver(texts.mapInArrow(count, MESSAGES), rank), gather))[0]
 
-def _finish_ngrams(shard: int, tally: Tally, arrays: HashArrays, sharding: Sharding) -> Iterator[dict]:
-    words = _natural_order(tally.keys)
-    # Near the start of a text, padding fills an n-gram up. It only carries its count to the shorter, real one.
-    padded = words[1] == START if len(words) > 1 else np.zeros(len(words[0]), bool)
-    real_words, real_counts = Tally(words, tally.counts).take(~padded)
-    arrays.write_shard(shard, sharding.of_ngrams(real_words)[1], real_counts)
-    count = real_counts[0]
-    yield _summary(shard, len(words), count)
-    if len(words) > 1:
-        nothing = np.zeros_like(words[0])
-        yield from _send_ngrams(words[1:], [np.where(padded, tally.counts[0], 1), *[nothing] * 4], sharding)
-        followers = [(np.minimum(count, 3) == times).astype(np.uint8) for times in (1, 2, 3)]
-        yield from _send_ngrams(real_words[:-1], [np.zeros_like(count), count, *followers], sharding)
 
+def _store_ngrams(
+    texts: DataFrame, sharding: Sharding, common: HashArrays, ngrams: list[HashArrays]
+) -> list[OrderSummary]:
+    def shard_of(keys: Columns) -> np.ndarray:
+        return sharding.of_ngrams(natural_order(keys))[0]
 
-def _in_portions(batches: Batches, rows_of: Callable[[Tokens], Columns]) -> Iterator[Columns]:
-    """The rows of all texts, in portions that are large enough to be worth summing and small enough for memory."""
-    parts, size = [], 0
-    for texts in (part for batch in batches for part in slices(batch["text"])):
-        parts.append(rows_of(Tokens(texts)))
-        size += len(parts[-1][0])
-        if size >= _ROWS_PER_SEND:
-            portion, parts, size = [np.concatenate(column) for column in zip(*parts)], [], 0
-            yield portion
-    if parts:
-        yield [np.concatenate(column) for column in zip(*parts)]
+    routes = [Route(sharding.shards, n, arrays.width, shard_of, sharding.fan_out) for n, arrays in enumerate(ngrams, 1)]
 
+    def send(words: Columns, counts: Columns) -> pa.RecordBatch:
+        return routes[len(words) - 1].send(Tally(block_order(words), counts))
 
-def _send_ngrams(words: Columns, counts: Columns, sharding: Sharding) -> Iterator[dict]:
-    """Blocks list the last two words first, since sorting by the word that picks the shard compresses best."""
-    return _send(Tally([*words[-2:], *words[:-2]], counts), sharding.of_ngrams(words)[0])
+    def count(batches: Batches) -> Batches:
+        mapped = MappedArrays(common)
+        for words in _rows(batches, lambda tokens: tokens.ngrams(tokens.look_up(mapped, sharding)[0], len(ngrams))):
+            yield send(words, [np.ones(len(words[0]), np.uint32)])
 
+    def finish(inbox: Inbox) -> Batches:
+        keys, counts = inbox.total()
+        words = natural_order(keys)
+        # Near the start of a text, padding fills an n-gram up. It only carries its count to the shorter, real one.
+        padded = words[1] == START if len(words) > 1 else np.zeros(len(words[0]), bool)
+        real_words, real_counts = Tally(words, counts).take(~padded)
+        size = ngrams[len(words) - 1].write_shard(inbox.shard, sharding.of_ngrams(real_words)[1], real_counts)
+        own = real_counts[0]
+        yield _summary(inbox, len(words), own, size)
+        if len(words) > 1:
+            yield send(words[1:], [np.where(padded, counts[0], 1), *[np.zeros_like(counts[0])] * CONTEXT_COUNTS])
+            followers = [(np.minimum(own, 3) == times).astype(np.uint8) for times in (1, 2, 3)]
+            yield send(real_words[:-1], [np.zeros_like(own), own, *followers])
 
-def _natural_order(keys: Columns) -> Columns:
-    return [*keys[2:], *keys[:2]]
+    sent = texts.mapInArrow(count, MESSAGES)
+    for route in reversed(routes):
+        sent = route.deliver(sent, finish)
+    return _summaries(sent)
 
 
-def _send(tally: Tally, shards: np.ndarray) -> Iterator[dict]:
-    return ({"shard": shard, "block": block} for shard, block in tally.blocks(shards))
+def _rows(batches: Batches, rows_of: Callable[[Tokens], Columns]) -> Iterator[Columns]:
+    return in_portions(rows_of(Tokens(texts)) for batch in batches for texts in slices(batch["text"]))
 
 
-def _summary(shard: int, order: int, counts: np.ndarray) -> dict:
-    """One shard's part of each field of an ``OrderSummary``."""
-    parts = np.count_nonzero(counts), counts.sum(), *((counts == times).sum() for times in (1, 2, 3, 4))
-    return {"shard": shard, "order": order, "summary": list(map(int, parts))}
+def _summary(inbox: Inbox, order: int, counts: np.ndarray, size: int) -> pa.RecordBatch:
+    """The notes so far, and one with an order and this shard's part of each field of its ``OrderSummary``."""
+    parts = order, np.count_nonzero(counts), counts.sum(), *((counts == times).sum() for times in (1, 2, 3, 4)), size
+    return messages([*inbox.notes, {"shard": inbox.shard, "note": json.dumps(list(map(int, parts))).encode()}])
 
 
-def _batch(messages: Iterable[dict]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist(list(messages), _MESSAGE)
+def _summaries(notes: DataFrame) -> list[OrderSummary]:
+    parts = F.from_json(F.col("note").cast("string"), "array<long>")
+    sums = (F.sum(parts[place]) for place in range(1, len(fields(OrderSummary)) + 1))
+    return [OrderSummary(*totals) for _, *totals in sorted(notes.groupBy(parts[0]).agg(*sums).collect())]

@@ -12,28 +12,22 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from touchmark.llm.batches import map_texts, record
-from touchmark.llm.ngrams.arrays import HashArrays, MappedArrays
-from touchmark.llm.ngrams.tokens import START, Sharding, Tokens
+from touchmark.llm.ngrams.arrays import HashArrays
+from touchmark.llm.ngrams.tokens import Sharding
 from touchmark.sources.files import Folder
 
+# A context's total, and how many of its followers have a count of 1, 2 and more.
+CONTEXT_COUNTS = 4
+
 _DESCRIPTION = "model.json"
-_SCORES = (
-    "struct<n_tokens: long, n_known: long, unigram_log10_probability: double, "
-    "log10_probability: double, perplexity: double>"
-)
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-# Every slice visits every shard, so slices are larger than usual.
-_SLICE_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
 class OrderSummary:
-    """How many n-grams one order has, the ``total`` of their counts, and how many have a count of 1, 2, 3 and 4."""
+    """How many n-grams one order has, the ``total`` of their counts, how many have 1 to 4, and their stored bytes."""
 
     distinct: int = 0
     total: int = 0
@@ -41,6 +35,7 @@ class OrderSummary:
     twice: int = 0
     thrice: int = 0
     four_times: int = 0
+    size: int = 0
 
     @property
     def discounts(self) -> tuple[float, ...]:
@@ -57,16 +52,27 @@ class OrderSummary:
 class NgramModel:
     """Where a model's arrays lie, and their summaries. ``ngrams`` and ``summaries`` start with the unigrams.
 
-    The vocabulary holds each word's id and plain count. An n-gram has its count ``a`` and, below the
-    highest order, as a context its ``total`` and how many followers have an ``a`` of 1, 2 and more.
+    A common word has its id and plain count, a rare one only that count. An n-gram has its count ``a`` and,
+    below the highest order, as a context its ``total`` and how many followers have an ``a`` of 1, 2 and more.
     """
 
-    shards: int
-    vocabulary: HashArrays
+    sharding: Sharding
+    common_words: HashArrays
+    rare_words: HashArrays
     words: OrderSummary
     ngrams: list[HashArrays]
     summaries: list[OrderSummary]
 
+    @property
+    def tables(self) -> list[HashArrays]:
+        """The arrays that grow with the corpus: number 0 holds the rare words, and number n the n-grams."""
+        return [self.rare_words, *self.ngrams]
+
+    @property
+    def size(self) -> int:
+        """The bytes that the tables take."""
+        return sum(summary.size for summary in (self.words, *self.summaries))
+
 
 def save_model(spark: SparkSession, folder: str, model: NgramModel) -> None:
     Folder(spark, folder).write_note(_DESCRIPTION, json.dumps(asdict(model)))
@@ -78,60 +84,10 @@ def load_model(spark: SparkSession, folder: str) -> NgramModel:
         raise FileNotFoundError(f"{folder} holds no finished model")
     stored = json.loads(description)
     return NgramModel(
-        stored["shards"],
-        HashArrays(**stored["vocabulary"]),
+        Sharding(**stored["sharding"]),
+        HashArrays(**stored["common_words"]),
+        HashArrays(**stored["rare_words"]),
         OrderSummary(**stored["words"]),
         [HashArrays(**arrays) for arrays in stored["ngrams"]],
         [OrderSummary(**summary) for summary in stored["summaries"]],
     )
-
-
-def score_texts(docs: DataFrame, model: NgramModel, text_col: str = "text", into: str = "lm") -> DataFrame:
-    """Add a struct ``into`` with each whole text's ``log10_probability`` and ``perplexity``, without a shuffle.
-
-    It also holds ``n_tokens``, ``n_known`` (those seen in training) and, as a yardstick, the
-    ``unigram_log10_probability`` under add-one smoothing. A null or blank text is one token, the
-    end. Each row is scored alone. A model that saw no text gives every text the probability 1.
-    """
-    for arrays in (model.vocabulary, *model.ngrams):
-        arrays.distribute(docs.sparkSession)
-    return docs.withColumn(into, map_texts(text_col, lambda: _Scorer(model).score, _SCORES, _SLICE_BYTES))
-
-
-class _Scorer:
-    def __init__(self, model: NgramModel) -> None:
-        self._model, self._sharding = model, Sharding(model.shards)
-        self._vocabulary, self._ngrams = MappedArrays(model.vocabulary), [MappedArrays(a) for a in model.ngrams]
-        self._discounts = [np.array([0, *summary.discounts]) for summary in model.summaries]
-
-    def score(self, texts: pa.Array) -> pa.Array:
-        tokens, words = Tokens(texts), self._model.words
-        ids, counts = tokens.look_up(self._vocabulary, self._sharding)
-        add_one = np.log10((counts + 1.0) / (words.total + words.distinct + 1))
-        n_tokens = np.bincount(tokens.owners)
-        log10_probability = np.bincount(tokens.owners, np.log10(self._probabilities(tokens, ids)))
-        return record(
-            n_tokens=n_tokens,
-            n_known=np.bincount(tokens.owners[(counts > 0)[tokens.codes]], minlength=len(texts)),
-            unigram_log10_probability=np.bincount(tokens.owners, add_one[tokens.codes]),
-            log10_probability=log10_probability,
-            perplexity=10 ** (-log10_probability / n_tokens),
-        )
-
-    def _probabilities(self, tokens: Tokens, ids: np.ndarray) -> np.ndarray:
-        """Each token's probability. The n-gram that ends at a token is the next token's context one order up."""
-        unigrams, words = self._model.summaries[0], tokens.ngrams(ids, len(self._ngrams))
-        probability = 1 / (self._model.words.distinct + 1)
-        context = [unigrams.total, unigrams.once, unigrams.twice, unigrams.distinct - unigrams.once - unigrams.twice]
-        for order, (arrays, discounts) in enumerate(zip(self._ngrams, self._discounts), 1):
-            if order == 1:
-                found = arrays.find(*self._sharding.of_ngrams([np.insert(ids, len(ids), START)]))
-                at_start, found = found[1:, -1], [column[tokens.codes] for column in found.copy()]
-            else:
-                at_start, found = [0] * 4, arrays.find(*self._sharding.of_ngrams(words[-order:]))
-            total, *followers = context
-            freed = sum(discount * count for discount, count in zip(discounts[1:], followers))
-            kept = found[0] - discounts[np.minimum(found[0], 3)]
-            probability = np.where(total > 0, (kept + freed * probability) / np.maximum(total, 1), probability)
-            context = [tokens.shifted(column, first) for column, first in zip(found[1:], at_start)]
-        return probability

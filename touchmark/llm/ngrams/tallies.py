@@ -15,12 +15,27 @@ import zstandard
 
 from touchmark.llm.numeric import Columns, run_starts, sort_order
 
+_PORTION_ROWS = 2_000_000
+
 
 def halved(column: np.ndarray) -> np.ndarray:
     """The column in 32 bits if its values fit, which halves the memory that sorting and gathering touch."""
     return column.astype(np.uint32 if column.max(initial=0) < 2**32 else np.uint64, copy=False)
 
 
+def in_portions(parts: Iterable[Columns]) -> Iterator[Columns]:
+    """The rows of all parts, in portions that are large enough to be worth summing and small enough for memory."""
+    pending, size = [], 0
+    for part in parts:
+        pending.append(part)
+        size += len(part[0])
+        if size >= _PORTION_ROWS:
+            portion, pending, size = [np.concatenate(column) for column in zip(*pending)], [], 0
+            yield portion
+    if pending:
+        yield [np.concatenate(column) for column in zip(*pending)]
+
+
 class Tally(NamedTuple):
     """Rows of unsigned ``keys`` and the ``counts`` that belong to them."""
 
@@ -49,6 +64,12 @@ class Tally(NamedTuple):
         for start, end in pairwise([*np.flatnonzero(run_starts([owners])), len(owners)]):
             yield int(owners[start]), Tally(keys, counts).take(slice(start, end))._pack()
 
+    @staticmethod
+    def unpack(blocks: Iterable[bytes], key_columns: int, count_columns: int) -> Iterator[Tally]:
+        """The rows of blocks, not summed, in portions of bounded size."""
+        for columns in in_portions(Tally._unpack(block, key_columns, count_columns) for block in blocks):
+            yield Tally(columns[:key_columns], columns[key_columns:])
+
     @staticmethod
     def merge(blocks: Iterable[bytes], key_columns: int, count_columns: int) -> Tally:
         """The sum of blocks. It is formed as they come, so memory follows the distinct keys, not the blocks."""

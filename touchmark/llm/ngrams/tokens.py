@@ -13,23 +13,39 @@ from touchmark.llm.ngrams.tallies import halved
 from touchmark.llm.numeric import Columns
 from touchmark.llm.words import GOLDEN, Words, mix
 
-# The id of every word that training never saw, and of the padding before a text. Words follow.
-UNKNOWN, START, FIRST_WORD = 0, 1, 2
+# The id of the padding before a text. The common words follow, and any other word's id is its hash.
+START, FIRST_WORD = 1, 2
 _NGRAM_SHARDS_PER_WORD_SHARD = 8
+_MAX_COMMON_SHARDS = 4
 
 
 @dataclass(frozen=True)
 class Sharding:
-    """The split of each order's n-grams into ``shards``, and of the much smaller vocabulary."""
+    """The split of each order's n-grams into ``shards``, and of the much smaller vocabulary.
+
+    At most ``common_words`` words, the most frequent of each word shard, get short ids. They are all that
+    every worker needs of a model. ``fan_out`` is the most tasks that one task sends to.
+    """
 
     shards: int
+    common_words: int = 1 << 22
+    fan_out: int = 1024
 
     @property
     def word_shards(self) -> int:
         return -(-self.shards // _NGRAM_SHARDS_PER_WORD_SHARD)
 
-    def of_words(self, hashes: np.ndarray) -> np.ndarray:
-        return hashes % self.word_shards
+    @property
+    def common_per_shard(self) -> int:
+        return self.common_words // self.word_shards
+
+    @property
+    def common_shards(self) -> int:
+        return min(self.word_shards, _MAX_COMMON_SHARDS)
+
+    def locate(self, table: int, words: Columns) -> tuple[np.ndarray, np.ndarray]:
+        """The shard and the hash of each key of a model's table: a rare word in table 0, and otherwise an n-gram."""
+        return self.of_ngrams(words) if table else (words[0] % self.word_shards, words[0].astype(np.uint64))
 
     def word_ids(self, shard: int, ranks: np.ndarray) -> np.ndarray:
         """Ids from the words' ranks by frequency in their shard: common words get small ids without a global sort."""
@@ -46,11 +62,20 @@ class Sharding:
         for word in words:
             hashes = mix(hashes + word * GOLDEN)
         anchors = words[-2:][0]
-        ranks = (np.maximum(anchors, FIRST_WORD) - FIRST_WORD) // self.word_shards + 1
-        salts = (hashes * GOLDEN >> 32) * (self.shards // ranks + 1) >> 32
+        ranks = np.minimum((np.maximum(anchors, FIRST_WORD) - FIRST_WORD) // self.word_shards, self.common_per_shard)
+        salts = (hashes * GOLDEN >> 32) * (self.shards // (ranks + 1) + 1) >> 32
         return ((anchors * GOLDEN >> 32) + salts) % self.shards, hashes
 
 
+def block_order(words: Columns) -> Columns:
+    """The last two words first, since blocks compress best when sorted by the word that picks the shard."""
+    return [*words[-2:], *words[:-2]]
+
+
+def natural_order(keys: Columns) -> Columns:
+    return [*keys[2:], *keys[:2]]
+
+
 class Tokens:
     """The tokens of some texts: each text's words between ASCII white space, with A to Z in lower case, then an end.
 
@@ -67,9 +92,10 @@ class Tokens:
         self.owners = np.repeat(np.arange(len(texts)), words.counts + 1)
         self._firsts = words.firsts + np.arange(len(texts))
 
-    def look_up(self, vocabulary: MappedArrays, sharding: Sharding) -> np.ndarray:
-        """The id and the training count of each different token."""
-        return vocabulary.find(sharding.of_words(self.distinct), self.distinct)
+    def look_up(self, common: MappedArrays, sharding: Sharding) -> tuple[np.ndarray, np.ndarray]:
+        """The id of each different token, and its training count if it is a common word, else 0."""
+        ids, counts = common.find(self.distinct % sharding.common_shards, self.distinct)
+        return np.where(counts > 0, ids, self.distinct), counts
 
     def shifted(self, values: np.ndarray, before_start: object) -> np.ndarray:
         """For each token the value of the token before it, and ``before_start`` for the first of each text."""
