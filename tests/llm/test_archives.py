@@ -10,11 +10,21 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import tuples
-from touchmark.llm.archives import convert_archives, list_archives, read_warc, resolve_revisits
+from tests.llm.corpora import ODD_PAGES, PAGES, defined_on
+from tests.support import assert_same_rows, tuples
+from touchmark.llm.archives import (
+    ArchiveError,
+    archive_pages,
+    convert_archives,
+    list_archives,
+    read_pages,
+    read_warc,
+    resolve_revisits,
+)
 from touchmark.llm.archives.arc import Damage, read_arc
 from touchmark.llm.archives.warc import read_records
 from touchmark.llm.files import publish_file
+from touchmark.llm.queries import archived_pages
 
 HEAD = b"HTTP/1.0 200 OK\nContent-Type: text/html\n\n"
 # It holds what looks like a header line, so only the declared length can tell where it ends.
@@ -88,12 +98,123 @@ def test_the_index_leads_to_each_record(index):
     assert tuples(index.where("problem IS NOT NULL"), "arc_offset", "problem") == [(0, "not a version 1 header line")]
 
 
+def outcomes(content: bytes) -> list:
+    return ["damage" if isinstance(each, Damage) else each.faults for each in read_arc(io.BytesIO(content))]
+
+
+def blocks(content: bytes) -> dict[bytes, bytes]:
+    """The block of each record but the version block, by URL."""
+    records = [each for each in read_arc(io.BytesIO(content)) if not isinstance(each, Damage)]
+    assert len({each.offset for each in records}) == len(records)
+    return {each.fields["url"]: each.block for each in records if not each.is_version_block}
+
+
+def in_pieces(records: list[bytes]) -> bytes:
+    whole = b"".join(records)
+    return b"".join(gzip.compress(whole[start : start + 700]) for start in range(0, len(whole), 700))
+
+
+PACKINGS = {
+    "plain": b"".join,
+    "a member per record": lambda records: b"".join(map(gzip.compress, records)),
+    "one member": lambda records: gzip.compress(b"".join(records)),
+    "members that cut records": in_pieces,
+}
+# Payloads that end with what looks like two whole records.
+TRAPS = {b"http://a.example/%d" % page: HEAD + b"%d\n" % page + LARGE[-100:] * 2 for page in range(12)}
+
+
+def trap_records(version: int) -> list[bytes]:
+    return [version_block(version), *(record(version, url, b"20010203040506", block) for url, block in TRAPS.items())]
+
+
 def test_reading_resumes_after_damage_and_follows_each_version_block():
     joined = b"".join([*OLDER[:2], b"rubbish\nmore\n", OLDER[2], *NEWER[:2], OLDER[2], NEWER[1][:-10]])
-    outcomes = ["damage" if isinstance(each, Damage) else each.is_truncated for each in read_arc(io.BytesIO(joined))]
-    assert outcomes == [False, False, "damage", False, False, False, "damage", True]
-    *_, last = read_arc(gzip.GzipFile(fileobj=io.BytesIO(b"".join(map(gzip.compress, NEWER))[:-30])))
-    assert last.reason.startswith("broken compression")
+    faults = [("not all fields of version 2",), ("shorter than declared",)]
+    assert outcomes(joined) == [(), (), "damage", (), (), (), *faults]
+    *sound, last = read_arc(io.BytesIO(b"".join(map(gzip.compress, NEWER))[:-30]))
+    assert len(sound) == 3 and last.reason.startswith("broken compression")
+    assert outcomes(b"".join(map(gzip.compress, NEWER)) + bytes(500)) == [()] * 4 and outcomes(b"") == []
+
+
+@pytest.mark.parametrize("version", [1, 2])
+@pytest.mark.parametrize("packing", PACKINGS)
+def test_a_faulty_or_endless_field_costs_no_record_and_invents_none(version, packing):
+    headers = {
+        b"http://a.example/" + b"very long " * 300_000: (b"20010203040506", b"text/html"),
+        b"http://a.example/type": (b"20010203040507", b"text/html; " + b"x y" * 500),
+        b"http://a.example/never": (b"20011345996161", b"text/html"),
+        b"http://a.example/words": (b"yesterday", b"text/html"),
+        b"no scheme and 20050505050505 inside": (b"20020202020202", b"text/html"),
+    }
+    records = [record(version, url, date, HEAD + LARGE, kind) for url, (date, kind) in headers.items()]
+    _, *found = read_arc(io.BytesIO(PACKINGS[packing]([version_block(version), *records])))
+    assert {each.fields["url"]: (each.fields["date"], each.fields["content_type"]) for each in found} == headers
+    assert [each.faults for each in found] == [(), (), ("unreadable date",), ("unreadable date",), ()]
+    assert [each.date.second for each in found] == [6, 7, 7, 7, 2] and {each.block for each in found} == {HEAD + LARGE}
+
+
+def test_any_flipped_byte_costs_at_most_the_record_of_its_member():
+    members = list(map(gzip.compress, trap_records(1)))
+    whole, owners = b"".join(members), [url for url, member in zip([None, *TRAPS], members) for _ in member]
+    for place, owner in enumerate(owners):
+        damaged = whole[:place] + bytes([whole[place] ^ 0x55]) + whole[place + 1 :]
+        lost = owner if "damage" in outcomes(damaged) else None
+        assert blocks(damaged) == {url: block for url, block in TRAPS.items() if url != lost}
+
+
+def test_a_file_in_one_member_keeps_the_records_before_its_damage():
+    *kept, last = outcomes(PACKINGS["one member"](trap_records(2))[:-8] + b"no check")
+    assert kept == [("in a damaged gzip member",)] * len(TRAPS) and last == "damage"
+
+
+@pytest.mark.parametrize("length", [b"1", b"300", b"%d" % 10**17, b"9" * 30, b"many"])
+@pytest.mark.parametrize("packing", PACKINGS)
+def test_a_false_length_costs_no_other_record(packing, length):
+    records, own = trap_records(1), HEAD + LARGE[-100:] + b"and more"
+    records.insert(4, b"http://a.example/false 192.0.2.1 20010203040506 text/html %s\n%s\n" % (length, own))
+    found = blocks(PACKINGS[packing](records))
+    is_readable = length.isdigit() and len(length) < 30
+    assert found.pop(b"http://a.example/false", None) == (own[: int(length)] if is_readable else None)
+    assert found == TRAPS
+
+
+@pytest.mark.parametrize("packing", PACKINGS)
+def test_records_larger_than_what_is_kept_at_hand(monkeypatch, packing):
+    monkeypatch.setattr("touchmark.llm.archives.members._KEPT_BYTES", 50)
+    monkeypatch.setattr("touchmark.llm.archives.members._STEP_BYTES", 7)
+    assert blocks(PACKINGS[packing](trap_records(2))) == TRAPS
+
+
+def plain_archive(pages: list[tuple]) -> list[tuple]:
+    """The result of ``archived_pages`` for pages that are sorted by id."""
+    payloads = {page: (html or "").encode() for page, _, html in pages}
+    keepers = {payload: page for page, payload in payloads.items() if len(payload) >= 1000}
+    return [
+        (page, len(payload), sha1(payload).hexdigest())
+        + (("response", None) if keepers.get(payload, page) == page else ("revisit", keepers[payload]))
+        for page, payload in payloads.items()
+    ]
+
+
+@pytest.mark.parametrize("rows", [ODD_PAGES, []], ids=["odd", "empty"])
+def test_all_pages_come_back_as_plain_python_and_the_definition_say(spark, tmp_path, rows):
+    pages = spark.createDataFrame(rows, PAGES).coalesce(2)
+    pages.withColumns(dict.fromkeys(["id", "path", "pages"], pages.url)).write.parquet(f"{tmp_path}/pages.parquet")
+    archived = archived_pages(spark, str(tmp_path))
+    assert tuples(archived) == plain_archive(rows)
+    assert_same_rows(archived, defined_on("archived_pages", pages=pages))
+
+
+def test_payloads_make_a_round_trip_and_a_lost_page_is_an_error(spark, tmp_path):
+    rows = [(None, "http://a.example/", "é" * 600), *[(1, "http://b.example/", "é" * 600)] * 2, (2, "dns:c", "small")]
+    index = archive_pages(spark.createDataFrame(rows, PAGES).coalesce(1), str(tmp_path), version=1)
+    restored = tuples(read_pages(index, with_payload=True), "page_id", "url", "payload")
+    assert restored == [(page, url, html.encode()) for page, url, html in rows]
+    last = index.orderBy(index["offset"].desc()).first()
+    Path(last.path).write_bytes(Path(last.path).read_bytes()[: last.offset])
+    with pytest.raises(ArchiveError, match="3 of 4 pages"):
+        read_pages(index)
 
 
 def test_no_files_and_a_used_folder(spark, tmp_path):

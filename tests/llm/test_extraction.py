@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import random
+import re
+from html import unescape
 from itertools import compress, product
 
 import numpy as np
 import pytest
 
-from tests.llm.corpora import prose
+from tests.llm.corpora import ODD_PAGES, PAGES, prose
+from tests.llm.written_pages import LAYOUTS, written_page
 from tests.support import tuples
-from touchmark.llm.extraction import Crf, extract_main_text, train_extractor
-from touchmark.llm.extraction.blocks import Page
+from touchmark.llm.extraction import Crf, extract_main_text, labelled_pages, train_extractor
+from touchmark.llm.extraction.blocks import Page, join_blocks
 from touchmark.llm.extraction.crf import Chain, Likelihood, fit_crf
 from touchmark.llm.extraction.features import block_features
+from touchmark.llm.queries import page_main_texts, read_table
 
 LABELLED = "html string, main_text string"
 
@@ -54,12 +58,21 @@ def test_blocks(html, texts):
     assert [block.text for block in Page(html).blocks] == texts
 
 
+def test_a_telling_inline_element_cuts_its_line_into_pieces_that_join_again():
+    page = Page("<p>a <span class=ad>b<span>c</span>d</span> <i hidden>e</i>f<p><ins class=ad>g<p>h</ins>i")
+    assert [block.text for block in page.blocks] == [*"abcdefg", "hi"]
+    assert join_blocks(page.blocks) == "a bcd ef\n\ng\n\nhi"
+    assert join_blocks(block for block in page.blocks if block.element.tag == "p") == "a f\n\nhi"
+
+
 def test_omitted_end_tags_do_not_nest():
     page = Page("<ul><li><p>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table><p>f<p>g")
     assert [block.element.parent.tag for block in page.blocks] == ["li", "ul", "tr", "tr", "tr", "html", "html"]
 
 
-@pytest.mark.parametrize("piece", ["<div class=a>x", "<a ", "<!--", "</p>", "<button>", '<p a="', "&#1111"])
+@pytest.mark.parametrize(
+    "piece", ["<div class=a>x", "<nav>x", "<b class=ad>x", "<a ", "<!--", "</p>", "<button>", '<p a="', "&#1111"]
+)
 def test_hostile_pages_are_read_in_linear_time(piece):
     page = Page("&#" + "1" * 5000 + piece * 20_000)
     assert len(block_features(page)) == len(page.blocks) > 0
@@ -103,3 +116,41 @@ def test_odd_pages(spark, model):
     assert tuples(extracted.selectExpr("text = main_text", "blocks")) == [(True, "mine")] * len(rows)
     assert set(tuples(extract_main_text(pages, train_extractor(pages.limit(0))), "text")) == {("",)}
     assert extract_main_text(pages.limit(0), model).isEmpty()
+
+
+@pytest.fixture(scope="module")
+def general_model(spark, sample):
+    return train_extractor(labelled_pages(read_table(spark, sample, "pages")))
+
+
+def test_pages_written_by_hand_come_out_exactly(spark, general_model):
+    rows = [(name, *written_page(name)) for name in LAYOUTS]
+    pages = spark.createDataFrame(rows, f"name string, {LABELLED}").coalesce(1)
+    assert dict(tuples(extract_main_text(pages, general_model), "name", "text")) == {row[0]: row[2] for row in rows}
+
+
+def test_further_invented_layouts_are_extracted(spark, large_sample, general_model):
+    unseen = labelled_pages(read_table(spark, large_sample, "pages").where("page_id >= 250"), 100)
+    pairs = tuples(extract_main_text(unseen, general_model), "text", "main_text")
+    kept, wanted = (
+        {(page, block) for page, text in enumerate(texts) for block in text.split("\n\n")} for texts in zip(*pairs)
+    )
+    assert len(kept & wanted) > 0.98 * max(len(kept), len(wanted))
+
+
+def test_main_texts_of_the_sample_equal_a_plain_cut_of_its_articles(spark, sample):
+    def article(page: str) -> str:
+        inner = re.sub("</?b>", "", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+        blocks = (" ".join(unescape(block).split()) for block in re.split("<[^>]*>", inner))
+        return "\n\n".join(filter(None, blocks))
+
+    pages = tuples(read_table(spark, sample, "pages"))
+    expected = [(page, url, article(html), len(article(html))) for page, url, html in pages]
+    assert tuples(page_main_texts(spark, sample)) == expected
+
+
+@pytest.mark.parametrize("rows", [ODD_PAGES, []], ids=["odd", "empty"])
+def test_every_page_of_a_table_gets_a_text(spark, tmp_path, rows):
+    spark.createDataFrame(rows, PAGES).coalesce(2).write.parquet(str(tmp_path / "pages.parquet"))
+    extracted = page_main_texts(spark, str(tmp_path)).where("n_chars = length(text)")
+    assert tuples(extracted, "page_id", "url") == [row[:2] for row in rows]

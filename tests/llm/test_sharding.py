@@ -3,18 +3,42 @@
 from __future__ import annotations
 
 from collections import Counter
+from math import isqrt
+from struct import pack
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.llm.corpora import documents, odd_rows
 from tests.support import frame, tuples
-from touchmark.llm.queries import shuffled_shards
+from touchmark.llm.queries import read_table, shuffled_shards
 from touchmark.llm.sharding import Permutation, assign_shards, write_shards
 
 
+def plain_position(number: int, size: int, seed: int = 0) -> int:
+    """Eight Feistel steps on the smallest square that holds the numbers, repeated until the value is one of them."""
+    side = isqrt(size - 1) + 1
+    while True:
+        left, right = divmod(number, side)
+        for turn in range(8):
+            # Spark hashes several values by seeding each with the hash of those before it.
+            scrambled = 42
+            for value in (pack("<q", seed), pack("<i", turn), pack("<q", right)):
+                scrambled = xxh64_intdigest(value, scrambled)
+            left, right = right, (left + scrambled - (scrambled >> 63 << 64)) % side
+        if (number := left * side + right) < size:
+            return number
+
+
+def test_shards_of_the_sample_equal_a_plain_feistel_walk(spark, sample):
+    ids = tuples(read_table(spark, sample, "documents"), "doc_id")
+    expected = [(doc, *divmod(plain_position(number, len(ids)), 24)) for number, (doc,) in enumerate(ids)]
+    assert tuples(shuffled_shards(spark, sample), "doc_id", "slot", "shard") == expected
+
+
 @pytest.mark.parametrize("size", [1, 2, 5, 16, 17, 1025])
 def test_permutation_is_a_bijection_with_an_inverse(spark, size):
     shuffle = Permutation(size, seed=3)

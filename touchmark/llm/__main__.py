@@ -13,8 +13,11 @@ from touchmark.sources.store import TableStore
 JOBS = {
     job.__name__: job
     for job in (
+        queries.archived_pages,
+        queries.page_main_texts,
         queries.document_languages,
         queries.quality_verdicts,
+        queries.quality_ablations,
         queries.simhash_groups,
         queries.benchmark_contamination,
         queries.secret_findings,
@@ -35,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         "touchmark.llm", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
     )
     parser.add_argument("job", choices=JOBS, metavar="job")
-    parser.add_argument("--source", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--source", required=True, help="folder with <table>.parquet for the tables that the job reads")
     parser.add_argument("--output", required=True, help="folder for the stored tables")
     options = parser.parse_args(arguments)
     spark, job = build_session(), JOBS[options.job]

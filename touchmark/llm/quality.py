@@ -81,8 +81,9 @@ def build_ledger(
 ) -> DataFrame:
     """One row per input row: its id, its measurements and the bits of ``evaluate_rules``.
 
-    A null or blank text measures 0 throughout and is too short. Ids are only carried along, so they
-    may be null or repeated. Other columns are left out, and an empty table gives no rows.
+    A null or blank text measures 0 throughout and is too short. A text of any length is measured whole.
+    Ids are only carried along, so they may be null or repeated. Other columns are left out, and an empty
+    table gives no rows.
     """
     text = text_of(text_col)
     measured = docs.select(

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchmark.llm import (
+    archives,
     decontamination,
+    extraction,
     language,
     ngrams,
     packing,
@@ -46,6 +48,14 @@ def length_bucket_batches(spark: SparkSession, folder: str, vocabulary: str | No
     return packing.pack_documents(read_table(spark, folder, "documents"), packing.Tokenizer.load(vocabulary))
 
 
+def archived_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Archive all pages in ``output`` as ARC files, convert those to WARC, and describe each page as read back."""
+    index = archives.archive_pages(read_table(spark, folder, "pages"), output and f"{output}/archives")
+    return archives.read_pages(index).selectExpr(
+        "page_id", "payload_bytes", "payload_sha1 AS payload_digest", "record_type", "refers_to"
+    )
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint in hex, and the smallest id among its near duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
@@ -73,6 +83,13 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text, by a model trained on the words of 200 of them in invented layouts."""
+    pages = read_table(spark, folder, "pages")
+    extracted = extraction.extract_main_text(pages, extraction.train_extractor(extraction.labelled_pages(pages)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language and the margin by which it won, learnt from three quarters of the documents."""
     docs = read_table(spark, folder, "documents").withColumn("held_out", is_held_out(4))
@@ -117,6 +134,11 @@ def quality_verdicts(spark: SparkSession, folder: str, output: str | None = None
     )
 
 
+def quality_ablations(spark: SparkSession, folder: str) -> DataFrame:
+    """How many documents and words each quality rule costs under each policy, alone and with others."""
+    return quality.ablations(quality.build_ledger(read_table(spark, folder, "documents")))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many of every document's words lie in passages of the benchmark, and of which items."""
     scanned = decontamination.benchmark_hits(
