@@ -1,8 +1,9 @@
 """From raw documents to training batches, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of source
-tables. All but the last return the columns that they were given. Nulls, empty texts, repeated rows
-and empty tables are treated as each stage's operator describes.
+tables. Documents have ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``, any of which may be null,
+and any further columns. All stages but the last return the columns that they were given. Texts of any
+length are processed whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -17,22 +18,29 @@ from touchmark.sources.store import TableStore
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the documents that are clearly in none of them."""
+    """Learn the languages from the labels in ``lang``, and drop the documents that are clearly in none of them.
+
+    Null and empty texts go. Mixed texts stay, and so do those whose language has two labels. If no
+    document has a label, nothing can be judged and all stay.
+    """
     return language.drop_unidentified(docs, language.learn_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group."""
+    """Keep the document with the smallest id of each SimHash group, once. Null and blank texts are one group."""
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark."""
+    """Drop the documents that quote the benchmark. Each row is judged alone; null and empty texts stay."""
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank out credentials but not widely copied examples, and renew ``n_chars`` where the text changed."""
+    """Blank out credentials but not widely copied examples, and renew ``n_chars`` where the text changed.
+
+    A document's owner is its ``source``; without one it cannot make a value an example. Every row stays.
+    """
     before = free_name(docs, "text_hash")
     redacted = secret_scan.redact_secrets(docs.withColumn(before, F.xxhash64("text")), DOCUMENT_OWNERSHIP)
     n_chars = F.when(F.xxhash64("text") == F.col(before), F.col("n_chars")).otherwise(F.length("text"))
@@ -40,8 +48,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in the batches of its length buckets."""
-    return packing.pack_documents(docs, packing.Tokenizer.load())
+    """Cut every document into sequences of token ids, and place them in the batches of their length buckets.
+
+    A null or empty text is one token, the end, and each copy of a repeated row is packed.
+    """
+    return packing.pack_documents(docs, packing.Tokenizer.load(), with_tokens=True)
 
 
 STAGES = [
@@ -54,9 +65,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored in ``output``, or else in the shared folder."""
+    """Apply the stages to ``documents``, and return the packed sequences.
+
+    Each stage's result is stored in ``output``, or else in the shared folder. A named ``output`` also gets
+    the table ``batches``, which holds each batch as the padded rectangle of ids that a trainer reads.
+    """
     store = TableStore(spark, output)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = store.replace(name, stage(spark, docs, sf_dir))
+    if output:
+        store.replace("batches", packing.padded_batches(docs, packing.Tokenizer.load().end_id))
     return docs
