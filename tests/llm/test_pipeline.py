@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
-from tests.llm.corpora import DOCUMENTS, SYLLABLES, prose
+from tests.llm.corpora import DOCUMENTS, SYLLABLES, plain_encoding, prose
 from tests.support import tuples
 
 QUESTION = prose(999, 30)
@@ -37,6 +37,10 @@ def test_planted_documents(spark, tmp_path):
     assert all(stage.dtypes == docs.dtypes for stage in [*filtered, redacted]) and "batch_id" in packed.columns
     blanked = f"{prose(103, 200)} token = '[SECRET]'"
     assert tuples(redacted) == [*rows[: len(clean)], (103, blanked, "north", "web", len(blanked))]
+    batches = dict(tuples(spark.read.parquet(str(tmp_path / "out" / "batches")), "batch_id", "input_ids"))
+    encoding, places = plain_encoding(), tuples(packed, "doc_id", "batch_id", "slot", "n_tokens")
+    decoded = [(doc, encoding.decode(batches[batch][slot][: size - 1])) for doc, batch, slot, size in places]
+    assert decoded == tuples(redacted, "doc_id", "text")
 
 
 def test_odd_rows(spark, odd_docs, tmp_path):
