@@ -34,10 +34,10 @@ def contact_pressure_breaches(
     """
     contacts = pin(sent_contacts(Mart.of(spark, source).table("contact_history")))
     time = F.col("contact_dttm")
-    spans = contacts.withColumns({"after": time - hours(span_hours), "before": time + F.expr("INTERVAL 1 MICROSECOND")})
+    span = {"after": time - hours(span_hours), "before": time + F.expr("INTERVAL 1 MICROSECOND")}
     events = contacts.select("customer_id", time.alias("time"))
     return (
-        count_between(spans, events, ["customer_id"], "after", "before", "recent_cnt")
+        count_between(contacts, events, ["customer_id"], *span, "recent_cnt", derive=lambda own: own.withColumns(span))
         .where(F.col("recent_cnt") > limit)
         .select("customer_id", "contact_id", "contact_dttm", "recent_cnt")
     )

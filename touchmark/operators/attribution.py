@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,7 +95,7 @@ def attach_winners(touches: DataFrame, winners: DataFrame) -> DataFrame:
     """One row per touch and request won by its contact and offer; other touches stay, with nulls.
 
     One touch of a busy customer wins all their requests of a day. A left join could not spread those
-    over tasks, so the touches with and without a request are found separately.
+    over tasks, so the touches with and without a request are found separately. Both inputs should be pinned.
     """
     keys = ["contact_id", "offer_id", "crm_prod_nm"]
     won = as_published(winners).select(*keys, *_WON_COLUMNS)
@@ -102,7 +104,7 @@ def attach_winners(touches: DataFrame, winners: DataFrame) -> DataFrame:
 
 def attach_winners_with_mobile(touches: DataFrame, winners: DataFrame) -> DataFrame:
     """As ``attach_winners``, but an app touch also matches by contact and customer, as it may lack an offer id."""
-    in_app, winners = F.col("channel_cd") == MOBILE_CHANNEL, pin(winners)
+    in_app = F.col("channel_cd") == MOBILE_CHANNEL
     mobile, won = touches.where(in_app).alias("touch"), as_published(winners).alias("won")
     matches = F.expr(
         "touch.crm_prod_nm = won.crm_prod_nm AND touch.contact_id = won.contact_id"
@@ -115,22 +117,31 @@ def attach_winners_with_mobile(touches: DataFrame, winners: DataFrame) -> DataFr
     )
 
 
-def count_follow_ups(credited: DataFrame, batches: DataFrame) -> DataFrame:
-    """Add ``follow_ups``: the batch contacts strictly between each contact and its request.
+def credit_touches(touches: DataFrame, requests: DataFrame, with_mobile: bool = False) -> DataFrame:
+    """Every touch with the requests that its contact and offer won. ``touches`` should be pinned."""
+    return _crediting(touches, requests, with_mobile)(touches)
 
-    Without a request, every later batch contact of the product and customer counts.
-    """
-    events = batches.select(*JOURNEY, F.col("contact_dt").alias("time"))
-    return count_between(credited, events, JOURNEY, "contact_dttm", "request_dt", "follow_ups")
 
+def count_follow_ups(
+    touches: DataFrame, requests: DataFrame, batches: DataFrame, with_mobile: bool = False
+) -> DataFrame:
+    """The rows of ``credit_touches`` with ``follow_ups``: the batch contacts strictly between contact and request.
 
-def credit_touches(touches: DataFrame, requests: DataFrame, with_mobile: bool = False) -> DataFrame:
-    """Every touch with the requests that its contact and offer won. ``touches`` should be pinned."""
-    attach = attach_winners_with_mobile if with_mobile else attach_winners
-    return attach(touches.drop("window_start", "window_end"), last_touch(touches.drop("copies"), requests))
+    Without a request, every later batch contact of the product and customer counts. The winners are found
+    once, and the touches of busy customers are set apart before the winners are attached to them.
+    """
+    events, credit = batches.withColumnRenamed("contact_dt", "time"), _crediting(touches, requests, with_mobile)
+    return count_between(touches, events, JOURNEY, "contact_dttm", "request_dt", "follow_ups", derive=credit)
 
 
-def responses(credited: DataFrame, batches: DataFrame) -> DataFrame:
+def responses(touches: DataFrame, requests: DataFrame, batches: DataFrame, with_mobile: bool = False) -> DataFrame:
     """The responses table. Follow-ups count once for each communication row behind the touch."""
-    counted = count_follow_ups(credited, batches)
+    counted = count_follow_ups(touches, requests, batches, with_mobile)
     return counted.withColumn("cnt_batch_contacts_after", F.expr("follow_ups * copies")).select(RESPONSE_COLUMNS)
+
+
+def _crediting(touches: DataFrame, requests: DataFrame, with_mobile: bool) -> Callable[[DataFrame], DataFrame]:
+    """Pin the winners among all touches, and return the step that attaches them to any of these."""
+    winners = pin(last_touch(touches.drop("copies"), requests).drop("channel_cd", "campaign_nm", "contact_dttm"))
+    attach = attach_winners_with_mobile if with_mobile else attach_winners
+    return lambda some: attach(some.drop("window_start", "window_end"), winners)

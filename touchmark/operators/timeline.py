@@ -86,7 +86,15 @@ def max_before(points: DataFrame, keys: Sequence[str], order: Sequence[str], *va
 
 
 def count_between(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], start: str, end: str, name: str, few: int = _FEW_EVENTS
+    rows: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    end: str,
+    name: str,
+    few: int = _FEW_EVENTS,
+    *,
+    derive: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add the column ``name``: how many events of the row's key lie strictly between two of its times.
 
@@ -94,12 +102,17 @@ def count_between(
     ``start`` or key counts nothing. Rows and events are never paired. A key with up to ``few`` events,
     which is nearly every key, gets them as one short list in a single join. The busy keys are found
     by a count and set apart beforehand; their rows are counted along the timeline. Both ways are exact.
+
+    Each row is computed once: if there are busy keys, ``rows`` is pinned before it is split. A caller whose
+    rows come from a pinned table can spare that copy, by passing the table and the step that will
+    ``derive`` the rows from any part of it. The step must leave each row's key as it is.
     """
     events = events.select(*keys, "time").dropna()
     busy = key_set(events.groupBy(*keys).count().where(F.col("count") > few).drop("count"))
     if busy is None:
-        return _count_in_lists(rows, events, keys, start, end, name)
-    (busy_rows, other_rows), (busy_events, other_events) = split_by(rows, busy), split_by(events, busy)
+        return _count_in_lists(derive(rows) if derive else rows, events, keys, start, end, name)
+    busy_rows, other_rows = map(derive, split_by(rows, busy)) if derive else split_by(pin(rows), busy)
+    busy_events, other_events = split_by(events, busy)
     return _count_in_lists(other_rows, other_events, keys, start, end, name).unionByName(
         _count_along_timeline(pin(busy_rows), busy_events, keys, start, end, name)
     )

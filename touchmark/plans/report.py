@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from touchmark.config import MOBILE_CHANNEL, Settings
 from touchmark.operators import communications as enrich
-from touchmark.operators.attribution import credit_touches, responses
+from touchmark.operators.attribution import responses
 from touchmark.operators.dictionary import classify
 from touchmark.operators.report import attach_measures
 from touchmark.operators.requests import require_mapped_columns
@@ -138,7 +138,7 @@ def responses_to(communications: DataFrame, mart: Mart, with_mobile: bool = Fals
     """The responses that the mart's requests and batch contacts give to ``communications``."""
     requests, batches = mart.requests, mart.batches
     touches = pin(counted_touches(communications, mart.settings))
-    return responses(credit_touches(touches, requests, with_mobile), batches)
+    return responses(touches, requests, batches, with_mobile)
 
 
 def store_responses(rows: DataFrame, store: TableStore) -> DataFrame:

@@ -205,7 +205,8 @@ def attach_responses(spark: SparkSession, source: Source) -> DataFrame:
 def match_batch_contacts(spark: SparkSession, source: Source) -> DataFrame:
     """Touches and their requests, with the number of batch contacts that fall in between."""
     mart = Mart.of(spark, source)
-    return attribution.count_follow_ups(attach_responses(spark, mart), mart.batches)
+    counted = pin(touches.counted_touches(mart.outbound_communications, mart.settings))
+    return attribution.count_follow_ups(counted, mart.requests, mart.batches)
 
 
 def count_batch_contacts(spark: SparkSession, source: Source) -> DataFrame:
