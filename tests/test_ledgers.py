@@ -184,6 +184,7 @@ def test_compaction_changes_no_row_even_if_it_stops(spark, messy, tmp_path, kind
         ledger.read()
     ledger.compact()
     assert tuples(ledger.read()) == before
+    assert "Exchange" not in ledger.table.read()._jdf.queryExecution().executedPlan().toString()
     assert all(len(list(part.glob("delivery=*"))) <= 1 for part in tmp_path.glob("*/part=*"))
     assert spark.read.parquet(str(tmp_path / kind.name)).count() == len(before)
     apply(ledger, 3, third)

@@ -18,6 +18,7 @@ from touchmark.operators.requests import (
     normalize,
 )
 from touchmark.schemas import result_schema
+from touchmark.session import side_by_side
 
 _SCHEMA = result_schema(*PUBLISHED_COLUMNS)
 
@@ -43,8 +44,13 @@ class RequestStatus(Ledger):
 
     def _apply(self, load: int, feeds: DataFrame) -> None:
         requests = normalize(feeds, self.mart.settings.products)
-        self.set_aside.write(load, as_published(requests.where("request_id IS NULL")))
-        numbered = requests.where("request_id IS NOT NULL")
+        side_by_side(
+            self.spark,
+            lambda: self.set_aside.write(load, as_published(requests.where("request_id IS NULL"))),
+            lambda: self._revise(load, requests.where("request_id IS NOT NULL")),
+        )
+
+    def _revise(self, load: int, numbered: DataFrame) -> None:
         self.table.revise(
             load,
             self.table.partitions_of(numbered),

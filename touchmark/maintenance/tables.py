@@ -11,6 +11,7 @@ import json
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from touchmark.errors import LoadError
 from touchmark.operators.joins import only_keys, pile, unseen
+from touchmark.session import side_by_side
 from touchmark.sources.store import TableStore
 
 
@@ -71,8 +73,7 @@ class LoadLog:
         between, the table refuses to be read until ``finish_compaction`` has completed the swap.
         """
         self.finish_compaction()
-        folders = Counter(part for part, _ in self._folders())
-        if crowded := sorted(part for part, count in folders.items() if count > max_folders):
+        if crowded := sorted(part for part, count in self._folder_counts().items() if count > max_folders):
             self.store.replace(self._pending, self._laid_out(self._merged(self._scan(crowded))), "part")
             self.store.files.write_note(self._swap_note, json.dumps(crowded))
             self.finish_compaction()
@@ -81,11 +82,16 @@ class LoadLog:
         """Put merged partitions in place, if there are any waiting."""
         if note := self.store.files.read_note(self._swap_note):
             merged = self.store.read(self._pending, StructType(self._schema.fields[:]).add("part", "integer"))
-            for part in json.loads(note):
-                own = merged.where(F.col("part") == part).drop("part").withColumn("delivery", F.lit("merged"))
-                self.store.replace(f"{self.name}/part={part}", own, "delivery")
+            side_by_side(self.spark, *(partial(self._put_in_place, merged, part) for part in json.loads(note)))
             self.store.files.write_note(self._swap_note)
 
+    def _put_in_place(self, merged: DataFrame, part: int) -> None:
+        own = merged.where(F.col("part") == part).drop("part").withColumn("delivery", F.lit("merged"))
+        self.store.replace(f"{self.name}/part={part}", own, "delivery")
+
+    def _folder_counts(self) -> Counter[int]:
+        return Counter(part for part, _ in self._folders())
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows
 
@@ -125,8 +131,15 @@ class RevisedTable(LoadLog):
         self._columns = self._schema.names[:-2]
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
-        """The current rows of some partitions, or of all."""
-        return self._merged(self._scan(partitions)).select(self._columns)
+        """The current rows of some partitions, or of all.
+
+        A partition with a single folder, such as a compacted one, holds no withdrawal and is read without a shuffle.
+        """
+        folders = self._folder_counts()
+        wanted = set(folders if partitions is None else partitions)
+        revised = {part for part in wanted if folders[part] > 1}
+        settled = self._scan(wanted - revised)
+        return (pile(settled, self._merged(self._scan(revised))) if revised else settled).select(self._columns)
 
     def revise(
         self,

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_MAX_ACTIONS = 32
+
 RECOMMENDED = {
     # Adaptive execution sizes shuffles, broadcasts only what it has measured, and splits hot join keys.
     "spark.sql.adaptive.enabled": "true",
@@ -42,10 +44,10 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run independent Spark actions at the same time, and return their results in order.
+    """Run independent Spark actions at the same time, up to 32 of them, and return their results in order.
 
     If one fails, the others still run to their end before its error is raised.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MAX_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
