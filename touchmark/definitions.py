@@ -3,7 +3,8 @@
 Each package keeps them in its ``sql`` folder, one file per result. They state what a job returns in
 the most direct way, with no regard for scale, and the tests hold the Spark jobs to them. A line
 ``-- uses: a, b`` names the definitions that a file selects from, and ``-- swaps: a for b`` lets
-``b`` stand in for ``a`` in all of them.
+``b`` stand in for ``a`` in all of them. ``-- nests: a as b`` offers the result of ``a`` as ``b``, with
+its swaps kept to itself.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _SWAPS = re.compile(r"^-- swaps: (\w+) for (\w+)$", re.MULTILINE)
+_NESTS = re.compile(r"^-- nests: (\w+) as (\w+)$", re.MULTILINE)
 
 
 def definition(name: str, *further_roots: Path) -> str:
@@ -29,6 +31,7 @@ def definition(name: str, *further_roots: Path) -> str:
             return
         body = swapped.get(wanted) or paths[wanted].read_text(encoding="utf-8")
         swapped.update({old: f"-- uses: {new}\nSELECT * FROM {new}\n" for old, new in _SWAPS.findall(body)})
+        bodies.update({alias: definition(nested, *further_roots) for nested, alias in _NESTS.findall(body)})
         for line in _USES.findall(body):
             for used in line.split(", "):
                 include(used)
