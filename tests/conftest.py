@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from functools import cache
+from pathlib import Path
 
 import pytest
 
 from tests.tables import Tables, messy_tables
-from touchmark import Mart, build_session
+from touchmark import Mart, build_session, campaign_response_report
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -61,6 +62,14 @@ def messy(tmp_path_factory) -> str:
     return messy_tables(seed=1).write(tmp_path_factory.mktemp("messy"))
 
 
+@pytest.fixture(scope="session")
+def finished_run(spark, messy, tmp_path_factory) -> Path:
+    """All six stored tables of a run on ``messy``. Tests that change them take a copy."""
+    output = tmp_path_factory.mktemp("finished")
+    campaign_response_report(spark, messy, output, start_with=0)
+    return output
+
+
 @pytest.fixture(scope="session")
 def messy_reordered(tmp_path_factory) -> str:
     """The rows of ``messy`` in the opposite order."""

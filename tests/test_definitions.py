@@ -26,6 +26,7 @@ SAME_AS = {
 }
 TESTED_ELSEWHERE = {
     "replace_product_responses",
+    "erase_expired_customers",
     "publish_report_tables",
     "draw_control_group",
     "markov_campaign_attribution",

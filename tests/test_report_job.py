@@ -10,7 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, data_files, defined, run_sql, tuples
+from tests.support import STAGE_DEFINITIONS, assert_same_rows, data_files, defined, run_sql, tuples
 from touchmark import Mart, ResumeError, SourceError, Warehouse, campaign_response_report
 from touchmark.audits.requests import SOUND_TABLE, quarantine_bad_requests
 from touchmark.definitions import definition
@@ -33,22 +33,6 @@ from touchmark.plans.stages import (
 from touchmark.schemas import SOURCE_TABLES
 from touchmark.sources.store import TableStore
 
-STAGE_DEFINITIONS = [
-    "stage_contacts_with_branch",
-    "stage_offers_and_reactions",
-    "stage_offer_products",
-    "build_communications",
-    "attribute_responses",
-    "campaign_response_report",
-]
-
-
-@pytest.fixture(scope="module")
-def finished_run(spark, messy, tmp_path_factory) -> Path:
-    output = tmp_path_factory.mktemp("finished")
-    campaign_response_report(spark, messy, output, start_with=0)
-    return output
-
 
 @pytest.fixture
 def output(finished_run, tmp_path) -> Path:

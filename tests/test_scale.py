@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, configured, tuples
+from tests.support import assert_same_rows, configured, defined, tuples
 from tests.tables import Tables
 from touchmark import Mart, Warehouse
 from touchmark.catalog import JOB_GROUPS, JOBS
@@ -29,12 +29,9 @@ CLUSTER_LIKE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
-# The two jobs left out only store what the report's own plans give.
-WHOLE_JOBS = [
-    name
-    for name, job in JOBS.items()
-    if job not in JOB_GROUPS["Single steps"] and name not in ("replace_product_responses", "publish_report_tables")
-]
+# These jobs only store what the report's own plans give, or work on what it stored.
+STORING_JOBS = {"replace_product_responses", "publish_report_tables", "erase_expired_customers"}
+WHOLE_JOBS = [name for name, job in JOBS.items() if job not in JOB_GROUPS["Single steps"] and name not in STORING_JOBS]
 # The jobs that plan differently for skewed rows, each with a length that some of its timelines reach in the messy rows.
 SKEW_AWARE_JOBS = {
     "campaign_response_report": 20,
@@ -136,6 +133,36 @@ def test_a_catch_all_customer_is_never_listed_or_counted_in_one_task(spark, empt
     assert pinned and all(rows.where("customer_id != 0").isEmpty() for rows in pinned)
 
 
+def tallied(rows: DataFrame):
+    """The same rows, and a counter of how many have been computed."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter
+
+
+def test_with_a_busy_key_each_row_is_computed_once(spark):
+    time = "TIMESTAMP_NTZ '2024-01-01 00:00:00' + id * INTERVAL 1 MINUTE AS time"
+    events = spark.range(1000).selectExpr("if(id < 600, 0, id) AS key", time)
+    rows, computed = tallied(events.selectExpr("key", "time AS start", "time + INTERVAL 1 DAY AS end"))
+    counted = timeline.count_between(rows, events, ["key"], "start", "end", "found")
+    assert tuples(counted.agg(F.sum("found"))) == [(599 * 600 // 2,)] and computed.value == 1000
+
+
+def test_with_a_busy_customer_the_credit_is_computed_once(spark, messy, monkeypatch):
+    monkeypatch.setattr(timeline.count_between, "__defaults__", (10,))
+    mart = Mart.of(spark, messy)
+    requests = mart.requests.count()
+    mart.requests, computed = tallied(mart.requests)
+    counted = JOBS["match_batch_contacts"](spark, mart)
+    assert_same_rows(counted, defined("match_batch_contacts", messy))
+    assert "_at_start" in plan_of(counted) and computed.value == requests
+
+
 def test_any_number_of_crowded_keys_take_the_inner_join(spark, monkeypatch):
     monkeypatch.setattr(joins, "_SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(joins, "_CROWDED_ROWS", 100)

@@ -34,6 +34,7 @@ from touchmark.maintenance.ledger import Ledger
 from touchmark.maintenance.mobile_offers import MobileOffers, StableMobileIds
 from touchmark.maintenance.request_status import RequestStatus
 from touchmark.maintenance.responses import replace_product_responses
+from touchmark.maintenance.retention import erase_expired_customers
 from touchmark.maintenance.winners import Winners
 from touchmark.models.allocation import allocate_offers_under_capacity
 from touchmark.models.channel_mix import channel_mix_model
@@ -66,6 +67,7 @@ JOB_GROUPS: dict[str, list[Job]] = {
         report.attribute_responses,
         report.attribute_mobile_responses,
         replace_product_responses,
+        erase_expired_customers,
         relations.normalize_requests,
         relations.filter_requests_by_tariff,
         relations.parse_mobile_offers,

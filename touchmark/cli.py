@@ -12,10 +12,12 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from touchmark.audits.runs import compare_report_runs
 from touchmark.catalog import JOB_GROUPS, JOBS, LEDGERS
 from touchmark.config import Settings
 from touchmark.errors import LoadError, ResumeError
 from touchmark.maintenance.ledger import Layout, Ledger
+from touchmark.maintenance.retention import erase_expired_customers
 from touchmark.plans.mart import Mart
 from touchmark.plans.report import campaign_response_report
 from touchmark.plans.stages import Stage
@@ -34,6 +36,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("touchmark").setLevel(logging.INFO)
     try:
+        if options.command == "compare":
+            _compare(build_session(config=dict(options.conf)), options)
+            return 0
         settings, tables = Settings.from_dict(_read_json(options.settings)), _read_json(options.tables)
         spark = build_session(config=dict(options.conf))
         options.action(spark, Mart(Warehouse(spark, options.source, tables), settings), options)
@@ -79,6 +84,15 @@ def _run(spark: SparkSession, mart: Mart, options: argparse.Namespace) -> None:
         open_store(spark, options.output).replace(options.job, job(spark, mart, **given))
 
 
+def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
+    differences = compare_report_runs(spark, options.old, options.new)
+    open_store(spark, options.output).replace("report_differences", differences).groupBy("change").count().show()
+
+
+def _erase(spark: SparkSession, mart: Mart, options: argparse.Namespace) -> None:
+    erase_expired_customers(spark, mart, options.output, options.inactive_since).orderBy("stage").show()
+
+
 def _load(spark: SparkSession, mart: Mart, options: argparse.Namespace) -> None:
     ledger = _ledger(spark, mart, options)
     if not ledger.apply(options.number, *Warehouse(spark, options.rows).tables(*ledger.inputs)):
@@ -135,6 +149,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from 'touchmark list'")
     run.add_argument("--option", type=_option, action="append", default=[], help="NAME=VALUE, as JSON or plain text")
 
+    text = "store the contacts whose rows or credit differ between two stored reports"
+    compare = commands.add_parser("compare", help=text, description=text)
+    compare.add_argument("--old", required=True, help="output place of the earlier run")
+    compare.add_argument("--new", required=True, help="output place of the later run")
+    compare.add_argument("--output", required=True, help="place for the table report_differences")
+    compare.add_argument("--conf", type=_option, action="append", default=[], help="a Spark setting, as NAME=VALUE")
+
+    erase = command("erase", _erase, "erase expired customers from every stored table of a run")
+    erase.add_argument("--inactive-since", required=True, help="the retention date, such as 2024-04-01")
+
     load = command("load", _load, "apply one load of new rows to a stored table")
     load.add_argument("table", choices=LEDGERS)
     load.add_argument("--number", type=int, required=True, help="the load's number; each is applied once")

@@ -63,6 +63,10 @@ class TableStore:
         """When the table was last written as a whole, whatever has happened to its partitions since."""
         return self.files.modified_at(f"{name}/_SUCCESS")
 
+    def mark_current(self, name: str) -> None:
+        """Let a finished table count as committed now, without writing it again."""
+        self.files.write_note(f"{name}/_SUCCESS")
+
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A stored table. With a schema it may be empty, and its columns come in that order."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
