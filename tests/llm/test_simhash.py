@@ -7,10 +7,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpora import documents, odd_rows, plain_words
-from tests.support import tuples
+from tests.support import configured, tuples
 from touchmark.llm import simhash
 from touchmark.llm.queries import read_table, simhash_groups
 
@@ -61,6 +62,15 @@ def test_one_of_each_odd_group_stays(odd_docs, no_docs):
     assert simhash.drop_near_duplicates(no_docs).isEmpty()
 
 
+def test_the_texts_that_stay_are_not_shuffled_even_if_nothing_is_small_enough_to_broadcast(spark, sample):
+    docs = read_table(spark, sample, "documents")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept, tasks = zip(*tuples(simhash.drop_near_duplicates(docs), "doc_id", F.spark_partition_id()))
+    assert [(doc,) for doc in kept] == tuples(simhash_groups(spark, sample).select("component_id").distinct())
+    # The tasks that read the table come first, and those behind a shuffle after them.
+    assert sum(task >= docs.rdd.getNumPartitions() for task in tasks) < 0.01 * len(kept)
+
+
 def test_every_odd_row_is_labelled(odd_docs):
     labels = tuples(simhash.near_duplicate_groups(odd_docs), "doc_id", "component_id")
     assert labels == [(None, None), (None, 3), *zip([1, 1, 2, 2, 3, 4, 5, 6, 7, 8], [1, 1, 2, 2, 3, 3, 3, 6, 7, 8])]

@@ -16,12 +16,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from touchmark.llm.batches import map_texts
-from touchmark.llm.frames import attach_groups, document_key, free_name, row_hash, stash
+from touchmark.llm.frames import attach_groups, document_key, free_name, keep_representatives, stash
 from touchmark.llm.numeric import unite
 from touchmark.llm.words import Words
 from touchmark.operators.components import connected_components
@@ -74,15 +74,12 @@ def drop_near_duplicates(
     """Exactly one row of each group of ``near_duplicate_groups``, with all its columns.
 
     The smallest id stays, and a null id only where the group has no other. Among rows with the same
-    id, their contents decide, so a repeated row stays once.
+    id, their contents decide, so a repeated row stays once. All is decided on ids and fingerprints, and
+    the losers are removed by key, so the texts that stay are not shuffled.
     """
-    key, place = free_name(docs, "key"), free_name(docs, "place")
+    key = free_name(docs, "key")
     keyed = docs.withColumn(key, document_key(id_col, text_col))
-    groups = near_duplicate_groups(keyed, shingle_words, max_distance, key, text_col)
-    keepers = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    # The limit also applies before the shuffle, so a row repeated very often burdens no task.
-    first = F.row_number().over(Window.partitionBy(key).orderBy(row_hash(docs, text_col)))
-    return keyed.withColumn(place, first).where(F.col(place) == 1).join(keepers, key, "left_semi").drop(key, place)
+    return keep_representatives(keyed, near_duplicate_groups(keyed, shingle_words, max_distance, key, text_col), key)
 
 
 def close_fingerprints(prints: DataFrame, max_distance: int, block_rows: int = 2048) -> DataFrame:
