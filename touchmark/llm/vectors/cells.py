@@ -13,7 +13,7 @@ therefore the same under any partitioning, and in every attempt of a task.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import isqrt, sqrt
 
 import numpy as np
@@ -33,6 +33,8 @@ _GRID = 1 << 24
 # More than the grid can move a cosine, for vectors of up to a million components.
 _SLACK = 1e-4
 _DRAWS = 1 << 40
+# A block is worth a task from so many rows on, and fits into its memory up to so many components.
+_MIN_BLOCK_ROWS, _MAX_BLOCK_VALUES = 256, 1 << 22
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,8 @@ class CellIndex:
         max_centroid_values: Bounds cells times dimensions, and so all that is collected and broadcast.
         sample_per_cell: The fit takes about so many vectors for each cell, drawn by their hash.
         passes: Of k-means over the sample.
-        block_rows: A cell with more vectors is cut into blocks of about this size, which meet in pairs.
+        block_rows: A cell with more vectors is cut into blocks of about this size, which meet in pairs. By
+            default twice the mean cell of the largest scope, so that all tasks have about as much to do.
     """
 
     probes: int | None = 3
@@ -55,7 +58,7 @@ class CellIndex:
     max_centroid_values: int = 1 << 22
     sample_per_cell: int = 64
     passes: int = 4
-    block_rows: int = 16_384
+    block_rows: int | None = None
 
     def __post_init__(self) -> None:
         if any(value is not None and value < 1 for value in vars(self).values()):
@@ -69,6 +72,7 @@ class Cells:
     centroids: np.ndarray
     min_cosine: float
     probes: int | None
+    block_rows: int
 
     def place(self, vectors: pa.Array) -> pa.Array:
         """For each vector its ``cells`` in rising order, and as ``core`` its home if it lies in that cell's core."""
@@ -110,13 +114,15 @@ def fit_cells(vectors: DataFrame, min_cosine: float, index: CellIndex) -> Cells:
     sizes = vectors.groupBy("scope").agg(F.count("*").alias("size"), F.max(F.size("vector")).alias("width"))
     total, largest = sizes.agg(F.sum("size"), F.max(F.struct("size", "width"))).first()
     if not total:
-        return Cells(np.ones((1, 1)), min_cosine, index.probes)
+        return Cells(np.ones((1, 1)), min_cosine, index.probes, _MIN_BLOCK_ROWS)
     count = max(min(index.cells or isqrt(largest.size), index.max_centroid_values // largest.width), 1)
     draw = F.pmod(F.xxhash64("vector"), F.lit(_DRAWS))
     bar = _DRAWS * min(count * index.sample_per_cell, total) // total
     sample = pin(vectors.select("vector").where(draw < bar).distinct())
     seeds = sample.orderBy(draw, "vector").limit(count).toArrow()["vector"].combine_chunks()
-    cells = Cells(_centroids(unit_rows(seeds, largest.width), min_cosine), min_cosine, index.probes)
+    mean_cell = largest.size * (index.probes or count) // count
+    block_rows = index.block_rows or max(min(2 * mean_cell, _MAX_BLOCK_VALUES // largest.width), _MIN_BLOCK_ROWS)
+    cells = Cells(_centroids(unit_rows(seeds, largest.width), min_cosine), min_cosine, index.probes, block_rows)
     for _ in range(index.passes):
         cells = _moved_to_means(cells, sample)
     return cells
@@ -134,7 +140,7 @@ def unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
 def _moved_to_means(cells: Cells, sample: DataFrame) -> Cells:
     shared = broadcast_model(sample.sparkSession, cells)
     sums, _ = cluster_totals(sample, lambda: shared().assign, *cells.centroids.shape)
-    return Cells(_centroids(sums.astype(np.float64), cells.min_cosine), cells.min_cosine, cells.probes)
+    return replace(cells, centroids=_centroids(sums.astype(np.float64), cells.min_cosine))
 
 
 def _centroids(sums: np.ndarray, min_cosine: float) -> np.ndarray:

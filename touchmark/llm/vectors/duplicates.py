@@ -58,14 +58,15 @@ def similar_vector_groups(
         F.when(can_link, F.col(vector_col)).alias("vector"),
     )
     usable = keyed.where(F.isnotnull("vector"))
-    cells = broadcast_model(rows.sparkSession, fit_cells(usable, min_cosine, index))
+    cells = fit_cells(usable, min_cosine, index)
+    shared = broadcast_model(rows.sparkSession, cells)
     own = F.when(F.isnotnull("vector"), digest("scope", "vector")).alias("digest")
-    place = map_vectors("vector", lambda: cells().place, PLACE).alias("place")
+    place = map_vectors("vector", lambda: shared().place, PLACE).alias("place")
     members = pin(keyed.select("id", "scope", own, place).select("id", "scope", "digest", "place.*"))
 
     distinct = _with_copies(usable, "scope", "vector").select("*", own, place)
     placed = distinct.select(_node(), "copies", "scope", "vector", "place.*")
-    tiles = _tiles(placed, _crowded_cells(members, index.block_rows))
+    tiles = _tiles(placed, _crowded_cells(members, cells.block_rows))
     schema = tiles.select("node", F.col("copies").alias("links"), F.col("node").alias("root")).schema
     compare = partial(_compare, min_cosine=min_cosine)
     found = pin(tiles.groupBy("scope", "cell", "low", "high").applyInArrow(lambda tile: compare(tile), schema))
