@@ -24,6 +24,7 @@ from touchmark.llm.batches import TextFunction, map_texts
 from touchmark.llm.sharding import quotient
 from touchmark.operators.ordering import number_rows
 from touchmark.scratch import pin
+from touchmark.sources.store import TableStore
 
 # How byte-level BPE vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -120,7 +121,10 @@ def pack_documents(
     text is one token, the end. Sequences are shuffled by the seed within their bucket, and only a
     bucket's last batch may be short. Batch ids and slots count from 0 without gaps. Ids are carried
     along, so they may be null, and each copy of a repeated row is packed. An empty table gives no
-    rows. ``with_tokens`` adds the ``token_ids`` that ``padded_batches`` needs.
+    rows.
+
+    ``with_tokens`` adds the ``token_ids`` that ``padded_batches`` needs. They wait in a Parquet table in the
+    shared folder while the lengths alone are sorted, and are then joined to their places.
     """
     tokens = docs.select(
         F.col(id_col).alias("id"),
@@ -134,8 +138,27 @@ def pack_documents(
         length = F.least(total - start, limit)
         return F.struct(start.cast("long").alias("token_start"), length.cast("long").alias("n_tokens"), *ids)
 
-    starts = F.sequence(F.lit(0), total - 1, limit)
-    sequences = pin(tokens.select("id", "draw", F.inline(F.transform(starts, sequence))))
+    sequences = tokens.select("id", "draw", F.inline(F.transform(F.sequence(F.lit(0), total - 1, limit), sequence)))
+    if with_tokens:
+        numbered = sequences.withColumn("row", F.monotonically_increasing_id())
+        stored = TableStore(docs.sparkSession).replace("sequences", numbered)
+        placed = _place(stored.drop("token_ids"), batching).join(stored.select("row", "token_ids"), "row").drop("row")
+    else:
+        placed = _place(pin(sequences), batching)
+    return placed.withColumnRenamed("id", id_col)
+
+
+def padded_batches(sequences: DataFrame, pad_id: int) -> DataFrame:
+    """One row per batch, within the token budget: its rectangle of ``input_ids`` and their true ``lengths``."""
+    padding = F.array_repeat(F.lit(pad_id), (F.col("padded_length") - F.col("n_tokens")).cast("int"))
+    rows = F.sort_array(F.collect_list(F.struct("slot", "n_tokens", F.concat("token_ids", padding).alias("ids"))))
+    return sequences.groupBy("batch_id", "bucket", "padded_length").agg(
+        rows["ids"].alias("input_ids"), rows["n_tokens"].alias("lengths")
+    )
+
+
+def _place(sequences: DataFrame, batching: Batching) -> DataFrame:
+    """Replace the ``draw`` of stored sequences by their ``bucket``, ``padded_length``, ``batch_id`` and ``slot``."""
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
     bounds = optimal_bounds(histogram, batching.buckets) or [batching.max_length]
     sizes = [sum(n for length, n in histogram.items() if low < length <= high) for low, high in pairwise([0, *bounds])]
@@ -149,21 +172,8 @@ def pack_documents(
     numbered = number_rows(bucketed, ["bucket", F.xxhash64("draw", "token_start"), "id", "token_start"], "position")
     place = F.col("position") - of_bucket(list(accumulate(sizes, initial=1)))
     return numbered.select(
-        F.col("id").alias(id_col),
-        "token_start",
-        "n_tokens",
-        "bucket",
+        *(name for name in bucketed.columns if name != "draw"),
         of_bucket(bounds).alias("padded_length"),
         (of_bucket(list(accumulate(batches, initial=0))) + quotient(place, of_bucket(capacities))).alias("batch_id"),
         (place % of_bucket(capacities)).cast("int").alias("slot"),
-        *(["token_ids"] if with_tokens else []),
-    )
-
-
-def padded_batches(sequences: DataFrame, pad_id: int) -> DataFrame:
-    """One row per batch, within the token budget: its rectangle of ``input_ids`` and their true ``lengths``."""
-    padding = F.array_repeat(F.lit(pad_id), (F.col("padded_length") - F.col("n_tokens")).cast("int"))
-    rows = F.sort_array(F.collect_list(F.struct("slot", "n_tokens", F.concat("token_ids", padding).alias("ids"))))
-    return sequences.groupBy("batch_id", "bucket", "padded_length").agg(
-        rows["ids"].alias("input_ids"), rows["n_tokens"].alias("lengths")
     )
