@@ -73,6 +73,12 @@ def test_near_copies_that_are_a_third_of_all_rows_are_linked_without_being_compa
     assert max(sizes) < 450 and sum(sizes) < 3 * len(vectors)
 
 
+def test_a_table_of_nothing_but_copies(spark):
+    copies = spark.range(200_000).selectExpr("id AS vec_id", "array(1.5F, 2F) AS embedding")
+    found = similar_vector_groups(copies).groupBy("n_links", "component_id", "kept").count()
+    assert tuples(found) == [(199_999, 0, False, 199_999), (199_999, 0, True, 1)]
+
+
 def test_odd_rows(spark):
     rows = [
         (1, [1.0, 0.0], 1),

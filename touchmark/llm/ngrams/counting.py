@@ -11,7 +11,6 @@ import json
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import fields
-from functools import partial
 
 import numpy as np
 import pyarrow as pa

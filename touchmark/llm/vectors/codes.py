@@ -22,6 +22,9 @@ from touchmark.llm.vectors.matrices import cluster_totals, is_finite, map_vector
 
 MAX_ENTRIES = 256
 
+# Squared distances below this fit into 64 bits.
+_MAX_SQUARE = 9e18
+
 
 @dataclass(frozen=True, eq=False)
 class Codebooks:
@@ -32,6 +35,7 @@ class Codebooks:
 
     def encode(self, vectors: pa.Array) -> pa.Array:
         indexes, squares = self._nearest(self.cut(vectors))
+        _require_small(squares.sum(axis=1, dtype=np.float64))
         codes = indexes.astype(np.uint8)
         packed = pa.Array.from_buffers(pa.binary(codes.shape[1]), len(codes), [None, pa.py_buffer(codes)])
         return record(code=packed.cast(pa.binary()), error=squares.sum(axis=1))
@@ -55,10 +59,10 @@ class Codebooks:
         parts, _, width = self.entries.shape
         if vectors.value_lengths().to_numpy().max(initial=0) > parts * width:
             raise ValueError(f"These codebooks hold vectors of at most {parts * width} components")
-        points = np.floor(to_matrix(vectors, parts * width) * self.scale)
-        if (largest := np.abs(points).max(initial=0)) * np.sqrt(parts * width) > 2**30:
-            raise ValueError(f"A component of {largest / self.scale:g} overflows the distances; lower the scale")
-        return points.astype(np.int64).reshape(len(vectors), parts, width)
+        points = np.floor(to_matrix(vectors, parts * width) * self.scale).reshape(len(vectors), parts, width)
+        # No entry is longer than the longest part, so none is further from it than twice that.
+        _require_small(4 * np.einsum("ijk,ijk->ij", points, points))
+        return points.astype(np.int64)
 
     @cached_property
     def _trees(self) -> list[Gnat]:
@@ -134,3 +138,8 @@ def _moved_to_means(books: Codebooks, vectors: DataFrame) -> Codebooks:
     sums, counts = cluster_totals(vectors, lambda: shared().assign, parts * entries, width)
     counts = counts.reshape(parts, entries, 1)
     return Codebooks(np.where(counts > 0, sums.reshape(shape) // np.maximum(counts, 1), books.entries), books.scale)
+
+
+def _require_small(squares: np.ndarray) -> None:
+    if squares.max(initial=0) > _MAX_SQUARE:
+        raise ValueError("The squared distances of these vectors do not fit into 64 bits; lower the scale")
