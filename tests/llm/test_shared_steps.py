@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from inspect import isfunction, signature
 from itertools import accumulate
 from operator import add
 
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, plain_words, prose
 from tests.support import assert_same_rows, configured, frame, tuples
-from touchmark.llm import frames
-from touchmark.llm.__main__ import main
+from touchmark.llm import frames, queries
+from touchmark.llm.__main__ import JOBS, main
 from touchmark.llm.batches import slices
-from touchmark.llm.frames import attach_groups, attach_sparse
+from touchmark.llm.frames import attach_groups, attach_sparse, split_by_filter
 from touchmark.llm.spans import running
 from touchmark.llm.words import Words
 
@@ -62,6 +63,23 @@ def test_a_sparse_join_equals_the_plain_one(spark, monkeypatch, words):
     assert_same_rows(attach_sparse(rows, table, "key"), rows.join(table, "key", "left"))
 
 
+def test_the_filter_misses_no_key_and_lets_few_others_through(spark):
+    rows = spark.range(200_000).selectExpr("id AS key")
+    marked, others = split_by_filter(rows, rows.where("key % 10 = 0"), "key")
+    assert others.where("key % 10 = 0").isEmpty() and 20_000 <= marked.count() < 20_200
+
+
+def test_the_command_line_offers_every_job_on_whole_tables():
+    own = {name: job for name, job in vars(queries).items() if isfunction(job) and job.__module__ == queries.__name__}
+    assert set(JOBS) == {name for name, job in own.items() if "folder" in signature(job).parameters} - {"read_table"}
+
+
+@pytest.mark.parametrize("job", ["archived_pages", "quality_ablations", "document_runs"])
+def test_the_command_line_runs_a_job(spark, sample, tmp_path, job):
+    main([job, "--source", sample, "--output", str(tmp_path)])
+    assert not spark.read.parquet(str(tmp_path / job)).isEmpty()
+
+
 def test_the_command_line_stores_a_result_beside_its_ledger(spark, tmp_path):
     documents(spark, [prose(1, 50), "short"]).coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
     main(["quality_verdicts", "--source", str(tmp_path), "--output", str(tmp_path / "out")])
