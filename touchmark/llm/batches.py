@@ -45,7 +45,7 @@ def map_texts(
         function = None
         for texts in batches:
             function = function or prepare()
-            yield pa.concat_arrays([function(part) for part in slices(texts, slice_bytes)])
+            yield from map(function, slices(texts, slice_bytes))
 
     # The values are repeatable. The mark only keeps Catalyst from copying the call into a later filter.
     return F.arrow_udf(apply, result_type).asNondeterministic()(text_of(column))
