@@ -15,7 +15,7 @@ from tests.tables import Tables
 from touchmark import Mart, Warehouse
 from touchmark.catalog import JOB_GROUPS, JOBS
 from touchmark.operators import joins, timeline
-from touchmark.operators.joins import attach, lookup, pile
+from touchmark.operators.joins import attach, lookup, pile, spread
 from touchmark.operators.ordering import number_rows
 from touchmark.plans.report import attribute_responses
 from touchmark.sources.store import TableStore
@@ -213,6 +213,17 @@ def test_rows_without_a_key_are_spread_without_adaptive_execution(spark):
     assert_same_rows(attached, rows.join(table, "key", "left"))
 
 
+@pytest.mark.parametrize("count, is_shuffled", [(1_000, False), (200_000, True), (10**9, False)])
+def test_only_a_table_of_a_few_megabytes_is_spread(spark, count, is_shuffled):
+    has_cores = spark.sparkContext.defaultParallelism > 1
+    assert ("Exchange" in plan_of(spread(spark.range(count), ["id"]))) == (is_shuffled and has_cores)
+
+
+def test_the_report_on_spread_contacts_equals_its_definition(spark, large_sample):
+    report = JOBS["campaign_response_report"](spark, large_sample)
+    assert_same_rows(report, defined("campaign_response_report", large_sample))
+
+
 def test_numbering_spreads_a_hot_key(spark):
     rows = spark.range(300_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     with configured(spark, CLUSTER_LIKE):

@@ -21,6 +21,8 @@ _CROWDED_ROWS = 100_000
 # Ids are broadcast up to this number, and only to a table so large that they rule out most of it.
 _MAX_BROADCAST_IDS = 2_000_000
 _TABLE_BYTES_PER_ID = 100
+# Spark scans a table below the first size in one or two tasks. The second is worth a task once rows are joined wide.
+_FEW_TASKS_BYTES, _WIDE_TASK_BYTES = 8 << 20, 256 << 10
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -107,6 +109,17 @@ def narrow_to(table: DataFrame, ids: DataFrame) -> DataFrame:
     return in_range.join(F.broadcast(ids), key, "left_semi") if are_few else in_range
 
 
+def spread(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Deal the narrow rows of a table of a few megabytes over the cores, by the hash of ``columns``.
+
+    At that size all joins are broadcast, so the one task that scans the table would also join and write
+    every wide row. A larger table, and one that is not worth a second task, is not shuffled.
+    """
+    size, cores = _size_in_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(size // _WIDE_TASK_BYTES, cores)
+    return rows.repartition(tasks, *columns) if tasks > 1 and size < _FEW_TASKS_BYTES else rows
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     """The optimizer's estimate, which for a stored table follows from the sizes of its files."""
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -12,7 +12,7 @@ from touchmark.config import Settings
 from touchmark.operators import communications as enrich
 from touchmark.operators import mobile
 from touchmark.operators.attribution import WINNER_COLUMNS, last_touch
-from touchmark.operators.joins import lookup, narrow_to, pile
+from touchmark.operators.joins import lookup, narrow_to, pile, spread
 from touchmark.operators.requests import current_requests, normalize
 from touchmark.operators.touches import coded_offers, find_touches
 from touchmark.operators.windows import with_responded
@@ -157,6 +157,7 @@ class Mart:
         tables = dict(zip(names, self.tables(*names)))
         return (
             enrich.filter_channels(tables["contact_history"], self.settings.channels)
+            .transform(spread, enrich.CONTACT_COLUMNS)
             .transform(enrich.join_register, tables["client_register"])
             .transform(enrich.attach_offers, tables["contact_offers"])
             .transform(enrich.attach_offer_product, tables["personal_offers"])
