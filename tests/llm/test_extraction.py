@@ -51,6 +51,10 @@ def model(spark):
         ("<div title='a>b'>one<p>two</div></span></div>1 < 2", ["one", "two", "1 < 2"]),
         ("<![if odd]><?xml?><p>a<svg/>b<button>c", ["abc"]),
         ("<p>a<script>never closed", ["a"]),
+        ("<p>a<script>write('<script ')</script>b", ["ab"]),
+        ("<p>a<svg><svg/><svg>x</svg>y</svg>b<video>z</video>c", ["abc"]),
+        ("<p>a<object><object>x</object>b<object>y</object>c", ["abc"]),
+        ("<p><code>a <i class=comment># b</i></code> c<pre><i class=comment>d</i> e", ["a # b c", "d e"]),
         ("", []),
     ],
 )
@@ -70,8 +74,17 @@ def test_omitted_end_tags_do_not_nest():
     assert [block.element.parent.tag for block in page.blocks] == ["li", "ul", "tr", "tr", "tr", "html", "html"]
 
 
+def test_an_end_tag_closes_any_heading_but_nothing_around_its_table():
+    page = Page("<div><h1>a</h2><p>b<table><tr><td>c</div><td>d</table><p>e</div><p>f")
+    assert [block.element.parent.tag for block in page.blocks] == ["div", "div", "tr", "tr", "div", "html"]
+
+
 @pytest.mark.parametrize(
-    "piece", ["<div class=a>x", "<nav>x", "<b class=ad>x", "<a ", "<!--", "</p>", "<button>", '<p a="', "&#1111"]
+    "piece",
+    [
+        *("<div class=a>x", "<nav>x", "<b class=ad>x", "<a ", "<!--", "</p>", "<button>", '<p a="', "&#1111"),
+        *("<svg><svg></svg>", "<div><table></div>x"),
+    ],
 )
 def test_hostile_pages_are_read_in_linear_time(piece):
     page = Page("&#" + "1" * 5000 + piece * 20_000)

@@ -91,6 +91,110 @@ LAYOUTS = {
     "every paragraph in a box of its own": f"""{TOP}<article><div><h1>{TITLE}</h1></div>
         {"".join(f"<div class='block'><div><p>{text}</p></div></div>" for text in (ONE, TWO, THREE))}
         </article>{THREAD}""",
+    "a standfirst in the header": f"""{TOP}<main><article><header><h1>{TITLE}</h1><p class="standfirst">{ONE}</p>
+        </header><div class="article-body"><p>{TWO}</p><p>{THREE}</p></div></article></main>{BOTTOM}""",
+    "a headline in a hero above the columns": f"""{TOP}<div class="hero"><h1>{TITLE}</h1></div><div class="container">
+        <div class="row"><div class="col-md-8">{TEXT}</div><div class="col-md-4"><div class="card"><h5>Archives</h5>
+        {LINKS}</div></div></div></div>{BOTTOM}""",
+    "utility classes": f"""<nav class="flex gap-4">{LINKS}</nav><div class="mx-auto overflow-hidden">
+        <h1 class="text-xl">{TITLE}</h1><div class="prose"><p>{ONE}</p><div class="rounded overflow-hidden"><p>{TWO}</p>
+        </div><p>{THREE}</p></div></div><div class="hidden"><p>{REMARK}</p></div>{BOTTOM}""",
+    "highlighted source code": f"""{TOP}<article>{STORY}<pre>«<code><span class="hljs-keyword">return</span> total
+        <span class="hljs-comment"># the sum of all spans</span></code>»</pre><div class="highlight"><pre>«<span
+        class="token comment">// close the gate</span> gate.close()»</pre></div></article>{BOTTOM}""",
+    "players with fallback text": f"""<article>{STORY}<video src="a.mp4">Your browser cannot play this video.</video>
+        <audio src="a.ogg"><p>Your browser cannot play this sound.</p></audio><canvas>A chart goes here.</canvas>
+        <p>«A second vote follows in June.»</p></article>""",
+    "text for screen readers": f"""<a class="skip-link" href="#main">Skip to content</a>{TOP}<article>{STORY}
+        <p>«The <a href="/plan">plan‹<span class="sr-only"> (opens in a new tab)</span>›</a> is public.»</p>
+        <h2 class="visually-hidden">End of article</h2></article>{BOTTOM}""",
+    "a body in two parts around an advert": f"""{TOP}<div id="content"><h1>{TITLE}</h1><div class="story-body">
+        <p>{ONE}</p><p>{TWO}</p></div><div class="ad-container">{OFFER}</div><div class="story-body"><p>{THREE}</p>
+        </div></div>{BOTTOM}""",
+    "a list of tips": f"""{TOP}<article><h1>«Three ways over the river»</h1><ol><li><h2>«By ferry»</h2><p>{ONE}</p></li>
+        <li><h2>«By bus»</h2><p>{TWO}</p></li><li><h2>«On foot»</h2><p>{THREE}</p></li></ol></article>{THREAD}""",
+    "questions that fold out": f"""{TOP}<main><h1>«Questions about the bridge»</h1><details><summary>«Why now?»
+        </summary>
+        <p>{ONE}</p></details><details><summary>«How long?»</summary><p>{TWO}</p></details></main>{BOTTOM}""",
+    "a poem": f"""{TOP}<div class="poem"><h1>«Low tide»</h1><div class="stanza">«The boats lie down <br>in harbour
+        mud»</div><div class="stanza">«and wait <br>for evening»</div></div>{BOTTOM}""",
+    "a live report of nested articles": f"""{TOP}<main><article><h1>{TITLE}</h1><p>{ONE}</p><article><h2>«10:15»</h2>
+        <p>{TWO}</p></article><article><h2>«10:40»</h2><p>{THREE}</p></article></article></main>{BOTTOM}""",
+    "a paywall and an author's box": f"""{TOP}<article>{STORY}<div class="paywall"><h3>Keep reading</h3><p>{OFFER}</p>
+        </div><div class="author-bio"><h4>About the author</h4><p>{REMARK}</p></div></article>{BOTTOM}""",
+    "a table of contents": f"""{TOP}<article><h1>{TITLE}</h1><div id="toc"><h2>Contents</h2>{LINKS}</div>{TEXT}
+        </article>{BOTTOM}""",
+    "a paragraph that is mostly links": f"""<article>{STORY}<p>«See <a href="/a">the minutes of the council</a> and
+        <a href="/b">the report of the engineers</a>.»</p><p>«A second vote follows in June.»</p></article>{BOTTOM}""",
+    "a quotation with its source": f"""{TOP}<article><h1>{TITLE}</h1><p>{ONE}</p><blockquote><p>{TWO}</p>
+        <footer>«The town engineer»</footer></blockquote><p>{THREE}</p></article>{BOTTOM}""",
+    "reviews by readers": f"""{TOP}<main><div class="product-description">{STORY}</div><div id="reviews">
+        <h2>Reviews</h2>
+        {f"<div class='review'><b>reader</b><p>{REMARK}</p></div>" * 7}</div></main>{BOTTOM}""",
+    "upper-case markup without end tags": f"""<CENTER><A HREF=/>Home</A> | <A HREF=/n>News</A></CENTER><HR>
+        <H1>{TITLE}</H1><P>{ONE}<P><FONT SIZE=2>{TWO}</FONT><P>{THREE}<HR><ADDRESS>&copy; 1997 Town Courier
+        </ADDRESS>""",
+    "a heading closed by another level": f"{TOP}<article><h1>{TITLE}</h2>{TEXT}</article>{THREAD}{BOTTOM}",
+    "a link that is never closed": f"""<div class="menu"><a href="/">Home</div><div class="post">{STORY}</div>
+        <div class="footer">Town Courier</div>""",
+    "a script without spaces": f"""{TOP}<div class="article"><h1>«港の橋、再建へ»</h1><p>«議会は火曜日、橋の再建を決めた。»</p>
+        <p>«工事は五月に始まる。»</p></div><div class="comments"><p>やっと決まって本当によかったと思います。</p></div>""",
+    "an opinion column": f"""{TOP}<div class="article tone-comment">{STORY}</div><aside>{LINKS}</aside>{BOTTOM}""",
+    "calls to action": f"""{TOP}<article><h1>{TITLE}</h1><p>{ONE}</p><div class="cta-box"><p>{OFFER}</p></div>
+        <p>{TWO}</p>
+        <p class="read-more"><a href="/n">Read more: Ferry fares go up</a></p><p>{THREE}</p></article>{BOTTOM}""",
+    "a stray end tag in a table": f"""{TOP}<div class="post"><h1>{TITLE}</h1><p>{ONE}</p><table><tr><td>«2021»
+        </div></td>
+        <td>«4 million»</td></tr></table><p>{TWO}</p></div>{THREAD}{BOTTOM}""",
+    "nested drawings and templates": f"""<article>{STORY}<svg><svg><path/></svg><text>axis label</text></svg>
+        <template><template></template><p>{REMARK}</p></template></article>{BOTTOM}""",
+    "a content management theme": f"""<div id="page-wrapper"><div id="header"><div class="region region-header">{LINKS}
+        </div></div><div id="main-wrapper"><div id="content" class="column"><h1 class="page-title">{TITLE}</h1>
+        <div class="node node-article"><div class="field field-name-body"><div class="field-items">
+        <div class="field-item even">{TEXT}</div></div></div></div></div><div id="sidebar-first" class="column">
+        <div class="block"><h2>Poll</h2><p>{REMARK}</p></div></div></div>{BOTTOM}</div>""",
+    "a post inside a widget": f"""<div class="header section"><h1 class="title"><a href="/">Bridge notes</a></h1></div>
+        <div class="main section"><div class="widget Blog"><div class="post hentry"><h3 class="post-title">{TITLE}</h3>
+        <div class="post-body entry-content">{TEXT}</div><div class="post-footer">Posted by Kim</div></div>{THREAD}
+        </div></div><div class="sidebar section"><div class="widget Profile"><p>{REMARK}</p></div></div>""",
+    "a page built from widgets": f"""{TOP}<div class="builder"><div class="builder-widget builder-widget-heading">
+        <div class="builder-widget-container"><h1>{TITLE}</h1></div></div><div class="builder-widget
+        builder-widget-text-editor"><div class="builder-widget-container">{TEXT}</div></div></div>{BOTTOM}""",
+    "a newsletter issue": f"""{TOP}<article class="newsletter-post"><div class="post-header"><h1>{TITLE}</h1></div>
+        <div class="body markup"><p>{ONE}</p><div class="subscription-widget"><p>{OFFER}</p></div><p>{TWO}</p></div>
+        </article>{THREAD}""",
+    "a scientific paper": f"""{TOP}<main><h1>{TITLE}</h1><section class="abstract"><h2>«Abstract»</h2><p>{ONE}</p>
+        </section><section id="results"><h2>«Results»</h2><p>{TWO}</p></section><section id="discussion">
+        <h2>«Discussion»</h2><p>{THREE}</p></section></main>{BOTTOM}""",
+    "footnotes": f"""{TOP}<article>{STORY}<section class="footnotes"><ol><li>
+        <p>«The floods came in the spring.»</p></li>
+        <li><p>«See the minutes of 3 May.»</p></li></ol></section></article>{BOTTOM}""",
+    "notes in a guide": f"""<div class="docs-sidebar">{LINKS}</div><main><h1>{TITLE}</h1><p>{ONE}</p>
+        <div class="admonition note"><p class="admonition-title">«Note»</p><p>{TWO}</p></div><p>{THREE}</p>
+        <div class="prev-next"><a href="/p">Previous</a> <a href="/n">Next</a></div></main>""",
+    "a gallery with captions": f"""{TOP}<article><h1>{TITLE}</h1><div class="gallery"><figure><img src="a.jpg">
+        <figcaption>{ONE}</figcaption></figure><figure><img src="b.jpg"><figcaption>{TWO}</figcaption></figure></div>
+        </article>{BOTTOM}""",
+    "an interview": f"""{TOP}<article><h1>{TITLE}</h1><p class="question">«Why now?»</p><p class="answer">{ONE}</p>
+        <p class="question">«How long?»</p><p class="answer">{TWO}</p></article>{THREAD}{BOTTOM}""",
+    "a page about cookies": f"""{TOP}<div class="cookie-policy"><h1>«Our use of cookies»</h1>{TEXT}</div>
+        <div class="cookie-banner"><p>{OFFER}</p></div>{BOTTOM}""",
+    "names that a compiler made": f"""<div id="root"><div class="Header_root__a1B2c">{LINKS}</div>
+        <div class="Layout_inner__Zx9Ad"><h1 class="Title_big__q8Rt">{TITLE}</h1><p class="css-1ad3kx">{ONE}</p>
+        <p class="css-9nav2z">{TWO}</p><p class="css-77plq">{THREE}</p></div>
+        <div class="Footer_root__k3">Town Courier, 1 Quay Street</div></div>""",
+    "paragraphs with random ids": f"""{TOP}<article><h1 id="9f3c">{TITLE}</h1><p id="4ad7">{ONE}</p>
+        <p id="ad19">{TWO}</p>
+        <p id="0be2">{THREE}</p></article>{BOTTOM}""",
+    "a ticker above the story": f"""{TOP}<div class="breaking-ticker"><a href="/b">Ferry fares go up</a></div><main>
+        <article>{STORY}</article><div class="most-read"><h2>Most read</h2>{LINKS}</div></main>{BOTTOM}""",
+    "nested lists": f"""{TOP}<main><h1>«Release notes»</h1><h2>«Version 2»</h2><ul><li>«Fixes»<ul><li>«The gate closes.»
+        </li><li>«The lamps work.»</li></ul></li><li>«A new railing»</li></ul></main>{BOTTOM}""",
+    "a body that a script reveals": f"""<body style="display:none">{TOP}<article>{STORY}
+        </article>{THREAD}{BOTTOM}</body>""",
+    "a header above a sidebar's own headline": f"""<div class="sidebar"><h1><a href="/">Bridge notes</a></h1>
+        <p class="lead">{REMARK}</p>{LINKS}</div><div class="content container"><div class="post">{STORY}</div>
+        <div class="related"><h2>Related posts</h2>{LINKS}</div></div>""",
 }
 
 

@@ -9,7 +9,7 @@ Broken markup is read as browsers read it, and in time proportional to the page'
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from html import unescape
@@ -27,7 +27,11 @@ BLOCK_TAGS = frozenset(
 )
 _EMPTY_TAGS = frozenset("area base col embed hr img input link meta source track wbr".split())
 _RAW_TAGS = frozenset({"script", "style"})
-_TEXTLESS_TAGS = _RAW_TAGS | {"button", "iframe", "noscript", "select", "svg", "template", "textarea", "title"}
+_NESTING_TAGS = frozenset({"object", "svg", "template"})
+_TEXTLESS_TAGS = _RAW_TAGS | _NESTING_TAGS | frozenset(
+    "audio button canvas datalist iframe noembed noscript select textarea title video".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag ends by itself. Every block element also ends a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -45,19 +49,23 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 _MAY_HINT = re.compile("class|id|role|itemprop|style", re.IGNORECASE)
-_END_TAGS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*+>?", re.IGNORECASE) for tag in _TEXTLESS_TAGS}
+_OWN_TAGS = {tag: re.compile(rf"<(/?){tag}(?![^\s/>])[^<>]*+>?", re.IGNORECASE) for tag in _TEXTLESS_TAGS}
 # Python refuses to read a number of thousands of digits, and far shorter ones already name no character.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 class Element:
-    """An element of the page. ``line`` is the block element whose text it is part of: itself, unless it is inline."""
+    """An element of the page. ``line`` is the block element whose text it is part of: itself, unless it is inline.
+
+    ``table`` is the innermost table that it is or lies in.
+    """
 
-    __slots__ = "tag", "hints", "parent", "line"
+    __slots__ = "tag", "hints", "parent", "line", "table"
 
     def __init__(self, tag: str, hints: Hints, parent: Element | None) -> None:
         self.tag, self.hints, self.parent = tag, hints, parent
         self.line = parent.line if parent and tag not in BLOCK_TAGS else self
+        self.table = self if tag == "table" else parent and parent.table
 
 
 @dataclass
@@ -90,13 +98,16 @@ class Page:
         self._current = Element("html", Hints(), None)
         self.elements = [self._current]
         self.blocks: list[Block] = []
-        self._open: Counter[str] = Counter()
+        self._open: defaultdict[str, list[Element]] = defaultdict(list)
         self._texts: list[str] = []
-        self._line_number, self._linked, self._in_link = 0, 0, False
+        self._line_number, self._linked, self._in_link, self._in_code = 0, 0, False, False
+        # The textless tags whose search ran to the end of the page. It is not made again.
+        self._unbalanced: set[str] = set()
+        self._never_closed: set[str] = set()
         self._read(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
 
     def _read(self, html: str) -> None:
-        position, never_closed = 0, set()
+        position = 0
         while markup := _MARKUP.search(html, position):
             if markup.start() > position:
                 self._add_text(html[position : markup.start()])
@@ -105,27 +116,36 @@ class Page:
                 self._in_link = not markup["closing"] and "href" in markup["attributes"].lower()
             if tag == "br":
                 self._add_text(" ")
+            elif tag == "code":
+                self._in_code = not markup["closing"]
             elif tag in BLOCK_TAGS:
                 self._end_block()
-                self._line_number += 1
+                self._line_number, self._in_code, line = self._line_number + 1, False, self._current.line
                 if markup["closing"]:
-                    self._close(tag)
+                    self._close(line.tag if tag in HEADINGS and line.tag in HEADINGS else tag)
                 else:
                     self._start(tag, markup["attributes"])
-            elif tag in _TEXTLESS_TAGS and tag not in never_closed and not markup["closing"]:
-                if tag == "svg" and markup["attributes"].endswith("/"):
-                    continue
-                if end := _END_TAGS[tag].search(html, position):
-                    position = end.end()
-                elif tag in _RAW_TAGS:
-                    position = len(html)
-                else:
-                    never_closed.add(tag)
+            elif tag in _TEXTLESS_TAGS and tag not in self._never_closed and not markup["closing"]:
+                if not (tag == "svg" and markup["attributes"].endswith("/")):
+                    position = self._skip(tag, html, position)
             elif self._open[tag] or "-" in tag or _MAY_HINT.search(markup["attributes"] or ""):
                 self._pass_inline(tag, markup["attributes"], bool(markup["closing"]))
         self._add_text(html[position:])
         self._end_block()
 
+    def _skip(self, tag: str, html: str, start: int) -> int:
+        """Where a textless element ends: at its own end tag or, if inner ones leave it none, at the first."""
+        depth, first_end, nests = 1, None, tag in _NESTING_TAGS and tag not in self._unbalanced
+        for own in _OWN_TAGS[tag].finditer(html, start):
+            if own[1]:
+                depth, first_end = depth - 1, first_end or own.end()
+            elif nests and not own[0].endswith("/>"):
+                depth += 1
+            if not depth:
+                return own.end()
+        (self._unbalanced if first_end else self._never_closed).add(tag)
+        return first_end or (len(html) if tag in _RAW_TAGS else start)
+
     def _add_text(self, escaped: str) -> None:
         self._texts.append(text := unescape(escaped))
         if self._in_link:
@@ -144,16 +164,22 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         while (current := self._current.line.tag) == "p" or current in _ENDED_BY.get(tag, ()):
             self._close(current)
-        if tag not in _EMPTY_TAGS:
+        if tag == "footer" and current in ("blockquote", "figure"):
+            # This footer names the source of a quotation or picture, and is no part of the page's frame.
+            self._enter(tag, Hints())
+        elif tag not in _EMPTY_TAGS:
             self._enter(tag, read_hints(tag, attributes))
 
     def _pass_inline(self, tag: str, attributes: str, is_closing: bool) -> None:
-        """Follow a telling inline element, and inside it all of the same tag, so that its own end tag is known."""
+        """Follow a telling inline element, and inside it all of the same tag, so that its own end tag is known.
+
+        In source code, names such as ``comment`` are those of syntax and tell nothing.
+        """
         if is_closing and self._open[tag]:
             self._end_block()
             self._close(tag)
         elif not (is_closing or tag in _EMPTY_TAGS or attributes.endswith((" /", '"/', "'/"))):
-            hints = read_hints(tag, attributes)
+            hints = Hints() if self._in_code or self._open["pre"] else read_hints(tag, attributes)
             if hints.frame > Frame.STATE or self._open[tag]:
                 self._end_block()
                 self._enter(tag, hints)
@@ -161,12 +187,16 @@ class Page:
     def _enter(self, tag: str, hints: Hints) -> None:
         self._current = Element(tag, hints, self._current)
         self.elements.append(self._current)
-        self._open[tag] += 1
+        self._open[tag].append(self._current)
 
     def _close(self, tag: str) -> None:
-        """End the innermost open ``tag`` and all that is open inside it. A stray end tag does nothing."""
-        remaining = self._open[tag] - 1
-        while 0 <= remaining < self._open[tag]:
-            self._open[self._current.tag] -= 1
+        """End the innermost open ``tag`` and all that is open inside it.
+
+        A stray end tag does nothing, and neither does one in a table for an element around that table.
+        """
+        if not self._open[tag] or (ended := self._open[tag][-1]).table is not self._current.table:
+            return
+        while self._current is not ended.parent:
+            self._open[self._current.tag].pop()
             self._line_number += self._current.line is self._current
             self._current = self._current.parent

@@ -6,13 +6,12 @@ No feature is a word of the text, so a model serves every language.
 from __future__ import annotations
 
 from collections import Counter
-from itertools import zip_longest
+from itertools import dropwhile, zip_longest
 from typing import NamedTuple
 
-from touchmark.llm.extraction.blocks import Block, Element, Page
+from touchmark.llm.extraction.blocks import HEADINGS, Block, Element, Page
 from touchmark.llm.extraction.names import Frame
 
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # How much the text inside an element counts in the search for the landmarks, where that is not fully.
 _TRUST = {
     Frame.EVERYDAY_WORD: 0.05,
@@ -22,6 +21,7 @@ _TRUST = {
     Frame.COMMENTS: 0.001,
     Frame.HIDDEN: 0.001,
 }
+_AMONG_OTHERS = Frame.EVERYDAY_WORD_AMONG_OTHERS, Frame.WORD_AMONG_OTHERS
 # So many of the nearest names become features of their own, which bounds the size of a block's features.
 _NEAR_NAMES = 8
 
@@ -31,17 +31,19 @@ class _Landmarks:
 
     Attributes:
         core: The element that holds the most text in blocks of its own.
-        headline: The heading that opens the core's ``article``, or else the ``h1`` that counts most.
+        headline: The heading that opens the core's ``article``, or else the ``h1`` that counts most. Where
+            that is a link, as a site's name is, an element that is named as content serves as the article.
         story: The smallest element that holds the headline and text below it.
         around: The elements that hold the story or, without one, nearly all text.
         shares: The share of all text that each element holds in blocks of its own.
         headed: The elements whose first block is a heading.
+        harmless: The weak claims to be frame that this page also makes of its core or headline.
     """
 
     def __init__(self, page: Page) -> None:
         trust: dict[Element | None, float] = {None: 1.0}
         for element in page.elements:
-            trust[element] = trust[element.parent] * _trust(element)
+            trust[element] = _trust(element, trust[element.parent])
         inside, own, self._openers = Counter(), Counter(), {}
         for block in page.blocks:
             size = len(block.text) * (1.01 - block.link_share) * trust[block.element]
@@ -56,16 +58,24 @@ class _Landmarks:
         self.core = max(own, key=own.get, default=None)
         self.headline = self._find_headline(page)
         self.story = next(filter(self._is_story, _lineage(self.headline)[1:]), None)
-        self.around = set(_lineage(self.story) or (each for each in _lineage(self.core) if inside[each] > 0.9 * total))
+        above_core = _lineage(self.core)
+        self.around = set(_lineage(self.story) or (each for each in above_core if inside[each] > 0.9 * total))
+        # Below a headline that stands apart, the article is known only by its tag or name.
+        self.around.update(filter(_is_named_frame, dropwhile(lambda each: not each.hints.holds_article, above_core)))
         self.shares = {element: size / total for element, size in own.items()}
-        self.headed = {element for element, opener in self._openers.items() if opener.tag in _HEADINGS}
+        self.headed = {element for element, opener in self._openers.items() if opener.tag in HEADINGS}
+        holders = above_core + _lineage(self.headline)
+        self.harmless = {element.hints for element in holders if element.hints.frame in _AMONG_OTHERS}
 
     def _find_headline(self, page: Page) -> Element | None:
         opener = next((self._openers[outer] for outer in _lineage(self.core) if outer.tag == "article"), None)
         highest = (element for element in page.elements if element.tag == "h1" and element in self._openers)
         weightiest = max(highest, key=self._inside.get, default=None)
+        if not opener and any(block.element is weightiest and block.link_share > 0.9 for block in page.blocks):
+            openers = (self._openers[outer] for outer in _lineage(self.core) if outer.hints.is_content)
+            opener = next((each for each in openers if each.tag in HEADINGS), None)
         is_in_article = any(outer.tag in ("article", "main") for outer in _lineage(weightiest))
-        return opener if opener and opener.tag in _HEADINGS and not is_in_article else weightiest
+        return opener if opener and opener.tag in HEADINGS and not is_in_article else weightiest
 
     def _is_story(self, element: Element) -> bool:
         if element.tag in ("header", "hgroup"):
@@ -102,7 +112,7 @@ def block_features(page: Page) -> list[list[str]]:
                 f"tag:{line.tag}",
                 f"path:{container.tag}>{line.tag}",
                 f"strongest:{ancestry.strongest_frame}",
-                f"framed:{is_framed}:{line.tag in _HEADINGS}",
+                f"framed:{is_framed}:{line.tag in HEADINGS}",
                 f"core:{ancestry.below_core}",
                 f"story:{ancestry.below_story}",
                 f"zone:{zone}",
@@ -114,7 +124,7 @@ def block_features(page: Page) -> list[list[str]]:
                 f"copyright:{'©' in block.text}",
             ]
         )
-        if line.tag in _HEADINGS and zone != "headline":
+        if line.tag in HEADINGS and zone != "headline":
             features[-1].append(f"heads:{following and following.link_share < 0.5}")
     return features
 
@@ -137,10 +147,17 @@ def _lineage(element: Element | None) -> list[Element]:
     return lineage
 
 
-def _trust(element: Element) -> float:
-    """A name does not outweigh the tag of an article, unless it is that of a comment."""
-    is_article = element.tag in ("article", "main") and element.hints.frame < Frame.COMMENTS
-    return 1 if is_article else _TRUST.get(element.hints.frame, 1)
+def _is_named_frame(element: Element) -> bool:
+    """Whether only a name calls an element frame, and not that of a comment. Such names often mislead."""
+    return Frame.STATE < element.hints.frame < Frame.TAG
+
+
+def _trust(element: Element, outer: float) -> float:
+    """An article's claim outweighs another name of its own, and its tag largely makes up for one name around it."""
+    if element.tag in ("article", "main") and outer >= _TRUST[Frame.WORD]:
+        outer = max(outer, _TRUST[Frame.WORD_AMONG_OTHERS])
+    is_excused = element.hints.holds_article and _is_named_frame(element)
+    return outer if is_excused else outer * _TRUST.get(element.hints.frame, 1)
 
 
 def _descend(outer: _Ancestry, element: Element, marks: _Landmarks) -> _Ancestry:
@@ -150,9 +167,9 @@ def _descend(outer: _Ancestry, element: Element, marks: _Landmarks) -> _Ancestry
         found, names, frame = {f"around:{tag}", f"around:{hints.frame}:{hints.is_content}"}, (), Frame.NONE
     else:
         found = {f"nested:{tag}" if f"in:{tag}" in outer.features else f"in:{tag}"}
-        names, frame = (f"name:{name}" for name in hints.names), hints.frame
+        names, frame = (f"name:{name}" for name in hints.names), Frame.STATE if hints in marks.harmless else hints.frame
     if frame:
-        shape = "heading" if tag in _HEADINGS else tag if tag in ("inline", "section") else "block"
+        shape = "heading" if tag in HEADINGS else tag if tag in ("inline", "section") else "block"
         found |= {f"frame:{frame}:{shape}", f"frame:{frame}:{hints.made_by}:{element in marks.headed}"}
     if hints.is_content:
         found.add(f"content:{frame}")

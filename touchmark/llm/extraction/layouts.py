@@ -39,7 +39,9 @@ PARTS = {
 STATES = "has-sidebar no-ads category-social tag-cookies comments-open with-nav is-sponsored ad-free".split()
 LAYOUT_NAMES = "sidebar-right content-sidebar sponsored nav-fixed social-story legal menu-pushed".split()
 # Words for frame that also name topics, and words that they are joined with in either use.
-TOPICS = "legal side social search share form foot alert consent copyright rail cookie advertising related".split()
+TOPICS = (
+    "legal side social search share form foot alert consent copyright rail cookie advertising related discussion"
+).split()
 FILLERS = "status effects history impact basics theory acme large north".split()
 # How often an article has each kind of piece.
 PIECE_WEIGHTS = dict(p=40, short=6, h2=3, ul=2, div=2) | dict.fromkeys(
@@ -80,11 +82,18 @@ class Site:
             text = "".join(self._paragraph() for _ in range(self._draw.choice([1, 1, 2, 5])))
         rights = f"<div>&copy; {self._text(1, 6)}</div>" * self._chance(0.3)
         body = self._some(self._menu) + headline + text + rights
+        if self._chance(0.25):
+            top, bottom = self._draw.choice(["center", "p", "div"]), self._draw.choice(["address", "center", "p"])
+            links = " | ".join(f"<a href='/to'>{self._text(1, 2)}</a>" for _ in range(self._draw.randint(2, 5)))
+            body = f"<{top}>{links}</{top}><hr>{headline}{text}<hr><{bottom}>&copy; {self._text(1, 6)}</{bottom}>"
         return f"<html><body>{body}</body></html>" if self._chance(0.6) else body
 
     def _page(self) -> str:
         top = self._some(self._notice, self._header, self._menu, self._menu, self._advert)
-        story = self._article() + self._some(self._tools, self._advert, self._comments, self._form, self._sidebar)
+        if has_hero := self._chance(0.1):
+            top += f"<div class='{self._draw.choice(FILLERS)}'>{self._content('h1', 1, 12)}</div>"
+        story = self._article(with_headline=not has_hero and self._chance(0.92))
+        story += self._some(self._tools, self._advert, self._comments, self._form, self._sidebar)
         story += self._teasers() if self._chance(0.15) else ""
         columns = [self._wrapped(story), *(self._sidebar() for _ in range(self._draw.randint(0, 2)))]
         self._draw.shuffle(columns)
@@ -96,8 +105,8 @@ class Site:
         body = f"<form>{body}</form>" if self._chance(0.04) else body
         return f"<!DOCTYPE html><html><head><title>{self._text(2, 8)}</title></head><body>{body}</body></html>"
 
-    def _article(self) -> str:
-        opening = self._content(self._draw.choice(["h1"] * 9 + ["h2"]), 1, 12) if self._chance(0.92) else ""
+    def _article(self, with_headline: bool) -> str:
+        opening = self._content(self._draw.choice(["h1"] * 9 + ["h2"]), 1, 12) if with_headline else ""
         if opening and self._chance(0.1):
             opening = re.sub(r"^(<h.>)(.*)(</h.>)$", r"\1<a href='/self'>\2</a>\3", opening)
         if opening and self._chance(0.2):
@@ -122,6 +131,8 @@ class Site:
             named = topic or f" id='{self._draw.choice(TOPICS)}'"
             return heading.replace(">", f"{named}>", 1) + text
         tag = self._draw.choice(["section", "section", "div"])
+        if tag == "section" and self._chance(0.25):
+            return f"<section id='{self._draw.choice(TOPICS)}'>{heading}{text}</section>"
         before, inside = ("", heading) if self._chance(0.7) or tag == "div" else (heading, "")
         return f"{before}<{tag}{topic}>{inside}{text}</{tag}>"
 
@@ -138,7 +149,8 @@ class Site:
             case "dl":
                 return f"<dl>{self._content('dt', 1, 3)}{self._content('dd', 3, 30)}</dl>"
             case "quote":
-                return f"<blockquote>{self._content('p', 6, 40)}</blockquote>"
+                quoted = self._content("p", 6, 40) + (self._content("footer", 1, 6) if self._chance(0.5) else "")
+                return f"<blockquote>{quoted}</blockquote>"
             case "table":
                 rows = (self._content(cell, 1, 4) + self._content(cell, 1, 9) for cell in ("th", "td", "td"))
                 return "<table><tr>" + "<tr>".join(rows) + "</table>"
@@ -191,7 +203,10 @@ class Site:
         return self._aside_in_line(self._draw.choice(["{}", "<div>{}</div>", "<p>{}</p>"]))
 
     def _hidden(self) -> str:
-        return f"<div style='display: none'>{self._remark(3, 50)}</div>"
+        attribute = self._draw.choice(["style='display: none'", "class='sr-only'", "hidden"])
+        if self._chance(0.4):
+            return f"<h2 {attribute}>{self._text(1, 5)}</h2>"
+        return f"<div {attribute}>{self._remark(3, 50)}</div>"
 
     def _teasers(self) -> str:
         def teaser() -> str:

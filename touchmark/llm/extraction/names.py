@@ -16,23 +16,31 @@ _FRAME_TAGS = frozenset("aside dialog footer form menu nav".split())
 _COMMENT_WORD = re.compile("comment(?!ar)[a-z]*|disqus|replies|reply|respond")
 _FRAME_WORD = re.compile(
     "(?:adsby|adsense|advert|breadcrumb|cookie|newsletter|sidebar|sponsor)[a-z]*|ads?|byline|complementary"
-    "|contentinfo|footer|gdpr|masthead|modal|nav|navbar|pager|pagination|popup|promo|signup|subscribe|teaser"
-    "|toolbar|topbar|widget"
+    "|contentinfo|cta|footer|gdpr|masthead|modal|nav|navbar|pager|pagination|paywall|popup|promo|signup|subscribe"
+    "|teaser|toc|toolbar|topbar|widget"
 )
 _EVERYDAY_FRAME_WORDS = frozenset(
     "alert aside banner consent copyright dialog disclaimer discussion foot form hidden legal login menu meta "
-    "navigation notice rail recommended related responses search share sharing side social tags trending".split()
+    "navigation notice rail recommended related responses reviews search share sharing side social "
+    "subscription tags trending".split()
 )
+# Phrases for frame whose single words tell nothing, and those for text that only screen readers present.
+_FRAME_PHRASE = re.compile(r"\b(?:author-(?:bio|box|card|info)|prev-next|read-(?:more|next)|table-of-contents)\b")
+_UNSEEN_PHRASE = re.compile(r"(?<!not-)\b(?:screen-reader|skip-link|sr-only|visually-?hidden)\b")
 # The words for the article itself, those that only tell a part's shape or place, and those that tell a state.
 _CONTENT_WORDS = frozenset("article content entry main post prose story text".split())
 _SHAPE_WORDS = _CONTENT_WORDS | frozenset(
-    "area articles bar block body bottom box buttons column container inline inner item left links list page "
-    "panel posts primary right secondary section site slot top unit wrap wrapper".split()
+    "area articles bar block body bottom box buttons column container first inline inner item left links list page "
+    "panel posts primary right second secondary section site slot top unit wrap wrapper".split()
 )
 _STATE_OPENERS = frozenset("cat category format has is layout no tag template topic with without".split())
 _STATE_CLOSERS = frozenset("allowed closed disabled enabled free off on open".split())
+# The names of what holds a whole page.
+_PAGE_NAMES = frozenset({"layout", "page"})
 
 _NAMING = re.compile(r"""(?<![\w-])(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# A part of a name that a program drew at random, such as 4ad7. The sizes of adverts, as in ad300x250, are none.
+_RANDOM = re.compile(r"(?<![^\W_])(?=[^\W_]*\d)(?:(?:[\da-f]{2}){2,}|[^\W_]*\d[^\W\d_x][^\W_]*)(?![^\W_])")
 _WORD = re.compile("[A-Z]?[a-z]{2,20}|[A-Z]{2,20}")
 _HIDDEN = re.compile(r"\shidden(?![\w-])|display\s*:\s*none", re.IGNORECASE)
 _VALUE = re.compile(r"""(?<!style)=\s*(?:"[^"]*"|'[^']*')""", re.IGNORECASE)
@@ -53,11 +61,16 @@ class Frame(IntEnum):
 
 
 class Hints(NamedTuple):
-    """An element's strongest claim to be ``frame`` and the attribute it is ``made_by``, and its claim to be content."""
+    """An element's strongest claim to be ``frame`` and the attribute it is ``made_by``, and its claim to be content.
+
+    It claims that it ``holds_article`` by its tag, by a name for content without any word for frame, by the
+    name of a whole page, or as a section whose id is an everyday word and so probably its topic.
+    """
 
     frame: Frame = Frame.NONE
     made_by: str = "tag"
     is_content: bool = False
+    holds_article: bool = False
     names: tuple[str, ...] = ()
 
 
@@ -68,17 +81,25 @@ def read_hints(tag: str, attributes: str) -> Hints:
     claims = [(_claim(words), "id" if kind == "id" else "class") for kind, words in named if words]
     is_hidden = _HIDDEN.search(attributes) and _HIDDEN.search(_VALUE.sub("", attributes))
     own = Frame.HIDDEN if is_hidden else Frame.TAG if tag in _FRAME_TAGS else Frame.NONE
-    is_content = tag in _CONTENT_WORDS or any(_CONTENT_WORDS.intersection(words) for _, words in named)
-    return Hints(*max([(own, "tag"), *claims]), is_content, tuple("-".join(words) for _, words in named if words))
+    content = [words for words in [[tag], *(words for _, words in named)] if _CONTENT_WORDS.intersection(words)]
+    names = tuple("-".join(words) for _, words in named if words)
+    frame, made_by = max([(own, "tag"), *claims])
+    is_topic = (tag, made_by, frame) == ("section", "id", Frame.EVERYDAY_WORD)
+    holds_article = is_topic or not all(map(_claim, content)) or not _PAGE_NAMES.isdisjoint(names)
+    return Hints(frame, made_by, bool(content), holds_article, names)
 
 
 def _words(name: str) -> list[str]:
-    return [word.lower() for word in _WORD.findall(name)]
+    return [word.lower() for word in _WORD.findall(_RANDOM.sub("", name))]
 
 
 def _claim(words: list[str]) -> Frame:
     """The claim of one name."""
     claims = [_claim_of_word(word) for word in words if word not in _SHAPE_WORDS]
+    if _UNSEEN_PHRASE.search(name := "-".join(words)):
+        claims = [Frame.HIDDEN]
+    elif _FRAME_PHRASE.search(name):
+        claims = [Frame.WORD]
     strongest = max(claims, default=Frame.NONE)
     if strongest and (words[0] in _STATE_OPENERS or words[-1] in _STATE_CLOSERS):
         return Frame.STATE
