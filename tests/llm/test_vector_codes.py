@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import plan_of
 from tests.support import tuples
 from touchmark.llm.queries import embedding_codes, read_table
-from touchmark.llm.vectors import decode_vectors, encode_vectors, train_codebooks
+from touchmark.llm.vectors import codebook_table, decode_vectors, encode_vectors, load_codebooks, train_codebooks
 from touchmark.llm.vectors.gnat import Gnat
 
 EMBEDDINGS = "vec_id long, embedding array<float>, label int"
@@ -102,3 +102,17 @@ def test_an_empty_table_and_one_without_a_finite_vector(spark, tmp_path):
 def test_components_that_would_overflow_are_refused(spark):
     with pytest.raises(ValueError, match="lower the scale"):
         train_codebooks(spark.createDataFrame([(1, [1e30] * 8, 1)], EMBEDDINGS))
+
+
+def test_stored_codebooks_give_the_same_codes_again(spark, sample, tmp_path):
+    codes = tuples(embedding_codes(spark, sample, str(tmp_path)), "vec_id", "code", "error")
+    stored = spark.read.parquet(str(tmp_path / "codebooks"))
+    again = encode_vectors(read_table(spark, sample, "embeddings"), load_codebooks(stored))
+    assert tuples(again.selectExpr("vec_id", "lower(hex(compressed.code))", "compressed.error")) == codes
+    with pytest.raises(ValueError, match="one row for each part"):
+        load_codebooks(stored.where("part != 3"))
+
+
+def test_codebooks_without_entries_can_be_stored(spark):
+    books = train_codebooks(spark.createDataFrame([], EMBEDDINGS))
+    assert load_codebooks(codebook_table(spark, books)).entries.shape == books.entries.shape

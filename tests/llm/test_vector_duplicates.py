@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import CLASHING
 from tests.support import tuples
-from touchmark.llm.queries import embedding_groups
-from touchmark.llm.vectors import CellIndex, drop_similar_vectors, duplicates, similar_vector_groups
+from touchmark.llm.queries import embedding_groups, embedding_link_recall
+from touchmark.llm.vectors import CellIndex, drop_similar_vectors, duplicates, link_recall, similar_vector_groups
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
 
@@ -111,3 +111,21 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert similar_vector_groups(spark.createDataFrame([], EMBEDDINGS), scope_col="label").isEmpty()
+
+
+@pytest.mark.parametrize("block_rows", [4096, 25], ids=["one tile", "many tiles"])
+def test_recall_counts_the_links_that_an_index_misses(spark, block_rows):
+    draw = np.random.default_rng(4)
+    vectors, labels = draw.normal(size=(300, 4))[draw.integers(300, size=500)], draw.choice([1, 1, 2], 500)
+    links = np.array(plain_groups(vectors, labels))[:, 1]
+    halved = spark.createDataFrame(list(enumerate((links // 2).tolist())), "vec_id long, n_links long")
+    unlinked = [(None, [9.0], 1), (0, None, 1), (0, [nan] * 4, 1), (0, [0.0] * 4, 1), (0, vectors[0].tolist(), None)]
+    rows = table(spark, vectors, labels).union(spark.createDataFrame(unlinked, EMBEDDINGS)).coalesce(2)
+    measured = link_recall(rows, halved, F.col("vec_id") % 4 == 0, scope_col="label", block_rows=block_rows)
+    exact, found = links[::4].sum(), (links[::4] // 2).sum()
+    assert tuples(measured) == [(125, exact, found, found / exact)]
+
+
+def test_the_recall_of_an_empty_table_is_1(spark, tmp_path):
+    spark.createDataFrame([], EMBEDDINGS).write.parquet(str(tmp_path / "embeddings.parquet"))
+    assert tuples(embedding_link_recall(spark, str(tmp_path))) == [(0, 0, 0, 1.0)]

@@ -26,6 +26,7 @@ JOBS = {
         queries.length_bucket_batches,
         queries.document_runs,
         queries.embedding_groups,
+        queries.embedding_link_recall,
         queries.embedding_codes,
     )
 }

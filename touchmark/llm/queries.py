@@ -175,10 +175,21 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     return vectors.similar_vector_groups(read_table(spark, folder, "embeddings"), min_cosine=0.93, scope_col="label")
 
 
-def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every finite embedding's eight-byte code and its error, the error of its label, and the codebooks' digest."""
+def embedding_link_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of their true links that ``embedding_groups`` finds for the vectors whose id is divisible by 20."""
+    embeddings, groups = read_table(spark, folder, "embeddings"), embedding_groups(spark, folder)
+    return vectors.link_recall(embeddings, groups, F.col("vec_id") % 20 == 0, min_cosine=0.93, scope_col="label")
+
+
+def embedding_codes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every finite embedding's eight-byte code and its error, the error of its label, and the codebooks' digest.
+
+    A named ``output`` gets the table ``codebooks``, with which the codes can be decoded and further vectors coded.
+    """
     embeddings = read_table(spark, folder, "embeddings")
     codebooks = vectors.train_codebooks(embeddings, parts=8, entries=16, passes=6, scale=4096)
+    if output:
+        TableStore(spark, output).replace("codebooks", vectors.codebook_table(spark, codebooks))
     # Inside a struct, null labels equal each other.
     label = F.struct("label").alias("label")
     coded = pin(vectors.encode_vectors(embeddings, codebooks).select("vec_id", label, "compressed.*"))

@@ -13,7 +13,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchmark.llm.batches import broadcast_model, record
@@ -132,6 +132,22 @@ def decode_vectors(
     return rows.withColumn(into, map_vectors(code_col, lambda: shared().decode, "array<double>"))
 
 
+def codebook_table(spark: SparkSession, codebooks: Codebooks) -> DataFrame:
+    """One row for each ``part``, with its ``entries`` and the ``scale``. Store it with the codes, which need it."""
+    rows = [(part, entries, codebooks.scale) for part, entries in enumerate(codebooks.entries.tolist())]
+    return spark.createDataFrame(rows, "part int, entries array<array<long>>, scale long").coalesce(1)
+
+
+def load_codebooks(table: DataFrame) -> Codebooks:
+    """The codebooks in a stored ``codebook_table``. Raises ``ValueError`` if a part is skipped or repeated."""
+    stored = table.orderBy("part").toArrow().to_pydict()
+    parts, entries = stored["part"], stored["entries"]
+    if not parts or parts != list(range(len(parts))):
+        raise ValueError("A table of codebooks has one row for each part, numbered from 0")
+    shape = len(parts), len(entries[0]), max(map(len, entries[0]), default=0)
+    return Codebooks(np.array(entries, np.int64).reshape(shape), stored["scale"][0])
+
+
 def _moved_to_means(books: Codebooks, vectors: DataFrame) -> Codebooks:
     parts, entries, width = shape = books.entries.shape
     shared = broadcast_model(vectors.sparkSession, books)

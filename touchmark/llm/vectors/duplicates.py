@@ -50,13 +50,7 @@ def similar_vector_groups(
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("The least cosine must be above 0 and at most 1")
-    label = F.col(scope_col) if scope_col else F.lit(0)
-    can_link = label.isNotNull() & is_finite(vector_col) & F.exists(vector_col, lambda value: value != 0)
-    keyed = rows.select(
-        F.col(id_col).alias("id"),
-        F.struct(label.alias("label"), F.size(vector_col).alias("width")).alias("scope"),
-        F.when(can_link, F.col(vector_col)).alias("vector"),
-    )
+    keyed = rows.select(F.col(id_col).alias("id"), *scope_and_vector(scope_col, vector_col))
     usable = keyed.where(F.isnotnull("vector"))
     cells = fit_cells(usable, min_cosine, index)
     shared = broadcast_model(rows.sparkSession, cells)
@@ -99,6 +93,14 @@ def drop_similar_vectors(
     return keep_representatives(keyed, similar_vector_groups(keyed, min_cosine, scope_col, index, key, vector_col), key)
 
 
+def scope_and_vector(scope_col: str | None, vector_col: str) -> tuple[Column, Column]:
+    """The ``scope`` that a row must share with its partners, and its ``vector``, which is null if it can have none."""
+    label = F.col(scope_col) if scope_col else F.lit(0)
+    can_link = label.isNotNull() & is_finite(vector_col) & F.exists(vector_col, lambda value: value != 0)
+    scope = F.struct(label.alias("label"), F.size(vector_col).alias("width"))
+    return scope.alias("scope"), F.when(can_link, F.col(vector_col)).alias("vector")
+
+
 def _with_copies(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
 
