@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from math import log10
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, odd_rows, plain_words, plan_of, prose
 from tests.support import frame, tuples
-from touchmark.llm.ngrams import load_model, score_texts, train_model
+from touchmark.llm.ngrams import load_model, score_texts, scoring, train_model
 from touchmark.llm.ngrams.arrays import HashArrays, MappedArrays
 from touchmark.llm.ngrams.routes import Route
 from touchmark.llm.ngrams.tallies import Tally
@@ -97,6 +98,30 @@ def test_a_model_above_the_size_limit_gives_odd_rows_the_same_scores(odd_docs, n
     assert score_texts(no_docs, model, max_mapped_bytes=0).isEmpty()
 
 
+def test_counting_and_each_wave_of_lookups_free_their_shuffle_files(spark, monkeypatch):
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier, on_disk, pin = shuffle_files(), [], scoring.pin
+    docs = documents(spark, TRAINING).coalesce(1)
+    model = train_model(docs, order=2)
+    assert shuffle_files() <= earlier
+
+    def pin_and_look(rows):
+        pinned = pin(rows)
+        if "scores" in rows.columns:
+            on_disk.append(shuffle_files() - earlier)
+        return pinned
+
+    monkeypatch.setattr(scoring, "pin", pin_and_look)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    in_waves = score_texts(docs, model, max_mapped_bytes=0, portion_bytes=40_000)
+    assert len(on_disk) > 1 and all(on_disk) and sum(map(len, on_disk)) == len(set().union(*on_disk))
+    assert tuples(in_waves) == tuples(score_texts(docs, model))
+
+
 def test_a_task_sends_about_as_much_to_any_number_of_shards():
     words = list(np.minimum(np.random.default_rng(1).zipf(1.2, (3, 1_000_000)), 10**6).astype(np.uint32) + 1)
     sizes = {}

@@ -2,7 +2,7 @@
 
 A first pass counts the words and gives the common ones short ids. A second counts the n-grams of the
 highest order. Each shard of an order then writes its array and sends on what its n-grams add to the
-order below. Counts are summed before each shuffle.
+order below. Counts are summed before each shuffle, and the shuffles of a pass are freed when it ends.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from touchmark.llm.ngrams.routes import MESSAGES, Batches, Inbox, Route, message
 from touchmark.llm.ngrams.tallies import Tally, in_portions
 from touchmark.llm.ngrams.tokens import START, Sharding, Tokens, block_order, natural_order
 from touchmark.llm.numeric import Columns, sort_order
-from touchmark.scratch import fresh_folder
+from touchmark.scratch import fresh_folder, release_shuffles
 
 
 def train_model(
@@ -139,4 +139,7 @@ def _summary(inbox: Inbox, order: int, counts: np.ndarray, size: int) -> pa.Reco
 def _summaries(notes: DataFrame) -> list[OrderSummary]:
     parts = F.from_json(F.col("note").cast("string"), "array<long>")
     sums = (F.sum(parts[place]) for place in range(1, len(fields(OrderSummary)) + 1))
-    return [OrderSummary(*totals) for _, *totals in sorted(notes.groupBy(parts[0]).agg(*sums).collect())]
+    by_order = notes.groupBy(parts[0]).agg(*sums)
+    summaries = [OrderSummary(*totals) for _, *totals in sorted(by_order.collect())]
+    release_shuffles(by_order)
+    return summaries

@@ -2,7 +2,8 @@
 
 A model of bounded size is mapped whole by every worker, and the texts stay where they are. For a larger
 one, the texts are cut into portions. Each portion sends its distinct n-grams to the tasks of their shards,
-which map only their own files, and is then scored on the counts that come back.
+which map only their own files, and is then scored on the counts that come back. These lookups are several
+times as large as the texts, so the portions go in waves, and each wave frees its shuffles before the next.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from touchmark.llm.ngrams.routes import MESSAGES, Batches, Inbox, Route
 from touchmark.llm.ngrams.tallies import Tally
 from touchmark.llm.ngrams.tokens import START, Tokens, block_order, natural_order
 from touchmark.llm.numeric import Columns
-from touchmark.scratch import pin
+from touchmark.operators.joins import pile
+from touchmark.scratch import pin, release_shuffles
 
 _SCORES = (
     "struct<n_tokens: long, n_known: long, unigram_log10_probability: double, "
@@ -33,6 +35,8 @@ _SCORES = (
 )
 # A slice visits every shard of a mapped model, so slices are larger than usual.
 _SLICE_BYTES = 3 << 20
+# More waves need less disk, but each of them starts a task for every shard.
+_WAVES = 6
 
 # From a table's number and some of its keys to their columns of counts.
 Find = Callable[[int, Columns], np.ndarray]
@@ -55,7 +59,8 @@ def score_texts(
 
     A model of at most ``max_mapped_bytes``, with no more shards than its fan-out, goes to every executor
     and nothing is shuffled. Beyond that, an executor needs only the common words: the lookups are shuffled,
-    for ``portion_bytes`` of text at a time, and the scores are joined back to the rows.
+    for ``portion_bytes`` of text at a time, and the scores are joined back to the rows. Only about a sixth of
+    a large table's lookups is on disk at once.
     """
     spark = docs.sparkSession
     model.common_words.distribute(spark)
@@ -134,13 +139,23 @@ class _ShuffledLookups:
         """The ``scores`` of each row with a ``key`` and a ``text``."""
         cut = pin(texts.mapInArrow(partial(_cut, portion_bytes), "task int, number int, note binary"))
         tasks, most = (1 + (last or 0) for last in cut.agg(F.max("task"), F.max("number")).first())
-        portions = cut.select((F.col("number") * tasks + F.col("task")).alias("shard"), "note")
+        count, number = tasks * most, F.col("number") * tasks + F.col("task")
+        waves = min(_WAVES, -(-count // texts.sparkSession.sparkContext.defaultParallelism))
+        scored = []
+        for wave in range(waves):
+            portions = cut.where(number % waves == wave).select((number / waves).cast("int").alias("shard"), "note")
+            scores = self._score_portions(portions, -(-count // waves), dict(texts.dtypes)["key"])
+            scored.append(pin(scores))
+            release_shuffles(scores)
+        return pile(*scored)
+
+    def _score_portions(self, portions: DataFrame, count: int, key_type: str) -> DataFrame:
         sharding = self._model.sharding
         there = Route(sharding.shards, self._tables, 0, self._shard_of, sharding.fan_out)
-        back = Route(tasks * most, self._tables, 1 + CONTEXT_COUNTS, self._portion_of, sharding.fan_out)
+        back = Route(count, self._tables, 1 + CONTEXT_COUNTS, self._portion_of, sharding.fan_out)
         answers = there.deliver(portions.mapInArrow(partial(self._ask, there), MESSAGES), partial(self._answer, back))
         both = answers.unionByName(portions, allowMissingColumns=True)
-        return back.deliver(both, self._finish, f"key {dict(texts.dtypes)['key']}, scores {_SCORES}")
+        return back.deliver(both, self._finish, f"key {key_type}, scores {_SCORES}")
 
     def _ask(self, route: Route, batches: Batches) -> Batches:
         common = MappedArrays(self._model.common_words)

@@ -35,3 +35,8 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, so that all later reads see the same."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def release_shuffles(rows: DataFrame) -> None:
+    """Have Spark free the shuffle files behind ``rows``, just pinned or collected, without waiting for its cleaner."""
+    rows.rdd.cleanShuffleDependencies(blocking=True)
