@@ -25,7 +25,7 @@ PLAIN_PATTERNS = {
 
 def plain_spans(text: str | None) -> list[str]:
     spans = sorted(
-        (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, (pattern, shortest)) in enumerate(PLAIN_PATTERNS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -48,6 +48,13 @@ def test_spans_equal_those_of_a_plain_search(spark, tmp_path):
         assert all(row[f"n_{kind}"] == sum(span.startswith(kind) for span in spans) for kind in PLAIN_PATTERNS)
 
 
+def test_an_assignment_is_listed_from_its_name_and_redacted_from_its_value(spark, tmp_path):
+    docs = spark.createDataFrame([(1, 'é token = "0123456789abcdef" secret=tooShort', None, "one", None)], DOCUMENTS)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert tuples(secret_findings(spark, str(tmp_path)), "spans") == [("assign:2:27,hex:11:27",)]
+    assert tuples(redact_secrets(docs, DOCUMENT_OWNERSHIP), "text") == [('é token = "[SECRET]" secret=tooShort',)]
+
+
 def test_ownership_decides_the_verdict(spark):
     homes = {
         "token=fromTheManual42": [(f"owner{n}", "site") for n in range(5)],

@@ -44,11 +44,15 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def find_spans(text: Column, pattern: str, group: int = 0) -> Column:
-    """The span and ``value`` of ``group`` in each leftmost, non-overlapping match. The group must end the match."""
+    """The span and ``value`` of ``group`` in each leftmost, non-overlapping match, and the ``match_start``.
+
+    The group must end the match.
+    """
 
     def span(match: Column, end: Column) -> Column:
         value = F.regexp_extract(match, pattern, group) if group else match
-        return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
+        start, match_start = end - F.length(value), end - F.length(match)
+        return F.struct(start.alias("start"), end.alias("end"), value.alias("value"), match_start.alias("match_start"))
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
