@@ -1,8 +1,8 @@
 """Compare two runs of the report, before one replaces the other.
 
-A *unit* is a customer, contact and offer, any of which may be null. The units that differ are found from
-counts and sums of row hashes, so the first shuffle is narrow and adds up within each task. Only the rows
-of changed units are then compared column by column.
+A *unit* is a customer, contact and offer, any of which may be null. Nearly every unit has a few rows, which
+are shuffled once, abbreviated, and compared as two lists. Crowded units are set apart: those that differ are found
+from counts and sums of row hashes, which add up within each task, and then compared value by value.
 """
 
 from __future__ import annotations
@@ -10,14 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchmark.operators.joins import only_keys, pile
+from touchmark.operators.communications import DESCRIPTIONS
+from touchmark.operators.joins import abbreviate, frequent_keys, key_set, only_keys, pile, split_by
 from touchmark.plans.stages import Stage, read_stage
-from touchmark.schemas import TOTAL
+from touchmark.schemas import COUNT, TOTAL
 from touchmark.scratch import pin
 from touchmark.sources.store import open_store
 
 UNIT = ["customer_id", "contact_id", "offer_id"]
 
+# A unit with about this many rows is not gathered in lists.
+_CROWDED_ROWS = 10_000
+# The wide rows that a task can sort in memory.
+_TASK_ROWS = 250_000
+
 
 def compare_report_runs(spark: SparkSession, old: str, new: str) -> DataFrame:
     """The differences between the reports in two output places, folders or catalog databases. Both are only read.
@@ -44,6 +50,45 @@ def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
         raise ValueError(f"Cannot compare the reports; these columns differ: {', '.join(differing)}")
     columns = [name for name in old.columns if name not in UNIT]
     both = pile(old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True)))
+    both = both.withColumn("_unit", F.xxhash64(*UNIT))
+    crowded = key_set(frequent_keys(both.select("_unit"), _CROWDED_ROWS))
+    if crowded is None:
+        return _compare_as_lists(both.drop("_unit"), columns)
+    crowded_rows, other_rows = (rows.drop("_unit") for rows in split_by(both, crowded))
+    return _compare_as_lists(other_rows, columns).unionByName(_compare_by_values(crowded_rows, columns))
+
+
+def _compare_as_lists(both: DataFrame, columns: list[str]) -> DataFrame:
+    is_new, row, old, new = F.col("is_new"), F.struct(*columns), F.col("old"), F.col("new")
+
+    def delta(measure: str) -> Column:
+        return F.zeroifnull(F.array_max(new[measure])) - F.zeroifnull(F.array_max(old[measure]))
+
+    def if_differing(name: str) -> Column:
+        old_values, new_values = (F.sort_array(F.array_distinct(side[name])) for side in (old, new))
+        return F.when(old_values != new_values, name)
+
+    short, restore = abbreviate(both, DESCRIPTIONS)
+    tasks = max(both.count() // _TASK_ROWS, both.sparkSession.sparkContext.defaultParallelism)
+    sides = F.collect_list(F.when(~is_new, row)).alias("old"), F.collect_list(F.when(is_new, row)).alias("new")
+    units = restore(short.repartition(tasks, *UNIT)).groupBy(UNIT).agg(*sides)
+    change = _change(F.size(old), F.size(new))
+    return units.where(F.sort_array(old) != F.sort_array(new)).select(
+        *UNIT,
+        change.alias("change"),
+        F.size(old).cast(COUNT).alias("old_rows"),
+        F.size(new).cast(COUNT).alias("new_rows"),
+        F.when(change == "changed", F.concat_ws(",", *map(if_differing, sorted(columns)))).alias("changed_columns"),
+        delta("request_cnt").alias("request_delta"),
+        delta("issue_sum").cast(TOTAL).alias("sum_delta"),
+    )
+
+
+def _change(old_rows: Column, new_rows: Column) -> Column:
+    return F.when(old_rows == 0, "added").when(new_rows == 0, "removed").otherwise("changed")
+
+
+def _compare_by_values(both: DataFrame, columns: list[str]) -> DataFrame:
     units = pin(_differing_units(both, columns))
     changed = _differing_columns(only_keys(both, units.where("change = 'changed'").select(UNIT)), columns)
     listed = F.when(F.max("change") == "changed", F.array_join(F.sort_array(F.collect_set("column")), ","))
@@ -71,7 +116,7 @@ def _differing_units(both: DataFrame, columns: list[str]) -> DataFrame:
         delta("issue_sum").cast(TOTAL).alias("sum_delta"),
         ((hash_balance(0) != 0) | (hash_balance(1) != 0)).alias("differs"),
     )
-    change = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed").otherwise("changed")
+    change = _change(F.col("old_rows"), F.col("new_rows"))
     return units.where("differs").drop("differs").withColumn("change", change)
 
 

@@ -33,6 +33,12 @@ COMMUNICATION_COLUMNS = [*PRODUCT_STAGE_COLUMNS, "campaign_nm", "crm_prod_nm"]
 _CONTACT = ["contact_id", "customer_id", "contact_dttm"]
 # What the campaign dictionary gives a product label to.
 CAMPAIGN_PAIR = ["campaign_nm", "product_cd"]
+# Groups of columns whose values come in few combinations, however many communications there are.
+DESCRIPTIONS = [
+    ["channel_cd", "contact_history_status_cd", "ctrl_grp_flg", "delivery_status", *REACTION_FLAGS],
+    ["branch_id", "branch_nm"],
+    ["campaign_cd", "campaign_nm", "product_cd", "product_name", "crm_prod_nm"],
+]
 
 
 def filter_channels(contacts: DataFrame, channels: Sequence[str]) -> DataFrame:

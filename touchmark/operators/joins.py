@@ -6,7 +6,7 @@ if its file size or measured size is under ``spark.sql.autoBroadcastJoinThreshol
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +18,18 @@ from touchmark.scratch import pin
 _SMALL_TABLE_BYTES = 4 << 20
 # A key crowds a table if it has about this many rows there.
 _CROWDED_ROWS = 100_000
+# A table is uneven if a key has about this many rows there.
+_REPEATED_ROWS = 1_000
 # Ids are broadcast up to this number, and only to a table so large that they rule out most of it.
 _MAX_BROADCAST_IDS = 2_000_000
 _TABLE_BYTES_PER_ID = 100
 # Spark scans a table below the first size in one or two tasks. The second is worth a task once rows are joined wide.
 _FEW_TASKS_BYTES, _WIDE_TASK_BYTES = 8 << 20, 256 << 10
+# A Bloom filter pays from this many keys. It has a word of 64 bits for every four keys, up to the second number.
+_MIN_FILTER_KEYS, _MAX_FILTER_WORDS = 100_000, 1 << 21
+# Abbreviations pay from this size and this many rows. They stand for so many combinations of values at most.
+_MIN_ABBREVIATED_BYTES, _MIN_ABBREVIATED_ROWS = 16 << 20, 500_000
+_CODE_BITS = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -87,6 +94,41 @@ def split_by(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _matching(rows, keys, keys.columns, "left_semi"), _matching(rows, keys, keys.columns, "left_anti")
 
 
+def abbreviate(rows: DataFrame, groups: Sequence[Sequence[str]]) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """A stored table with one number in place of up to four groups of columns, and the step that restores them.
+
+    A shuffle writes out every name in every row. The steps in between carry the number instead, which points
+    into a broadcast list of each group's combinations, nulls included. Columns that ``rows`` lacks are ignored.
+    A small table, and a group with too many combinations, stay as they are.
+    """
+    codebooks = {}
+    if _size_in_bytes(rows) >= _MIN_ABBREVIATED_BYTES and rows.count() >= _MIN_ABBREVIATED_ROWS:
+        for shift, group in zip(range(0, 64, _CODE_BITS), groups):
+            columns = [name for name in group if name in rows.columns]
+            if columns and (values := pin(rows.select(columns).distinct())).count() <= 1 << _CODE_BITS:
+                codebooks[shift] = pin(values.coalesce(1).withColumn("_code", F.monotonically_increasing_id()))
+    if not codebooks:
+        return rows, lambda same: same
+
+    short = rows.withColumn("_codes", F.lit(0).cast("bigint"))
+    for shift, codebook in codebooks.items():
+        renamed = {name: f"_{name}_listed" for name in codebook.columns[:-1]}
+        equal = " AND ".join(f"{name} <=> {listed}" for name, listed in renamed.items())
+        short = (
+            short.join(F.broadcast(codebook.withColumnsRenamed(renamed)), F.expr(equal), "left")
+            .withColumn("_codes", F.expr(f"_codes | shiftleft(_code, {shift})"))
+            .drop("_code", *renamed, *renamed.values())
+        )
+
+    def restore(coded: DataFrame) -> DataFrame:
+        for shift, codebook in codebooks.items():
+            is_own = F.expr(f"(shiftright(_codes, {shift}) & {(1 << _CODE_BITS) - 1}) = _code")
+            coded = coded.join(F.broadcast(codebook), is_own, "left").drop("_code")
+        return coded.drop("_codes")
+
+    return short, restore
+
+
 def only_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a stored table that have one of ``keys``, null equalling null. For few keys it is not shuffled."""
     wanted = keys.distinct() if _size_in_bytes(table) < _SMALL_TABLE_BYTES else key_set(keys.distinct())
