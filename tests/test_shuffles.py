@@ -57,3 +57,8 @@ def test_reports_are_compared_in_one_narrow_shuffle_unless_a_unit_is_crowded(
     assert "campaign_nm" not in columns and not differences.where("changed_columns LIKE '%,%'").isEmpty()
     monkeypatch.setattr(runs, "_CROWDED_ROWS", 2)
     assert_same_rows(runs.compare_reports(old, new), differences)
+
+
+def test_stages_are_stored_with_zstandard(finished_run):
+    files = (pq.read_metadata(path) for path in data_files(finished_run))
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}

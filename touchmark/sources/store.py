@@ -21,6 +21,8 @@ from touchmark.sources.warehouse import CATALOG_PREFIX
 _ESCAPED = "\"#%'*/:=?\\{[]^"
 # A note of this name holds text while a partition is being replaced.
 _SWAP_NOTE = "_SWAPPING_"
+# Ids and times take much less space with this codec than with Spark's default.
+COMPRESSION = "zstd"
 
 log = logging.getLogger(__name__)
 
@@ -89,7 +91,7 @@ class TableStore:
         folder = "".join(f"%{ord(char):02X}" if char in _ESCAPED else char for char in str(value))
         own = pin(rows.where(F.col(column) == value).drop(column))
         self.files.write_note(f"{name}/{_SWAP_NOTE}{folder}", "open")
-        own.write.parquet(f"{self.path(name)}/{column}={folder}", mode="overwrite")
+        own.write.parquet(f"{self.path(name)}/{column}={folder}", mode="overwrite", compression=COMPRESSION)
         self._register_partitions(name)
         self.files.write_note(f"{name}/{_SWAP_NOTE}{folder}")
         return self.read(name, rows.schema)
@@ -120,7 +122,8 @@ class TableStore:
         return self.spark.read.load(self.path(name), "parquet", schema)
 
     def _write(self, name: str, rows: DataFrame, mode: str, partition_by: str | None = None) -> None:
-        rows.write.save(self.path(name), "parquet", mode, partition_by, partitionOverwriteMode="static")
+        options = {"partitionOverwriteMode": "static", "compression": COMPRESSION}
+        rows.write.save(self.path(name), "parquet", mode, partition_by, **options)
 
     def _register_partitions(self, name: str) -> None:
         """A folder needs no list of its partitions."""
@@ -147,7 +150,7 @@ class CatalogStore(TableStore):
         return self.spark.read.table(f"{self.database}.{name}")
 
     def _write(self, name: str, rows: DataFrame, mode: str, partition_by: str | None = None) -> None:
-        options = {"path": self.path(name), "partitionOverwriteMode": "static"}
+        options = {"path": self.path(name), "partitionOverwriteMode": "static", "compression": COMPRESSION}
         rows.write.saveAsTable(f"{self.database}.{name}", "parquet", mode, partition_by, **options)
 
     def _register_partitions(self, name: str) -> None:
