@@ -62,3 +62,16 @@ def test_reports_are_compared_in_one_narrow_shuffle_unless_a_unit_is_crowded(
 def test_stages_are_stored_with_zstandard(finished_run):
     files = (pq.read_metadata(path) for path in data_files(finished_run))
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_early_stages_shuffle_no_names(spark, messy, as_if_large, monkeypatch):
+    store, replace, shuffles = TableStore(spark), TableStore.replace, []
+
+    def note_and_replace(place, name, rows):
+        shuffles.extend(shuffled_columns(rows))
+        return replace(place, name, rows)
+
+    monkeypatch.setattr(TableStore, "replace", note_and_replace)
+    rows = campaign_response_report(spark, messy, store.root, stop_after=Stage.OFFER_PRODUCTS)
+    assert shuffles and not any("branch_nm" in columns and "contact_id" in columns for columns in shuffles)
+    assert_same_rows(rows, defined(STAGE_DEFINITIONS[Stage.OFFER_PRODUCTS], messy))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchmark.errors import ResumeError
 from touchmark.operators import communications as enrich
 from touchmark.operators.attribution import RESPONSE_COLUMNS
+from touchmark.operators.joins import abbreviate
 from touchmark.plans.mart import Mart, Source
 from touchmark.schemas import result_schema
 from touchmark.sources.store import TableStore, open_store
@@ -100,10 +101,11 @@ def stage_offers_and_reactions(spark: SparkSession, source: Source, output: str
     """Store each contact of the first stage with its offers and the customer's reactions to them."""
     mart, store = Mart.of(spark, source), open_store(spark, output)
     contact_offers, reactions = mart.tables("contact_offers", "customer_reactions")
+    contacts, restore = abbreviate(_read_or_build(Stage.CONTACTS_WITH_BRANCH, mart, store), enrich.DESCRIPTIONS)
     rows = (
-        _read_or_build(Stage.CONTACTS_WITH_BRANCH, mart, store)
-        .transform(enrich.attach_offers, contact_offers)
+        enrich.attach_offers(contacts, contact_offers)
         .transform(enrich.attach_reactions, reactions)
+        .transform(restore)
         .select(enrich.OFFER_STAGE_COLUMNS)
     )
     return store.replace(Stage.OFFERS_AND_REACTIONS.table, rows)
@@ -113,10 +115,11 @@ def stage_offer_products(spark: SparkSession, source: Source, output: str | None
     """Store each offer of the second stage with its product code and product name."""
     mart, store = Mart.of(spark, source), open_store(spark, output)
     personal_offers, products = mart.tables("personal_offers", "product_dict")
+    offers, restore = abbreviate(_read_or_build(Stage.OFFERS_AND_REACTIONS, mart, store), enrich.DESCRIPTIONS)
     rows = (
-        _read_or_build(Stage.OFFERS_AND_REACTIONS, mart, store)
-        .transform(enrich.attach_offer_product, personal_offers)
+        enrich.attach_offer_product(offers, personal_offers)
         .transform(enrich.attach_product_name, products)
+        .transform(restore)
         .select(enrich.PRODUCT_STAGE_COLUMNS)
     )
     return store.replace(Stage.OFFER_PRODUCTS.table, rows)
