@@ -75,3 +75,13 @@ def test_early_stages_shuffle_no_names(spark, messy, as_if_large, monkeypatch):
     rows = campaign_response_report(spark, messy, store.root, stop_after=Stage.OFFER_PRODUCTS)
     assert shuffles and not any("branch_nm" in columns and "contact_id" in columns for columns in shuffles)
     assert_same_rows(rows, defined(STAGE_DEFINITIONS[Stage.OFFER_PRODUCTS], messy))
+
+
+def test_loads_merge_only_touches_near_a_request(spark, messy, as_if_large, monkeypatch):
+    ledger, merge, merged = winners.Winners(spark, messy), winners.merge_touches, []
+    monkeypatch.setattr(winners, "merge_touches", lambda rows, flag: merged.append(rows) or merge(rows, flag))
+    contacts, feeds = ledger.mart.tables(*ledger.inputs)
+    ledger.apply(1, contacts.where("hash(contact_id) % 2 = 0"), feeds.limit(0))
+    assert merged[0].isEmpty() and not ledger.touch_log.read().isEmpty()
+    ledger.apply(2, contacts.where("hash(contact_id) % 2 != 0"), feeds)
+    assert_same_rows(ledger.read(), defined("last_touch_winners", messy))

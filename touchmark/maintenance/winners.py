@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from touchmark.maintenance.ledger import Ledger
 from touchmark.maintenance.tables import LoadLog, RevisedTable
 from touchmark.operators.attribution import WINNER_COLUMNS, candidate_pairs, daily_leaders, pick_winners
-from touchmark.operators.joins import only_keys, pile
+from touchmark.operators.joins import about_keys, pile
 from touchmark.operators.requests import REQUEST_COLUMNS, REQUEST_KEY, normalize
 from touchmark.operators.touches import JOURNEY, TOUCH_COLUMNS, TOUCH_FLAGS, merge_touches
+from touchmark.operators.windows import near_requests
 from touchmark.schemas import result_schema
 from touchmark.scratch import pin
 from touchmark.session import side_by_side
@@ -67,15 +68,15 @@ class Winners(Ledger):
         )
 
     def _new_pairs(self, load: int, touch_periods: set[int], request_periods: set[int]) -> DataFrame:
-        journeys = pile(self.touch_log.read_load(load), self.request_log.read_load(load)).select(JOURNEY)
+        named = about_keys(pile(self.touch_log.read_load(load), self.request_log.read_load(load)).select(JOURNEY))
 
         def within_reach(log: LoadLog, periods: set[int], is_new: str) -> DataFrame:
-            rows = log.read(periods).withColumn(is_new, F.col("load_no") == load).drop("load_no")
-            return only_keys(rows, journeys)
+            return named(log.read(periods).withColumn(is_new, F.col("load_no") == load).drop("load_no"))
 
         reach = self.mart.settings.longest_window - 1
         earlier = self.layout.around(request_periods, days_before=reach)
         later = self.layout.around(touch_periods, days_after=reach)
-        touches = merge_touches(within_reach(self.touch_log, touch_periods | earlier, "new_touch"), "new_touch")
         requests = within_reach(self.request_log, request_periods | later, "new_request")
+        sightings = near_requests(within_reach(self.touch_log, touch_periods | earlier, "new_touch"), requests)
+        touches = merge_touches(sightings, "new_touch")
         return candidate_pairs(touches, requests).where("new_touch OR new_request").select(WINNER_COLUMNS)

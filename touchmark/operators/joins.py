@@ -94,6 +94,29 @@ def split_by(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _matching(rows, keys, keys.columns, "left_semi"), _matching(rows, keys, keys.columns, "left_anti")
 
 
+def key_filter(keys: DataFrame) -> Callable[[DataFrame, str], DataFrame] | None:
+    """A broadcast Bloom filter of stored or pinned ``keys``, or None if they are too few to be worth one.
+
+    With ``left_semi`` it gives the rows that may have one of the keys, and with ``left_anti`` all others. No match
+    is lost. Its size is bounded, so beyond some eight million keys ever more rows pass that have no match.
+    """
+    if _size_in_bytes(keys) < _MIN_FILTER_KEYS * 8 or (count := keys.count()) < _MIN_FILTER_KEYS:
+        return None
+    digest = f"xxhash64({', '.join(f'try_cast({name} AS {kind})' for name, kind in keys.dtypes)})"
+    word = F.expr(f"pmod({digest}, {min(count // 4 + 1, _MAX_FILTER_WORDS)})")
+    # A shift uses only the last six bits of its distance.
+    own = F.expr(" | ".join(f"shiftleft(1L, int(shiftrightunsigned({digest}, {at})))" for at in (40, 46, 52, 58)))
+    bitmap = F.broadcast(pin(keys.groupBy(word.alias("_word")).agg(F.bit_or(own).alias("_bits"))))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(own) == own)
+    return lambda rows, how: rows.join(bitmap, is_marked, how)
+
+
+def about_keys(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step like ``only_keys`` that may keep further keys, and in return shuffles no table however many they are."""
+    sieve = key_filter(keys)
+    return lambda table: sieve(table, "left_semi") if sieve else only_keys(table, keys)
+
+
 def abbreviate(rows: DataFrame, groups: Sequence[Sequence[str]]) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
     """A stored table with one number in place of up to four groups of columns, and the step that restores them.
 

@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchmark.functions.days import day_of, period_of
-from touchmark.operators.joins import lookup, pile
+from touchmark.operators.joins import key_filter, lookup, pile
 from touchmark.operators.touches import JOURNEY
 
 # Windows and requests meet within blocks of this many days. It affects speed only.
 _BLOCK_DAYS = 28
+# Shorter blocks rule out more of the windows that no request falls into.
+_NEAR_DAYS = 7
 
 
 def covering_pairs(windows: DataFrame, requests: DataFrame) -> DataFrame:
@@ -25,17 +27,30 @@ def covering_pairs(windows: DataFrame, requests: DataFrame) -> DataFrame:
     ``windows`` must be reduced to a bounded number of rows per product, customer and day. A request
     is then compared with a bounded number of them, however busy the customer and long the history.
     """
-    last_day = F.date_sub(day_of("window_end"), 1)
-    blocks = F.sequence(period_of("window_start", _BLOCK_DAYS), period_of(last_day, _BLOCK_DAYS))
     pairs = lookup(
         requests.withColumn("_block", period_of("request_dt", _BLOCK_DAYS)),
-        windows.withColumn("_block", F.explode(blocks)),
+        _in_each_block(windows, _BLOCK_DAYS),
         [*JOURNEY, "_block"],
         "inner",
     )
     return pairs.where("window_start <= request_dt AND request_dt < window_end").drop("_block")
 
 
+def near_requests(touches: DataFrame, requests: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, most of the touches whose window covers none of the stored or pinned ``requests``.
+
+    Touches of one product, customer and window stay or go together. Those that stay may be repeated.
+    """
+    sieve = key_filter(requests.select(*JOURNEY, period_of("request_dt", _NEAR_DAYS).alias("_block")))
+    return sieve(_in_each_block(touches, _NEAR_DAYS), "left_semi").drop("_block") if sieve else touches
+
+
+def _in_each_block(windows: DataFrame, days: int) -> DataFrame:
+    last_day = F.date_sub(day_of("window_end"), 1)
+    blocks = F.sequence(period_of("window_start", days), period_of(last_day, days))
+    return windows.withColumn("_block", F.explode(blocks))
+
+
 def with_responded(touches: DataFrame, requests: DataFrame, longest_window: int) -> DataFrame:
     """Add ``responded``: whether any request of the touch's product and customer lies in its window.
 
