@@ -77,6 +77,19 @@ def test_early_stages_shuffle_no_names(spark, messy, as_if_large, monkeypatch):
     assert_same_rows(rows, defined(STAGE_DEFINITIONS[Stage.OFFER_PRODUCTS], messy))
 
 
+def test_a_key_filter_loses_no_match_and_passes_few_others(spark, as_if_large):
+    rows = spark.range(20_000).selectExpr("int(nullif(id, 7)) AS key")
+    table = spark.range(2000).selectExpr("id % 1000 * 20 AS key", "id")
+    assert 1000 <= joins.key_filter(table.select("key"))(rows, "left_semi").count() < 1200
+    assert_same_rows(joins.attach(rows, table, ["key"], sparse=True), rows.join(table, "key", "left"))
+
+
+def test_offers_get_their_product_before_they_meet_the_contacts(spark, messy, as_if_large):
+    rows = Mart.of(spark, messy).outbound_communications
+    assert {"_contact_id_wanted", "offer_id", "campaign_cd", "product_cd"} in shuffled_columns(rows)
+    assert_same_rows(rows, defined("outbound_communications", messy))
+
+
 def test_loads_merge_only_touches_near_a_request(spark, messy, as_if_large, monkeypatch):
     ledger, merge, merged = winners.Winners(spark, messy), winners.merge_touches, []
     monkeypatch.setattr(winners, "merge_touches", lambda rows, flag: merged.append(rows) or merge(rows, flag))

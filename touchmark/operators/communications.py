@@ -7,11 +7,12 @@ matches nothing and text compares exactly. Control and failed contacts stay.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchmark.operators.joins import attach, lookup
+from touchmark.operators.joins import attach, is_large_and_even, lookup
 from touchmark.schemas import REACTION_FLAGS
 
 CONTACT_COLUMNS = [
@@ -73,10 +74,24 @@ def attach_offers(contacts: DataFrame, contact_offers: DataFrame) -> DataFrame:
     return attach(contacts, contact_offers.select("contact_id", "offer_id", "campaign_cd"), ["contact_id"], _CONTACT)
 
 
+def attach_coded_offers(contacts: DataFrame, contact_offers: DataFrame, personal_offers: DataFrame) -> DataFrame:
+    """The rows of ``attach_offers`` and then ``attach_offer_product``, with one shuffle of the contacts less.
+
+    The two narrow tables meet first, unless an offer is stored very often: its copies would then also
+    multiply the offers of contacts that are not asked for. Small tables are broadcast in either order.
+    """
+    if not is_large_and_even(personal_offers.select("offer_id")):
+        return attach_offer_product(attach_offers(contacts, contact_offers), personal_offers)
+    carried = contact_offers.select("contact_id", "offer_id", "campaign_cd")
+    codes = personal_offers.select("offer_id", "product_cd")
+    with_codes = partial(attach, table=codes, keys=["offer_id"], spread_by=["contact_id"])
+    return attach(contacts, carried, ["contact_id"], _CONTACT, widen=with_codes)
+
+
 def attach_reactions(offers: DataFrame, reactions: DataFrame) -> DataFrame:
     """Add the five reaction flags, one row for each answer that this customer gave to the offer."""
     answers = reactions.select("offer_id", F.col("gold_customer_id").alias("customer_id"), *REACTION_FLAGS)
-    return attach(offers, answers, ["offer_id", "customer_id"], _CONTACT)
+    return attach(offers, answers, ["offer_id", "customer_id"], _CONTACT, sparse=True)
 
 
 def contacted_offers(personal_offers: DataFrame, contact_offers: DataFrame, contacts: DataFrame) -> DataFrame:

@@ -47,20 +47,35 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
 
 
-def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:
+def attach(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str] = (),
+    *,
+    sparse: bool = False,
+    widen: Callable[[DataFrame], DataFrame] = lambda table: table,
+) -> DataFrame:
     """A left join to a stored table in which one key, such as a placeholder id, may have any number of rows.
 
     Adaptive execution can split only the left side of a left join. A key that crowds ``table`` is sure
     to match, so its rows take an inner join, which is split on both sides. Rows whose first key, an
     id, is null match nothing; they are dealt over all tasks by the columns ``spread_by``.
+
+    If the table is ``sparse``, so that most rows have no match, ``rows`` is read twice and those are not shuffled.
+    ``widen`` adds columns to any part of the table before the join. It must keep every row and its key.
     """
     keys = list(keys)
+    if sparse and (sieve := key_filter(table.select(keys))):
+        joined = attach(sieve(rows, "left_semi"), table, keys, spread_by, widen=widen)
+        return pile(joined, sieve(rows, "left_anti"))
     is_small = _size_in_bytes(table) < _SMALL_TABLE_BYTES
     crowded = None if is_small else key_set(frequent_keys(table.select(keys), _CROWDED_ROWS))
     if crowded is None:
-        return _left_join(rows, table, keys, spread_by)
+        return _left_join(rows, widen(table), keys, spread_by)
     (hot_rows, other_rows), (hot_table, other_table) = split_by(rows, crowded), split_by(table, crowded)
-    return _left_join(other_rows, other_table, keys, spread_by).unionByName(hot_rows.join(hot_table, keys))
+    hot = hot_rows.join(widen(hot_table), keys)
+    return _left_join(other_rows, widen(other_table), keys, spread_by).unionByName(hot)
 
 
 def _left_join(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: Sequence[str]) -> DataFrame:
@@ -82,6 +97,11 @@ def frequent_keys(keys: DataFrame, rows: int) -> DataFrame:
     return counts.where(F.col("count") >= hits).drop("count")
 
 
+def is_large_and_even(keys: DataFrame) -> bool:
+    """Whether the key columns of a stored table are not small, and no key is in a thousand rows or so."""
+    return _size_in_bytes(keys) >= _SMALL_TABLE_BYTES and frequent_keys(keys, _REPEATED_ROWS).isEmpty()
+
+
 def key_set(keys: DataFrame) -> DataFrame | None:
     """Distinct ``keys``, pinned for several joins and marked for broadcast if they are few. None if there are none."""
     keys = pin(keys)

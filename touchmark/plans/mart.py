@@ -12,7 +12,7 @@ from touchmark.config import Settings
 from touchmark.operators import communications as enrich
 from touchmark.operators import mobile
 from touchmark.operators.attribution import WINNER_COLUMNS, last_touch
-from touchmark.operators.joins import lookup, narrow_to, pile, spread
+from touchmark.operators.joins import abbreviate, lookup, narrow_to, pile, spread
 from touchmark.operators.requests import current_requests, normalize
 from touchmark.operators.touches import coded_offers, find_touches
 from touchmark.operators.windows import with_responded
@@ -155,13 +155,14 @@ class Mart:
         """
         names = ["contact_history", *_OFFER_TABLES, "customer_reactions", "branch_dict", "product_dict"]
         tables = dict(zip(names, self.tables(*names)))
+        reported = enrich.filter_channels(tables["contact_history"], self.settings.channels)
+        contacts, restore = abbreviate(reported, enrich.DESCRIPTIONS)
         return (
-            enrich.filter_channels(tables["contact_history"], self.settings.channels)
-            .transform(spread, enrich.CONTACT_COLUMNS)
+            spread(contacts, contacts.columns)
             .transform(enrich.join_register, tables["client_register"])
-            .transform(enrich.attach_offers, tables["contact_offers"])
-            .transform(enrich.attach_offer_product, tables["personal_offers"])
+            .transform(enrich.attach_coded_offers, tables["contact_offers"], tables["personal_offers"])
             .transform(enrich.attach_reactions, tables["customer_reactions"])
+            .transform(restore)
             .transform(enrich.attach_branch, tables["branch_dict"])
             .transform(enrich.attach_product_name, tables["product_dict"])
             .transform(enrich.attach_campaign_name, tables["campaigns"])
