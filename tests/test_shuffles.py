@@ -90,6 +90,15 @@ def test_offers_get_their_product_before_they_meet_the_contacts(spark, messy, as
     assert_same_rows(rows, defined("outbound_communications", messy))
 
 
+def test_only_touches_near_a_request_compete(spark, messy, shared_mart, as_if_large, monkeypatch):
+    mart, last_touch, competing = shared_mart(messy), attribution.last_touch, []
+    monkeypatch.setattr(attribution, "last_touch", lambda *both: competing.append(both[0]) or last_touch(*both))
+    credited = attribution.credit_touches(mart.touches, mart.requests)
+    assert competing[0].distinct().count() < mart.touches.count()
+    monkeypatch.setattr(joins, "_MIN_FILTER_KEYS", 10**9)
+    assert_same_rows(credited, attribution.credit_touches(mart.touches, mart.requests))
+
+
 def test_loads_merge_only_touches_near_a_request(spark, messy, as_if_large, monkeypatch):
     ledger, merge, merged = winners.Winners(spark, messy), winners.merge_touches, []
     monkeypatch.setattr(winners, "merge_touches", lambda rows, flag: merged.append(rows) or merge(rows, flag))

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchmark.config import MOBILE_CHANNEL
-from touchmark.operators.joins import lookup, pile
+from touchmark.operators.joins import attach, lookup, pile
 from touchmark.operators.ordering import best_per_key, greatest_first, smallest_first
 from touchmark.operators.requests import APPLICANT, REQUEST_KEY, as_published
 from touchmark.operators.timeline import count_between
 from touchmark.operators.touches import JOURNEY, TOUCH_FLAGS
-from touchmark.operators.windows import covering_pairs
+from touchmark.operators.windows import covering_pairs, near_requests
 from touchmark.scratch import pin
 
 _TOUCH_DAY = [*JOURNEY, "channel_cd", "window_start"]
@@ -94,12 +94,12 @@ def last_touch(touches: DataFrame, requests: DataFrame) -> DataFrame:
 def attach_winners(touches: DataFrame, winners: DataFrame) -> DataFrame:
     """One row per touch and request won by its contact and offer; other touches stay, with nulls.
 
-    One touch of a busy customer wins all their requests of a day. A left join could not spread those
-    over tasks, so the touches with and without a request are found separately. Both inputs should be pinned.
+    One touch of a busy customer wins all their requests of a day, and ``attach`` spreads those over tasks.
+    Most touches win nothing and are not shuffled. Both inputs should be pinned.
     """
     keys = ["contact_id", "offer_id", "crm_prod_nm"]
     won = as_published(winners).select(*keys, *_WON_COLUMNS)
-    return pile(lookup(touches, won, keys, "inner"), lookup(touches, won.select(keys).distinct(), keys, "left_anti"))
+    return attach(touches, won, keys, sparse=True)
 
 
 def attach_winners_with_mobile(touches: DataFrame, winners: DataFrame) -> DataFrame:
@@ -142,6 +142,8 @@ def responses(touches: DataFrame, requests: DataFrame, batches: DataFrame, with_
 
 def _crediting(touches: DataFrame, requests: DataFrame, with_mobile: bool) -> Callable[[DataFrame], DataFrame]:
     """Pin the winners among all touches, and return the step that attaches them to any of these."""
-    winners = pin(last_touch(touches.drop("copies"), requests).drop("channel_cd", "campaign_nm", "contact_dttm"))
-    attach = attach_winners_with_mobile if with_mobile else attach_winners
-    return lambda some: attach(some.drop("window_start", "window_end"), winners)
+    requests = pin(requests)
+    contenders = near_requests(touches.drop("copies"), requests)
+    winners = pin(last_touch(contenders, requests).drop("channel_cd", "campaign_nm", "contact_dttm"))
+    credit = attach_winners_with_mobile if with_mobile else attach_winners
+    return lambda some: credit(some.drop("window_start", "window_end"), winners)
