@@ -77,6 +77,13 @@ def test_early_stages_shuffle_no_names(spark, messy, as_if_large, monkeypatch):
     assert_same_rows(rows, defined(STAGE_DEFINITIONS[Stage.OFFER_PRODUCTS], messy))
 
 
+def test_measures_are_attached_without_shuffling_names(spark, messy, finished_run, as_if_large):
+    store = TableStore(spark, finished_run)
+    report = attach_measures(read_stage(store, Stage.COMMUNICATIONS), read_stage(store, Stage.RESPONSES))
+    assert set().union(*shuffled_columns(report)).isdisjoint({"channel_cd", "branch_nm", "campaign_nm"})
+    assert_same_rows(report, defined("campaign_response_report", messy))
+
+
 def test_a_key_filter_loses_no_match_and_passes_few_others(spark, as_if_large):
     rows = spark.range(20_000).selectExpr("int(nullif(id, 7)) AS key")
     table = spark.range(2000).selectExpr("id % 1000 * 20 AS key", "id")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchmark.operators.joins import lookup
+from touchmark.operators.communications import DESCRIPTIONS
+from touchmark.operators.joins import abbreviate, lookup
 
 REPORT_KEY = ["contact_id", "offer_id", "customer_id"]
 MEASURES = ["request_cnt", "issue_cnt", "request_dt", "issue_dt", "issue_sum", "cnt_batch_contacts_after"]
@@ -29,4 +30,5 @@ def attach_measures(communications: DataFrame, responses: DataFrame) -> DataFram
     A touch that won nothing has counts of 0, and a row that is no touch has null throughout. Repeated
     communications repeat their measures, so true totals come from the winners and not from here.
     """
-    return lookup(communications, rollup_responses(responses), REPORT_KEY).select(*communications.columns, *MEASURES)
+    short, restore = abbreviate(communications, DESCRIPTIONS)
+    return restore(lookup(short, rollup_responses(responses), REPORT_KEY)).select(*communications.columns, *MEASURES)
