@@ -114,3 +114,13 @@ def test_loads_merge_only_touches_near_a_request(spark, messy, as_if_large, monk
     assert merged[0].isEmpty() and not ledger.touch_log.read().isEmpty()
     ledger.apply(2, contacts.where("hash(contact_id) % 2 != 0"), feeds)
     assert_same_rows(ledger.read(), defined("last_touch_winners", messy))
+
+
+def test_touches_without_any_request_are_unanswered_without_a_lookup(messy, shared_mart, as_if_large, monkeypatch):
+    mart, responded, asked = shared_mart(messy), windows.with_responded, []
+    touches, longest = pin(mart.touches.dropna(subset="window_end")), mart.settings.longest_window
+    requests = pin(mart.requests.where("customer_id % 2 = 0"))
+    monkeypatch.setattr(windows, "with_responded", lambda *given: asked.append(given[0]) or responded(*given))
+    unanswered = windows.without_response(touches, requests, longest)
+    assert 0 < asked[0].count() < touches.count()
+    assert_same_rows(unanswered, responded(touches, requests, longest).where("NOT responded").drop("responded"))

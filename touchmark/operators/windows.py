@@ -69,6 +69,14 @@ def with_responded(touches: DataFrame, requests: DataFrame, longest_window: int)
     return rows.select(*touches.columns, F.coalesce(responded, F.lit(False)).alias("responded"))
 
 
+def without_response(touches: DataFrame, requests: DataFrame, longest_window: int) -> DataFrame:
+    """The pinned touches with no request in their window. Those of journeys without any request are not shuffled."""
+    sieve = key_filter(requests.select(JOURNEY))
+    doubtful = sieve(touches, "left_semi") if sieve else touches
+    unanswered = with_responded(doubtful, requests, longest_window).where("NOT responded").drop("responded")
+    return pile(unanswered, sieve(touches, "left_anti")) if sieve else unanswered
+
+
 def request_days(requests: DataFrame) -> DataFrame:
     """The ``request_cnt`` and ``issue_sum`` of each product, customer and ``day``, nulls included."""
     return requests.groupBy(*JOURNEY, day_of("request_dt").alias("day")).agg(

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from touchmark.functions.days import day_of, midnight, period_of
 from touchmark.maintenance.ledger import Ledger
 from touchmark.maintenance.tables import LoadLog, RevisedTable
-from touchmark.operators.joins import only_keys, pile
+from touchmark.operators.joins import about_keys, only_keys, pile
 from touchmark.operators.requests import normalize
 from touchmark.operators.touches import JOURNEY, TOUCH_COLUMNS, TOUCH_KEY, delivered, merge_touches
-from touchmark.operators.windows import with_responded
+from touchmark.operators.windows import without_response
 from touchmark.schemas import result_schema
 from touchmark.scratch import pin
 from touchmark.session import side_by_side
@@ -91,4 +91,4 @@ class UnansweredContacts(Ledger):
         longest = self.mart.settings.longest_window
         touches = pin(delivered(merge_touches(sightings)))
         requests = self.request_log.read(self.layout.around(periods, days_before=longest))
-        return with_responded(touches, only_keys(requests, touches.select(JOURNEY)), longest).where("NOT responded")
+        return without_response(touches, about_keys(touches.select(JOURNEY))(requests), longest)
