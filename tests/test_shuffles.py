@@ -124,3 +124,9 @@ def test_touches_without_any_request_are_unanswered_without_a_lookup(messy, shar
     unanswered = windows.without_response(touches, requests, longest)
     assert 0 < asked[0].count() < touches.count()
     assert_same_rows(unanswered, responded(touches, requests, longest).where("NOT responded").drop("responded"))
+
+
+def test_loads_are_stored_with_zstandard(spark, messy, tmp_path):
+    ledger = LiveCommunications(spark, messy, tmp_path)
+    ledger.apply(1, ledger.mart.table("contact_history"))
+    assert {pq.read_metadata(path).row_group(0).column(0).compression for path in data_files(tmp_path)} == {"ZSTD"}

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from touchmark.errors import LoadError
 from touchmark.operators.joins import only_keys, pile, unseen
 from touchmark.session import side_by_side
-from touchmark.sources.store import TableStore
+from touchmark.sources.store import COMPRESSION, TableStore
 
 
 class LoadLog:
@@ -46,7 +46,7 @@ class LoadLog:
     def write(self, load: int, rows: DataFrame) -> set[int]:
         """Store the rows of a load, and return the partitions that they went to."""
         laid_out = self._laid_out(rows.withColumn("load_no", F.lit(load))).withColumn("delivery", F.lit(load))
-        writer = laid_out.write.option("partitionOverwriteMode", "dynamic")
+        writer = laid_out.write.options(partitionOverwriteMode="dynamic", compression=COMPRESSION)
         writer.parquet(self.store.path(self.name), mode="overwrite", partitionBy=["part", "delivery"])
         return self._written_by(load)
 
