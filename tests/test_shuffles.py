@@ -15,6 +15,7 @@ from touchmark.audits import runs
 from touchmark.maintenance import winners
 from touchmark.operators import attribution, joins, windows
 from touchmark.operators.report import attach_measures
+from touchmark.plans import report as jobs
 from touchmark.plans.stages import Stage, read_stage
 from touchmark.scratch import pin
 from touchmark.sources.store import TableStore
@@ -38,6 +39,18 @@ def shuffled_columns(rows: DataFrame) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
+def names_in(rows: DataFrame) -> set[str]:
+    return {name for (name,) in rows.select("campaign_nm").distinct().collect()}
+
+
+@pytest.fixture
+def credited_touches(monkeypatch) -> list[DataFrame]:
+    """The touches of each responses table that a job builds."""
+    seen = []
+    monkeypatch.setattr(jobs, "responses", lambda *given: seen.append(given[0]) or attribution.responses(*given))
+    return seen
+
+
 def test_abbreviations_restore_nulls_and_spare_a_group_with_too_many_values(spark, as_if_large):
     names = "get(array('', 'x'), int(id % 3)) AS a", "get(array('x'), int(id % 2)) AS b", "string(id) AS c"
     rows = spark.range(70_000).selectExpr("id", *names, "id % 40000 AS d")
@@ -130,3 +143,33 @@ def test_loads_are_stored_with_zstandard(spark, messy, tmp_path):
     ledger = LiveCommunications(spark, messy, tmp_path)
     ledger.apply(1, ledger.mart.table("contact_history"))
     assert {pq.read_metadata(path).row_group(0).column(0).compression for path in data_files(tmp_path)} == {"ZSTD"}
+
+
+def test_short_names_sort_as_the_full_ones_and_spare_too_long_a_list(spark, as_if_large):
+    names = "CASE id WHEN 0 THEN NULL WHEN 1 THEN '' ELSE concat(if(id % 2 = 0, 'Я', 'z'), id % 300) END AS name"
+    rows = spark.range(900, numPartitions=4).selectExpr("id", names)
+    shorten, restore = joins.short_names(rows.select("name"), rows)
+    assert shorten(rows).where("length(name) != 4").isEmpty()
+    assert restore(shorten(rows)).sort("id").collect() == rows.sort("id").collect()
+    assert shorten(rows).sort("name", "id").select("id").collect() == rows.sort("name", "id").select("id").collect()
+    many = spark.range(70_000).selectExpr("string(id) AS name")
+    assert all(step(many) is many for step in joins.short_names(many, many))
+
+
+def test_a_staged_run_credits_touches_under_short_names(spark, messy, as_if_large, credited_touches):
+    store = TableStore(spark)
+    campaign_response_report(spark, messy, store.root, start_with=0)
+    assert set(map(len, names_in(*credited_touches))) == {4}
+    for stage in Stage:
+        assert_same_rows(read_stage(store, stage), defined(STAGE_DEFINITIONS[stage], messy))
+
+
+def test_measures_are_shuffled_once_unless_a_key_is_crowded(spark, messy, finished_run, as_if_large, monkeypatch):
+    store = TableStore(spark, finished_run)
+    communications, responses = read_stage(store, Stage.COMMUNICATIONS), read_stage(store, Stage.RESPONSES)
+    assert len(shuffled_columns(attach_measures(communications, responses))) == 2
+    assert attach_measures(communications, responses.limit(0)).count() == communications.count()
+    monkeypatch.setattr(joins, "_CROWDED_ROWS", 2)
+    report = attach_measures(communications, responses)
+    assert len(shuffled_columns(report)) == 3
+    assert_same_rows(report, defined("campaign_response_report", messy))

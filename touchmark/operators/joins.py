@@ -7,7 +7,7 @@ if its file size or measured size is under ``spark.sql.autoBroadcastJoinThreshol
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,8 @@ _MIN_FILTER_KEYS, _MAX_FILTER_WORDS = 100_000, 1 << 21
 _MIN_ABBREVIATED_BYTES, _MIN_ABBREVIATED_ROWS = 16 << 20, 500_000
 _CODE_BITS = 16
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join whose hot keys in ``rows`` adaptive execution can always split over many tasks.
@@ -97,6 +99,16 @@ def frequent_keys(keys: DataFrame, rows: int) -> DataFrame:
     return counts.where(F.col("count") >= hits).drop("count")
 
 
+def is_large(table: DataFrame) -> bool:
+    """Whether a stored table is worth further scans that make its shuffles smaller."""
+    return _size_in_bytes(table) >= _MIN_ABBREVIATED_BYTES and table.count() >= _MIN_ABBREVIATED_ROWS
+
+
+def is_crowded(*keys: DataFrame) -> bool:
+    """Whether any of these key columns of stored tables hold a key whose rows are too many for one task."""
+    return not pile(*(frequent_keys(each, _CROWDED_ROWS) for each in keys)).isEmpty()
+
+
 def is_large_and_even(keys: DataFrame) -> bool:
     """Whether the key columns of a stored table are not small, and no key is in a thousand rows or so."""
     return _size_in_bytes(keys) >= _SMALL_TABLE_BYTES and frequent_keys(keys, _REPEATED_ROWS).isEmpty()
@@ -145,7 +157,7 @@ def abbreviate(rows: DataFrame, groups: Sequence[Sequence[str]]) -> tuple[DataFr
     A small table, and a group with too many combinations, stay as they are.
     """
     codebooks = {}
-    if _size_in_bytes(rows) >= _MIN_ABBREVIATED_BYTES and rows.count() >= _MIN_ABBREVIATED_ROWS:
+    if is_large(rows):
         for shift, group in zip(range(0, 64, _CODE_BITS), groups):
             columns = [name for name in group if name in rows.columns]
             if columns and (values := pin(rows.select(columns).distinct())).count() <= 1 << _CODE_BITS:
@@ -172,6 +184,26 @@ def abbreviate(rows: DataFrame, groups: Sequence[Sequence[str]]) -> tuple[DataFr
     return short, restore
 
 
+def short_names(names: DataFrame, table: DataFrame) -> tuple[Step, Step]:
+    """The step that puts four characters in place of each name in a text column, and the step that restores it.
+
+    ``names`` is that column of a stored table; a name that it lacks becomes null. The short names compare and sort
+    as the full ones do, so operators take them as they are. Both steps do nothing if the names are too many, or
+    if ``table``, which stands for the size of the job, is not large.
+    """
+    (column,) = names.columns
+    if not is_large(table) or (values := pin(names.dropna().distinct())).count() > 1 << _CODE_BITS:
+        return (lambda same: same), (lambda same: same)
+    code = F.lpad(F.hex(F.monotonically_increasing_id()), _CODE_BITS // 4, "0")
+    codebook = pin(values.toDF("_full").coalesce(1).sortWithinPartitions("_full").withColumn("_short", code))
+
+    def swap(old: str, new: str, rows: DataFrame) -> DataFrame:
+        listed = rows.join(F.broadcast(codebook), F.col(column) == F.col(old), "left")
+        return listed.withColumn(column, F.col(new)).drop(old, new)
+
+    return partial(swap, "_full", "_short"), partial(swap, "_short", "_full")
+
+
 def only_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a stored table that have one of ``keys``, null equalling null. For few keys it is not shuffled."""
     wanted = keys.distinct() if _size_in_bytes(table) < _SMALL_TABLE_BYTES else key_set(keys.distinct())

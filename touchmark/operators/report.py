@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchmark.operators.communications import DESCRIPTIONS
-from touchmark.operators.joins import abbreviate, lookup
+from touchmark.operators.joins import abbreviate, is_crowded, is_large, lookup, pile
 
 REPORT_KEY = ["contact_id", "offer_id", "customer_id"]
 MEASURES = ["request_cnt", "issue_cnt", "request_dt", "issue_dt", "issue_sum", "cnt_batch_contacts_after"]
@@ -29,6 +29,21 @@ def attach_measures(communications: DataFrame, responses: DataFrame) -> DataFram
 
     A touch that won nothing has counts of 0, and a row that is no touch has null throughout. Repeated
     communications repeat their measures, so true totals come from the winners and not from here.
+
+    Both tables should be stored. Unless a key crowds large communications, they go to where the measures are
+    added up, and those with a null key or a contact id outside the range of the responses are not shuffled.
     """
     short, restore = abbreviate(communications, DESCRIPTIONS)
-    return restore(lookup(short, rollup_responses(responses), REPORT_KEY)).select(*communications.columns, *MEASURES)
+    measures = rollup_responses(responses)
+    if is_large(communications) and not is_crowded(communications.select(REPORT_KEY)):
+        may_match = _may_be_among(responses)
+        measured = pile(short.where(may_match).join(measures, REPORT_KEY, "left"), short.where(~may_match))
+    else:
+        measured = lookup(short, measures, REPORT_KEY)
+    return restore(measured).select(*communications.columns, *MEASURES)
+
+
+def _may_be_among(touches: DataFrame) -> Column:
+    lowest, highest = touches.agg(F.min("contact_id"), F.max("contact_id")).first()
+    in_range = F.col("contact_id").between(F.lit(lowest), F.lit(highest))
+    return (in_range & F.isnotnull("offer_id") & F.isnotnull("customer_id")).eqNullSafe(True)

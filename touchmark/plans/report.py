@@ -17,9 +17,10 @@ from touchmark.config import MOBILE_CHANNEL, Settings
 from touchmark.operators import communications as enrich
 from touchmark.operators.attribution import responses
 from touchmark.operators.dictionary import classify
+from touchmark.operators.joins import short_names
 from touchmark.operators.report import attach_measures
 from touchmark.operators.requests import require_mapped_columns
-from touchmark.operators.touches import counted_touches
+from touchmark.operators.touches import TOUCH_KEY, counted_touches
 from touchmark.plans.mart import Mart, Source
 from touchmark.plans.stages import (
     EARLY_STAGES,
@@ -137,10 +138,17 @@ def attribute_mobile_responses(spark: SparkSession, source: Source) -> DataFrame
 def responses_to(communications: DataFrame, mart: Mart, with_mobile: bool = False) -> DataFrame:
     """The responses that the mart's requests and batch contacts give to ``communications``."""
     requests, batches = mart.requests, mart.batches
-    touches = pin(counted_touches(communications, mart.settings))
+    # Neighbours that differ only in ids and times compress better, both pinned and in later shuffles.
+    touches = pin(counted_touches(communications, mart.settings).sortWithinPartitions(TOUCH_KEY))
     return responses(touches, requests, batches, with_mobile)
 
 
+def responses_to_stored(communications: DataFrame, mart: Mart) -> DataFrame:
+    """``responses_to`` a stored table, whose campaign names can be listed first and so kept out of the shuffles."""
+    shorten, restore = short_names(communications.select("campaign_nm"), communications)
+    return restore(responses_to(shorten(communications), mart))
+
+
 def store_responses(rows: DataFrame, store: TableStore) -> DataFrame:
     """Replace the responses table. It is partitioned by product, so that one can be replaced alone."""
     return store.replace(Stage.RESPONSES.table, rows, partition_by="crm_prod_nm")
@@ -181,7 +189,7 @@ class _Run:
         elif stage is Stage.COMMUNICATIONS:
             table = self._store_communications()
         elif stage is Stage.RESPONSES:
-            table = store_responses(responses_to(self.table(Stage.COMMUNICATIONS), mart), store)
+            table = store_responses(responses_to_stored(self.table(Stage.COMMUNICATIONS), mart), store)
         else:
             report = attach_measures(self.table(Stage.COMMUNICATIONS), self.table(Stage.RESPONSES))
             table = store.replace(stage.table, report)

@@ -88,9 +88,10 @@ def stage_contacts_with_branch(
     if contacts is not None:
         mart = mart.with_tables(contact_history=contacts)
     history, register, branches = mart.tables("contact_history", "client_register", "branch_dict")
+    reported, restore = abbreviate(enrich.filter_channels(history, mart.settings.channels), enrich.DESCRIPTIONS)
     rows = (
-        enrich.filter_channels(history, mart.settings.channels)
-        .transform(enrich.join_register, register)
+        enrich.join_register(reported, register)
+        .transform(restore)
         .transform(enrich.attach_branch, branches)
         .select(enrich.BRANCH_STAGE_COLUMNS)
     )

@@ -246,4 +246,4 @@ def append_table(spark: SparkSession, source: Source, output: str | None = None)
 def write_responses(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the outbound communications and the responses to them, and return the responses."""
     mart, store = Mart.of(spark, source), open_store(spark, output)
-    return jobs.store_responses(jobs.responses_to(materialize_table(spark, mart, store.root), mart), store)
+    return jobs.store_responses(jobs.responses_to_stored(materialize_table(spark, mart, store.root), mart), store)
