@@ -13,6 +13,7 @@ from tests.test_scale import plan_of
 from touchmark import Mart, campaign_response_report
 from touchmark.audits import runs
 from touchmark.maintenance import winners
+from touchmark.maintenance.responses import replace_product_responses
 from touchmark.operators import attribution, joins, windows
 from touchmark.operators.report import attach_measures
 from touchmark.plans import report as jobs
@@ -173,3 +174,22 @@ def test_measures_are_shuffled_once_unless_a_key_is_crowded(spark, messy, finish
     report = attach_measures(communications, responses)
     assert len(shuffled_columns(report)) == 3
     assert_same_rows(report, defined("campaign_response_report", messy))
+
+
+def test_many_scattered_ids_narrow_a_table(spark, as_if_large):
+    table, ids = spark.range(20_000), spark.range(0, 20_000, 10)
+    narrowed = joins.narrow_to(table, ids)
+    assert ids.subtract(narrowed).isEmpty() and narrowed.count() < 2400
+
+
+def test_one_product_is_replaced_from_its_own_offers(spark, messy, as_if_large, credited_touches):
+    mart, store = Mart.of(spark, messy), TableStore(spark)
+    offers = spark.sql("VALUES (1, 1, 'a'), (2, 1, 'b'), (3, 1, 'c')").toDF("offer_id", "participant_id", "product_cd")
+    labels = spark.sql("VALUES ('x', 'a', 'pills'), ('x', 'b', 'dolphin') AS t(campaign_nm, product_cd, crm_prod_nm)")
+    few = mart.with_tables(personal_offers=offers, campaign_dict=labels)
+    alone = Mart.of(spark, few, mart.settings.for_product("pills"))
+    assert [row.offer_id for row in alone.for_responses().table("personal_offers").collect()] == [1]
+    stale = mart.with_tables(product_requests=mart.table("product_requests").where("feed != 'pills'"))
+    jobs.attribute_responses(spark, stale, store.root)
+    assert_same_rows(replace_product_responses(spark, mart, store.root, "pills"), defined("attribute_responses", messy))
+    assert [set(map(len, names_in(touches))) for touches in credited_touches] == [{4}, {4}]

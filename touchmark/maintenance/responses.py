@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchmark.errors import ResumeError
 from touchmark.plans.mart import Mart, Source
-from touchmark.plans.report import responses_to
+from touchmark.plans.report import outbound_responses, responses_to_stored
 from touchmark.plans.stages import Stage, read_stage
 from touchmark.sources.store import open_store
 
@@ -22,9 +22,9 @@ def replace_product_responses(spark: SparkSession, source: Source, output: str,
     if store.committed_at(Stage.RESPONSES.table) is None:
         raise FileNotFoundError(f"There is no finished responses table in {store.root}")
     if store.finished_at(Stage.COMMUNICATIONS.table):
-        communications = read_stage(store, Stage.COMMUNICATIONS)
+        rows = responses_to_stored(read_stage(store, Stage.COMMUNICATIONS), alone)
     elif store.files.exists(Stage.COMMUNICATIONS.table):
         raise ResumeError(f"The communications in {store.root} are unfinished")
     else:
-        communications = alone.outbound_communications
-    return store.replace_partition(Stage.RESPONSES.table, responses_to(communications, alone), "crm_prod_nm", product)
+        rows = outbound_responses(alone)
+    return store.replace_partition(Stage.RESPONSES.table, rows, "crm_prod_nm", product)

@@ -214,7 +214,8 @@ def narrow_to(table: DataFrame, ids: DataFrame) -> DataFrame:
     """Drop rows of a large table that cannot match ``ids``, where that is possible without a shuffle.
 
     ``ids`` has one column, named as in ``table``. Their range lets the scan skip files, since ids
-    rise with time. If they are few, they are also broadcast and only matching rows remain.
+    rise with time. If they are few, they are also broadcast and only matching rows remain. If they
+    are many, but under half as many as the rows in their range, a Bloom filter drops most of the others.
     """
     size = _size_in_bytes(table)
     if size < _SMALL_TABLE_BYTES:
@@ -222,8 +223,10 @@ def narrow_to(table: DataFrame, ids: DataFrame) -> DataFrame:
     (key,) = ids.columns
     count, lowest, highest = ids.agg(F.count("*"), F.min(key), F.max(key)).first()
     in_range = table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    are_few = count <= _MAX_BROADCAST_IDS and count * _TABLE_BYTES_PER_ID <= size
-    return in_range.join(F.broadcast(ids), key, "left_semi") if are_few else in_range
+    if count <= _MAX_BROADCAST_IDS and count * _TABLE_BYTES_PER_ID <= size:
+        return in_range.join(F.broadcast(ids), key, "left_semi")
+    sieve = key_filter(ids) if 2 * count < in_range.count() else None
+    return sieve(in_range, "left_semi") if sieve else in_range
 
 
 def spread(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

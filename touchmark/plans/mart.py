@@ -12,7 +12,7 @@ from touchmark.config import Settings
 from touchmark.operators import communications as enrich
 from touchmark.operators import mobile
 from touchmark.operators.attribution import WINNER_COLUMNS, last_touch
-from touchmark.operators.joins import abbreviate, lookup, narrow_to, pile, spread
+from touchmark.operators.joins import abbreviate, is_large, lookup, narrow_to, only_keys, pile, spread
 from touchmark.operators.requests import current_requests, normalize
 from touchmark.operators.touches import coded_offers, find_touches
 from touchmark.operators.windows import with_responded
@@ -69,6 +69,26 @@ class Mart:
             **{name: narrow_to(self.table(name), offers.select("offer_id")) for name in by_offer},
         )
 
+    def for_responses(self) -> Mart:
+        """A mart with all outbound communications of the products, and few of the source rows behind any others.
+
+        A label needs a campaign and a product code that the dictionary lists for it, so other offers, their
+        contacts and their reactions can go before the first shuffle. Unlabelled communications are not complete.
+        """
+        names = ["contact_history", *_OFFER_TABLES, "customer_reactions"]
+        contacts, _, contact_offers, personal_offers, campaigns, dictionary, reactions = self.tables(*names)
+        if not is_large(contacts):
+            return self
+        sold = dictionary.where(F.col("crm_prod_nm").isin(self.settings.product_names))
+        carried = only_keys(contact_offers, campaigns.join(sold, "campaign_nm", "left_semi").select("campaign_cd"))
+        prepared = only_keys(personal_offers, sold.select("product_cd"))
+        return self.with_tables(
+            contact_history=narrow_to(contacts, carried.select("contact_id")),
+            contact_offers=carried,
+            personal_offers=prepared,
+            customer_reactions=narrow_to(reactions, prepared.select("offer_id")),
+        )
+
     def table(self, name: str) -> DataFrame:
         return self.warehouse.table(name)
 

@@ -125,7 +125,7 @@ def attribute_responses(
     All products are credited in one pass; ``settings`` lists them and gives the channels' windows.
     """
     mart = Mart.of(spark, source, settings)
-    return store_responses(responses_to(mart.outbound_communications, mart), open_store(spark, output))
+    return store_responses(outbound_responses(mart), open_store(spark, output))
 
 
 def attribute_mobile_responses(spark: SparkSession, source: Source) -> DataFrame:
@@ -149,6 +149,13 @@ def responses_to_stored(communications: DataFrame, mart: Mart) -> DataFrame:
     return restore(responses_to(shorten(communications), mart))
 
 
+def outbound_responses(mart: Mart) -> DataFrame:
+    """``responses_to`` the mart's outbound communications. The dictionary lists the campaign name of every touch."""
+    communications = mart.for_responses().outbound_communications
+    shorten, restore = short_names(mart.table("campaign_dict").select("campaign_nm"), mart.table("contact_history"))
+    return restore(responses_to(shorten(communications), mart))
+
+
 def store_responses(rows: DataFrame, store: TableStore) -> DataFrame:
     """Replace the responses table. It is partitioned by product, so that one can be replaced alone."""
     return store.replace(Stage.RESPONSES.table, rows, partition_by="crm_prod_nm")

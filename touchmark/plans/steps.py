@@ -212,7 +212,7 @@ def match_batch_contacts(spark: SparkSession, source: Source) -> DataFrame:
 def count_batch_contacts(spark: SparkSession, source: Source) -> DataFrame:
     """The responses, with follow-ups counted for every copy of the touch."""
     mart = Mart.of(spark, source)
-    return jobs.responses_to(mart.outbound_communications, mart)
+    return jobs.outbound_responses(mart)
 
 
 def rollup_responses(spark: SparkSession, source: Source) -> DataFrame:
