@@ -15,8 +15,9 @@ from touchmark.audits import runs
 from touchmark.maintenance import winners
 from touchmark.maintenance.responses import replace_product_responses
 from touchmark.operators import attribution, joins, windows
-from touchmark.operators.report import attach_measures
+from touchmark.operators.report import MEASURES, attach_measures
 from touchmark.plans import report as jobs
+from touchmark.plans import steps
 from touchmark.plans.stages import Stage, read_stage
 from touchmark.scratch import pin
 from touchmark.sources.store import TableStore
@@ -193,3 +194,12 @@ def test_one_product_is_replaced_from_its_own_offers(spark, messy, as_if_large,
     jobs.attribute_responses(spark, stale, store.root)
     assert_same_rows(replace_product_responses(spark, mart, store.root, "pills"), defined("attribute_responses", messy))
     assert [set(map(len, names_in(touches))) for touches in credited_touches] == [{4}, {4}]
+
+
+def test_unstored_responses_are_not_computed_to_plan_the_report(spark, messy, as_if_large, credited_touches):
+    report = pin(steps.attach_response_metrics(spark, messy))
+    assert_same_rows(report, defined("campaign_response_report", messy))
+    assert set(map(len, names_in(*credited_touches))) == {4}
+    communications = report.drop(*MEASURES)
+    untouchable = report.where("assert_true(contact_id IS NULL) IS NULL").selectExpr("*", "1 request_id", "1 issue_id")
+    assert attach_measures(communications, untouchable, communications).columns == report.columns

@@ -24,7 +24,7 @@ def rollup_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def attach_measures(communications: DataFrame, responses: DataFrame) -> DataFrame:
+def attach_measures(communications: DataFrame, responses: DataFrame, touches: DataFrame | None = None) -> DataFrame:
     """Every communication with the measures of its contact, offer and customer.
 
     A touch that won nothing has counts of 0, and a row that is no touch has null throughout. Repeated
@@ -32,11 +32,12 @@ def attach_measures(communications: DataFrame, responses: DataFrame) -> DataFram
 
     Both tables should be stored. Unless a key crowds large communications, they go to where the measures are
     added up, and those with a null key or a contact id outside the range of the responses are not shuffled.
+    For responses that are not stored, give the stored ``touches`` behind them, and the range is read there.
     """
     short, restore = abbreviate(communications, DESCRIPTIONS)
     measures = rollup_responses(responses)
     if is_large(communications) and not is_crowded(communications.select(REPORT_KEY)):
-        may_match = _may_be_among(responses)
+        may_match = _may_be_among(responses if touches is None else touches)
         measured = pile(short.where(may_match).join(measures, REPORT_KEY, "left"), short.where(~may_match))
     else:
         measured = lookup(short, measures, REPORT_KEY)

@@ -224,7 +224,8 @@ def attach_response_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Communications with their measures: the report, without replacing any stored table."""
     mart = Mart.of(spark, source)
     communications = jobs.build_communications(spark, mart)
-    return report.attach_measures(communications, jobs.responses_to(communications, mart))
+    responses = jobs.responses_to_stored(communications, mart)
+    return report.attach_measures(communications, responses, touches.product_contacts(communications, mart.settings))
 
 
 # Storing
