@@ -203,3 +203,19 @@ def test_unstored_responses_are_not_computed_to_plan_the_report(spark, messy, as
     communications = report.drop(*MEASURES)
     untouchable = report.where("assert_true(contact_id IS NULL) IS NULL").selectExpr("*", "1 request_id", "1 issue_id")
     assert attach_measures(communications, untouchable, communications).columns == report.columns
+
+
+def test_touches_need_no_shuffle_for_repeats_unless_an_id_is_crowded(spark, messy_doubled, as_if_large, monkeypatch):
+    gathered = Mart.of(spark, messy_doubled).touches
+    monkeypatch.setattr(joins, "_CROWDED_ROWS", 2)
+    splittable = Mart.of(spark, messy_doubled).touches
+    assert len(shuffled_columns(gathered)) == len(shuffled_columns(splittable)) - 3
+    assert_same_rows(gathered, splittable)
+
+
+def test_loads_choose_their_leaders_under_short_names(spark, messy, as_if_large, monkeypatch):
+    ledger, choose, ranked = winners.Winners(spark, messy), winners.daily_leaders, []
+    monkeypatch.setattr(winners, "daily_leaders", lambda touches: ranked.append(touches) or choose(touches))
+    ledger.apply(1, *ledger.mart.tables(*ledger.inputs))
+    assert set(map(len, names_in(*ranked))) == {4}
+    assert_same_rows(ledger.read(), defined("last_touch_winners", messy))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchmark.maintenance.ledger import Ledger
 from touchmark.maintenance.tables import LoadLog, RevisedTable
 from touchmark.operators.attribution import WINNER_COLUMNS, candidate_pairs, daily_leaders, pick_winners
-from touchmark.operators.joins import about_keys, pile
+from touchmark.operators.joins import about_keys, pile, short_names
 from touchmark.operators.requests import REQUEST_COLUMNS, REQUEST_KEY, normalize
 from touchmark.operators.touches import JOURNEY, TOUCH_COLUMNS, TOUCH_FLAGS, merge_touches
 from touchmark.operators.windows import near_requests
@@ -54,7 +54,7 @@ class Winners(Ledger):
         requests = normalize(feeds, self.mart.settings.products).dropna(subset=["customer_id", "request_dt"])
         touch_periods, request_periods = side_by_side(
             self.spark,
-            lambda: self.touch_log.write(load, daily_leaders(self.mart.for_load(contacts).touches)),
+            lambda: self.touch_log.write(load, self._leaders(contacts)),
             lambda: self.request_log.write(load, requests),
         )
         challengers = pin(self._new_pairs(load, touch_periods, request_periods))
@@ -67,6 +67,11 @@ class Winners(Ledger):
             challengers.select(REQUEST_KEY),
         )
 
+    def _leaders(self, contacts: DataFrame) -> DataFrame:
+        mart = self.mart.for_load(contacts)
+        shorten, restore = short_names(mart.table("campaign_dict").select("campaign_nm"), contacts)
+        return restore(daily_leaders(mart.renamed_touches(shorten)))
+
     def _new_pairs(self, load: int, touch_periods: set[int], request_periods: set[int]) -> DataFrame:
         named = about_keys(pile(self.touch_log.read_load(load), self.request_log.read_load(load)).select(JOURNEY))
 

@@ -30,24 +30,42 @@ def with_response_window(contacts: DataFrame, window_days: Mapping[str, int]) ->
     return contacts.withColumns({"window_start": midnight(day), "window_end": midnight(end)})
 
 
-def coded_offers(contact_offers: DataFrame, personal_offers: DataFrame, how: str = "inner") -> DataFrame:
-    """The offers in contacts, once for each different ``product_cd`` that they were prepared with."""
-    codes = personal_offers.select("offer_id", "product_cd").distinct()
-    return lookup(contact_offers.select("contact_id", "offer_id", "campaign_cd"), codes, ["offer_id"], how)
+def coded_offers(
+    contact_offers: DataFrame, personal_offers: DataFrame, how: str = "inner", *, gather: bool = False
+) -> DataFrame:
+    """The offers in contacts, once for each different ``product_cd`` that they were prepared with.
+
+    ``gather`` brings all rows of an id into one task, so that one shuffle both removes repeats and joins.
+    It suits tables that no id crowds.
+    """
+    carried = contact_offers.select("contact_id", "offer_id", "campaign_cd")
+    codes = personal_offers.select("offer_id", "product_cd")
+    if gather:
+        return carried.join(codes.repartition("offer_id").distinct(), "offer_id", how)
+    return lookup(carried, codes.distinct(), ["offer_id"], how)
 
 
-def find_touches(contacts: DataFrame, register: DataFrame, product_offers: DataFrame, settings: Settings) -> DataFrame:
+def find_touches(
+    contacts: DataFrame, register: DataFrame, product_offers: DataFrame, settings: Settings, *, gather: bool = False
+) -> DataFrame:
     """The touches of registered customers on the reported channels.
 
     ``product_offers`` has one row per ``contact_id``, ``offer_id``, ``campaign_nm`` and ``crm_prod_nm``.
     Repeats are removed before each join and not after it, so copies never multiply each other.
+    ``gather`` is as in ``coded_offers``; offers that are partitioned by ``contact_id`` then stay where they are.
     """
+    contact = ["contact_id", "customer_id", "channel_cd", "contact_dttm"]
+    flags = is_control().alias("is_control"), is_failed().alias("is_failed")
+    reported = filter_channels(contacts, settings.channels).select(*contact, *flags)
     distinct_contacts = (
-        filter_channels(contacts, settings.channels)
-        .groupBy("contact_id", "customer_id", "channel_cd", "contact_dttm")
-        .agg(F.bool_or(is_control()).alias("is_control"), F.bool_or(is_failed()).alias("is_failed"))
+        (only_registered(reported, register).repartition("contact_id") if gather else reported)
+        .groupBy(contact)
+        .agg(*(F.bool_or(flag).alias(flag) for flag in TOUCH_FLAGS))
     )
-    touches = lookup(only_registered(distinct_contacts, register), product_offers, ["contact_id"], "inner")
+    if gather:
+        touches = distinct_contacts.join(product_offers, "contact_id")
+    else:
+        touches = lookup(only_registered(distinct_contacts, register), product_offers, ["contact_id"], "inner")
     return with_response_window(touches, settings.window_days).select(TOUCH_COLUMNS)
 
 

@@ -12,7 +12,7 @@ from touchmark.config import Settings
 from touchmark.operators import communications as enrich
 from touchmark.operators import mobile
 from touchmark.operators.attribution import WINNER_COLUMNS, last_touch
-from touchmark.operators.joins import abbreviate, is_large, lookup, narrow_to, only_keys, pile, spread
+from touchmark.operators.joins import Step, abbreviate, is_crowded, is_large, lookup, narrow_to, only_keys, pile, spread
 from touchmark.operators.requests import current_requests, normalize
 from touchmark.operators.touches import coded_offers, find_touches
 from touchmark.operators.windows import with_responded
@@ -111,24 +111,44 @@ class Mart:
         rows = self.table("batch_contacts").select("customer_id", "contact_dt", "crm_prod_nm")
         return rows.where(F.col("crm_prod_nm").isin(self.settings.product_names))
 
+    @cached_property
+    def _gather(self) -> bool:
+        """Whether to bring the rows of each contact and offer id into one task, which saves a shuffle per table."""
+        contacts, _, carried, prepared, *_ = self.tables("contact_history", *_OFFER_TABLES)
+        by_contact = (table.select("contact_id") for table in (contacts, carried))
+        by_offer = (table.select("offer_id") for table in (carried, prepared))
+        return is_large(contacts) and not is_crowded(*by_contact, *by_offer)
+
     @cached_property
     def named_offers(self) -> DataFrame:
         """The offers in contacts of any channel, with their campaign name and product code."""
         contact_offers, personal_offers, campaigns = self.tables("contact_offers", "personal_offers", "campaigns")
-        return enrich.attach_campaign_name(coded_offers(contact_offers, personal_offers), campaigns, "inner")
+        coded = coded_offers(contact_offers, personal_offers, gather=self._gather)
+        return enrich.attach_campaign_name(coded, campaigns, "inner")
 
     @cached_property
     def product_offers(self) -> DataFrame:
         """Each contact's offers that the dictionary labels with a product, once per campaign name."""
+        return self._product_offers(lambda same: same)
+
+    def _product_offers(self, rename: Step) -> DataFrame:
         sold = self.table("campaign_dict").where(F.col("crm_prod_nm").isin(self.settings.product_names))
         labelled = enrich.attach_label(self.named_offers, sold, "inner")
-        return labelled.select("contact_id", "offer_id", "campaign_nm", "crm_prod_nm").distinct()
+        offers = rename(labelled).select("contact_id", "offer_id", "campaign_nm", "crm_prod_nm")
+        return (offers.repartition("contact_id") if self._gather else offers).distinct()
 
     @cached_property
     def touches(self) -> DataFrame:
         """The contacts that can earn a response, one per product, campaign and offer."""
+        return self._touches(self.product_offers)
+
+    def renamed_touches(self, rename: Step) -> DataFrame:
+        """The touches, with a step of ``short_names`` applied to their campaign names before these are shuffled."""
+        return self._touches(self._product_offers(rename))
+
+    def _touches(self, offers: DataFrame) -> DataFrame:
         contacts, register, *_ = self.tables("contact_history", *_OFFER_TABLES)
-        return find_touches(contacts, register, self.product_offers, self.settings)
+        return find_touches(contacts, register, offers, self.settings, gather=self._gather)
 
     @cached_property
     def dated_touches(self) -> DataFrame:
