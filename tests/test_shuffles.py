@@ -219,3 +219,8 @@ def test_loads_choose_their_leaders_under_short_names(spark, messy, as_if_large,
     ledger.apply(1, *ledger.mart.tables(*ledger.inputs))
     assert set(map(len, names_in(*ranked))) == {4}
     assert_same_rows(ledger.read(), defined("last_touch_winners", messy))
+
+
+def test_app_offers_compete_under_short_names(spark, messy, as_if_large, credited_touches):
+    assert_same_rows(jobs.attribute_mobile_responses(spark, messy), defined("attribute_mobile_responses", messy))
+    assert set(map(len, names_in(*credited_touches))) == {4}

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchmark.config import MOBILE_CHANNEL
-from touchmark.operators.joins import attach, lookup, pile
+from touchmark.operators.joins import attach, key_filter, lookup, pile
 from touchmark.operators.ordering import best_per_key, greatest_first, smallest_first
 from touchmark.operators.requests import APPLICANT, REQUEST_KEY, as_published
 from touchmark.operators.timeline import count_between
@@ -105,7 +105,12 @@ def attach_winners(touches: DataFrame, winners: DataFrame) -> DataFrame:
 def attach_winners_with_mobile(touches: DataFrame, winners: DataFrame) -> DataFrame:
     """As ``attach_winners``, but an app touch also matches by contact and customer, as it may lack an offer id."""
     in_app = F.col("channel_cd") == MOBILE_CHANNEL
-    mobile, won = touches.where(in_app).alias("touch"), as_published(winners).alias("won")
+    mobile, won, unanswered = touches.where(in_app), as_published(winners), []
+    if sieve := key_filter(winners.select("crm_prod_nm", "contact_id")):
+        lowest, highest = mobile.agg(F.min("contact_id"), F.max("contact_id")).first()
+        won = won.where(F.col("contact_id").between(F.lit(lowest), F.lit(highest)))
+        mobile, unanswered = sieve(mobile, "left_semi"), [sieve(mobile, "left_anti")]
+    mobile, won = mobile.alias("touch"), won.alias("won")
     matches = F.expr(
         "touch.crm_prod_nm = won.crm_prod_nm AND touch.contact_id = won.contact_id"
         f" AND (touch.offer_id = won.offer_id OR touch.customer_id = won.{APPLICANT})"
@@ -114,6 +119,7 @@ def attach_winners_with_mobile(touches: DataFrame, winners: DataFrame) -> DataFr
         attach_winners(touches.where(~in_app), winners),
         mobile.join(won, matches).select("touch.*", *_WON_COLUMNS),
         mobile.join(won.select("crm_prod_nm", "contact_id", "offer_id", APPLICANT).distinct(), matches, "left_anti"),
+        *unanswered,
     )
 
 

@@ -132,7 +132,8 @@ def attribute_mobile_responses(spark: SparkSession, source: Source) -> DataFrame
     """The responses when app offers compete too, with the product that the dictionary gives their code."""
     mart = Mart.of(spark, source)
     labelled = enrich.attach_label(mart.mobile_communications.drop("crm_prod_nm"), mart.table("campaign_dict"))
-    return responses_to(mart.outbound_communications.unionByName(labelled), mart, with_mobile=True)
+    communications = mart.for_responses().outbound_communications.unionByName(labelled)
+    return _responses_to_labelled(communications, mart, with_mobile=True)
 
 
 def responses_to(communications: DataFrame, mart: Mart, with_mobile: bool = False) -> DataFrame:
@@ -150,10 +151,14 @@ def responses_to_stored(communications: DataFrame, mart: Mart) -> DataFrame:
 
 
 def outbound_responses(mart: Mart) -> DataFrame:
-    """``responses_to`` the mart's outbound communications. The dictionary lists the campaign name of every touch."""
-    communications = mart.for_responses().outbound_communications
+    """``responses_to`` the mart's outbound communications."""
+    return _responses_to_labelled(mart.for_responses().outbound_communications, mart)
+
+
+def _responses_to_labelled(communications: DataFrame, mart: Mart, with_mobile: bool = False) -> DataFrame:
+    """The mart's dictionary gave the labels, so it lists the campaign name of every touch."""
     shorten, restore = short_names(mart.table("campaign_dict").select("campaign_nm"), mart.table("contact_history"))
-    return restore(responses_to(shorten(communications), mart))
+    return restore(responses_to(shorten(communications), mart, with_mobile))
 
 
 def store_responses(rows: DataFrame, store: TableStore) -> DataFrame:
